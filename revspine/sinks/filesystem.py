@@ -1,0 +1,28 @@
+"""The few file operations that the DataFrame API lacks, on any file system Spark can reach."""
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme, as a catalog needs it."""
+    files, location = _resolve(spark, path)
+    return files.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    files, location = _resolve(spark, path)
+    return files.exists(location)
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names in a folder; none if the folder is missing."""
+    files, location = _resolve(spark, path)
+    if not files.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in files.listStatus(location))

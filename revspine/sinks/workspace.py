@@ -1,0 +1,43 @@
+"""Scratch space that every executor can reach and that outlives the loss of any of them."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="revspine-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path under the shared root that no other run uses."""
+    return f"{shared_root(spark)}/revspine/{purpose}-{uuid.uuid4().hex}"
+
+
+def job_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """Where a job keeps what it writes: under ``output_dir``, or in new scratch space without one.
+
+    A job continues an earlier run only if it is given the same ``output_dir``.
+    """
+    return f"{output_dir or new_folder(spark, 'trial')}/{name}"
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write ``rows`` to shared scratch space and read them back.
+
+    This cuts the lineage, and tells Spark the true size before it plans a join with them.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

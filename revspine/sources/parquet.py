@@ -1,0 +1,15 @@
+"""Input tables stored as ``<source_dir>/<name>.parquet``, each a file or a folder of files."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from revspine.sources.schemas import SCHEMAS
+
+
+def source_path(source_dir: str, name: str) -> str:
+    """Where the input table ``name`` lies."""
+    return f"{source_dir}/{name}.parquet"
+
+
+def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Read a raw table, change feed or CSV delivery with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(source_path(source_dir, name))
