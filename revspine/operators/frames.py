@@ -1,10 +1,13 @@
 """Small helpers for shaping DataFrames."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -20,3 +23,10 @@ def with_columns_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
     return rows.select("*", F.inline(F.array(values)))
+
+
+def from_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A handful of rows as a DataFrame. Going through Arrow needs no Python worker to read them."""
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)

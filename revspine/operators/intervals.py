@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revspine.functions.dates import month_start, months_apart
+from revspine.functions.nulls import present
 
 
 def non_empty(intervals: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def edges(intervals: DataFrame, keys: Sequence[str], **measures: Column) -> Data
     )
     return (
         weighted.select(*keys, F.inline(F.array(opening, closing)))
-        .where(F.col("valid_from").isNotNull())
+        .where(present("valid_from"))
         .groupBy(*keys, "valid_from")
         .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures))
     )
@@ -88,3 +89,19 @@ def each_month(intervals: DataFrame, through: date, since: date | None = None) -
         .withColumn("month_start", F.add_months(first, F.col("month_offset")))
         .drop("month_offset")
     )
+
+
+def fill_months(flows: DataFrame, through: date, keys: Sequence[str] = ()) -> DataFrame:
+    """Complete a monthly series: per key, every month from its first to that of ``through``.
+
+    ``flows`` has one row per key and ``month_start``. Its other columns are 0 in added months.
+    """
+    following = F.lead("valid_from").over(Window.partitionBy(*keys).orderBy("valid_from"))
+    stretches = flows.withColumnRenamed("month_start", "valid_from").withColumn("valid_to", following)
+    is_given = F.col("month_start") == F.col("valid_from")
+    measures = (
+        F.when(is_given, F.col(field.name)).otherwise(F.lit(0).cast(field.dataType)).alias(field.name)
+        for field in flows.schema
+        if field.name not in (*keys, "month_start")
+    )
+    return each_month(stretches, through).select(*keys, "month_start", *measures)

@@ -25,7 +25,7 @@ def lookup(
     expressions, which gives the table a shuffle of its own and the join the shape it needs.
     """
     if not match_nulls:
-        table = table.dropna(subset=list(keys))
+        table = table.where(present(*keys))
     table_keys = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in table_keys.items()]
     return rows.join(table.withColumnsRenamed(table_keys), matches, how).drop(*table_keys.values())
@@ -41,7 +41,7 @@ def latest_at_or_before(
     the result back to the rows with :func:`lookup`.
     """
     payload = [name for name in history.columns if name not in keys]
-    wanted = points.select(*keys, F.col(point_day).alias("_day")).dropna().distinct()
+    wanted = points.where(present(*keys, point_day)).select(*keys, F.col(point_day).alias("_day")).distinct()
     known = history.select(*keys, F.col(history_day).alias("_day"), F.struct(*payload).alias("_row"))
     so_far = (
         Window.partitionBy(*keys)
@@ -49,7 +49,7 @@ def latest_at_or_before(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        known.dropna()
+        known.where(present(*keys, "_day"))
         .unionByName(wanted, allowMissingColumns=True)
         .withColumn("_latest", F.last("_row", ignorenulls=True).over(so_far))
         .where(F.col("_row").isNull() & F.col("_latest").isNotNull())

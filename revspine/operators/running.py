@@ -10,6 +10,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revspine.functions.nulls import present
+
+_FIRST_BLOCK = -(2**63)
+
 
 def running_before(
     rows: DataFrame,
@@ -21,12 +25,12 @@ def running_before(
 ) -> DataFrame:
     """Add sums and maxima over the rows of the same key that come strictly before each row.
 
-    ``block`` must never be null nor decrease along ``order``, and keys must not be null.
-    A sum over no rows is 0, a maximum null.
+    ``block`` is a whole number that never decreases along ``order``; null comes first. Rows
+    with a null key belong to no sequence and are left out. A sum over no rows is 0, a maximum null.
     """
     sums, maxima = dict(sums or {}), dict(maxima or {})
     aggregates = {name: F.sum for name in sums} | {name: F.max for name in maxima}
-    blocked = rows.withColumns({"_block": block, **sums, **maxima})
+    blocked = rows.where(present(*keys)).withColumns({"_block": F.coalesce(block, F.lit(_FIRST_BLOCK)), **sums, **maxima})
 
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (

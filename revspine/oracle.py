@@ -1,0 +1,23 @@
+"""Plain DuckDB SQL that states what each exact job returns, as an independent check.
+
+The statements lie in the ``oracle`` folder of each package, named after their jobs. They are
+written for clarity, not speed, read the input tables by name and use the default dates.
+"""
+
+from importlib.resources import files
+
+
+def oracle_queries() -> dict[str, str]:
+    """The complete statement for every job that has one, by the job's name."""
+    root = files("revspine")
+    definitions = root.joinpath("oracle_definitions.sql").read_text(encoding="utf-8")
+    statements = (
+        statement
+        for package in root.iterdir()
+        if package.joinpath("oracle").is_dir()
+        for statement in package.joinpath("oracle").iterdir()
+    )
+    return {
+        statement.name.removesuffix(".sql"): f"{definitions}SELECT * FROM (\n{statement.read_text('utf-8')})"
+        for statement in sorted(statements, key=lambda statement: statement.name)
+    }

@@ -6,6 +6,7 @@ Plain copies collapse into one row. Every other row gets the first verdict that
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revspine.functions.nulls import present
 from revspine.functions.vocabulary import BASE_CURRENCY, INVOICE_STATUSES, PLAN_INTERVALS, PLAN_NAMES
 from revspine.operators.duplicates import distinct_versions
 from revspine.operators.joins import lookup
@@ -75,7 +76,7 @@ def judge_invoices(
     rows = lookup(rows, no_subscription, ["subscription_id"])
     rows = lookup(rows, rated_days, ["currency_code", "invoice_date"])
     verdict = _first_that_applies(
-        missing_value=F.greatest(*(F.col(name).isNull() for name in _REQUIRED_IN_INVOICES)),
+        missing_value=~present(*_REQUIRED_IN_INVOICES),
         conflicting_id=F.col("is_conflicting"),
         unknown_account=F.col("no_account"),
         unknown_subscription=F.col("no_subscription"),

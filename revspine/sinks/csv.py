@@ -22,5 +22,5 @@ def export_csv(rows: DataFrame, folder: str) -> str:
     Sorted rows keep their order across the part files, taken by name.
     """
     exports = VersionedFolder(rows.sparkSession, folder)
-    exports.save(rows.write.format("csv").options(**_WRITE_OPTIONS))
+    exports.save(rows.write.options(**_WRITE_OPTIONS).csv)
     return exports.latest().path

@@ -26,3 +26,15 @@ def children(spark: SparkSession, path: str) -> list[str]:
     if not files.exists(location):
         return []
     return sorted(status.getPath().getName() for status in files.listStatus(location))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file unless it exists."""
+    files, location = _resolve(spark, path)
+    files.createNewFile(location)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder and not a file."""
+    files, location = _resolve(spark, path)
+    return files.getFileStatus(location).isDirectory()

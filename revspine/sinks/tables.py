@@ -1,20 +1,22 @@
 """Parquet tables that a stopped job cannot leave half-written or doubled.
 
-Every write goes to a new numbered folder and counts only once Spark has put its ``_SUCCESS``
-marker there. Nothing is overwritten or deleted, so readers always see whole writes. A write
+Every write goes to a new numbered folder and counts only once it has its ``_SUCCESS``
+marker. Nothing is overwritten or deleted, so readers always see whole writes. A write
 may carry a label, such as a batch number; repeating a label does nothing, which makes retries
 safe. Each table must have one writer at a time.
 """
 
 import re
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from revspine.sinks import filesystem
 
 _FOLDER_NAME = re.compile(r"(\d{8})-(.+)")
+_MARKER = "_SUCCESS"
 
 
 class Version(NamedTuple):
@@ -40,7 +42,7 @@ class VersionedFolder:
         self._known_complete.update(
             version
             for version in set(attempts) - self._known_complete
-            if filesystem.exists(self.spark, f"{version.path}/_SUCCESS")
+            if filesystem.exists(self.spark, f"{version.path}/{_MARKER}")
         )
         return [version for version in attempts if version in self._known_complete]
 
@@ -63,11 +65,12 @@ class VersionedFolder:
         """The number that the next write gets; those of stopped writes are not used again."""
         return max((version.number for version in self._attempts()), default=0) + 1
 
-    def save(self, writer: DataFrameWriter, label: str | None = None) -> None:
-        """Run ``writer`` into the next folder, unless a write with ``label`` has finished."""
+    def save(self, write: Callable[[str], None], label: str | None = None) -> None:
+        """Call ``write`` with the path of the next folder, unless a write with ``label`` has finished."""
         if label is None or not self.has(label):
-            writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.save(f"{self.path}/{self.next_number():08d}-{label or 'data'}")
+            path = f"{self.path}/{self.next_number():08d}-{label or 'data'}"
+            write(path)
+            filesystem.touch(self.spark, f"{path}/{_MARKER}")
 
     def _attempts(self) -> list[Version]:
         names = (_FOLDER_NAME.fullmatch(name) for name in filesystem.children(self.spark, self.path))
@@ -75,8 +78,7 @@ class VersionedFolder:
 
     def _write_parquet(self, rows: DataFrame, label: str | None, partition_by: str | None = None) -> None:
         self.schema = rows.schema
-        writer = rows.write.format("parquet")
-        self.save(writer.partitionBy(partition_by) if partition_by else writer, label)
+        self.save(lambda path: rows.write.parquet(path, partitionBy=partition_by), label)
 
     def _read_parquet(self, versions: list[Version]) -> DataFrame:
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
