@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revspine.analytics.accounts import account_countries
-from revspine.functions.money import MRR_OPERAND, MRR_TOTAL, or_zero, ratio, total
+from revspine.functions.money import MRR_OPERAND, MRR_TOTAL, ratio, total
 from revspine.functions.vocabulary import MOVING_CATEGORIES
 from revspine.models.monthly import month_spans
 from revspine.operators.intervals import each_month, edges, levels
@@ -123,7 +123,7 @@ def mrr_by_country_and_plan(subscriptions: DataFrame, accounts: DataFrame, as_of
         F.grouping("country_code") == 0, F.when(F.col("by_plan"), "country_plan").otherwise("country")
     ).otherwise(F.when(F.col("by_plan"), "plan").otherwise("total"))
     return (
-        each_month(per_country, as_of)
+        each_month(per_country.where(F.col("account_count") > 0), as_of)
         .groupingSets([by_country, across_countries], *by_country)
         .agg(level.alias("level"), total("mrr", MRR_TOTAL).alias("mrr"), F.sum("account_count").alias("account_count"))
         .select("month_start", "level", "country_code", "plan_name", "mrr", "account_count")

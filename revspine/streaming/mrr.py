@@ -90,7 +90,7 @@ class DailyMrrMovement:
         revised = (
             with_previous(links, ["subscription_id"], _ORDER, hour_of("changed_at"), ["worth"])
             .withColumn("delta", (F.col("worth") - F.coalesce("previous.worth", F.lit(0))).cast(ACCOUNT_MRR))
-            .where(~F.col("delta").eqNullSafe(F.col("stored_delta")))
+            .where(present("change_id") & ~F.col("delta").eqNullSafe(F.col("stored_delta")))
         )
         self._chain.upsert(revised.drop("previous", "stored_delta"), label)
 
