@@ -13,7 +13,7 @@ from revspine.functions.money import MRR_OPERAND, MRR_TOTAL, ratio
 from revspine.functions.sketches import percentile_of
 from revspine.operators.intervals import each_month, levels
 from revspine.operators.joins import lookup
-from revspine.operators.running import running_before
+from revspine.operators.running import with_running
 
 _BANDS_PER_DOUBLING = 256
 _TOP_ACCOUNTS = 10
@@ -61,15 +61,18 @@ def _ranked_values(steps: DataFrame, as_of: date) -> DataFrame:
     """Per month and positive MRR value: its accounts, those above it, and the month's totals."""
     value = F.col("current_mrr")
     held = levels(steps.where(value > 0), ["current_mrr"], accounts=F.lit(1), mrr=value)
-    histogram = each_month(held.where(F.col("accounts") > 0), as_of).drop("valid_from", "valid_to")
+    histogram = each_month(held.where(F.col("accounts") > 0), as_of).select(
+        "month_start", "current_mrr", "accounts", F.col("mrr").cast(MRR_OPERAND)
+    )
     totals = histogram.groupBy("month_start").agg(
         F.sum("accounts").alias("paying_accounts"), F.sum("mrr").cast(MRR_OPERAND).alias("total_mrr")
     )
-    ranked = running_before(
+    ranked = with_running(
         histogram,
         ["month_start"],
         order=[value.desc()],
         block=-F.floor(F.log2(value) * _BANDS_PER_DOUBLING),
-        sums={"accounts_above": F.col("accounts"), "mrr_above": F.col("mrr")},
+        sums={"accounts_so_far": "accounts", "mrr_so_far": "mrr"},
     )
-    return lookup(ranked, totals, ["month_start"])
+    above = {f"{name}_above": F.col(f"{name}_so_far") - F.col(name) for name in ("accounts", "mrr")}
+    return lookup(ranked.withColumns(above), totals, ["month_start"])

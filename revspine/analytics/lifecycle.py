@@ -20,7 +20,8 @@ def plan_change_paths(subscriptions: DataFrame, as_of: date) -> DataFrame:
     order = ["start_date", "subscription_id", "plan_name", "mrr_amount"]
     started = subscriptions.where(present("account_id", *order) & (F.col("start_date") <= as_of))
     records = started.select("account_id", *order).distinct()
-    steps = with_previous(records, ["account_id"], order, block=F.unix_date("start_date"))
+    carried = ["start_date", "plan_name", "mrr_amount"]
+    steps = with_previous(records, ["account_id"], order, F.unix_date("start_date"), carried)
     change = F.col("mrr_amount") - F.col("previous.mrr_amount")
     return (
         steps.where(F.col("previous").isNotNull())

@@ -1,21 +1,23 @@
 """Submitting independent Spark actions side by side, so that small ones do not idle the cluster."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
+Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
 
-def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Call ``action`` on each of a handful of items at once; the first failure is raised.
+def map_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> dict[Item, Result]:
+    """Call ``action`` on each of a handful of items at once; the first failure is raised when all have ended.
 
     The threads inherit the caller's job group and tags, so cancelling those reaches them.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in running]
+        running = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+    return {item: future.result() for item, future in running.items()}

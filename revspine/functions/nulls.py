@@ -9,4 +9,4 @@ from pyspark.sql import functions as F
 
 def present(*columns: str) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this reaches the Parquet reader."""
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
+    return reduce(operator.and_, map(F.isnotnull, columns))

@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revspine.functions.nulls import present
-from revspine.incremental.loads import INITIAL, pending_loads
+from revspine.incremental.loads import CHANGE_ORDER, INITIAL, before_any_change, pending_loads
 from revspine.models import bronze, gold, silver
 from revspine.sinks.keyed import KeyedTable
-from revspine.sources.schemas import CHANGE_HEADER
 
-_ORDER = ("changed_at", "change_id")
-_HEADER = (*_ORDER, "is_deleted")
+_HEADER = (*CHANGE_ORDER, "is_deleted")
 
 
 class MergedFact:
@@ -24,24 +22,23 @@ class MergedFact:
 
     def __init__(self, spark: SparkSession, path: str, key: str, to_fact: Callable[[DataFrame], DataFrame]):
         self.key = key
-        self.table = KeyedTable(spark, path, [key])
+        self.table = KeyedTable(spark, path, key)
         self._to_fact = to_fact
 
     def initialize(self, raw: DataFrame) -> None:
         """Write the fact from a raw table, unless it has been written."""
         if not self.table.exists():
-            unchanged = raw.withColumns({name: F.lit(None).cast(CHANGE_HEADER[name].dataType) for name in _ORDER})
-            self.table.replace(self._to_fact(unchanged.withColumn("is_deleted", F.lit(False))), INITIAL)
+            self.table.replace(self._to_fact(before_any_change(raw).withColumn("is_deleted", F.lit(False))), INITIAL)
 
     def merge(self, changes: DataFrame, label: str) -> None:
         """Apply one load of raw changes."""
         latest = latest_changes(changes, self.key)
         applied = (
             self.table.read_with_replaced()
-            .where(present(*_ORDER))
-            .select(F.col(self.key).alias("applied_key"), F.struct(*_ORDER).alias("applied"))
+            .where(present(*CHANGE_ORDER))
+            .select(F.col(self.key).alias("applied_key"), F.struct(*CHANGE_ORDER).alias("applied"))
         )
-        is_outdated = (F.col(self.key) == F.col("applied_key")) & (F.struct(*_ORDER) <= F.col("applied"))
+        is_outdated = (F.col(self.key) == F.col("applied_key")) & (F.struct(*CHANGE_ORDER) <= F.col("applied"))
         self.table.upsert(self._to_fact(latest.join(applied, is_outdated, "left_anti")), label)
 
     def catch_up(self, feed: DataFrame, load_count: int) -> None:
@@ -60,18 +57,20 @@ class MergedFact:
 
 def latest_changes(changes: DataFrame, key: str) -> DataFrame:
     """The last change of each record, reduced within each task before the shuffle."""
-    record = [name for name in changes.columns if name not in (*_ORDER, key, "loaded_at")]
-    return changes.groupBy(key).agg(F.max(F.struct(*_ORDER, *record)).alias("change")).select(key, "change.*")
+    record = [name for name in changes.columns if name not in (*CHANGE_ORDER, key, "loaded_at")]
+    latest = F.max(F.struct(*CHANGE_ORDER, *record))
+    return changes.groupBy(key).agg(latest.alias("change")).select(key, "change.*")
 
 
-def subscription_fact(spark: SparkSession, path: str) -> MergedFact:
-    """The subscription fact stored at ``path``."""
+def priced_changes(changes: DataFrame) -> DataFrame:
+    """Raw subscription changes as rows of the subscription fact, still with their order and deletion flag."""
+    priced = silver.PRICED_SUBSCRIPTIONS.over(bronze.SUBSCRIPTIONS.over(changes, keep=_HEADER), keep=_HEADER)
+    return gold.FCT_SUBSCRIPTION.over(priced, keep=_HEADER)
 
-    def to_fact(raw: DataFrame) -> DataFrame:
-        priced = silver.PRICED_SUBSCRIPTIONS.over(bronze.SUBSCRIPTIONS.over(raw, keep=_HEADER), keep=_HEADER)
-        return gold.FCT_SUBSCRIPTION.over(priced, keep=_HEADER)
 
-    return MergedFact(spark, path, "subscription_id", to_fact)
+def subscription_fact(spark: SparkSession, path: str) -> MergedFact:
+    """The subscription fact stored at ``path``."""
+    return MergedFact(spark, path, "subscription_id", priced_changes)
 
 
 def invoice_fact(spark: SparkSession, path: str, rates: DataFrame) -> MergedFact:

@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from revspine.functions.dates import hour_of, wall_clock
 from revspine.functions.nulls import present
-from revspine.incremental.loads import INITIAL, pending_loads
+from revspine.incremental.loads import CHANGE_ORDER, INITIAL, before_any_change, pending_loads
+from revspine.incremental.log import EventLog
 from revspine.models import bronze
-from revspine.operators.frames import union_all
-from revspine.operators.joins import lookup
-from revspine.operators.running import running_before, with_previous
+from revspine.operators.running import with_previous, with_running
 from revspine.sinks.keyed import KeyedTable
-from revspine.sinks.tables import AppendTable
 
 TRACKED = ("country_code", "account_status")
 
@@ -26,36 +24,25 @@ class AccountHistory:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, f"{folder}/versions", ["account_id"])
-        self._log = AppendTable(spark, f"{folder}/changes")
+        self.table = KeyedTable(spark, f"{folder}/versions", "account_id")
+        self._log = EventLog(spark, f"{folder}/changes", "account_id")
 
     def initialize(self, accounts: DataFrame) -> None:
         """Give each bronze account a first version without a start, unless the history exists."""
         if self.table.exists():
             return
-        never = F.lit(None).cast("timestamp_ntz")
-        first = (
-            accounts.where(present("account_id"))
-            .groupBy("account_id")
-            .agg(F.min(F.struct(*TRACKED)).alias("state"))
-            .select("account_id", F.lit(1).alias("version"), "state.*")
-            .withColumns({"valid_from": never, "valid_to": never})
+        origins = accounts.where(present("account_id")).groupBy("account_id")
+        self._log.append(before_any_change(origins.agg(F.min(F.struct(*TRACKED)).alias("state"))), INITIAL)
+        first_versions = self._log.appended(INITIAL).selectExpr(
+            "account_id", "1 AS version", "state.*", "changed_at AS valid_from", "changed_at AS valid_to"
         )
-        self.table.replace(first, INITIAL)
+        self.table.replace(first_versions, INITIAL)
 
     def merge(self, changes: DataFrame, label: str) -> None:
         """Apply one load of raw account changes."""
-        staged = bronze.ACCOUNTS.over(changes, keep=("changed_at", "change_id", "is_deleted"))
+        staged = bronze.ACCOUNTS.over(changes, keep=(*CHANGE_ORDER, "is_deleted"))
         state = F.when(~F.col("is_deleted"), F.struct(*TRACKED)).alias("state")
-        self._log.append(staged.select("account_id", "changed_at", "change_id", state), label)
-
-        origins = (
-            self.table.read_with_replaced()
-            .where(F.col("valid_from").isNull())
-            .select("account_id", F.lit(0).alias("change_id"), F.struct(*TRACKED).alias("state"))
-        )
-        touched = self._log.appended(label).select("account_id").distinct()
-        events = lookup(union_all([self._log.read(), origins]), touched, ["account_id"], "left_semi")
+        events = self._log.record(staged.select("account_id", state, *CHANGE_ORDER), label)
         self.table.upsert(_versions(events), label)
 
     def catch_up(self, feed: DataFrame, load_count: int) -> None:
@@ -65,7 +52,7 @@ class AccountHistory:
 
     def read(self) -> DataFrame:
         """All versions of all accounts."""
-        return self.table.read().withColumn("is_current", F.col("valid_to").isNull())
+        return self.table.read().withColumn("is_current", F.isnull("valid_to"))
 
     def at(self, moment: datetime) -> DataFrame:
         """The version of each account that was in force at a time."""
@@ -77,22 +64,22 @@ class AccountHistory:
 def _versions(events: DataFrame) -> DataFrame:
     """Turn events, whose ``state`` is null for a deletion, into numbered versions."""
     account, order, block = ["account_id"], ["changed_at"], hour_of("changed_at")
-    instants = events.groupBy(*account, *order).agg(F.max_by("state", "change_id").alias("state"))
-    turns = with_previous(instants, account, order, block, ["state"]).where(
-        ~F.col("state").eqNullSafe(F.col("previous.state"))
-    )
-    numbered = running_before(turns, account, order, block, sums={"opened": present("state").cast("int")})
+    instants = events.groupBy(*account, *order).agg(F.max(F.struct("change_id", "state"))["state"].alias("state"))
+    turns = with_previous(instants, account, order, block, ["state"]).where("NOT state <=> previous.state")
+    turns = turns.withColumn("opens", present("state").cast("int"))
+    numbered = with_running(turns, account, order, block, sums={"opened": "opens"})
 
     # A turn closes the version before it, if there is one, and opens the next, unless it deletes.
-    opens = F.col("opens")
+    is_opening = F.col("is_opening")
+    version = F.when(is_opening, F.col("opened")).otherwise(F.col("opened") - F.col("opens"))
     return (
-        numbered.withColumn("opens", F.explode(F.lit([False, True])))
-        .where(F.when(opens, present("state")).otherwise(present("previous.state")))
-        .groupBy("account_id", (F.col("opened") + opens.cast("int")).cast("int").alias("version"))
+        numbered.withColumn("is_opening", F.explode(F.lit([False, True])))
+        .where(F.when(is_opening, present("state")).otherwise(present("previous.state")))
+        .groupBy("account_id", version.alias("version"))
         .agg(
-            F.max(F.when(opens, F.col("state"))).alias("state"),
-            F.max(F.when(opens, F.col("changed_at"))).alias("valid_from"),
-            F.max(F.when(~opens, F.col("changed_at"))).alias("valid_to"),
+            F.max(F.when(is_opening, F.col("state"))).alias("state"),
+            F.max(F.when(is_opening, F.col("changed_at"))).alias("valid_from"),
+            F.max(F.when(~is_opening, F.col("changed_at"))).alias("valid_to"),
         )
         .select("account_id", "version", "state.*", "valid_from", "valid_to")
     )

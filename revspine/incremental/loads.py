@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revspine.functions.dates import wall_clock
+from revspine.sources.schemas import CHANGE_HEADER
+
+# The order in which changes happened at the source.
+CHANGE_ORDER = ("changed_at", "change_id")
 
 # The position of a table that holds the raw snapshot and no change yet.
 INITIAL = "initial"
@@ -21,6 +25,11 @@ class Load(NamedTuple):
     changes: DataFrame
 
 
+def before_any_change(rows: DataFrame) -> DataFrame:
+    """Give rows of a snapshot the ordering columns of a change; being null, they sort first."""
+    return rows.withColumns({name: F.lit(None).cast(CHANGE_HEADER[name].dataType) for name in CHANGE_ORDER})
+
+
 def arrival_borders(feed: DataFrame, count: int) -> list[datetime]:
     """The ``count`` + 1 times that cut a feed's span of arrivals into equal periods; none if it is empty."""
     first, last = feed.agg(F.min("loaded_at"), F.max("loaded_at")).first()

@@ -8,8 +8,8 @@ from pyspark.sql.types import DecimalType
 
 from revspine.functions.dates import last_closed_month, month_end, month_start
 from revspine.functions.money import ACCOUNT_MRR
-from revspine.incremental.facts import MergedFact, latest_changes
-from revspine.models import bronze, monthly, silver
+from revspine.incremental.facts import MergedFact, latest_changes, priced_changes
+from revspine.models import monthly
 from revspine.operators.frames import from_rows, union_all
 from revspine.operators.intervals import each_month, levels
 from revspine.operators.joins import lookup
@@ -28,7 +28,7 @@ class MonthlyFact:
 
     def __init__(self, spark: SparkSession, path: str, subscriptions: MergedFact):
         self.spark = spark
-        self.table = KeyedTable(spark, path, ["account_id"])
+        self.table = KeyedTable(spark, path, "account_id")
         self._subscriptions = subscriptions
 
     def refresh(self, as_of: date) -> None:
@@ -76,7 +76,7 @@ class MonthlyFact:
 def restatements(subscriptions: DataFrame, changes: DataFrame, as_of: date) -> DataFrame:
     """The account-months closed by ``as_of`` whose MRR is different once ``changes`` are applied."""
     latest = latest_changes(changes, "subscription_id")
-    replacements = silver.PRICED_SUBSCRIPTIONS.over(bronze.SUBSCRIPTIONS.over(latest.where(~F.col("is_deleted"))))
+    replacements = priced_changes(latest.where("NOT is_deleted"))
     changed_ids = changes.select("subscription_id").distinct().withColumn("is_replaced", F.lit(True))
     mrr = F.col("mrr_amount")
     reported = lookup(subscriptions, changed_ids, ["subscription_id"]).withColumns(

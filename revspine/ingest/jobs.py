@@ -1,18 +1,16 @@
 """Ingestion jobs."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from revspine.concurrency import map_concurrently
-from revspine.ingest.loaders import QUARANTINE, load_delivery, load_extract
+from revspine.ingest.loaders import load_delivery, load_extract
 from revspine.models import bronze
 from revspine.models.warehouse import Warehouse
-from revspine.operators.frames import union_all
 from revspine.operators.profile import profile_columns
 from revspine.sinks.csv import export_csv
 from revspine.sinks.workspace import job_folder
-from revspine.sources.csv_lines import accepted_records
-from revspine.sources.parquet import read_source
+from revspine.sources.csv_lines import QUARANTINE, accepted_records
+from revspine.sources.inputs import read_source
 from revspine.sources.schemas import RAW_SCHEMAS
 
 
@@ -23,11 +21,8 @@ def load_raw_csv(spark: SparkSession, source_dir: str, output_dir: str | None =
     def extract(name: str) -> str:
         return export_csv(read_source(spark, source_dir, name), f"{folder}/csv/{name}")
 
-    csv_paths = dict(zip(RAW_SCHEMAS, map_concurrently(spark, extract, RAW_SCHEMAS)))
-    return union_all(
-        profile_columns(rows).select(F.lit(name).alias("table_name"), "*")
-        for name, rows in load_extract(spark, csv_paths, folder).items()
-    )
+    tables = load_extract(spark, map_concurrently(spark, extract, RAW_SCHEMAS), folder)
+    return profile_columns({name: table.read() for name, table in tables.items()})
 
 
 def csv_load_quarantine(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,40 +8,39 @@ from revspine.concurrency import map_concurrently
 from revspine.operators.joins import lookup
 from revspine.sinks.tables import AppendTable, SnapshotTable
 from revspine.sources.csv_files import read_csv_files
-from revspine.sources.csv_lines import DELIVERED_TABLES, accepted_records, rejected_lines
+from revspine.sources.csv_lines import sort_delivery
 from revspine.sources.schemas import RAW_SCHEMAS
 
-QUARANTINE = "quarantine"
 
-
-def load_extract(spark: SparkSession, csv_paths: Mapping[str, str], folder: str) -> dict[str, DataFrame]:
+def load_extract(spark: SparkSession, csv_paths: Mapping[str, str], folder: str) -> dict[str, SnapshotTable]:
     """Replace each raw table under ``folder`` with the CSV files at its path.
 
     A malformed line fails the load and leaves that table as it was.
     """
 
-    def load(name: str) -> DataFrame:
-        records = read_csv_files(spark, csv_paths[name], RAW_SCHEMAS[name])
-        return SnapshotTable(spark, f"{folder}/{name}").replace(records)
+    def load(name: str) -> SnapshotTable:
+        table = SnapshotTable(spark, f"{folder}/{name}")
+        table.replace(read_csv_files(spark, csv_paths[name], RAW_SCHEMAS[name]))
+        return table
 
-    return dict(zip(csv_paths, map_concurrently(spark, load, csv_paths)))
+    return map_concurrently(spark, load, csv_paths)
 
 
 def load_delivery(lines: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Add delivered lines to the raw tables and the quarantine under ``folder``; return all four.
 
-    Each table takes only the files that it holds nothing from yet, in one all-or-nothing
-    write. So delivering a file again, or rerunning after a stop, adds no row twice.
+    Each table takes only the lines that it does not hold yet, in one all-or-nothing write. So
+    delivering a file again, or rerunning after a stop, adds no row twice.
     """
     spark = lines.sparkSession
+    destined = sort_delivery(lines)
 
     def load(name: str) -> DataFrame:
-        table = AppendTable(spark, f"{folder}/{name}")
-        fresh = lines
+        table, rows = AppendTable(spark, f"{folder}/{name}"), destined[name]
         if table.exists():
-            fresh = lookup(lines, table.read().select("file_name").distinct(), ["file_name"], "left_anti")
-        table.append(rejected_lines(fresh) if name == QUARANTINE else accepted_records(fresh, name))
+            redelivered = lookup(table.read(), lines.select("file_name").distinct(), ["file_name"], "left_semi")
+            rows = rows.join(redelivered, ["file_name", "line_no"], "left_anti").select(*rows.columns)
+        table.append(rows)
         return table.read()
 
-    names = (*DELIVERED_TABLES, QUARANTINE)
-    return dict(zip(names, map_concurrently(spark, load, names)))
+    return map_concurrently(spark, load, destined)

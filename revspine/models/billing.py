@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revspine.defaults import AS_OF
 from revspine.models import bronze, gold, monthly, silver
-from revspine.sources.parquet import read_source
+from revspine.sources.inputs import read_source
 
 # In build order: every model comes after its inputs.
 VIEW_MODELS = (*bronze.MODELS, *silver.MODELS, *monthly.MODELS)

@@ -1,4 +1,4 @@
-"""The reusable monthly building blocks, straight from a folder of raw tables."""
+"""The bronze and silver building blocks, straight from a folder of raw tables."""
 
 from datetime import date
 
@@ -8,6 +8,31 @@ from revspine.defaults import AS_OF
 from revspine.models.billing import Billing
 
 
+def stg_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give every account row with settled column names, and country and status in a fixed case."""
+    return Billing.read(spark, source_dir)["stg_raw_accounts"]
+
+
+def stg_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give every subscription row with the plan words in lower case and an exact price."""
+    return Billing.read(spark, source_dir)["stg_raw_subscriptions"]
+
+
+def stg_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give every invoice row with currency and status in a fixed case and an exact amount."""
+    return Billing.read(spark, source_dir)["stg_raw_invoices"]
+
+
+def subscription_priced(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give every subscription row with its MRR and active flag, without publishing anything."""
+    return Billing.read(spark, source_dir)["int_subscription_priced"]
+
+
+def invoice_usd(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Convert every invoice row to USD at the rate of its day, and flag those that lack one."""
+    return Billing.read(spark, source_dir)["int_invoice_usd"]
+
+
 def month_spine(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """List the months from the first subscription start through the current month."""
     return Billing.read(spark, source_dir, as_of)["int_date_spine"]
@@ -21,3 +46,8 @@ def account_months(spark: SparkSession, source_dir: str, as_of: date = AS_OF) ->
 def account_monthly_mrr(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Give each account's MRR and running subscriptions at every month end, zeros included."""
     return Billing.read(spark, source_dir, as_of)["int_account_monthly_mrr"]
+
+
+def mrr_movement(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Classify every account's change in MRR from month to month, without publishing anything."""
+    return Billing.read(spark, source_dir, as_of)["int_mrr_movement"]

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Relations(Protocol):
@@ -41,7 +41,7 @@ GOLD = Layer("gold", schema="marts", materialized="table", purpose="analytics")
 
 @dataclass(frozen=True)
 class Model:
-    """A relation defined by ``query``, in which ``{as_of}`` and each of ``inputs`` is a placeholder."""
+    """A relation defined by ``query``, with placeholders for its ``inputs`` and the :func:`parameters`."""
 
     name: str
     layer: Layer
@@ -60,8 +60,14 @@ class Model:
         return rows.select(*keep, *self.columns)
 
 
+def parameters(spark: SparkSession, as_of: date | None) -> dict[str, date | int | None]:
+    """The values that any query may name: the as-of date and the session's number of shuffle partitions."""
+    return {"as_of": as_of, "partitions": int(spark.conf.get("spark.sql.shuffle.partitions"))}
+
+
 def run_query(query: str, as_of: date | None, **frames: DataFrame) -> DataFrame:
-    """Run Spark SQL in which placeholders stand for DataFrames and for the as-of date."""
+    """Run Spark SQL in which placeholders stand for DataFrames and for the :func:`parameters`."""
     spark = next(iter(frames.values())).sparkSession
     # Spark uncaches whatever it is handed here, so it gets a projection of the caller's frame.
-    return spark.sql(query, as_of=as_of, **{name: frame.select("*") for name, frame in frames.items()})
+    inputs = {name: frame.select("*") for name, frame in frames.items()}
+    return spark.sql(query, **parameters(spark, as_of), **inputs)

@@ -33,11 +33,18 @@ _SPANS = f"""
               IF(counts, coalesce(mrr_amount, 0.0), 0.0) AS mrr
 """
 
-_STEPS = f"""
+_CHANGES = f"""
     {_SPANS}
     |> SELECT account_id, stack(2, opens, mrr, closes, -mrr) AS (valid_from, mrr)
     |> WHERE valid_from <= {_THIS_MONTH}
     |> AGGREGATE sum(mrr)::DECIMAL(28, 10) AS mrr_change GROUP BY account_id, valid_from
+"""
+
+# Adaptive execution sizes a stage by its input and cannot know that each account is about to
+# become a row per month. A stated number of partitions keeps it from merging them.
+_SPREAD_ACCOUNTS = "|> SELECT /*+ REPARTITION({partitions}, account_id) */ *"
+
+_TO_STEPS = """
     |> SELECT account_id, valid_from, mrr_change,
               lead(valid_from) OVER history AS valid_to,
               lag(valid_from) OVER history IS NULL AS is_first,
@@ -91,7 +98,7 @@ ACCOUNT_MONTHS = Model(
     inputs=("int_subscription_priced", "int_date_spine"),
     query=f"""
         FROM {{int_subscription_priced}}
-        |> SELECT DISTINCT account_id
+        |> SELECT /*+ REPARTITION({{partitions}}) */ DISTINCT account_id
         |> EXTEND (SELECT nullif(count(*), 0)::INT FROM {{int_date_spine}}) AS month_count
         |> SELECT account_id, explode(sequence(1 - month_count, 0)) AS age
         |> EXTEND add_months({_THIS_MONTH}, age) AS month_start
@@ -122,6 +129,7 @@ ACCOUNT_MONTHLY_MRR = Model(
            ))
         |> WHERE valid_from <= {_THIS_MONTH}
         |> AGGREGATE sum(mrr) AS mrr, sum(counted) AS counted GROUP BY account_id, valid_from
+        {_SPREAD_ACCOUNTS}
         |> SELECT account_id, valid_from,
                   lead(valid_from) OVER history AS valid_to,
                   lag(valid_from) OVER history IS NULL AS is_first,
@@ -148,7 +156,9 @@ MRR_MOVEMENT = Model(
     ),
     inputs=("int_subscription_priced", "int_date_spine"),
     query=f"""
-        {_STEPS}
+        {_CHANGES}
+        {_SPREAD_ACCOUNTS}
+        {_TO_STEPS}
         |> EXTEND IF(current_mrr > 0, 'retained', 'no_activity') AS settled_category
         {_EACH_MONTH}
         |> SELECT account_id, month_start, month_end,
@@ -171,7 +181,7 @@ def mrr_steps(subscriptions: DataFrame, as_of: date) -> DataFrame:
     ``first_paid_month`` is the account's first month with positive MRR so far.
     """
     known = subscriptions.where(F.col("account_id").isNotNull())
-    return run_query(_STEPS, as_of, int_subscription_priced=known).drop("is_first")
+    return run_query(_CHANGES + _TO_STEPS, as_of, int_subscription_priced=known).drop("is_first")
 
 
 def month_spans(subscriptions: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from revspine.concurrency import map_concurrently
 from revspine.models import bronze, gold
 from revspine.models.billing import MODELS
 from revspine.models.glossary import COLUMN_COMMENTS
-from revspine.models.model import Model, Relations
+from revspine.models.model import Model, Relations, parameters
 from revspine.sinks import filesystem
 from revspine.sinks.tables import SnapshotTable
 from revspine.sinks.workspace import new_folder
@@ -52,6 +52,10 @@ class Warehouse:
         """The files of a stored table, which can be read without the catalog."""
         return SnapshotTable(self.spark, f"{self.root}/{_SCHEMA_OF[name]}/{name}")
 
+    def check_results(self, suite: str) -> SnapshotTable:
+        """The stored report of a suite of checks."""
+        return SnapshotTable(self.spark, f"{self.root}/checks/{suite}")
+
     def register_source(self, name: str, path: str) -> None:
         """Declare a raw table where it lies, so that views can refer to it."""
         self._point_table(name, RAW_SCHEMAS[name], path, "Source table, as delivered.", {"layer": "raw"})
@@ -60,11 +64,12 @@ class Warehouse:
         """Create or replace a model's view. Its inputs must have been published."""
         self._create_schema(model.name)
         inputs = {source: self.qualified_name(source) for source in model.inputs}
+        query = model.query.format(**parameters(self.spark, as_of), **inputs)
         columns = ", ".join(f"{name} COMMENT {_quoted(COLUMN_COMMENTS[name])}" for name in model.columns)
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.qualified_name(model.name)} ({columns})"
             f" COMMENT {_quoted(model.description)} TBLPROPERTIES ({_properties(model.layer.tags)})"
-            f" AS SELECT {', '.join(model.columns)} FROM ({model.query.format(as_of=as_of, **inputs)})"
+            f" AS SELECT {', '.join(model.columns)} FROM ({query})"
         )
 
     def publish_table(self, model: Model, rows: DataFrame) -> DataFrame:
@@ -83,10 +88,9 @@ class Warehouse:
 
     def publish_gold(self, silver: Relations) -> dict[str, DataFrame]:
         """Rebuild all gold tables from the silver relations and return them by name."""
-        tables = {model: model.over(*(silver[name] for name in model.inputs)) for model in gold.MODELS}
+        tables = {model.name: model.over(*(silver[name] for name in model.inputs)) for model in gold.MODELS}
         self._create_schema(gold.DIM_ACCOUNT.name)
-        stored = map_concurrently(self.spark, lambda model: self.publish_table(model, tables[model]), tables)
-        return {model.name: rows for model, rows in zip(tables, stored)}
+        return map_concurrently(self.spark, lambda name: self.publish_table(MODELS[name], tables[name]), tables)
 
     def _create_schema(self, name: str) -> None:
         schema = _SCHEMA_OF[name]

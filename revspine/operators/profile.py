@@ -1,27 +1,62 @@
-"""Column statistics that prove that a copy of a table lost and changed nothing."""
+"""Column statistics that show whether a copy of a table lost or changed anything."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StringType
+from pyspark.sql.types import DataType, DecimalType, StringType
+
+from revspine.functions.money import AMOUNT_TOTAL, or_zero
+from revspine.operators.frames import from_rows, union_all
 
-from revspine.functions.money import AMOUNT_TOTAL, total
 
+def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table and column: rows, nulls, distinct values, characters of text, sum of decimals.
 
-def profile_columns(rows: DataFrame) -> DataFrame:
-    """One row per column: rows, nulls, distinct values, characters of text, sum of decimals."""
+    All figures follow from the number of rows per distinct value, and all columns of one type
+    are counted in the same shuffle.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    types = dict.fromkeys(field.dataType for rows in tables.values() for field in rows.schema)
+    columns: list[tuple[int, str, str, bool]] = []
     figures = []
-    for field in rows.schema:
-        value = F.col(field.name)
-        is_text = isinstance(field.dataType, StringType)
-        is_decimal = isinstance(field.dataType, DecimalType)
-        figures.append(
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                F.count("*").alias("row_count"),
-                F.count_if(value.isNull()).alias("null_count"),
-                F.count_distinct(value).alias("distinct_count"),
-                (total(F.length(value), "long") if is_text else F.lit(None).cast("long")).alias("char_count"),
-                (F.sum(value) if is_decimal else F.lit(None)).cast(AMOUNT_TOTAL).alias("value_sum"),
-            )
+    for data_type in types:
+        cells = []
+        for table, rows in tables.items():
+            if names := [field.name for field in rows.schema if field.dataType == data_type]:
+                first = len(columns)
+                cells.append(rows.select(F.posexplode(F.array(*names))).withColumn("pos", F.col("pos") + first))
+                columns += [(pos, table, name, data_type == StringType()) for pos, name in enumerate(names, first)]
+        figures.append(_value_figures(union_all(cells).groupBy("pos", "col").count(), data_type))
+
+    sums = (
+        union_all(figures)
+        .groupBy("pos")
+        .agg(*(F.sum(name).alias(name) for name in ("count", "nulls", "values", "characters", "number")))
+    )
+    return (
+        from_rows(spark, columns, "pos int, table_name string, column_name string, is_text boolean")
+        .join(sums, "pos", "left")
+        .select(
+            "table_name",
+            "column_name",
+            or_zero("count", "long").alias("row_count"),
+            or_zero("nulls", "long").alias("null_count"),
+            or_zero("values", "long").alias("distinct_count"),
+            F.when(F.col("is_text"), or_zero("characters", "long")).alias("char_count"),
+            F.col("number").cast(AMOUNT_TOTAL).alias("value_sum"),
         )
-    return rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+    )
+
+
+def _value_figures(counted: DataFrame, data_type: DataType) -> DataFrame:
+    """What each distinct value adds to the figures of its column."""
+    value, count = F.col("col"), F.col("count")
+    return counted.select(
+        "pos",
+        count,
+        F.when(value.isNull(), count).alias("nulls"),
+        F.when(value.isNotNull(), 1).alias("values"),
+        (F.length(value) * count if isinstance(data_type, StringType) else F.lit(None)).alias("characters"),
+        (value * count if isinstance(data_type, DecimalType) else F.lit(None)).alias("number"),
+    )

@@ -1,8 +1,11 @@
-"""Running aggregates for keys that may hold too many rows for one task.
+"""Window functions for keys that may hold too many rows for one task.
 
-A plain window sorts all rows of a key in one task. Here a key's rows are cut into blocks
-along the sort order (hours, days, ranges of a value). Each block is handled on its own, and
-only one summary row per block passes through a window over the whole key.
+A plain window sorts all rows of a key in one task. Here a key's rows are cut into blocks along
+the sort order (hours, days, ranges of a value), and each block is sorted on its own. In a second
+window the rows at the ends of a key's blocks meet, while all others stay with their block.
+
+``block`` must be a whole number that never decreases along ``order``, null coming first, and
+``order`` must identify a row within its key.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,60 +13,67 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revspine.functions.nulls import present
+from revspine.functions.money import or_zero
 
 _FIRST_BLOCK = -(2**63)
 
 
-def running_before(
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, values: Sequence[str]
+) -> DataFrame:
+    """Like ``lag``: add ``previous``, a struct of the row before's ``values``, null for a key's first row."""
+    row = F.struct(*values)
+    in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
+    is_inner = F.lag("_block").over(in_block).isNotNull() & F.lead("_block").over(in_block).isNotNull()
+    among_ends = Window.partitionBy(*keys, "_stays_in").orderBy(*order)
+    return (
+        _with_block(rows, block)
+        .withColumns({"previous": F.lag(row).over(in_block), "_stays_in": F.when(is_inner, F.col("_block"))})
+        .select(*rows.columns, F.coalesce("previous", F.lag(row).over(among_ends)).alias("previous"))
+    )
+
+
+def with_running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
     block: Column,
-    sums: Mapping[str, Column] | None = None,
-    maxima: Mapping[str, Column] | None = None,
+    sums: Mapping[str, str],
+    maxima: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Add sums and maxima over the rows of the same key that come strictly before each row.
+    """Add sums and maxima over the rows of the same key up to and including each row.
 
-    ``block`` is a whole number that never decreases along ``order``; null comes first. Rows
-    with a null key belong to no sequence and are left out. A sum over no rows is 0, a maximum null.
+    Both map the name of a new column to that of its input, whose type it keeps: left to itself,
+    Spark would widen decimals until it drops digits. A sum without values is 0, a maximum null.
     """
-    sums, maxima = dict(sums or {}), dict(maxima or {})
-    aggregates = {name: F.sum for name in sums} | {name: F.max for name in maxima}
-    blocked = rows.where(present(*keys)).withColumns({"_block": F.coalesce(block, F.lit(_FIRST_BLOCK)), **sums, **maxima})
-
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        blocked.groupBy(*keys, "_block")
-        .agg(*(aggregate(name).alias(name) for name, aggregate in aggregates.items()))
-        .select(
-            *keys,
-            "_block",
-            *(
-                aggregate(name).over(earlier_blocks).alias(f"_carried_{name}")
-                for name, aggregate in aggregates.items()
-            ),
-        )
-    )
+    maxima = maxima or {}
+    inputs = {**sums, **maxima}
+    aggregate = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
 
-    earlier_rows = (
-        Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    whole_block = Window.partitionBy(*keys, "_block")
+    in_block = whole_block.orderBy(*order)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = _with_block(rows, block).withColumns(
+        {name: aggregate[name](value).over(so_far) for name, value in inputs.items()}
+        | {"_stays_in": F.lead("_block").over(in_block)}
     )
-    results = {
-        name: F.coalesce(F.sum(name).over(earlier_rows), F.lit(0)) + F.coalesce(f"_carried_{name}", F.lit(0))
-        for name in sums
-    } | {name: F.greatest(F.max(name).over(earlier_rows), f"_carried_{name}") for name in maxima}
-    return blocked.join(carried, [*keys, "_block"]).select(
-        *rows.columns, *(value.alias(name) for name, value in results.items())
+
+    # The last row of a block holds its totals, and fetches those of the earlier blocks.
+    is_last = F.col("_stays_in").isNull()
+    earlier = Window.partitionBy(*keys, "_stays_in").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    fetched = within.withColumns(
+        {f"_carried_{name}": F.when(is_last, aggregate[name](name).over(earlier)) for name in inputs}
     )
 
+    results = {}
+    for name, source in inputs.items():
+        carried, kind = F.max(f"_carried_{name}").over(whole_block), rows.schema[source].dataType
+        if name in sums:
+            results[name] = (or_zero(name, kind) + or_zero(carried, kind)).cast(kind)
+        else:
+            results[name] = F.greatest(name, carried)
+    return fetched.withColumns(results).select(*rows.columns, *results)
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, values: Sequence[str] = ()
-) -> DataFrame:
-    """``lag`` for hot keys: add ``previous``, a struct of the row before, null for a key's first.
 
-    The struct holds the ``order`` columns, which must identify a row within its key, and
-    ``values``.
-    """
-    return running_before(rows, keys, order, block, maxima={"previous": F.struct(*order, *values)})
+def _with_block(rows: DataFrame, block: Column) -> DataFrame:
+    return rows.withColumn("_block", F.coalesce(block, F.lit(_FIRST_BLOCK)))

@@ -9,18 +9,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revspine.concurrency import map_concurrently
 from revspine.defaults import AS_OF
-from revspine.ingest.loaders import load_delivery
+from revspine.ingest.loaders import load_delivery, load_extract
 from revspine.models import gold
 from revspine.models.billing import MODELS, VIEW_MODELS, Billing
 from revspine.models.model import Model, Relations
 from revspine.models.warehouse import Warehouse
-from revspine.operators.frames import union_all
+from revspine.operators.frames import from_rows, union_all
 from revspine.quality import suites
 from revspine.quality.runner import enforce, evaluate, run_suite
 from revspine.reports.standard import monthly_totals
-from revspine.sinks.tables import SnapshotTable
-from revspine.sources.parquet import read_source, source_path
+from revspine.sources.inputs import read_source, source_path
 from revspine.sources.schemas import RAW_SCHEMAS
 
 
@@ -29,22 +29,11 @@ def daily_build(
 ) -> DataFrame:
     """Publish all views, rebuild the gold tables and run every check; list what was published."""
     warehouse = Warehouse.at(spark, output_dir)
-    for name in RAW_SCHEMAS:
-        warehouse.register_source(name, source_path(source_dir, name))
+    _register_sources(warehouse, source_dir)
     for model in VIEW_MODELS:
         warehouse.publish_view(model, as_of)
     views = {model.name: warehouse[model.name] for model in VIEW_MODELS}
-    published = views | _build_checked_gold(warehouse, views, as_of, strict)
-    return union_all(
-        rows.agg(
-            F.lit(name).alias("relation"),
-            F.lit(MODELS[name].layer.name).alias("layer"),
-            F.lit(MODELS[name].layer.schema).alias("schema_name"),
-            F.lit(MODELS[name].layer.materialized).alias("materialized"),
-            F.count("*").alias("row_count"),
-        )
-        for name, rows in published.items()
-    )
+    return _inventory(spark, views | _build_checked_gold(warehouse, views, as_of, strict))
 
 
 def build_from_csv(
@@ -54,8 +43,9 @@ def build_from_csv(
     warehouse = Warehouse.at(spark, output_dir)
     raw = load_delivery(read_source(spark, source_dir, "csv_lines"), f"{warehouse.root}/delivery")
     raw["raw_exchange_rates"] = read_source(spark, source_dir, "raw_exchange_rates")
-    stored = _build_checked_gold(warehouse, Billing(raw.__getitem__, as_of), as_of, strict)
-    return monthly_totals(stored["fct_account_monthly_mrr"])
+    billing = Billing(raw.__getitem__, as_of)
+    views = {model.name: billing[model.name] for model in VIEW_MODELS}
+    return monthly_totals(_build_checked_gold(warehouse, views, as_of, strict)["fct_account_monthly_mrr"])
 
 
 def dim_account(
@@ -95,10 +85,42 @@ def _build_table(
     return billing[model.name]
 
 
-def _build_checked_gold(warehouse: Warehouse, views: Relations, as_of: date, strict: bool) -> dict[str, DataFrame]:
-    """The lower layers are checked first, so that a strict run leaves gold alone after a bad load."""
+def _register_sources(warehouse: Warehouse, source_dir: str) -> None:
+    """Parquet sources are used where they lie; CSV sources are loaded into the warehouse first."""
     spark = warehouse.spark
-    run_suite(views, suites.VIEW_CHECKS, SnapshotTable(spark, f"{warehouse.root}/checks/views"), strict)
-    stored = warehouse.publish_gold(views)
-    run_suite(stored, suites.gold_checks(as_of), SnapshotTable(spark, f"{warehouse.root}/checks/gold"), strict)
-    return stored
+    paths = {name: source_path(spark, source_dir, name) for name in RAW_SCHEMAS}
+    extracts = {name: path for name, path in paths.items() if path.endswith(".csv")}
+    for name, table in load_extract(spark, extracts, f"{warehouse.root}/raw").items():
+        paths[name] = table.latest().path
+    for name, path in paths.items():
+        warehouse.register_source(name, path)
+
+
+def _build_checked_gold(warehouse: Warehouse, views: Relations, as_of: date, strict: bool) -> dict[str, DataFrame]:
+    """Rebuild gold and run all checks. A strict run checks the views first, so a bad load leaves gold alone."""
+
+    def check_views() -> None:
+        run_suite(views, suites.VIEW_CHECKS, warehouse.check_results("views"), strict)
+
+    def build_gold() -> dict[str, DataFrame]:
+        stored = warehouse.publish_gold(views)
+        run_suite(stored, suites.gold_checks(as_of), warehouse.check_results("gold"), strict)
+        return stored
+
+    if strict:
+        check_views()
+        return build_gold()
+    return map_concurrently(warehouse.spark, lambda step: step(), [build_gold, check_views])[build_gold]
+
+
+def _inventory(spark: SparkSession, published: dict[str, DataFrame]) -> DataFrame:
+    """Each published relation with its layer and its number of rows, all counted in one pass."""
+    layers = {name: MODELS[name].layer for name in published}
+    listed = from_rows(
+        spark,
+        [(n, name, layer.name, layer.schema, layer.materialized) for n, (name, layer) in enumerate(layers.items())],
+        "number int, relation string, layer string, schema_name string, materialized string",
+    )
+    tagged = union_all(rows.select(F.lit(n).alias("number")) for n, rows in enumerate(published.values()))
+    counts = tagged.groupBy("number").agg(F.count("*").alias("row_count"))
+    return listed.join(counts, "number", "left").fillna({"row_count": 0}).drop("number")

@@ -1,19 +1,17 @@
 """The kinds of check. Each can list its violations in any DataFrame with the right columns."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revspine.functions.dates import month_end, month_start
-from revspine.functions.money import MRR_OPERAND, MRR_TOTAL, total
+from revspine.functions.nulls import present
 from revspine.models.model import Relations
 from revspine.operators.frames import union_all
-
-RECONCILIATION_TOLERANCE = Decimal("0.001")
+from revspine.quality.mrr import contradicts_category, reconcile_mrr
 
 
 class Check(ABC):
@@ -26,10 +24,6 @@ class Check(ABC):
     def violations(self, rows: DataFrame, relations: Relations | None = None) -> DataFrame:
         """What breaks the rule; ``relations`` is needed by rules that look at other tables."""
 
-    def failure_count(self) -> Column:
-        """The aggregate that turns the violations into the reported number."""
-        return F.count("*")
-
 
 class RowCheck(Check):
     """A rule that each row meets or breaks on its own, so that many can share one scan."""
@@ -42,6 +36,35 @@ class RowCheck(Check):
         return rows.where(self.is_broken())
 
 
+class KeyCheck(Check):
+    """A rule about how often each value of a column occurs, so that many can share one :func:`tally`."""
+
+    # The other relations in which the values must be counted.
+    parents: tuple[str, ...] = ()
+
+    @abstractmethod
+    def failures(self, relation: str) -> Column:
+        """The number of failures in ``relation`` that a row of the tally stands for."""
+
+    def violations(self, rows: DataFrame, relations: Relations | None = None) -> DataFrame:
+        counts = tally({"row_count": rows} | {name: relations[name] for name in self.parents}, self.column)
+        return counts.where(self.failures("row_count") > 0).select(self.column, "row_count")
+
+
+def tally(relations: Mapping[str, DataFrame], column: str) -> DataFrame:
+    """One row per value of ``column``, with its number of rows in each relation under that relation's name.
+
+    Values are counted before the shuffle and nothing is joined, so one that a large share of
+    the rows holds costs no more than any other.
+    """
+    tagged = union_all(
+        rows.select(column, F.lit(place).alias("_relation")) for place, rows in enumerate(relations.values())
+    )
+    source = F.col("_relation")
+    counts = (F.count_if(source == place).alias(name) for place, name in enumerate(relations))
+    return tagged.groupBy(column).agg(*counts)
+
+
 class NotNull(RowCheck):
     """The column has a value in every row."""
 
@@ -51,7 +74,7 @@ class NotNull(RowCheck):
         self.column = column
 
     def is_broken(self) -> Column:
-        return F.col(self.column).isNull()
+        return F.isnull(self.column)
 
 
 class AcceptedRange(RowCheck):
@@ -69,47 +92,57 @@ class AcceptedRange(RowCheck):
         return value < self.minimum if self.inclusive else value <= self.minimum
 
 
+class AcceptedValues(RowCheck):
+    """The column holds only the listed values, or null. Each other value is one failure, however often it occurs."""
+
+    name = "accepted_values"
+
+    def __init__(self, column: str, values: Sequence[object]):
+        self.column = column
+        self.values = values
+
+    def is_broken(self) -> Column:
+        return ~F.col(self.column).isin(*self.values)
+
+    def violations(self, rows: DataFrame, relations: Relations | None = None) -> DataFrame:
+        return _counted(super().violations(rows), self.column)
+
+
 class MovementConsistency(RowCheck):
     """An account-month's category agrees with its current and previous MRR."""
 
     name = "movement_consistency"
 
     def is_broken(self) -> Column:
-        now, before, category = F.col("current_mrr"), F.col("previous_mrr"), F.col("mrr_movement_category")
-        return ~(
-            F.when(category == "no_activity", (now == 0) & (before == 0))
-            .when(category == "retained", now == before)
-            .when(category == "expansion", now > before)
-            .when(category == "contraction", (now < before) & (now != 0))
-            .when(category == "churned", (now == 0) & (before != 0))
-            .when(category.isin("new", "reactivated"), before == 0)
-        )
+        return contradicts_category()
 
 
-class AcceptedValues(Check):
-    """The column holds only the listed values, or null. Violations are the other values."""
+class Unique(KeyCheck):
+    """No non-null value of the column repeats. Each repeated value is one failure."""
 
-    name = "accepted_values"
+    name = "unique"
 
-    def __init__(self, column: str, values: Sequence[object]):
+    def __init__(self, column: str):
         self.column = column
-        self.values = values
 
-    def violations(self, rows: DataFrame, relations: Relations | None = None) -> DataFrame:
-        return _counted(rows.where(~F.col(self.column).isin(*self.values)), self.column)
+    def failures(self, relation: str) -> Column:
+        return F.when(present(self.column) & (F.col(relation) > 1), 1)
 
 
-class Unique(Check):
-    """No non-null value of the column repeats. Violations are the repeated values."""
+class Relationship(KeyCheck):
+    """Every non-null value of the column occurs in the same column of ``parent``.
 
-    name = "unique"
+    Violations are the missing ids, and each row that refers to one is a failure.
+    """
 
-    def __init__(self, column: str):
+    name = "relationships"
+
+    def __init__(self, column: str, parent: str):
         self.column = column
+        self.parents = (parent,)
 
-    def violations(self, rows: DataFrame, relations: Relations | None = None) -> DataFrame:
-        filled = rows.where(F.col(self.column).isNotNull())
-        return _counted(filled, self.column).where(F.col("row_count") > 1)
+    def failures(self, relation: str) -> Column:
+        return F.when(present(self.column) & (F.col(self.parents[0]) == 0), F.col(relation))
 
 
 class UniqueCombination(Check):
@@ -124,26 +157,29 @@ class UniqueCombination(Check):
         return _counted(rows, *self.columns).where(F.col("row_count") > 1)
 
 
-class Relationship(Check):
-    """Every non-null value of the column occurs in the same column of ``parent``.
+class MonthlyGrain(UniqueCombination):
+    """The same rule for a key and a date, made cheaper for tables with a row for every month.
 
-    Violations are the missing ids. Rows are counted per id before the join, so an id that a
-    large share of them refers to costs no more than any other.
+    The twelve months of a year are counted side by side, so there are a twelfth of the groups.
     """
 
-    name = "relationships"
-
-    def __init__(self, column: str, parent: str):
-        self.column = column
-        self.parent = parent
+    def __init__(self, key: str, day: str):
+        super().__init__(key, day)
 
     def violations(self, rows: DataFrame, relations: Relations | None = None) -> DataFrame:
-        references = _counted(rows.where(F.col(self.column).isNotNull()), self.column)
-        known = relations[self.parent].select(self.column).distinct()
-        return references.join(known, self.column, "left_anti")
-
-    def failure_count(self) -> Column:
-        return total("row_count", "long")
+        key, day = self.columns
+        placed = rows.selectExpr(
+            key, f"make_date(year({day}), 1, day({day})) AS january", f"coalesce(month({day}) - 1, 0) AS month"
+        )
+        counts = F.array(*(F.expr(f"count_if(month = {month})") for month in range(12)))
+        return (
+            placed.groupBy(key, "january")
+            .agg(counts.alias("counts"))
+            .where("array_max(counts) > 1")
+            .selectExpr(key, "january", "posexplode(counts) AS (month, row_count)")
+            .where("row_count > 1")
+            .selectExpr(key, f"add_months(january, month) AS {day}", "row_count")
+        )
 
 
 class Reconciliation(Check):
@@ -156,36 +192,7 @@ class Reconciliation(Check):
 
     def violations(self, rows: DataFrame, relations: Relations | None = None) -> DataFrame:
         comparison = reconcile_mrr(rows, relations["fct_subscription"], self.as_of)
-        return comparison.where((F.col("variant") == "declared") & ~F.col("passed"))
-
-
-def reconcile_mrr(
-    account_months: DataFrame,
-    subscriptions: DataFrame,
-    as_of: date,
-    tolerance: Decimal = RECONCILIATION_TOLERANCE,
-) -> DataFrame:
-    """Compare the current month's MRR in the two gold facts, within a share of the first.
-
-    Variant ``declared`` takes every subscription that outlasts the month. Variant ``started``
-    leaves out those that start later, which the account-month fact cannot contain yet.
-    """
-    last_day = month_end(as_of)
-    this_month = account_months.where(F.col("month_start") == month_start(as_of)).select("current_mrr")
-    outlasting = subscriptions.where(F.col("end_date").isNull() | (F.col("end_date") > last_day))
-    totals = union_all([this_month, outlasting.select("mrr_amount", "start_date")]).agg(
-        total("current_mrr", MRR_OPERAND).alias("fact_mrr"),
-        total("mrr_amount", MRR_OPERAND).alias("declared"),
-        total("mrr_amount", MRR_OPERAND, where=F.col("start_date") <= last_day).alias("started"),
-    )
-    difference = F.col("subscription_mrr") - F.col("fact_mrr")
-    return totals.unpivot("fact_mrr", ["declared", "started"], "variant", "subscription_mrr").select(
-        "variant",
-        F.col("fact_mrr").cast(MRR_TOTAL),
-        F.col("subscription_mrr").cast(MRR_TOTAL),
-        difference.cast(MRR_TOTAL).alias("difference"),
-        (F.abs(difference) <= F.abs("fact_mrr") * F.lit(tolerance)).alias("passed"),
-    )
+        return comparison.where("variant = 'declared' AND NOT passed")
 
 
 def _counted(rows: DataFrame, *columns: str) -> DataFrame:

@@ -28,10 +28,10 @@ class GatedLoad:
     def __init__(self, storage: SnapshotTable):
         self.storage = storage
 
-    def replace(self, judged: DataFrame) -> DataFrame:
+    def replace(self, screened: DataFrame) -> DataFrame:
         """Store rows according to their ``verdict`` and return them all."""
         outcome = F.when(F.col("verdict") == ACCEPTED, "clean").otherwise("quarantine")
-        return self.storage.replace(judged.withColumn("outcome", outcome), partition_by="outcome")
+        return self.storage.replace(screened.withColumn("outcome", outcome), partition_by="outcome")
 
     def clean(self) -> DataFrame:
         """Each accepted row once, with the columns of the raw table."""
@@ -42,7 +42,7 @@ class GatedLoad:
         return self.storage.read().where(F.col("outcome") == "quarantine").drop("outcome")
 
 
-def judge_subscriptions(raw_subscriptions: DataFrame, accounts: DataFrame) -> DataFrame:
+def screen_subscriptions(raw_subscriptions: DataFrame, accounts: DataFrame) -> DataFrame:
     """The distinct raw subscription rows with their ``copies`` and ``verdict``."""
     rows = distinct_versions(raw_subscriptions, "subscription_id")
     rows = lookup(rows, _orphans(raw_subscriptions, accounts, "account_id", "no_account"), ["account_id"])
@@ -58,7 +58,7 @@ def judge_subscriptions(raw_subscriptions: DataFrame, accounts: DataFrame) -> Da
     return rows.select(*raw_subscriptions.columns, "copies", verdict.alias("verdict"))
 
 
-def judge_invoices(
+def screen_invoices(
     raw_invoices: DataFrame, accounts: DataFrame, subscriptions: DataFrame, rates: DataFrame
 ) -> DataFrame:
     """The distinct raw invoice rows with their ``copies`` and ``verdict``; ``rates`` are bronze."""

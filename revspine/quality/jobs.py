@@ -13,7 +13,8 @@ from revspine.defaults import AS_OF
 from revspine.models.billing import Billing
 from revspine.models.warehouse import Warehouse
 from revspine.quality import findings, gates, suites
-from revspine.quality.checks import MovementConsistency, reconcile_mrr
+from revspine.quality.checks import MovementConsistency
+from revspine.quality.mrr import history_breaks, reconcile_mrr
 from revspine.quality.runner import run_suite
 from revspine.sinks.tables import SnapshotTable
 from revspine.sinks.workspace import job_folder
@@ -49,8 +50,7 @@ def mart_checks(
     """Write the four gold tables and run their checks on what was written."""
     warehouse = Warehouse.at(spark, output_dir)
     stored = warehouse.publish_gold(Billing.read(spark, source_dir, as_of))
-    results = SnapshotTable(spark, f"{warehouse.root}/checks/gold")
-    return run_suite(stored, suites.gold_checks(as_of), results, strict)
+    return run_suite(stored, suites.gold_checks(as_of), warehouse.check_results("gold"), strict)
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -104,11 +104,16 @@ def check_movement_consistency(spark: SparkSession, source_dir: str, as_of: date
     return MovementConsistency().violations(fact).drop("month_end", "mrr_change")
 
 
+def check_movement_history(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Count per month the account-months that do not follow from the account's earlier months."""
+    return history_breaks(Billing.read(spark, source_dir, as_of)["fct_account_monthly_mrr"])
+
+
 def validated_subscription_load(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the subscriptions into a clean and a quarantine table; return every verdict."""
     billing = Billing.read(spark, source_dir)
     load = gates.GatedLoad(SnapshotTable(spark, job_folder(spark, output_dir, "validated/subscriptions")))
-    stored = load.replace(gates.judge_subscriptions(billing["raw_subscriptions"], billing["raw_accounts"]))
+    stored = load.replace(gates.screen_subscriptions(billing["raw_subscriptions"], billing["raw_accounts"]))
     return stored.select("subscription_id", "account_id", "plan_price", "copies", "verdict")
 
 
@@ -117,7 +122,7 @@ def validated_invoice_load(spark: SparkSession, source_dir: str, output_dir: str
     billing = Billing.read(spark, source_dir)
     load = gates.GatedLoad(SnapshotTable(spark, job_folder(spark, output_dir, "validated/invoices")))
     load.replace(
-        gates.judge_invoices(
+        gates.screen_invoices(
             billing["raw_invoices"],
             billing["raw_accounts"],
             billing["raw_subscriptions"],

@@ -1,46 +1,69 @@
-"""Running a suite of checks and acting on its failures."""
+"""Running a suite of checks and acting on its failures.
+
+A suite runs as one query. All checks of an id column share one tally of that column, and a
+relation's other row checks share one scan, so a column is read once however many checks it has.
+"""
 
 import logging
+import operator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revspine.models.model import Relations
-from revspine.operators.frames import union_all
-from revspine.quality.checks import Check, RowCheck
+from revspine.operators.frames import from_rows, union_all
+from revspine.quality.checks import AcceptedValues, Check, KeyCheck, RowCheck, tally
 from revspine.quality.suites import Suite
 from revspine.sinks.tables import SnapshotTable
 
 logger = logging.getLogger(__name__)
 
+REPORT_SCHEMA = "model string, check_name string, column_name string, failures long, passed boolean"
+
 
 class DataQualityError(Exception):
     """Checks failed in a run that was asked to stop on failures."""
 
 
-def evaluate(relations: Relations, suite: Suite) -> DataFrame:
-    """One row per check with its number of failures. A relation's row checks share one scan."""
-    parts = []
-    for model, checks in suite.items():
-        rows = relations[model]
-        row_checks = {check: F.count_if(check.is_broken()) for check in checks if isinstance(check, RowCheck)}
-        if row_checks:
-            parts.append(_outcomes(rows, model, row_checks))
-        parts.extend(
-            _outcomes(check.violations(rows, relations), model, {check: check.failure_count()})
-            for check in checks
-            if check not in row_checks
-        )
-    return union_all(parts).withColumn("passed", F.col("failures") == 0)
-
-
-def enforce(report: DataFrame, strict: bool = False) -> None:
-    """Log a warning for each failed check of a report and, if ``strict``, raise."""
-    failed = sorted(
-        f"{row.model}: {row.check_name}({row.column_name or ''}) has {row.failures} failure(s)"
-        for row in report.collect()
-        if not row.passed
-    )
+class Outcome(NamedTuple):
+    """The result of one check."""
+
+    model: str
+    check_name: str
+    column_name: str | None
+    failures: int
+    passed: bool
+
+
+class _Declared(NamedTuple):
+    number: int
+    model: str
+    check: Check
+
+
+def evaluate(relations: Relations, suite: Suite) -> list[Outcome]:
+    """Run all checks of a suite, and return their outcomes in the order of declaration."""
+    pairs = ((model, check) for model, checks in suite.items() for check in checks)
+    declared = [_Declared(number, *pair) for number, pair in enumerate(pairs)]
+    per_check = union_all(_findings(relations, declared)).groupBy("number")
+    failures = defaultdict(int, per_check.agg(F.sum("failures") + F.count_distinct("value")).collect())
+    return [
+        Outcome(model, check.name, check.column, failures[number], failures[number] == 0)
+        for number, model, check in declared
+    ]
+
+
+def enforce(outcomes: Sequence[Outcome], strict: bool = False) -> None:
+    """Log a warning for each failed check and, if ``strict``, raise."""
+    failed = [
+        f"{outcome.model}: {outcome.check_name}({outcome.column_name or ''}) has {outcome.failures} failure(s)"
+        for outcome in outcomes
+        if not outcome.passed
+    ]
     for message in failed:
         logger.warning(message)
     if strict and failed:
@@ -49,19 +72,50 @@ def enforce(report: DataFrame, strict: bool = False) -> None:
 
 def run_suite(relations: Relations, suite: Suite, results: SnapshotTable, strict: bool = False) -> DataFrame:
     """Evaluate a suite, store its report, and only then warn or raise, so the evidence is kept."""
-    report = results.replace(evaluate(relations, suite).hint("rebalance"))
-    enforce(report, strict)
+    outcomes = evaluate(relations, suite)
+    report = results.replace(from_rows(results.spark, outcomes, REPORT_SCHEMA).hint("rebalance"))
+    enforce(outcomes, strict)
     return report
 
 
-def _outcomes(rows: DataFrame, model: str, counts: dict[Check, Column]) -> DataFrame:
-    outcomes = [
-        F.struct(
-            F.lit(model).alias("model"),
-            F.lit(check.name).alias("check_name"),
-            F.lit(check.column).cast("string").alias("column_name"),
-            failures.alias("failures"),
-        )
-        for check, failures in counts.items()
-    ]
-    return rows.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+def _findings(relations: Relations, declared: Sequence[_Declared]) -> Iterator[DataFrame]:
+    """Rows of a check's ``number`` and either a count of ``failures`` or an offending ``value``."""
+    tallied = {(model, check.column) for _, model, check in declared if isinstance(check, KeyCheck)}
+    by_column, by_model = defaultdict(list), defaultdict(list)
+    for entry in declared:
+        if not isinstance(entry.check, RowCheck | KeyCheck):
+            violations = entry.check.violations(relations[entry.model], relations)
+            yield _unpivoted(violations, {entry: F.lit(1)})
+        elif (entry.model, entry.check.column) in tallied:
+            by_column[entry.check.column].append(entry)
+        else:
+            by_model[entry.model].append(entry)
+
+    for model, entries in by_model.items():
+        yield _unpivoted(relations[model], {entry: F.when(entry.check.is_broken(), 1) for entry in entries})
+    for column, entries in by_column.items():
+        yield _tally_findings(relations, column, entries)
+
+
+def _tally_findings(relations: Relations, column: str, entries: Sequence[_Declared]) -> DataFrame:
+    names, failures = [], {}
+    for entry in entries:
+        names.append(entry.model)
+        if isinstance(entry.check, KeyCheck):
+            names.extend(entry.check.parents)
+            failures[entry] = entry.check.failures(entry.model)
+        else:
+            failures[entry] = F.when(entry.check.is_broken(), F.col(entry.model))
+    return _unpivoted(tally({name: relations[name] for name in names}, column), failures)
+
+
+def _unpivoted(rows: DataFrame, failures: dict[_Declared, Column]) -> DataFrame:
+    """One finding for each row and check with failures. Sound rows are dropped before they fan out."""
+    fails = {entry: count > 0 for entry, count in failures.items()}
+    findings = []
+    for entry, count in failures.items():
+        evidence = (F.lit(0), entry.check.column) if isinstance(entry.check, AcceptedValues) else (count, F.lit(None))
+        finding = F.struct(F.lit(entry.number), *evidence).cast("struct<number: int, failures: long, value: string>")
+        findings.append(F.when(fails[entry], finding))
+    offenders = rows.where(reduce(operator.or_, fails.values()))
+    return offenders.select(F.inline(F.array(*findings))).where("number IS NOT NULL")

@@ -14,6 +14,7 @@ from revspine.quality.checks import (
     AcceptedRange,
     AcceptedValues,
     Check,
+    MonthlyGrain,
     MovementConsistency,
     NotNull,
     Reconciliation,
@@ -33,7 +34,7 @@ def _primary_key(column: str) -> list[Check]:
     return [NotNull(column), Unique(column)]
 
 
-_ACCOUNT_MONTH_GRAIN = UniqueCombination("account_id", "month_start")
+_ACCOUNT_MONTH_GRAIN = MonthlyGrain("account_id", "month_start")
 
 BRONZE_CHECKS: Suite = {
     "stg_raw_accounts": [

@@ -1,13 +1,9 @@
 """The few file operations that the DataFrame API lacks, on any file system Spark can reach."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme, as a catalog needs it."""
     files, location = _resolve(spark, path)
@@ -20,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder and not a file."""
+    files, location = _resolve(spark, path)
+    return files.getFileStatus(location).isDirectory()
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if the folder is missing."""
     files, location = _resolve(spark, path)
@@ -34,7 +36,6 @@ def touch(spark: SparkSession, path: str) -> None:
     files.createNewFile(location)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether an existing path is a folder and not a file."""
-    files, location = _resolve(spark, path)
-    return files.getFileStatus(location).isDirectory()
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

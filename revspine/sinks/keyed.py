@@ -1,4 +1,4 @@
-"""A Parquet table whose rows are replaced by key, at a cost that follows the size of the change.
+"""A Parquet table whose rows are replaced by key, without rewriting the table.
 
 Changed ids are scattered over all files of a large table, so rewriting the affected files would
 rewrite everything with each load. An update therefore writes only its own rows, and reading
@@ -14,6 +14,7 @@ from revspine.operators.frames import union_all
 from revspine.operators.joins import lookup
 from revspine.sinks.tables import Version, VersionedFolder
 
+# Ends the label of a write that holds the whole table.
 _FULL = ".full"
 
 # Stored with every row: the write it came with, whether it is content, whether it hides older rows.
@@ -23,15 +24,19 @@ _BOOKKEEPING = ("_version", "_adds", "_retires")
 class KeyedTable(VersionedFolder):
     """A table in which a key may have any number of rows, and null is a key like any other."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], updates_per_compaction: int = 20):
+    def __init__(self, spark: SparkSession, path: str, key: str, updates_per_compaction: int = 20):
         super().__init__(spark, path)
-        self.key = list(key)
+        self.key = key
         self.updates_per_compaction = updates_per_compaction
 
     def position(self) -> str:
         """The label of the last write."""
         return self.latest().label.removesuffix(_FULL)
 
+    def has(self, label: str) -> bool:
+        """Whether a write with this label has finished, as an update or as a full copy."""
+        return super().has(label) or super().has(label + _FULL)
+
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the whole content."""
         self._commit(_marked(rows, adds=True, retires=False), label + _FULL)
@@ -42,43 +47,43 @@ class KeyedTable(VersionedFolder):
 
     def amend(self, retired: DataFrame, added: DataFrame, label: str) -> None:
         """Remove the stored rows of the ``retired`` keys and add rows of any keys, in one write."""
-        removals = _marked(retired.select(*self.key), adds=False, retires=True)
+        removals = _marked(retired.select(self.key), adds=False, retires=True)
         self._commit(union_all([_marked(added, adds=True, retires=False), removals]), label)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._visible(_since_full(self.versions()))
+        return self._visible(_since_full(self.versions))
 
     def read_with_replaced(self) -> DataFrame:
         """The current rows and some that were replaced. Needs no join, where those do no harm."""
-        return self._read_parquet(_since_full(self.versions())).where("_adds").drop(*_BOOKKEEPING)
+        return self._read_parquet(_since_full(self.versions)).where("_adds").drop(*_BOOKKEEPING)
 
     def changes_since(self, number: int) -> DataFrame:
         """What updates did after write ``number``: rows added (``sign`` 1) and removed (-1)."""
-        before = [version for version in self.versions() if version.number <= number]
-        updates = _updates([version for version in self.versions() if version.number > number])
+        before = [version for version in self.versions if version.number <= number]
+        updates = _updates(self.versions[len(before) :])
         added = self._visible(updates) if updates else self.read().limit(0)
         changes = [added.withColumn("sign", F.lit(1))]
         if before and updates:
             old = self._visible(_since_full(before))
-            removed = lookup(old, self._retirements(updates), self.key, "left_semi", match_nulls=True)
+            removed = lookup(old, self._retirements(updates), [self.key], "left_semi", match_nulls=True)
             changes.append(removed.withColumn("sign", F.lit(-1)))
         return union_all(changes)
 
     def _commit(self, rows: DataFrame, label: str) -> None:
-        self._write_parquet(rows.withColumn("_version", F.lit(self.next_number())), label)
-        if len(_updates(_since_full(self.versions()))) >= self.updates_per_compaction:
+        self._write_parquet(rows.withColumn("_version", F.lit(self._next_number())), label)
+        if len(_updates(_since_full(self.versions))) >= self.updates_per_compaction:
             self.replace(self.read(), self.position())
 
-    def _retirements(self, updates: list[Version]) -> DataFrame:
+    def _retirements(self, updates: Sequence[Version]) -> DataFrame:
         retiring = self._read_parquet(updates).where("_retires")
-        return retiring.groupBy(*self.key).agg(F.max("_version").alias("_retired_by"))
+        return retiring.groupBy(self.key).agg(F.max("_version").alias("_retired_by"))
 
-    def _visible(self, versions: list[Version]) -> DataFrame:
+    def _visible(self, versions: Sequence[Version]) -> DataFrame:
         rows = self._read_parquet(versions).where("_adds")
         if updates := _updates(versions[1:]):
-            is_hidden = F.col("_version") < F.coalesce("_retired_by", F.lit(0))
-            rows = lookup(rows, self._retirements(updates), self.key, match_nulls=True).where(~is_hidden)
+            rows = lookup(rows, self._retirements(updates), [self.key], match_nulls=True)
+            rows = rows.where("_retired_by IS NULL OR _retired_by <= _version")
         return rows.drop("_retired_by", *_BOOKKEEPING)
 
 
@@ -86,10 +91,10 @@ def _marked(rows: DataFrame, adds: bool, retires: bool) -> DataFrame:
     return rows.withColumns({"_adds": F.lit(adds), "_retires": F.lit(retires)})
 
 
-def _updates(versions: list[Version]) -> list[Version]:
+def _updates(versions: Sequence[Version]) -> list[Version]:
     return [version for version in versions if not version.label.endswith(_FULL)]
 
 
-def _since_full(versions: list[Version]) -> list[Version]:
+def _since_full(versions: Sequence[Version]) -> Sequence[Version]:
     start = max((place for place, version in enumerate(versions) if version.label.endswith(_FULL)), default=0)
     return versions[start:]

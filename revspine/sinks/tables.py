@@ -7,7 +7,7 @@ safe. Each table must have one writer at a time.
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,65 +28,62 @@ class Version(NamedTuple):
 
 
 class VersionedFolder:
-    """A folder of numbered writes."""
+    """A folder of numbered writes.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
+    ``versions`` lists, oldest first, the writes that had finished when this object was made,
+    and those made through it since.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.schema = schema
-        self._known_complete: set[Version] = set()
-
-    def versions(self) -> list[Version]:
-        """The finished writes, oldest first."""
-        attempts = self._attempts()
-        self._known_complete.update(
-            version
-            for version in set(attempts) - self._known_complete
-            if filesystem.exists(self.spark, f"{version.path}/{_MARKER}")
-        )
-        return [version for version in attempts if version in self._known_complete]
+        names = filter(None, map(_FOLDER_NAME.fullmatch, filesystem.children(spark, path)))
+        self._attempts = [Version(int(name[1]), name[2], f"{path}/{name[0]}") for name in names]
+        self.versions = [version for version in self._attempts if filesystem.exists(spark, f"{version.path}/{_MARKER}")]
+        self._schema: StructType | None = None
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.versions())
+        return bool(self.versions)
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return any(version.label == label for version in self.versions())
+        return any(version.label == label for version in self.versions)
 
     def latest(self) -> Version:
         """The newest finished write."""
-        versions = self.versions()
-        if not versions:
+        if not self.versions:
             raise FileNotFoundError(f"Nothing has been written to {self.path}.")
-        return versions[-1]
-
-    def next_number(self) -> int:
-        """The number that the next write gets; those of stopped writes are not used again."""
-        return max((version.number for version in self._attempts()), default=0) + 1
+        return self.versions[-1]
 
     def save(self, write: Callable[[str], None], label: str | None = None) -> None:
         """Call ``write`` with the path of the next folder, unless a write with ``label`` has finished."""
-        if label is None or not self.has(label):
-            path = f"{self.path}/{self.next_number():08d}-{label or 'data'}"
-            write(path)
-            filesystem.touch(self.spark, f"{path}/{_MARKER}")
-
-    def _attempts(self) -> list[Version]:
-        names = (_FOLDER_NAME.fullmatch(name) for name in filesystem.children(self.spark, self.path))
-        return [Version(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names if name]
+        if label is not None and self.has(label):
+            return
+        number, label = self._next_number(), label or "data"
+        version = Version(number, label, f"{self.path}/{number:08d}-{label}")
+        self._attempts.append(version)
+        write(version.path)
+        filesystem.touch(self.spark, f"{version.path}/{_MARKER}")
+        self.versions.append(version)
+
+    def _next_number(self) -> int:
+        """The numbers of stopped writes are not used again."""
+        return self._attempts[-1].number + 1 if self._attempts else 1
 
     def _write_parquet(self, rows: DataFrame, label: str | None, partition_by: str | None = None) -> None:
-        self.schema = rows.schema
+        self._schema = rows.schema
         self.save(lambda path: rows.write.parquet(path, partitionBy=partition_by), label)
 
-    def _read_parquet(self, versions: list[Version]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+    def _read_parquet(self, versions: Sequence[Version]) -> DataFrame:
+        if not versions:
+            raise FileNotFoundError(f"Nothing has been written to {self.path}.")
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         return reader.parquet(*(version.path for version in versions))
 
 
 class SnapshotTable(VersionedFolder):
-    """A table that each write replaces whole."""
+    """A table that each write replaces whole. Only the newest finished folder is ever read."""
 
     def replace(self, rows: DataFrame, label: str | None = None, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the table's content, and return the stored rows."""
@@ -97,11 +94,6 @@ class SnapshotTable(VersionedFolder):
         """The newest finished snapshot."""
         return self._read_parquet([self.latest()])
 
-    def superseded(self) -> list[str]:
-        """Folders that no new reader will use, for a retention policy to expire."""
-        current = self.latest().number
-        return [version.path for version in self._attempts() if version.number < current]
-
 
 class AppendTable(VersionedFolder):
     """A table that each write adds to."""
@@ -112,8 +104,16 @@ class AppendTable(VersionedFolder):
 
     def read(self) -> DataFrame:
         """The rows of all finished writes."""
-        return self._read_parquet(self.versions())
+        return self._read_parquet(self.versions)
 
     def appended(self, label: str) -> DataFrame:
         """The rows of one labelled write."""
-        return self._read_parquet([version for version in self.versions() if version.label == label])
+        return self._read_parquet([self.versions[self._place_of(label)]])
+
+    def before(self, label: str) -> DataFrame:
+        """The rows of the writes that came before a labelled one."""
+        earlier = self.versions[: self._place_of(label)]
+        return self._read_parquet(earlier) if earlier else self.appended(label).limit(0)
+
+    def _place_of(self, label: str) -> int:
+        return [version.label for version in self.versions].index(label)

@@ -1,10 +1,10 @@
 """Strict reading of whole CSV files: any malformed line stops the job."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from revspine.sources.csv_values import parse_value
+from revspine.sources.csv_values import EXTRACT_FORMS, parse_value
 
 _READ_OPTIONS = {
     "header": "true",
@@ -17,7 +17,7 @@ _READ_OPTIONS = {
 }
 
 
-def read_csv_files(spark: SparkSession, path: str, schema: StructType, line_end: str = "\n") -> DataFrame:
+def read_csv_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV file, or a folder of them, whose header must name the columns of ``schema``.
 
     Quoted fields may hold line breaks, so one task reads each file: deliver a large table as
@@ -25,12 +25,14 @@ def read_csv_files(spark: SparkSession, path: str, schema: StructType, line_end:
     ``"1,5"`` as 15.
     """
     as_text = StructType([StructField(field.name, StringType()) for field in schema])
-    records = spark.read.schema(as_text).options(**_READ_OPTIONS, lineSep=line_end).csv(path)
+    records = spark.read.schema(as_text).options(**_READ_OPTIONS).csv(path)
+    return records.select(*(_typed(field, path).alias(field.name) for field in schema))
 
-    def typed(field: StructField):
-        text = F.nullif(F.col(field.name), F.lit(""))
-        complaint = F.concat(F.lit(f"{field.name} is no valid {field.dataType.simpleString()} in {path}: "), text)
-        value = parse_value(text, field.dataType, fractional_seconds=True)
-        return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(complaint))).alias(field.name)
 
-    return records.select(*(typed(field) for field in schema))
+def _typed(field: StructField, path: str) -> Column:
+    text = F.nullif(field.name, F.lit(""))
+    if isinstance(field.dataType, StringType):
+        return text
+    complaint = F.concat(F.lit(f"{field.name} is no valid {field.dataType.simpleString()} in {path}: "), text)
+    value = parse_value(text, field.dataType, EXTRACT_FORMS)
+    return F.when(F.isnotnull(text), F.coalesce(value, F.raise_error(complaint)))

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revspine.operators.frames import union_all, with_columns_once
-from revspine.sources.csv_values import parse_value
-from revspine.sources.schemas import RAW_SCHEMAS
+from revspine.sources.csv_values import DELIVERY_FORMS, parse_value
+from revspine.sources.schemas import RAW_SCHEMAS, TEXT
 
 DELIVERED_TABLES = ("raw_accounts", "raw_subscriptions", "raw_invoices")
+QUARANTINE = "quarantine"
 
 # The columns that tie a loaded record to the line it came from.
 LINEAGE = ("line_id", "file_name", "line_no")
@@ -19,51 +20,56 @@ LINEAGE = ("line_id", "file_name", "line_no")
 # An RFC 4180 field: quoted with inner quotes doubled, or free of quotes and commas.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
+# The text of a field, or null if it is empty.
+_UNQUOTED = """
+    CASE WHEN {field} IN ('', '""') THEN NULL
+         WHEN startswith({field}, '"') THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
+         ELSE {field} END
+"""
+
 
 def accepted_records(lines: DataFrame, table: str) -> DataFrame:
     """The typed records of one raw table, each with its lineage."""
-    parsed = _parse(lines, table)
-    return parsed.where(F.col("reason").isNull()).select(*LINEAGE, *RAW_SCHEMAS[table].names)
+    return _accepted(_parse(_records(lines), table), table)
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines that cannot be loaded, with a ``reason``.
+def sort_delivery(lines: DataFrame) -> dict[str, DataFrame]:
+    """The accepted records of each raw table, and under ``quarantine`` all other lines with a ``reason``.
 
     It is ``structure`` for bad quoting, a wrong number of fields or an unknown table, and
     otherwise ``value``, with the first bad column in ``column_name``.
     """
-    strays = _records(lines).where(~F.col("table_name").isin(*DELIVERED_TABLES))
-    malformed = (
-        _parse(lines, table).where(F.col("reason").isNotNull()).select(*lines.columns, "reason", "column_name")
-        for table in DELIVERED_TABLES
-    )
-    return union_all([*malformed, strays.withColumn("reason", F.lit("structure"))])
+    records = _records(lines)
+    parsed = {table: _parse(records, table) for table in DELIVERED_TABLES}
+    rejected = [
+        rows.where("reason IS NOT NULL").select(*lines.columns, "reason", "column_name") for rows in parsed.values()
+    ]
+    strays = records.where(~F.col("table_name").isin(*DELIVERED_TABLES)).withColumn("reason", F.lit("structure"))
+    accepted = {table: _accepted(rows, table) for table, rows in parsed.items()}
+    return accepted | {QUARANTINE: union_all([*rejected, strays])}
 
 
 def _records(lines: DataFrame) -> DataFrame:
-    return lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
+    return lines.where("line_no <> 1 AND line <> ''")
+
+
+def _accepted(parsed: DataFrame, table: str) -> DataFrame:
+    return parsed.where("reason IS NULL").select(*LINEAGE, *RAW_SCHEMAS[table].names)
 
 
-def _parse(lines: DataFrame, table: str) -> DataFrame:
+def _parse(records: DataFrame, table: str) -> DataFrame:
     schema = RAW_SCHEMAS[table]
-    records = _records(lines).where(F.col("table_name") == table)
-    split = with_columns_once(records, {"fields": _split(F.col("line"))})
-    texts = with_columns_once(
-        split, {f"{name}_text": _unquote(F.get("fields", place)) for place, name in enumerate(schema.names)}
-    )
-    typed = with_columns_once(
-        texts, {field.name: parse_value(F.col(f"{field.name}_text"), field.dataType) for field in schema}
-    )
+    texts = {f"{name}_text": F.expr(_UNQUOTED.format(field=f"get(fields, {n})")) for n, name in enumerate(schema.names)}
+    values = {field.name: parse_value(F.col(f"{field.name}_text"), field.dataType, DELIVERY_FORMS) for field in schema}
+    rows = records.where(F.col("table_name") == table)
+    for columns in ({"fields": _split(F.col("line"))}, texts, values):
+        rows = with_columns_once(rows, columns)
+
     is_whole = F.array_size("fields").eqNullSafe(len(schema))
-    bad_column = F.coalesce(
-        *(F.when(F.col(f"{name}_text").isNotNull() & F.col(name).isNull(), name) for name in schema.names)
-    )
-    return typed.withColumns(
-        {
-            "reason": F.when(~is_whole, "structure").when(bad_column.isNotNull(), "value"),
-            "column_name": F.when(is_whole, bad_column),
-        }
-    )
+    typed = (field.name for field in schema if field.dataType != TEXT)
+    bad_column = F.coalesce(*(F.when(F.isnotnull(f"{name}_text") & F.isnull(name), name) for name in typed))
+    reason = F.when(~is_whole, "structure").when(bad_column.isNotNull(), "value")
+    return rows.withColumns({"reason": reason, "column_name": F.when(is_whole, bad_column)})
 
 
 def _split(line: Column) -> Column:
@@ -71,9 +77,3 @@ def _split(line: Column) -> Column:
     is_well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
     quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
     return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted, quoted_fields)
-
-
-def _unquote(field: Column) -> Column:
-    """The text of a field, or null if it is empty."""
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)

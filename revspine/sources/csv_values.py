@@ -1,16 +1,28 @@
 """The written forms of dates, timestamps and amounts that CSV input may use."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, StringType, TimestampNTZType
 
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
+_ANY_YEAR_DATE = r"[+-]?\d{4,}-\d{2}-\d{2}"
 _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-_FRACTION = r"(?:\.\d{1,6})?"
 _NUMBER = r"-?\d+(?:\.\d+)?"
 
+# Delivered lines have four-digit years and whole seconds.
+DELIVERY_FORMS = {DateType: _DATE, TimestampNTZType: f"{_DATE} {_TIME}", DecimalType: _NUMBER}
+
+# An extract must be able to hold every value of the table that it was taken from.
+EXTRACT_FORMS = {
+    DateType: _ANY_YEAR_DATE,
+    TimestampNTZType: rf"{_ANY_YEAR_DATE}[ T]{_TIME}(?:\.\d{{1,6}})?",
+    DecimalType: _NUMBER,
+}
+
 
-def parse_value(text: Column, data_type: DataType, fractional_seconds: bool = False) -> Column:
+def parse_value(text: Column, data_type: DataType, forms: Mapping[type[DataType], str]) -> Column:
     """``text`` as ``data_type``, or null if it is not exactly such a value.
 
     A cast alone would also take padding, exponents and partial dates, so the form is tested
@@ -18,9 +30,4 @@ def parse_value(text: Column, data_type: DataType, fractional_seconds: bool = Fa
     """
     if isinstance(data_type, StringType):
         return text
-    forms = {
-        DateType: _DATE,
-        TimestampNTZType: f"{_DATE} {_TIME}{_FRACTION if fractional_seconds else ''}",
-        DecimalType: _NUMBER,
-    }
     return F.when(text.rlike(rf"\A{forms[type(data_type)]}\z"), text.try_cast(data_type))

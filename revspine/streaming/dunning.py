@@ -1,111 +1,40 @@
-"""Consumers that follow up on failed payments: bursts, recovery and cancellations."""
+"""Following up on failed payments: bursts, recovery and cancellations.
+
+Each analysis has two functions: one picks its events from the raw feeds, and one derives the
+result from all events of some keys. They work on a stream's batches and on whole tables alike.
+"""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revspine.functions.dates import hour_of, wall_clock
-from revspine.functions.money import total
 from revspine.functions.nulls import present
 from revspine.operators.frames import union_all
-from revspine.operators.intervals import edges
 from revspine.operators.joins import lookup
-from revspine.operators.running import running_before
-from revspine.sinks.keyed import KeyedTable
+from revspine.operators.running import with_running
 from revspine.streaming.invoices import with_status
-from revspine.streaming.state import ChangeLog
 
-# Each of these is longer than a day, which lets a day's failures be handled as one.
-BURST_GAP = "INTERVAL 72 HOURS"
 GRACE_PERIOD = "INTERVAL 14 DAYS"
-CANCELLATION_LOOKBACK = "INTERVAL 30 DAYS"
-
-
-class FailureBursts:
-    """Each account's failed payment attempts, grouped into bursts that end with a quiet period."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._log = ChangeLog(spark, f"{folder}/failures")
-        self._bursts = KeyedTable(spark, f"{folder}/bursts", ["account_id"])
-
-    @staticmethod
-    def events(changes: DataFrame) -> DataFrame:
-        """The part of the raw invoice feed that :meth:`apply` needs."""
-        failures = with_status(changes, "failed").where(present("account_id"))
-        return failures.select("change_id", "changed_at", "loaded_at", "account_id", "invoice_id")
-
-    def apply(self, events: DataFrame, label: str) -> None:
-        """Regroup the accounts of a batch, since a late failure may join two of their bursts."""
-        fresh = self._log.admit(events, label)
-        self._bursts.upsert(bursts(self._log.sharing("account_id", fresh)), label)
-
-    def read(self) -> DataFrame:
-        """All bursts so far, open ones included."""
-        return self._bursts.read()
-
 
-class PaymentRecovery:
-    """For each invoice that failed, whether it was paid within the grace period as seen at ``now``."""
-
-    def __init__(self, spark: SparkSession, folder: str, now: datetime):
-        self._log = ChangeLog(spark, f"{folder}/attempts")
-        self._outcomes = KeyedTable(spark, f"{folder}/outcomes", ["invoice_id"])
-        self._now = now
-
-    @staticmethod
-    def events(changes: DataFrame) -> DataFrame:
-        """The part of the raw invoice feed that :meth:`apply` needs."""
-        attempts = with_status(changes, "paid", "failed")
-        return attempts.select("change_id", "changed_at", "loaded_at", "invoice_id", "invoice_status")
-
-    def apply(self, events: DataFrame, label: str) -> None:
-        """Judge the invoices of a batch again. Payments are logged too, as they may arrive first."""
-        attempts = self._log.sharing("invoice_id", self._log.admit(events, label))
-        self._outcomes.upsert(self._with_outcome(recoveries(attempts)), label)
-
-    def read(self) -> DataFrame:
-        """All outcomes. Time passes without any change, so a stored ``waiting`` is judged anew."""
-        return self._with_outcome(self._outcomes.read())
-
-    def _with_outcome(self, invoices: DataFrame) -> DataFrame:
-        has_expired = F.col("first_failed_at") + F.expr(GRACE_PERIOD) < wall_clock(self._now)
-        outcome = F.when(present("recovered_at"), "recovered").when(has_expired, "overdue").otherwise("waiting")
-        return invoices.withColumn("outcome", outcome)
-
-
-class CancellationsAfterFailure:
-    """Cancellations that came soon after a failed payment of the same subscription."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._log = ChangeLog(spark, f"{folder}/events", identity=["is_failure", "change_id"])
-        self._matches = KeyedTable(spark, f"{folder}/matches", ["subscription_id"])
-
-    @staticmethod
-    def events(subscription_changes: DataFrame, invoice_changes: DataFrame) -> DataFrame:
-        """Both raw feeds as one stream of cancellations and failures."""
-        shared = ("change_id", "loaded_at", "subscription_id")
-        failures = with_status(invoice_changes, "failed").select(
-            *shared, F.lit(True).alias("is_failure"), F.col("changed_at").alias("moment"), "invoice_id"
-        )
-        cancellations = subscription_changes.where(~F.col("is_deleted")).select(
-            *shared, F.lit(False).alias("is_failure"), F.col("cancelled_at").alias("moment")
-        )
-        return union_all([failures, cancellations]).where(present("subscription_id", "moment"))
+# Both are longer than a day, which lets a day's failures be handled as one.
+BURST_GAP = "INTERVAL 72 HOURS"
+CANCELLATION_LOOKBACK = "INTERVAL 30 DAYS"
 
-    def apply(self, events: DataFrame, label: str) -> None:
-        """Match the subscriptions of a batch again, whichever side brought them."""
-        fresh = self._log.admit(events, label)
-        self._matches.upsert(preceded_cancellations(self._log.sharing("subscription_id", fresh)), label)
 
-    def read(self) -> DataFrame:
-        """All matches so far."""
-        return self._matches.read()
+def account_failures(invoice_changes: DataFrame) -> DataFrame:
+    """The events for :func:`bursts`: failed payment attempts that name an account."""
+    failures = with_status(invoice_changes, "failed").where(present("account_id"))
+    return failures.select("change_id", "changed_at", "account_id", "invoice_id")
 
 
 def bursts(failures: DataFrame) -> DataFrame:
-    """Group failures into bursts. Borders are found among an account's days, not its failures."""
-    dated = failures.withColumn("day", F.col("changed_at").cast("date"))
+    """Group each account's failures into bursts that end with a quiet period.
+
+    The borders are found among an account's days, not its failures, so the sort stays small.
+    """
+    dated = failures.withColumn("day", F.to_date("changed_at"))
     by_day = Window.partitionBy("account_id").orderBy("day")
     continues = F.col("earliest") <= F.lag("latest").over(by_day) + F.expr(BURST_GAP)
     burst_of_day = (
@@ -119,27 +48,51 @@ def bursts(failures: DataFrame) -> DataFrame:
         .groupBy("account_id", "first_failed_at")
         .agg(
             F.max("changed_at").alias("last_failed_at"),
-            F.count("*").alias("failure_count"),
+            F.count_distinct("change_id").alias("failure_count"),
             F.count_distinct("invoice_id").alias("invoice_count"),
         )
     )
 
 
-def recoveries(attempts: DataFrame) -> DataFrame:
+def payment_attempts(invoice_changes: DataFrame) -> DataFrame:
+    """The events for :func:`recoveries`. All payments are kept, since one may arrive before its failure."""
+    attempts = with_status(invoice_changes, "paid", "failed")
+    return attempts.select("change_id", "changed_at", "invoice_id", "invoice_status")
+
+
+def recoveries(attempts: DataFrame, now: datetime) -> DataFrame:
     """Per invoice with a failed attempt: the first failure, their number, and the payment in time."""
     failed = (
-        attempts.where(F.col("invoice_status") == "failed")
+        attempts.where("invoice_status = 'failed'")
         .groupBy("invoice_id")
-        .agg(F.min("changed_at").alias("first_failed_at"), F.count("*").alias("failure_count"))
+        .agg(F.min("changed_at").alias("first_failed_at"), F.count_distinct("change_id").alias("failure_count"))
     )
-    first_failure = F.col("first_failed_at")
-    recovered = (
-        lookup(attempts.where(F.col("invoice_status") == "paid"), failed, ["invoice_id"], "inner")
-        .where(F.col("changed_at").between(first_failure, first_failure + F.expr(GRACE_PERIOD)))
-        .groupBy("invoice_id")
-        .agg(F.min("changed_at").alias("recovered_at"))
+    first_failure, moment = F.col("first_failed_at"), F.col("changed_at")
+    recovers = (F.col("invoice_status") == "paid") & moment.between(first_failure, first_failure + F.expr(GRACE_PERIOD))
+    invoices = (
+        lookup(attempts, failed, ["invoice_id"], "inner")
+        .groupBy(*failed.columns)
+        .agg(F.min(F.when(recovers, moment)).alias("recovered_at"))
     )
-    return failed.join(recovered, "invoice_id", "left")
+    return with_outcome(invoices, now)
+
+
+def with_outcome(invoices: DataFrame, now: datetime) -> DataFrame:
+    """Set the ``outcome`` of failed invoices as seen at ``now``; time alone turns waiting into overdue."""
+    has_expired = F.col("first_failed_at") + F.expr(GRACE_PERIOD) < wall_clock(now)
+    outcome = F.when(present("recovered_at"), "recovered").when(has_expired, "overdue").otherwise("waiting")
+    return invoices.withColumn("outcome", outcome)
+
+
+def cancellations_and_failures(subscription_changes: DataFrame, invoice_changes: DataFrame) -> DataFrame:
+    """The events for :func:`preceded_cancellations`: both feeds as one, so that either may come first."""
+    failures = with_status(invoice_changes, "failed").selectExpr(
+        "subscription_id", "changed_at AS moment", "true AS is_failure", "change_id", "invoice_id"
+    )
+    cancellations = subscription_changes.where("NOT is_deleted").selectExpr(
+        "subscription_id", "cancelled_at AS moment", "false AS is_failure"
+    )
+    return union_all([failures, cancellations]).where(present("subscription_id", "moment"))
 
 
 def preceded_cancellations(events: DataFrame) -> DataFrame:
@@ -150,47 +103,38 @@ def preceded_cancellations(events: DataFrame) -> DataFrame:
     """
     reach = F.expr(f"{CANCELLATION_LOOKBACK} + INTERVAL 1 MICROSECOND")
     failures = events.where("is_failure")
-    attempts = failures.select(
-        "subscription_id",
-        F.col("moment").alias("valid_from"),
-        (F.col("moment") + reach).alias("valid_to"),
-        F.lit(1).alias("failures"),
-    )
+    attempts = failures.distinct().withColumns({"opens": F.col("moment"), "closes": F.col("moment") + reach})
+
     # An invoice must count once at any time, so each day's span starts where the day before's ends.
-    reached = F.lag("valid_to").over(Window.partitionBy("subscription_id", "invoice_id").orderBy("valid_to"))
+    reached = F.lag("closes").over(Window.partitionBy("subscription_id", "invoice_id").orderBy("closes"))
     invoices = (
-        failures.groupBy("subscription_id", "invoice_id", F.col("moment").cast("date").alias("day"))
-        .agg(F.min("moment").alias("earliest"), (F.max("moment") + reach).alias("valid_to"))
-        .select("subscription_id", F.greatest("earliest", reached).alias("valid_from"), "valid_to")
-        .withColumn("invoices", F.lit(1))
+        failures.groupBy("subscription_id", "invoice_id", F.to_date("moment"))
+        .agg(F.min("moment").alias("opens"), (F.max("moment") + reach).alias("closes"))
+        .withColumn("opens", F.greatest("opens", reached))
     )
-    counts = {"failures": F.col("failures"), "invoices": F.col("invoices")}
-    changes = edges(union_all([attempts, invoices]), ["subscription_id"], **counts)
+    points = [
+        attempts.selectExpr(
+            "subscription_id", "stack(2, opens, 1, opens, closes, -1, NULL) AS (moment, failures, failed_at)"
+        ),
+        invoices.selectExpr("subscription_id", "stack(2, opens, 1, closes, -1) AS (moment, invoices)"),
+        events.where("NOT is_failure").selectExpr("subscription_id", "moment", "true AS is_cancellation"),
+    ]
     timeline = (
-        union_all([changes.withColumnRenamed("valid_from", "moment"), events])
+        union_all(points)
         .groupBy("subscription_id", "moment")
         .agg(
-            *(total(name, "long").alias(name) for name in counts),
-            F.max(F.when(F.col("is_failure"), F.col("moment"))).alias("failed_at"),
-            F.bool_or(~F.col("is_failure")).alias("is_cancellation"),
+            *(F.sum(name).alias(name) for name in ("failures", "invoices")),
+            *(F.max(name).alias(name) for name in ("failed_at", "is_cancellation")),
         )
     )
-    running = running_before(
+    running = with_running(
         timeline,
         ["subscription_id"],
         order=["moment"],
         block=hour_of("moment"),
-        sums={"failures_before": F.col("failures"), "invoices_before": F.col("invoices")},
-        maxima={"failed_before": F.col("failed_at")},
+        sums={"failure_count": "failures", "invoice_count": "invoices"},
+        maxima={"last_failed_at": "failed_at"},
     )
-    return (
-        running.where("is_cancellation")
-        .select(
-            "subscription_id",
-            F.col("moment").alias("cancelled_at"),
-            (F.col("failures_before") + F.col("failures")).alias("failure_count"),
-            (F.col("invoices_before") + F.col("invoices")).alias("invoice_count"),
-            F.greatest("failed_before", "failed_at").alias("last_failed_at"),
-        )
-        .where(F.col("failure_count") > 0)
+    return running.where("is_cancellation AND failure_count > 0").selectExpr(
+        "subscription_id", "moment AS cancelled_at", "failure_count", "invoice_count", "last_failed_at"
     )

@@ -10,7 +10,7 @@ from revspine.functions.dates import wall_clock
 from revspine.incremental.loads import arrival_borders
 from revspine.sinks import filesystem
 from revspine.sinks.tables import SnapshotTable
-from revspine.sources.parquet import read_source, source_path
+from revspine.sources.inputs import read_source, source_path
 from revspine.sources.schemas import FEED_SCHEMAS
 
 
@@ -20,7 +20,7 @@ def read_feed(spark: SparkSession, source_dir: str, name: str, folder: str, batc
     A feed that is a folder is read in place, and files added later are picked up. A feed
     archived as one file is first cut into its periods of arrival, under ``folder``.
     """
-    path = source_path(source_dir, name)
+    path = source_path(spark, source_dir, name)
     backlog = read_source(spark, source_dir, name)
     if not filesystem.is_folder(spark, path):
         inbox = SnapshotTable(spark, f"{folder}/inbox/{name}")

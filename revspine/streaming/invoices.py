@@ -12,7 +12,7 @@ from revspine.functions.vocabulary import INVOICE_STATUSES
 from revspine.models import bronze, silver
 from revspine.operators.frames import union_all
 from revspine.sources.schemas import CHANGE_HEADER
-from revspine.streaming.state import ChangeLog, RunningTotals
+from revspine.streaming.state import DistinctChanges, RunningTotals
 
 logger = logging.getLogger(__name__)
 
@@ -40,7 +40,6 @@ def in_usd(changes: DataFrame, rates: DataFrame) -> DataFrame:
     return silver.USD_INVOICES.over(records, daily_rates(rates), keep=_HEADER).select(
         "change_id",
         "changed_at",
-        "loaded_at",
         "invoice_id",
         "invoice_date",
         "amount",
@@ -55,14 +54,14 @@ class FailureRate:
     """Paid and failed payment attempts per currency in sliding windows of event time."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._log = ChangeLog(spark, f"{folder}/outcomes")
+        self._log = DistinctChanges(spark, f"{folder}/outcomes")
         self._windows = RunningTotals(spark, f"{folder}/windows", ["window_start", "window_end", "currency"])
 
     @staticmethod
     def events(changes: DataFrame) -> DataFrame:
         """The part of the raw feed that :meth:`apply` needs."""
         outcomes = with_status(changes, "paid", "failed")
-        return outcomes.select("change_id", "changed_at", "loaded_at", "currency", "invoice_status")
+        return outcomes.select("change_id", "changed_at", "currency", "invoice_status")
 
     def apply(self, events: DataFrame, label: str) -> None:
         """Add a batch to its windows, however old they are."""
@@ -92,7 +91,7 @@ class LoadChecks:
     """Counts of repeated, late and faulty invoice changes per day of arrival."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._log = ChangeLog(spark, f"{folder}/verdicts")
+        self._log = DistinctChanges(spark, f"{folder}/verdicts")
         self._days = RunningTotals(spark, f"{folder}/days", ["load_date"])
 
     @staticmethod
@@ -110,14 +109,13 @@ class LoadChecks:
         }
         return staged(changes).select(
             "change_id",
-            "loaded_at",
-            F.col("loaded_at").cast("date").alias("load_date"),
+            F.to_date("loaded_at").alias("load_date"),
             *(applies.eqNullSafe(True).cast("long").alias(name) for name, applies in findings.items()),
         )
 
     def apply(self, events: DataFrame, label: str) -> None:
         """Count a batch. Faulty rows are logged as a warning and never stop the stream."""
-        fresh = self._log.admit(events, label).drop("change_id", "loaded_at")
+        fresh = self._log.admit(events, label).drop("change_id")
         deliveries = events.select("load_date", F.lit(1).cast("long").alias("delivered_count"))
         self._days.add(union_all([deliveries, fresh]), label)
         faults = fresh.agg(*(F.sum(name).alias(name) for name in _FAULTS)).first()

@@ -5,18 +5,19 @@ its stored result. Run again with the same ``output_dir``, it continues from its
 """
 
 from datetime import date, datetime, time, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from revspine.defaults import FEEDS_AS_OF, LOAD_COUNT
 from revspine.models.billing import Billing
 from revspine.sinks.workspace import job_folder
-from revspine.sources.parquet import read_source
-from revspine.streaming.dunning import CancellationsAfterFailure, FailureBursts, PaymentRecovery
+from revspine.sources.inputs import read_source
+from revspine.streaming import dunning
 from revspine.streaming.feeds import drain, read_feed
 from revspine.streaming.invoices import FailureRate, LoadChecks, in_usd
 from revspine.streaming.mrr import DailyMrrMovement, LiveMrrByPlan
-from revspine.streaming.state import ChangeLog
+from revspine.streaming.state import DistinctChanges, ResultsByKey
 
 
 def stream_invoice_usd(
@@ -25,9 +26,9 @@ def stream_invoice_usd(
     """Convert invoice changes to USD as they arrive, and append each to a table exactly once."""
     folder = job_folder(spark, output_dir, "streams/invoice_usd")
     feed = read_feed(spark, source_dir, "invoice_changes", folder, batch_count)
-    converted = ChangeLog(spark, f"{folder}/invoices")
+    converted = DistinctChanges(spark, f"{folder}/invoices")
     drain(in_usd(feed, Billing.read(spark, source_dir)["stg_raw_exchange_rates"]), folder, converted.admit)
-    return converted.read().drop("loaded_at")
+    return converted.read()
 
 
 def stream_current_mrr_by_plan(
@@ -35,7 +36,8 @@ def stream_current_mrr_by_plan(
 ) -> DataFrame:
     """Keep current MRR by plan up to date as subscription changes arrive."""
     folder = job_folder(spark, output_dir, "streams/current_mrr_by_plan")
-    plans = LiveMrrByPlan(spark, folder, read_source(spark, source_dir, "raw_subscriptions"))
+    plans = LiveMrrByPlan(spark, folder)
+    plans.initialize(read_source(spark, source_dir, "raw_subscriptions"))
     drain(read_feed(spark, source_dir, "subscription_changes", folder, batch_count), folder, plans.apply)
     return plans.read()
 
@@ -46,7 +48,8 @@ def stream_daily_mrr_movement(
     """Keep each day's gains and losses of active MRR, correcting them when changes come late."""
     folder = job_folder(spark, output_dir, "streams/daily_mrr_movement")
     feed = read_feed(spark, source_dir, "subscription_changes", folder, batch_count)
-    movement = DailyMrrMovement(spark, folder, Billing.read(spark, source_dir)["fct_subscription"])
+    movement = DailyMrrMovement(spark, folder)
+    movement.initialize(Billing.read(spark, source_dir)["fct_subscription"])
     drain(movement.events(feed), folder, movement.apply)
     return movement.read()
 
@@ -68,8 +71,8 @@ def stream_failed_payment_bursts(
     """Group each account's failed payments into bursts, so that it gets one alert per burst."""
     folder = job_folder(spark, output_dir, "streams/failed_payment_bursts")
     feed = read_feed(spark, source_dir, "invoice_changes", folder, batch_count)
-    bursts = FailureBursts(spark, folder)
-    drain(bursts.events(feed), folder, bursts.apply)
+    bursts = ResultsByKey(spark, folder, "account_id", dunning.bursts)
+    drain(dunning.account_failures(feed), folder, bursts.apply)
     return bursts.read()
 
 
@@ -83,9 +86,10 @@ def stream_payment_recovery(
     """Follow each failed invoice until it is paid or its fourteen days of grace are over."""
     folder = job_folder(spark, output_dir, "streams/payment_recovery")
     feed = read_feed(spark, source_dir, "invoice_changes", folder, batch_count)
-    recovery = PaymentRecovery(spark, folder, now=datetime.combine(as_of + timedelta(days=1), time.min))
-    drain(recovery.events(feed), folder, recovery.apply)
-    return recovery.read()
+    now = datetime.combine(as_of + timedelta(days=1), time.min)
+    invoices = ResultsByKey(spark, folder, "invoice_id", partial(dunning.recoveries, now=now))
+    drain(dunning.payment_attempts(feed), folder, invoices.apply)
+    return dunning.with_outcome(invoices.read(), now)
 
 
 def stream_cancellations_after_failure(
@@ -95,8 +99,8 @@ def stream_cancellations_after_failure(
     folder = job_folder(spark, output_dir, "streams/cancellations_after_failure")
     subscriptions = read_feed(spark, source_dir, "subscription_changes", folder, batch_count)
     invoices = read_feed(spark, source_dir, "invoice_changes", folder, batch_count)
-    matches = CancellationsAfterFailure(spark, folder)
-    drain(matches.events(subscriptions, invoices), folder, matches.apply)
+    matches = ResultsByKey(spark, folder, "subscription_id", dunning.preceded_cancellations)
+    drain(dunning.cancellations_and_failures(subscriptions, invoices), folder, matches.apply)
     return matches.read()
 
 

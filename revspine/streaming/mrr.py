@@ -6,39 +6,39 @@ from pyspark.sql import functions as F
 from revspine.functions.dates import hour_of
 from revspine.functions.money import ACCOUNT_MRR, MRR_TOTAL, or_zero, total
 from revspine.functions.nulls import present
-from revspine.incremental.facts import subscription_fact
-from revspine.incremental.loads import INITIAL
-from revspine.models import bronze, silver
-from revspine.operators.frames import union_all
-from revspine.operators.joins import lookup
+from revspine.incremental.facts import priced_changes, subscription_fact
+from revspine.incremental.loads import CHANGE_ORDER, INITIAL, before_any_change
+from revspine.incremental.log import EventLog
 from revspine.operators.running import with_previous
-from revspine.sinks.keyed import KeyedTable
-from revspine.sources.schemas import CHANGE_HEADER
 from revspine.streaming.state import RunningTotals
 
-_ORDER = ("changed_at", "change_id")
-
 
 class LiveMrrByPlan:
-    """Active MRR per plan. A batch adds the records it brings and takes out those it replaces."""
+    """Active MRR per plan. A batch adds the records it brings and takes out those it replaces.
+
+    The totals are labelled with the write of the subscription fact that they reflect.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, raw_subscriptions: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str):
         self._fact = subscription_fact(spark, f"{folder}/subscriptions")
         self._plans = RunningTotals(spark, f"{folder}/plans", ["plan_name"])
+
+    def initialize(self, raw_subscriptions: DataFrame) -> None:
+        """Start from a raw table, unless that has been done."""
         self._fact.initialize(raw_subscriptions)
-        if self._plans.position() is None:
+        if not self._plans.exists():
             self._add(self._fact.read().withColumn("sign", F.lit(1)))
 
     def apply(self, changes: DataFrame, label: str) -> None:
         """Merge a batch of raw changes, and bring the totals level with the merged fact."""
         self._fact.merge(changes, label)
-        self._add(self._fact.changes_since(int(self._plans.position())))
+        self._add(self._fact.changes_since(int(self._plans.latest().label)))
 
     def read(self) -> DataFrame:
         """The plans that have an active subscription now."""
         return (
             self._plans.read()
-            .where(F.col("active_subscription_count") > 0)
+            .where("active_subscription_count > 0")
             .select(
                 "plan_name",
                 F.when(F.col("priced_count") > 0, F.col("mrr")).cast(ACCOUNT_MRR).alias("mrr"),
@@ -47,7 +47,7 @@ class LiveMrrByPlan:
         )
 
     def _add(self, rows: DataFrame) -> None:
-        sign = F.col("sign").cast("long")
+        sign = F.col("sign")
         amounts = rows.where("is_active").select(
             "plan_name",
             _signed(F.col("mrr_amount")).alias("mrr"),
@@ -60,65 +60,52 @@ class LiveMrrByPlan:
 class DailyMrrMovement:
     """Gains and losses of active MRR per day of change.
 
-    Every change is stored with its ``delta`` to the change before. A late change alters the
-    delta of its successor, and the days of both are corrected by the difference.
+    A change counts with its difference to the change before, so a late one also alters the day
+    of its successor. A batch therefore takes its subscriptions' changes out of the days as they
+    were known, and puts them back as they are known now.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, subscriptions: DataFrame):
-        self._chain = KeyedTable(spark, f"{folder}/changes", ["subscription_id", "change_id"])
+    def __init__(self, spark: SparkSession, folder: str):
+        self._log = EventLog(spark, f"{folder}/events", "subscription_id")
         self._days = RunningTotals(spark, f"{folder}/days", ["day"])
-        if not self._chain.exists():
-            self._chain.replace(_opening_worth(subscriptions), INITIAL)
+
+    def initialize(self, subscriptions: DataFrame) -> None:
+        """Log what each id of the subscription fact is worth before any change, unless that has been done."""
+        active = subscriptions.where(F.col("is_active") & present("subscription_id"))
+        opening = active.groupBy("subscription_id").agg(total("mrr_amount", ACCOUNT_MRR).alias("worth"))
+        self._log.append(before_any_change(opening), INITIAL)
 
     @staticmethod
     def events(changes: DataFrame) -> DataFrame:
         """Each raw change with the active MRR that its record is ``worth`` afterwards."""
-        header = tuple(CHANGE_HEADER.names)
-        priced = silver.PRICED_SUBSCRIPTIONS.over(bronze.SUBSCRIPTIONS.over(changes, keep=header), keep=header)
-        worth = F.when(F.col("is_active") & ~F.col("is_deleted"), F.col("mrr_amount"))
-        return priced.select("subscription_id", *_ORDER, or_zero(worth, ACCOUNT_MRR).alias("worth"))
+        worth = or_zero(F.when(F.col("is_active") & ~F.col("is_deleted"), F.col("mrr_amount")), ACCOUNT_MRR)
+        return priced_changes(changes).select("subscription_id", worth.alias("worth"), *CHANGE_ORDER)
 
     def apply(self, events: DataFrame, label: str) -> None:
-        """Slot a batch into the chains of its subscriptions, and correct the days."""
-        touched = events.select("subscription_id").distinct()
-        stored = lookup(self._chain.read(), touched, ["subscription_id"], "left_semi")
-        links = (
-            union_all([stored, events])
-            .groupBy("subscription_id", *_ORDER, "worth")
-            .agg(F.max("delta").alias("stored_delta"))
-        )
-        revised = (
-            with_previous(links, ["subscription_id"], _ORDER, hour_of("changed_at"), ["worth"])
-            .withColumn("delta", (F.col("worth") - F.coalesce("previous.worth", F.lit(0))).cast(ACCOUNT_MRR))
-            .where(present("change_id") & ~F.col("delta").eqNullSafe(F.col("stored_delta")))
+        """Correct the days by what a batch alters."""
+        then_and_now = (
+            self._log.record(events, label)
+            .groupBy(*events.columns)
+            .agg(F.bool_and("is_new").alias("is_new"))
+            .withColumn("sign", F.expr("explode(IF(is_new, array(1), array(-1, 1)))"))
         )
-        self._chain.upsert(revised.drop("previous", "stored_delta"), label)
-
-        delta = F.col("delta")
-        amounts = self._chain.changes_since(int(self._days.position() or self._chain.versions()[0].number)).select(
-            F.col("changed_at").cast("date").alias("day"),
-            F.col("sign").cast("long").alias("change_count"),
-            _signed(F.greatest(delta, F.lit(0))).alias("gained_mrr"),
-            _signed(F.least(delta, F.lit(0))).alias("lost_mrr"),
+        chain = ["subscription_id", "sign"]
+        linked = with_previous(then_and_now, chain, CHANGE_ORDER, hour_of("changed_at"), ["worth"])
+        zero = F.lit(0)
+        delta = F.col("worth") - F.coalesce("previous.worth", zero)
+        amounts = linked.where(present("change_id")).select(
+            F.to_date("changed_at").alias("day"),
+            F.col("sign").alias("change_count"),
+            _signed(F.greatest(delta, zero)).alias("gained_mrr"),
+            _signed(F.least(delta, zero)).alias("lost_mrr"),
             _signed(delta).alias("net_mrr"),
         )
-        self._days.add(amounts, str(self._chain.latest().number))
+        self._days.add(amounts, label)
 
     def read(self) -> DataFrame:
         """Every day with a change so far."""
         return self._days.read()
 
 
-def _opening_worth(subscriptions: DataFrame) -> DataFrame:
-    """The first link of each chain: what the id's rows were worth before any change."""
-    return (
-        subscriptions.where(F.col("is_active") & present("subscription_id"))
-        .groupBy("subscription_id")
-        .agg(total("mrr_amount", ACCOUNT_MRR).alias("worth"))
-        .withColumns({name: F.lit(None).cast(CHANGE_HEADER[name].dataType) for name in _ORDER})
-        .withColumn("delta", F.lit(None).cast(ACCOUNT_MRR))
-    )
-
-
 def _signed(amount: Column) -> Column:
     return F.when(F.col("sign") > 0, amount).otherwise(-amount).cast(MRR_TOTAL)

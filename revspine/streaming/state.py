@@ -1,63 +1,64 @@
 """What the streams remember between batches."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revspine.functions.dates import wall_clock
-from revspine.incremental.loads import arrival_borders
-from revspine.operators.joins import lookup
+from revspine.incremental.log import EventLog
+from revspine.sinks.keyed import KeyedTable
 from revspine.sinks.tables import AppendTable, SnapshotTable
 
 
-class ChangeLog:
+class DistinctChanges(AppendTable):
     """A table that takes each change once, however often it is delivered."""
 
-    def __init__(self, spark: SparkSession, path: str, identity: Sequence[str] = ("change_id",)):
-        self._table = AppendTable(spark, path)
-        self._identity = list(identity)
-
     def admit(self, changes: DataFrame, label: str) -> DataFrame:
         """Append the changes that are new, and return them; a repeated label returns the same ones.
 
-        A redelivery is an exact copy, with the ``loaded_at`` of the first arrival. So only the
-        stored files that overlap the batch's span of arrivals are searched for earlier copies.
+        Earlier copies are sought only within the batch's range of ids. Ids grow with time, so
+        Parquet's statistics let the search skip all but the recent files.
         """
         fresh = changes.distinct()
-        if self._table.exists() and (span := arrival_borders(changes, 1)):
-            seen = self._table.read().where(F.col("loaded_at").between(*map(wall_clock, span)))
-            fresh = fresh.join(seen.select(*self._identity), self._identity, "left_anti").select(*changes.columns)
-        self._table.append(fresh, label)
-        return self._table.appended(label)
-
-    def read(self) -> DataFrame:
-        """Every admitted change."""
-        return self._table.read()
+        if self.exists():
+            lowest, highest = changes.agg(F.min("change_id"), F.max("change_id")).first()
+            seen = self.read().select("change_id").where(F.col("change_id").between(lowest, highest))
+            fresh = fresh.join(seen, "change_id", "left_anti")
+        self.append(fresh, label)
+        return self.appended(label)
 
-    def sharing(self, key: str, changes: DataFrame) -> DataFrame:
-        """Every admitted change whose ``key`` occurs in ``changes``."""
-        return lookup(self.read(), changes.select(key).distinct(), [key], "left_semi")
 
-
-class RunningTotals:
+class RunningTotals(SnapshotTable):
     """A small stored table of sums per key, to which each batch adds its share."""
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
-        self._table = SnapshotTable(spark, path)
-        self._key = list(key)
-
-    def position(self) -> str | None:
-        """The label of the last addition, if there was one."""
-        return self._table.latest().label if self._table.exists() else None
+        super().__init__(spark, path)
+        self.key = key
 
     def add(self, amounts: DataFrame, label: str) -> None:
         """Add all columns of ``amounts`` other than the key, unless ``label`` has been added."""
-        sums = [F.sum(name).alias(name) for name in amounts.columns if name not in self._key]
-        if self._table.exists():
-            amounts = amounts.unionByName(self._table.read())
-        self._table.replace(amounts.groupBy(*self._key).agg(*sums), label)
+        sums = [F.sum(name).alias(name) for name in amounts.columns if name not in self.key]
+        if self.exists():
+            amounts = amounts.unionByName(self.read())
+        self.replace(amounts.groupBy(*self.key).agg(*sums), label)
+
+
+class ResultsByKey:
+    """A stored result whose rows for a key follow from that key's events alone.
+
+    A batch derives the rows of its own keys anew and leaves all others as they are. ``derive``
+    must ignore repeated events, and a key that has had a row must always have one.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, key: str, derive: Callable[[DataFrame], DataFrame]):
+        self._log = EventLog(spark, f"{folder}/events", key)
+        self._results = KeyedTable(spark, f"{folder}/results", key)
+        self._derive = derive
+
+    def apply(self, events: DataFrame, label: str) -> None:
+        """Log a batch and revise the rows of its keys."""
+        self._results.upsert(self._derive(self._log.record(events, label).drop("is_new")), label)
 
     def read(self) -> DataFrame:
-        """The sums so far."""
-        return self._table.read()
+        """The current rows of all keys."""
+        return self._results.read()
