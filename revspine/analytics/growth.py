@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revspine.analytics.accounts import account_countries
+from revspine.functions.dates import month_start
 from revspine.functions.money import MRR_OPERAND, MRR_TOTAL, ratio, total
-from revspine.functions.vocabulary import MOVING_CATEGORIES
+from revspine.functions.vocabulary import MOVING_CATEGORIES, PLAN_NAMES
 from revspine.models.monthly import month_spans
 from revspine.operators.intervals import each_month, edges, levels
 
@@ -61,6 +62,44 @@ def account_counts(steps: DataFrame, months: DataFrame) -> DataFrame:
     )
 
 
+def change_causes(subscriptions: DataFrame, as_of: date) -> DataFrame:
+    """Each month's expansion and contraction by the first thing that changed in the account.
+
+    That is its number of subscriptions, else their tiers, else their billing intervals, else price.
+    """
+    counts = {tier: (F.col("plan_name") == tier).cast("int") for tier in PLAN_NAMES}
+    counts["annual"] = (F.col("plan_interval") == "annual").cast("int")
+    changes = edges(month_spans(subscriptions), ["account_id"], mrr=F.col("mrr_amount"), records=F.lit(1), **counts)
+    change, now = F.col("mrr"), F.col("current_mrr")
+    cause = (
+        F.when(F.col("records") != 0, "subscription_count")
+        .when(F.greatest(*map(F.abs, PLAN_NAMES)) != 0, "tier")
+        .when(F.col("annual") != 0, "billing_interval")
+        .otherwise("price")
+    )
+    return (
+        changes.where(F.col("valid_from") <= as_of)
+        .withColumn("current_mrr", F.sum(change).over(Window.partitionBy("account_id").orderBy("valid_from")))
+        .where((change != 0) & (now > 0) & (now > change))
+        .groupBy(
+            F.col("valid_from").alias("month_start"),
+            F.when(change > 0, "expansion").otherwise("contraction").alias("mrr_movement_category"),
+            cause.alias("cause"),
+        )
+        .agg(F.count("*").alias("account_count"), total(change, MRR_TOTAL).alias("mrr_change"))
+    )
+
+
+def committed_mrr(subscriptions: DataFrame, as_of: date, months_ahead: int = 12) -> DataFrame:
+    """MRR per plan at this and the coming month ends, if only the starts and ends on record happen."""
+    mrr = F.col("mrr_amount")
+    amounts = {"committed_mrr": mrr, "under_notice_mrr": F.when(F.isnotnull("cancelled_at"), mrr)}
+    plans = levels(month_spans(subscriptions), ["plan_name"], subscription_count=F.lit(1), **amounts)
+    return each_month(plans.where("subscription_count > 0"), month_start(as_of, months_ahead), since=as_of).select(
+        "month_start", "plan_name", "subscription_count", *(F.col(name).cast(MRR_TOTAL) for name in amounts)
+    )
+
+
 def top_movers(steps: DataFrame, count: int = 10) -> DataFrame:
     """Per month, the ``count`` largest gains and losses. Each task keeps only its own top rows."""
     by_size = Window.partitionBy("month_start", "direction").orderBy(F.abs("mrr_change").desc(), "account_id")

@@ -22,6 +22,16 @@ def account_counts_by_month(spark: SparkSession, source_dir: str, as_of: date =
     return growth.account_counts(billing.mrr_steps(), billing["int_date_spine"])
 
 
+def mrr_change_causes(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Split expansion and contraction into changes of subscription count, tier, interval and price."""
+    return growth.change_causes(Billing.read(spark, source_dir)["fct_subscription"], as_of)
+
+
+def committed_mrr(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Show the MRR of the next twelve month ends that follows from starts and ends already on record."""
+    return growth.committed_mrr(Billing.read(spark, source_dir)["fct_subscription"], as_of)
+
+
 def top_mrr_movers(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Name the ten accounts that gained most and the ten that lost most MRR in each month."""
     return growth.top_movers(Billing.read(spark, source_dir, as_of).mrr_steps())

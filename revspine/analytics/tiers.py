@@ -74,7 +74,8 @@ class TierChain:
             for state, count, mrr, value in zip(STATES, observed, mean_mrr, values)
             if count
         ]
-        return from_rows(self.spark, rows, "state string, transition_count long, mean_mrr double, lifetime_value double")
+        schema = "state string, transition_count long, mean_mrr double, lifetime_value double"
+        return from_rows(self.spark, rows, schema)
 
     def _shares(self) -> np.ndarray:
         return self.moves / np.maximum(self.moves.sum(axis=1, keepdims=True), 1)

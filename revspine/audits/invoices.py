@@ -82,7 +82,9 @@ def outside_subscription(invoices: DataFrame, subscriptions: DataFrame) -> DataF
         F.collect_list(F.struct("valid_from", "valid_to")).alias("periods")
     )
     day = F.col("invoice_date")
-    is_served = F.exists("periods", lambda span: (span.valid_from <= day) & (span.valid_to.isNull() | (span.valid_to > day)))
+    is_served = F.exists(
+        "periods", lambda span: (span.valid_from <= day) & (span.valid_to.isNull() | (span.valid_to > day))
+    )
     examined = invoices.select("invoice_id", *reversed(owner), day).dropna(subset=[*owner, "invoice_date"])
     unserved = lookup(examined, periods, owner).where(~is_served.eqNullSafe(True)).drop("periods")
 

@@ -7,13 +7,14 @@ written for clarity, not speed, read the input tables by name and use the defaul
 from importlib.resources import files
 
 
+def complete(query: str) -> str:
+    """A query, preceded by the shared relations that it may use."""
+    definitions = files("revspine").joinpath("crosscheck_definitions.sql").read_text(encoding="utf-8")
+    return f"{definitions}SELECT * FROM (\n{query})"
+
+
 def statements() -> dict[str, str]:
     """The complete statement for every job that has one, by the job's name."""
-    root = files("revspine")
-    definitions = root.joinpath("crosscheck_definitions.sql").read_text(encoding="utf-8")
-    folders = (package.joinpath("sql") for package in root.iterdir())
-    paths = (path for folder in folders if folder.is_dir() for path in folder.iterdir())
-    return {
-        path.name.removesuffix(".sql"): f"{definitions}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
-        for path in sorted(paths, key=lambda path: path.name)
-    }
+    folders = (package.joinpath("sql") for package in files("revspine").iterdir())
+    paths = {path.name: path for folder in folders if folder.is_dir() for path in folder.iterdir()}
+    return {name.removesuffix(".sql"): complete(paths[name].read_text(encoding="utf-8")) for name in sorted(paths)}

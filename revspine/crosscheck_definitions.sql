@@ -114,9 +114,12 @@ csv_records AS (
            names[list_position([
                field IS NULL OR coalesce(CASE kinds[place]
                    WHEN 'text' THEN true
-                   WHEN 'decimal' THEN field ~ '-?\d+(\.\d+)?' AND try_cast(field AS DECIMAL(12, 6)) IS NOT NULL
-                   WHEN 'date' THEN field ~ '\d{4}-\d\d-\d\d' AND try_cast(field AS DATE)::VARCHAR = field
-                   ELSE field ~ '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d' AND try_cast(field AS TIMESTAMP)::VARCHAR = field
+                   WHEN 'decimal' THEN regexp_full_match(field, '-?\d+(\.\d+)?')
+                       AND try_cast(field AS DECIMAL(12, 6)) IS NOT NULL
+                   WHEN 'date' THEN regexp_full_match(field, '\d{4}-\d\d-\d\d')
+                       AND try_cast(field AS DATE)::VARCHAR = field
+                   ELSE regexp_full_match(field, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
+                       AND try_cast(field AS TIMESTAMP)::VARCHAR = field
                END, false)
                FOR field, place IN fields
            ], false)] AS invalid_column
@@ -124,7 +127,8 @@ csv_records AS (
         SELECT *,
                [nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
                 FOR field IN regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^",]*)', 1)] AS fields,
-               coalesce((',' || line) ~ '(,("([^"]|"")*"|[^",]*))+' AND len(fields) = len(names), false) AS is_whole
+               regexp_full_match(',' || line, '(,("([^"]|"")*"|[^",]*))+')
+                   AND len(fields) IS NOT DISTINCT FROM len(names) AS is_whole
         FROM csv_lines LEFT JOIN csv_layouts USING (table_name)
         WHERE line_no <> 1 AND line <> ''
     )

@@ -1,6 +1,6 @@
 """Currency conversion beyond the same-day rule of the invoice fact."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from revspine.functions.dates import month_of
@@ -52,14 +52,40 @@ def realized_gain(invoices: DataFrame, rates: DataFrame) -> DataFrame:
         renamed = usable.withColumnsRenamed({"rate_date": day, "rate_to_usd": rate})
         payments = lookup(payments, renamed, ["currency", day])
 
-    is_rated = present("booked_rate") & present("received_rate")
-    return (
-        payments.groupBy(month_of("paid_date").alias("paid_month"), "currency")
-        .agg(
-            F.count("*").alias("invoice_count"),
-            F.count_if(~is_rated).alias("unrated_count"),
-            total(to_usd(rate="booked_rate"), USD_TOTAL, where=is_rated).alias("booked_usd"),
-            total(to_usd(rate="received_rate"), USD_TOTAL, where=is_rated).alias("received_usd"),
-        )
-        .withColumn("fx_gain_usd", (F.col("received_usd") - F.col("booked_usd")).cast(USD_TOTAL))
+    months = payments.groupBy(month_of("paid_date").alias("paid_month"), "currency")
+    return _valued_twice(months, F.lit(1), booked_usd="booked_rate", received_usd="received_rate").withColumn(
+        "fx_gain_usd", (F.col("received_usd") - F.col("booked_usd")).cast(USD_TOTAL)
+    )
+
+
+def constant_currency(invoices: DataFrame, rates: DataFrame) -> DataFrame:
+    """Billings per month and currency at the rates of their days, and at those of a year earlier.
+
+    The difference is the part of year-on-year growth that is only exchange rates. A day without
+    a usable rate takes the latest one before it.
+    """
+    days = (
+        invoices.where(present("invoice_date", "currency", "amount"))
+        .groupBy("currency", "invoice_date")
+        .agg(F.count("*").alias("invoices"), F.sum("amount").alias("amount"))
+        .withColumn("year_before", F.add_months("invoice_date", -12))
+    )
+    valued = days = materialize(days, "daily-billings")
+    for day, rate in (("invoice_date", "actual_rate"), ("year_before", "constant_rate")):
+        carried = latest_at_or_before(days, usable_rates(rates), ["currency"], day, "rate_date")
+        valued = lookup(valued, carried.select("currency", day, F.col("rate_to_usd").alias(rate)), ["currency", day])
+
+    months = valued.groupBy(month_of("invoice_date").alias("month_start"), "currency")
+    return _valued_twice(months, F.col("invoices"), billed_usd="actual_rate", constant_usd="constant_rate").withColumn(
+        "fx_effect_usd", (F.col("billed_usd") - F.col("constant_usd")).cast(USD_TOTAL)
+    )
+
+
+def _valued_twice(groups: GroupedData, invoices: Column, **rates: str) -> DataFrame:
+    """Sum ``amount`` in USD at each of two rates, over the rows that have both, so that the sums compare."""
+    is_rated = (F.col("currency") == BASE_CURRENCY) | present(*rates.values())
+    return groups.agg(
+        F.sum(invoices).alias("invoice_count"),
+        total(invoices, "long", where=~is_rated).alias("unrated_count"),
+        *(total(to_usd(rate=rate), USD_TOTAL, where=is_rated).alias(name) for name, rate in rates.items()),
     )

@@ -20,6 +20,12 @@ def monthly_billings_usd(spark: SparkSession, source_dir: str) -> DataFrame:
     return revenue.monthly_billings(Billing.read(spark, source_dir)["fct_invoice"])
 
 
+def price_realization(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compare what was invoiced with the contracted prices, to show how far MRR overstates billings."""
+    billing = Billing.read(spark, source_dir)
+    return revenue.price_realization(billing["fct_invoice"], billing["fct_subscription"])
+
+
 def revenue_recognition(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Spread invoices over the months they pay for, giving recognized and deferred revenue."""
     billing = Billing.read(spark, source_dir)
@@ -38,6 +44,12 @@ def realized_fx_gain(spark: SparkSession, source_dir: str) -> DataFrame:
     return currency.realized_gain(billing["stg_raw_invoices"], billing["stg_raw_exchange_rates"])
 
 
+def constant_currency_billings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Value each month's billings at last year's exchange rates, to tell growth from currency effects."""
+    billing = Billing.read(spark, source_dir)
+    return currency.constant_currency(billing["stg_raw_invoices"], billing["stg_raw_exchange_rates"])
+
+
 def receivables_aging(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Sum each account's unpaid invoices in USD by age."""
     return receivables.aging(Billing.read(spark, source_dir)["fct_invoice"], as_of)

@@ -1,17 +1,21 @@
 """What was billed, and when it counts as revenue."""
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from revspine.functions.dates import month_end, month_of
-from revspine.functions.money import AMOUNT_TOTAL, USD_TOTAL, total
+from revspine.functions.money import AMOUNT_TOTAL, USD_TOTAL, ratio, total
 from revspine.functions.nulls import present
 from revspine.operators.intervals import fill_months
 from revspine.operators.joins import lookup
 
+# An invoice under this share of the price counts as discounted; exchange rates explain smaller gaps.
+DISCOUNTED_BELOW = Decimal("0.95")
+
 # Leaves room to multiply and divide by twelve without losing a decimal place.
 _USD_OPERAND = DecimalType(31, 12)
 _CENTS = DecimalType(20, 2)
@@ -28,6 +32,30 @@ def monthly_billings(invoices: DataFrame) -> DataFrame:
     )
 
 
+def price_realization(invoices: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Per month and plan, the USD invoiced next to the contracted price of the same periods.
+
+    Where the rows of a subscription id disagree, the one with the highest price counts.
+    """
+    terms = (
+        subscriptions.where("plan_price > 0")
+        .groupBy("subscription_id")
+        .agg(F.max(F.struct("plan_price", "plan_name")).alias("terms"))
+        .select("subscription_id", "terms.*")
+    )
+    return (
+        lookup(invoices.where(present("invoice_date", "amount_usd")), terms, ["subscription_id"], "inner")
+        .groupBy(month_of("invoice_date").alias("month_start"), "plan_name")
+        .agg(
+            F.count("*").alias("invoice_count"),
+            F.count_if(F.col("amount_usd") < F.col("plan_price") * DISCOUNTED_BELOW).alias("discounted_count"),
+            total("plan_price", USD_TOTAL).alias("contracted_usd"),
+            total("amount_usd", USD_TOTAL).alias("billed_usd"),
+        )
+        .withColumn("realization_rate", ratio("billed_usd", "contracted_usd"))
+    )
+
+
 def recognized_revenue(invoices: DataFrame, subscriptions: DataFrame, as_of: date) -> DataFrame:
     """Billed, recognized and deferred USD per month; an annual invoice is earned in twelfths.
 

@@ -52,6 +52,7 @@ def refresh_account_monthly_mrr(
     output_dir: str | None = None,
     as_of: date = FEEDS_AS_OF,
     extracted_on: date = AS_OF,
+    load_count: int = 1,
 ) -> DataFrame:
     """Store the account-month fact as of the raw extract, then bring it up to a later date."""
     billing = Billing.read(spark, source_dir)
@@ -61,7 +62,7 @@ def refresh_account_monthly_mrr(
     fact = MonthlyFact(spark, f"{folder}/fct_account_monthly_mrr", subscriptions)
     if not fact.table.exists():
         fact.refresh(extracted_on)
-    subscriptions.catch_up(billing["subscription_changes"], load_count=1)
+    subscriptions.catch_up(billing["subscription_changes"], load_count)
     fact.refresh(as_of)
     return fact.read().drop("month_end", "mrr_change")
 

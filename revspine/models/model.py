@@ -68,6 +68,6 @@ def parameters(spark: SparkSession, as_of: date | None) -> dict[str, date | int
 def run_query(query: str, as_of: date | None, **frames: DataFrame) -> DataFrame:
     """Run Spark SQL in which placeholders stand for DataFrames and for the :func:`parameters`."""
     spark = next(iter(frames.values())).sparkSession
-    # Spark uncaches whatever it is handed here, so it gets a projection of the caller's frame.
-    inputs = {name: frame.select("*") for name, frame in frames.items()}
+    # Spark uncaches whatever it is handed here, so it gets a filter over the caller's frame.
+    inputs = {name: frame.where("true") for name, frame in frames.items()}
     return spark.sql(query, **parameters(spark, as_of), **inputs)

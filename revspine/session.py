@@ -1,19 +1,24 @@
 """A Spark session for command-line runs. The jobs themselves work in any session."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Joins with a hot key rely on adaptive execution to split it.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python call site costs a dozen calls into the JVM for every column expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session; without ``master`` the choice is left to ``spark-submit``."""
-    builder = (
-        SparkSession.builder.appName("revspine")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config(map=settings or {})
-    )
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Join the active session or start one; without ``master`` the choice is left to ``spark-submit``."""
+    if active := SparkSession.getActiveSession():
+        return active
+    builder = SparkSession.builder.appName("revspine").config(map={**_SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()

@@ -1,6 +1,7 @@
 """CSV output: UTF-8, a header in every file, RFC 4180 quoting, nulls as empty fields."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DecimalType
 
 from revspine.sinks.tables import VersionedFolder
 
@@ -15,6 +16,9 @@ _WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+# With more decimal places than this, Spark would write zero and tiny amounts as "0E-10".
+_MAX_PLAIN_SCALE = 6
+
 
 def export_csv(rows: DataFrame, folder: str) -> str:
     """Write ``rows`` to a new numbered subfolder of ``folder`` and return its path.
@@ -22,5 +26,7 @@ def export_csv(rows: DataFrame, folder: str) -> str:
     Sorted rows keep their order across the part files, taken by name.
     """
     exports = VersionedFolder(rows.sparkSession, folder)
-    exports.save(rows.write.options(**_WRITE_OPTIONS).csv)
+    fine = (f.name for f in rows.schema if isinstance(f.dataType, DecimalType) and f.dataType.scale > _MAX_PLAIN_SCALE)
+    plain = rows.withColumns({name: rows[name].try_cast("string") for name in fine})
+    exports.save(plain.write.options(**_WRITE_OPTIONS).csv)
     return exports.latest().path

@@ -25,8 +25,8 @@ def read_feed(spark: SparkSession, source_dir: str, name: str, folder: str, batc
     if not filesystem.is_folder(spark, path):
         inbox = SnapshotTable(spark, f"{folder}/inbox/{name}")
         if not inbox.exists():
-            borders = arrival_borders(backlog, batch_count)[1:-1]
-            period = sum(((F.col("loaded_at") > wall_clock(border)).cast("int") for border in borders), F.lit(0))
+            borders, _ = arrival_borders(backlog, batch_count)
+            period = sum(((F.col("loaded_at") > wall_clock(border)).cast("int") for border in borders[1:-1]), F.lit(0))
             inbox.replace(backlog.withColumn("period", period), partition_by="period")
         path, backlog = inbox.latest().path, spark.read.schema(FEED_SCHEMAS[name]).parquet(inbox.latest().path)
     files_per_batch = max(1, math.ceil(len(backlog.inputFiles()) / batch_count))
