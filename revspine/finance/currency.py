@@ -8,7 +8,7 @@ from revspine.functions.money import USD_TOTAL, to_usd, total
 from revspine.functions.nulls import present
 from revspine.functions.vocabulary import BASE_CURRENCY
 from revspine.operators.joins import latest_at_or_before, lookup
-from revspine.sinks.workspace import materialize
+from revspine.workspace import materialize
 
 
 def daily_rates(rates: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from revspine.defaults import AS_OF
 from revspine.finance import currency, estimates, receivables, revenue
 from revspine.models.billing import Billing
 from revspine.sinks.tables import SnapshotTable
-from revspine.sinks.workspace import job_folder
+from revspine.workspace import job_folder
 
 
 def monthly_billings_usd(spark: SparkSession, source_dir: str) -> DataFrame:

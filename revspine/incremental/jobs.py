@@ -9,7 +9,7 @@ from revspine.incremental.facts import invoice_fact, subscription_fact
 from revspine.incremental.history import AccountHistory
 from revspine.incremental.monthly import MonthlyFact, restatements
 from revspine.models.billing import Billing
-from revspine.sinks.workspace import job_folder
+from revspine.workspace import job_folder
 
 
 def merge_subscription_changes(

@@ -14,7 +14,7 @@ from revspine.operators.frames import from_rows, union_all
 from revspine.operators.intervals import each_month, levels
 from revspine.operators.joins import lookup
 from revspine.sinks.keyed import KeyedTable
-from revspine.sinks.workspace import materialize
+from revspine.workspace import materialize
 
 _MRR_CHANGE = DecimalType(28, 10)
 
@@ -40,7 +40,7 @@ class MonthlyFact:
         subscriptions = self._subscriptions.read()
         label = f"{self._subscriptions.table.latest().number}_{as_of}"
         first, last = _month_range(monthly.MONTH_SPINE.over(subscriptions, as_of=as_of))
-        old_first, old_last = _month_range(self.table.read()) if self.table.exists() else (None, None)
+        old_first, old_last = _month_range(self.table.read_with_replaced()) if self.table.exists() else (None, None)
         if old_last and old_last > as_of:
             raise ValueError(f"The stored fact already reaches {old_last:%Y-%m}, which is after {as_of}.")
 

@@ -8,10 +8,10 @@ from revspine.models import bronze
 from revspine.models.warehouse import Warehouse
 from revspine.operators.profile import profile_columns
 from revspine.sinks.csv import export_csv
-from revspine.sinks.workspace import job_folder
 from revspine.sources.csv_lines import QUARANTINE, accepted_records
 from revspine.sources.inputs import read_source
 from revspine.sources.schemas import RAW_SCHEMAS
+from revspine.workspace import job_folder
 
 
 def load_raw_csv(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,20 +1,22 @@
 """Publishing of models to the session's catalog, with comments and tags."""
 
 import uuid
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from revspine import filesystem
 from revspine.concurrency import map_concurrently
+from revspine.defaults import AS_OF
 from revspine.models import bronze, gold
-from revspine.models.billing import MODELS
+from revspine.models.billing import MODELS, Billing
 from revspine.models.glossary import COLUMN_COMMENTS
 from revspine.models.model import Model, Relations, parameters
-from revspine.sinks import filesystem
 from revspine.sinks.tables import SnapshotTable
-from revspine.sinks.workspace import new_folder
 from revspine.sources.schemas import RAW_SCHEMAS
+from revspine.workspace import new_folder
 
 # The catalog schema of everything that can be published.
 _SCHEMA_OF = {name: "raw" for name in RAW_SCHEMAS} | {
@@ -118,6 +120,21 @@ class Warehouse:
         )
 
 
+def gold_tables(spark: SparkSession, source_dir: str, warehouse_dir: str | None, as_of: date = AS_OF) -> Relations:
+    """The gold tables that a build stored in ``warehouse_dir``, or without one, the same derived on the fly."""
+    if warehouse_dir is None:
+        return Billing.read(spark, source_dir, as_of)
+    return _StoredTables(Warehouse(spark, warehouse_dir))
+
+
+@dataclass(frozen=True)
+class _StoredTables:
+    warehouse: Warehouse
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.warehouse.storage(name).read()
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

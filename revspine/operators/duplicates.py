@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revspine.operators.joins import lookup
-from revspine.sinks.workspace import materialize
+from revspine.workspace import materialize
 
 
 def split_repeated(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from revspine.functions.nulls import present
 from revspine.operators.frames import union_all
 from revspine.operators.joins import lookup
-from revspine.sinks.workspace import materialize
+from revspine.workspace import materialize
 
 # Each pass doubles the distance covered, so links still open after this many form a cycle.
 _MAX_PASSES = 40

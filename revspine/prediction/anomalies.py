@@ -3,6 +3,9 @@
 Every observation is compared with a baseline on a logarithmic scale: an invoice's USD value with
 its subscription's price, a month's MRR with that of the month before. What is normal for that
 difference is learned per account, so a standing discount or a habit of resizing raises no alarm.
+
+Differences are rounded to about a percent and counted, and it is this histogram that is scored.
+Its size per account is bounded, and only its few unusual entries are joined back to the rows.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 from revspine.functions.nulls import present
 from revspine.operators.frames import union_all
 from revspine.operators.joins import lookup
-from revspine.sinks.workspace import materialize
+from revspine.workspace import materialize
 
 REVIEW_THRESHOLD = 4.0
 
@@ -24,6 +27,8 @@ _CLIP = 1.0
 # Differences of a few percent, as from exchange rates, are never remarkable.
 _MIN_SPREAD = 0.05
 
+_ENTRY = ["kind", "account_id", "difference"]
+
 
 def review_queue(
     invoices: DataFrame, subscriptions: DataFrame, steps: DataFrame, threshold: float = REVIEW_THRESHOLD
@@ -32,66 +37,78 @@ def review_queue(
 
     The score is the distance from the account's norm in standard deviations. Equal scores share a rank.
     """
-    observations = union_all([_invoice_observations(invoices, subscriptions), _mrr_observations(steps)])
-    flagged = _scored(materialize(observations, "billing-observations")).where(F.col("score") >= threshold)
-    flagged = materialize(flagged, "billing-anomalies")
+    stored = materialize(union_all([_invoice_observations(invoices, subscriptions), _mrr_jumps(steps)]), "observations")
+    difference = F.rint((F.asinh("observed_usd") - F.asinh("baseline")) * 100) / 100
+    observations = _with_fallback_baseline(stored).withColumn("difference", difference)
+    unusual = materialize(_scored_histogram(observations).where(F.col("score") >= threshold), "unusual")
+
     # Scores are bounded and have two decimals, so there are few distinct ones to put in order.
-    higher = F.sum("count").over(Window.orderBy(F.desc("score"))) - F.col("count")
-    ranks = flagged.groupBy("score").count().select("score", (higher + 1).alias("rank"))
-    return lookup(flagged, ranks, ["score"]).select("rank", *flagged.columns)
+    higher = F.sum("tied").over(Window.orderBy(F.desc("score"))) - F.col("tied")
+    ranks = unusual.groupBy("score").agg(F.sum("count").alias("tied")).select("score", (higher + 1).alias("rank"))
+    queue = lookup(lookup(observations, unusual, _ENTRY, "inner", match_nulls=True), ranks, ["score"])
+    return queue.select(
+        "rank",
+        "kind",
+        "account_id",
+        "invoice_id",
+        "event_date",
+        F.round("observed_usd", 2).alias("observed_usd"),
+        F.round(F.sinh(F.asinh("baseline") + F.col("norm")), 2).alias("expected_usd"),
+        "score",
+    )
 
 
 def _invoice_observations(invoices: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Invoices in USD. Without a known price, the account's typical invoice is the baseline."""
-    valued = invoices.where(present("amount_usd"))
-    prices = (
-        subscriptions.where(F.col("plan_price") > 0)
-        .groupBy("subscription_id")
-        .agg(F.max("plan_price").cast("double").alias("price"))
-    )
-    typical = valued.groupBy("account_id").agg(F.sinh(F.avg(F.asinh("amount_usd"))).alias("typical"))
-    return lookup(lookup(valued, prices, ["subscription_id"]), typical, ["account_id"], match_nulls=True).select(
-        F.lit("invoice").alias("kind"),
+    prices = subscriptions.where("plan_price > 0").groupBy("subscription_id").agg(F.max("plan_price").alias("price"))
+    return lookup(invoices.where(present("amount_usd")), prices, ["subscription_id"]).selectExpr(
+        "'invoice' AS kind",
         "account_id",
         "invoice_id",
-        F.col("invoice_date").alias("event_date"),
-        F.col("amount_usd").cast("double").alias("observed_usd"),
-        F.coalesce("price", "typical").alias("baseline"),
+        "invoice_date AS event_date",
+        "double(amount_usd) AS observed_usd",
+        "double(price) AS baseline",
     )
 
 
-def _mrr_observations(steps: DataFrame) -> DataFrame:
+def _mrr_jumps(steps: DataFrame) -> DataFrame:
     """Changes of MRR, except from or to nothing: wins and churn have reports of their own."""
     now, before = F.col("current_mrr"), F.col("previous_mrr")
-    return steps.where((now != before) & ((now < 0) | ((now != 0) & (before > 0)))).select(
-        F.lit("mrr_jump").alias("kind"),
+    return steps.where((now != before) & ((now < 0) | ((now != 0) & (before > 0)))).selectExpr(
+        "'mrr_jump' AS kind",
         "account_id",
-        F.col("valid_from").alias("event_date"),
-        now.cast("double").alias("observed_usd"),
-        before.cast("double").alias("baseline"),
+        "valid_from AS event_date",
+        "double(current_mrr) AS observed_usd",
+        "double(previous_mrr) AS baseline",
     )
 
 
-def _scored(observations: DataFrame) -> DataFrame:
-    difference = F.asinh("observed_usd") - F.asinh("baseline")
-    clipped = F.greatest(F.least(difference, F.lit(_CLIP)), F.lit(-_CLIP))
-    typical = observations.groupBy("kind").agg(F.avg(clipped * clipped).alias("typical_square"))
-    habits = observations.groupBy("kind", "account_id").agg(
-        F.count("*").alias("seen"), F.sum(clipped).alias("sum"), F.sum(clipped * clipped).alias("squares")
+def _with_fallback_baseline(observations: DataFrame) -> DataFrame:
+    """An invoice without a known price is compared with the typical invoice of its account."""
+    typical = (
+        observations.where("kind = 'invoice'")
+        .groupBy("account_id")
+        .agg(F.sinh(F.avg(F.asinh("observed_usd"))).alias("baseline"))
     )
-    norms = lookup(lookup(observations, habits, ["kind", "account_id"], match_nulls=True), typical, ["kind"])
-
-    # Each observation is judged by the others, so it cannot vouch for itself.
-    others = F.col("seen") - 1 + _PRIOR_OBSERVATIONS
-    mean = (F.col("sum") - clipped) / others
-    mean_square = (F.col("squares") - clipped * clipped + _PRIOR_OBSERVATIONS * F.col("typical_square")) / others
-    spread = F.sqrt(F.greatest(mean_square - mean * mean, F.lit(_MIN_SPREAD**2)))
-    return norms.select(
-        "kind",
-        "account_id",
-        "invoice_id",
-        "event_date",
-        F.round("observed_usd", 2).alias("observed_usd"),
-        F.round(F.sinh(F.asinh("baseline") + mean), 2).alias("expected_usd"),
-        F.round(F.abs(difference - mean) / spread, 2).alias("score"),
+    unpriced = observations.where("baseline IS NULL").drop("baseline")
+    completed = lookup(unpriced, typical, ["account_id"], match_nulls=True)
+    return observations.where("baseline IS NOT NULL").unionByName(completed)
+
+
+def _scored_histogram(observations: DataFrame) -> DataFrame:
+    difference, count = F.col("difference"), F.col("count")
+    clipped = F.greatest(F.least(difference, F.lit(_CLIP)), F.lit(-_CLIP))
+    square = clipped * clipped
+    is_invoice = F.col("kind") == "invoice"
+    typical = observations.agg(F.avg(F.when(is_invoice, square)), F.avg(F.when(~is_invoice, square))).first()
+    typical_square = F.when(is_invoice, typical[0]).otherwise(typical[1])
+
+    # Each observation is measured by the account's others, so it cannot vouch for itself.
+    account = Window.partitionBy("kind", "account_id")
+    others = F.sum(count).over(account) - 1 + _PRIOR_OBSERVATIONS
+    norm = (F.sum(clipped * count).over(account) - clipped) / others
+    squares = F.sum(square * count).over(account) - square + _PRIOR_OBSERVATIONS * typical_square
+    spread = F.sqrt(F.greatest(squares / others - norm * norm, F.lit(_MIN_SPREAD**2)))
+    histogram = observations.groupBy(*_ENTRY).count()
+    return histogram.select(
+        *_ENTRY, count, norm.alias("norm"), F.round(F.abs(difference - norm) / spread, 2).alias("score")
     )

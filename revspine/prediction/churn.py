@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from revspine.functions.dates import month_end, months_apart, runs_on
 from revspine.functions.nulls import present
 from revspine.prediction.training import fit_classifier, positive_probability, predict, tier_number
-from revspine.sinks.workspace import materialize
+from revspine.workspace import materialize
 
 HORIZON_MONTHS = 3
 TRAINING_PERIODS = 4
@@ -70,6 +70,6 @@ def _features() -> list[Column]:
         F.col("locked_in") > 0,
         F.col("tier") == 2,
         F.col("tier") == 3,
-        F.round(F.log1p(months_apart("day", "first_start")), 1),
+        F.rint(F.log1p(months_apart("day", "first_start")) * 10),
         *(F.least(name, F.lit(3)) for name in ("failed_31", "failed_92", "failed_365")),
     ]

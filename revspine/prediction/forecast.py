@@ -12,7 +12,7 @@ from revspine.functions.nulls import present
 from revspine.models.monthly import month_spans
 from revspine.operators.intervals import each_month, levels
 from revspine.operators.joins import lookup
-from revspine.sinks.workspace import materialize
+from revspine.workspace import materialize
 
 HORIZON_MONTHS = 6
 TREND_MONTHS = 12

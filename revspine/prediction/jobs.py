@@ -10,7 +10,7 @@ from revspine.functions.dates import last_closed_month, month_end
 from revspine.models import silver
 from revspine.models.billing import Billing
 from revspine.prediction import anomalies, churn, forecast, payments, segments
-from revspine.sinks.workspace import job_folder
+from revspine.workspace import job_folder
 
 
 def churn_risk_model(

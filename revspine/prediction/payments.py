@@ -1,8 +1,11 @@
-"""Whether an invoice will fail, and how long it will take to be paid."""
+"""Whether an invoice will fail, and how long it will take to be paid.
+
+Account and subscription ids only serve to look up features, so they travel as 64-bit hashes.
+Invoices without an account share one record, as if they came from the same customer.
+"""
 
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from revspine.functions.nulls import present
 from revspine.functions.vocabulary import BASE_CURRENCY, PLAN_NAMES
 from revspine.operators.joins import lookup
 from revspine.prediction import training
-from revspine.sinks.workspace import materialize
+from revspine.workspace import materialize
 
 TEST_MONTHS = 3
 
@@ -33,25 +36,29 @@ def failure_risk(invoices: DataFrame, subscriptions: DataFrame, test_from: date,
     """
     day, failed = F.col("invoice_date"), F.col("invoice_status") == "failed"
     settled = invoices.where(present("invoice_id", "invoice_date") & F.col("invoice_status").isin("paid", "failed"))
-    earlier_days = Window.partitionBy("account_id").orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_days = Window.partitionBy("account").orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
     record = (
-        settled.groupBy("account_id", day)
+        settled.groupBy(F.xxhash64("account_id").alias("account"), day)
         .agg(F.count("*").alias("attempts"), F.count_if(failed).alias("failures"))
         .withColumns({name: F.sum(name).over(earlier_days) for name in ("attempts", "failures")})
     )
-    distinct = _one_per_invoice(settled, failed=F.bool_or(failed), known_failed=F.bool_or(failed & (day < test_from)))
-    described = lookup(distinct, training.subscription_terms(subscriptions), ["subscription_id"])
-    described = lookup(described, record, ["account_id", "invoice_date"]).fillna(0)
-    described = materialize(described.drop("account_id", "subscription_id"), "invoice-features")
-
-    rate = (F.col("failures") + _FAILURE_PRIOR_INVOICES * _FAILURE_PRIOR_RATE) / (
-        F.col("attempts") + _FAILURE_PRIOR_INVOICES
+    distinct = _one_per_invoice(
+        settled,
+        subscriptions,
+        is_foreign=F.bool_or(F.col("currency") != BASE_CURRENCY),
+        failed=F.bool_or(failed),
+        known_failed=F.bool_or(failed & (day < test_from)),
     )
+    described = lookup(distinct, record, ["account", "invoice_date"]).fillna(0)
+    described = materialize(described.drop("account"), "invoice-features")
+
+    prior_failures = _FAILURE_PRIOR_INVOICES * _FAILURE_PRIOR_RATE
+    rate = (F.col("failures") + prior_failures) / (F.col("attempts") + _FAILURE_PRIOR_INVOICES)
     features = [
-        F.round(F.log(rate), 1),
+        F.rint(F.log(rate) * 10),
         F.col("attempts") == 0,
         day == F.col("start_date"),
-        F.col("currency") != BASE_CURRENCY,
+        F.col("is_foreign"),
         F.col("tier") == 2,
         F.col("tier") == 3,
     ]
@@ -68,47 +75,50 @@ def days_to_pay(invoices: DataFrame, subscriptions: DataFrame, test_from: date,
     pulled up by the few invoices that are paid very late.
     """
     paid = invoices.where(present("invoice_id", "invoice_date", "paid_at") & (F.col("invoice_status") == "paid"))
-    distinct = _one_per_invoice(paid, paid_date=F.min("paid_at").cast("date"))
     is_known = F.col("paid_date") < test_from
     in_quarter = (F.col("invoice_date") >= test_from) & (F.col("invoice_date") < shift_months(test_from, TEST_MONTHS))
     described = materialize(
-        lookup(distinct.where(is_known | in_quarter), training.subscription_terms(subscriptions), ["subscription_id"])
-        .fillna({"tier": 0})
+        _one_per_invoice(paid, subscriptions, paid_date=F.min("paid_at").cast("date"))
+        .where(is_known | in_quarter)
         .withColumn("actual_days", F.datediff("paid_date", "invoice_date"))
-        .select("invoice_id", "account_id", "tier", "actual_days", is_known.alias("is_known")),
+        .select("invoice_id", "account", "tier", "actual_days", is_known.alias("is_known")),
         "payment-delays",
     )
-    own = {"log_days": F.log1p(F.greatest("actual_days", F.lit(0)))} | {
-        f"on_tier_{tier}": (F.col("tier") == tier).cast("int") for tier in _TIERS
-    }
-    known = described.where("is_known")
-    habits = known.groupBy("account_id").agg(
-        F.count("*").alias("payments"), *(F.sum(value).alias(name) for name, value in own.items())
-    )
 
-    def features(counted: int) -> list[Column]:
-        """The invoice's tier, and its account's mean delay and tiers without the invoice itself."""
-        others = F.col("payments") - counted + _DELAY_PRIOR_INVOICES
-        habit = [(F.col(name) - value * counted if counted else F.col(name)) / others for name, value in own.items()]
-        return [*(F.col("tier") == tier for tier in _TIERS[1:]), *habit]
+    # An account has at most one row here per tier and length of delay, however large it is.
+    delays = described.where("is_known").groupBy("account", "tier", "actual_days").count()
+    count, log_days = F.col("count"), F.log1p(F.greatest("actual_days", F.lit(0)))
+    own = {"log_days": log_days} | {f"on_tier_{tier}": (F.col("tier") == tier).cast("int") for tier in _TIERS}
+    habits = {"payments": F.sum(count)} | {name: F.sum(value * count) for name, value in own.items()}
 
-    examples = lookup(known, habits, ["account_id"]).select(
-        training.feature_array(features(1)).alias("features"), own["log_days"].alias("label"), F.lit(1).alias("weight")
-    )
-    estimator = LinearRegression(weightCol="weight", solver="normal", regParam=1e-4)
-    model = training.fit_and_store(estimator, training.with_prior(examples, len(features(1))), model_dir)
+    # In training, an invoice's own delay is taken out of its account's habits.
+    account = Window.partitionBy("account")
+    examples = delays.withColumns({name: habit.over(account) - own.get(name, 1) for name, habit in habits.items()})
+    features = [
+        *(F.col("tier") == tier for tier in _TIERS[1:]),
+        *(F.rint(20 * F.col(name) / (F.col("payments") + _DELAY_PRIOR_INVOICES)) for name in own),
+    ]
+    model = training.fit_regression(examples, features, log_days, count, model_dir)
+
+    known_habits = delays.groupBy("account").agg(*(habit.alias(name) for name, habit in habits.items()))
+    unpaid = lookup(described.where("NOT is_known"), known_habits, ["account"])
     predicted_days = F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_MAX_LOG_DAYS)))
-    unpaid = lookup(described.where(~F.col("is_known")), habits, ["account_id"])
-    return training.predict(model, unpaid, features(0)).select(
+    return training.predict(model, unpaid, features).select(
         "invoice_id", "actual_days", predicted_days.alias("predicted_days")
     )
 
 
-def _one_per_invoice(rows: DataFrame, **aggregates: Column) -> DataFrame:
-    """Each invoice id with the details of its earliest row, and aggregates over all its rows."""
-    earliest = F.min(F.struct("invoice_date", "account_id", "subscription_id", "currency"))
-    return (
-        rows.groupBy("invoice_id")
-        .agg(earliest.alias("earliest"), *(value.alias(name) for name, value in aggregates.items()))
-        .select("invoice_id", "earliest.*", *aggregates)
+def _one_per_invoice(rows: DataFrame, subscriptions: DataFrame, **aggregates: Column) -> DataFrame:
+    """Each invoice id with aggregates over its rows, and what its subscription fixed from the start."""
+    terms = (
+        subscriptions.where(present("subscription_id"))
+        .groupBy(F.xxhash64("subscription_id").alias("subscription"))
+        .agg(F.max(training.tier_number()).alias("tier"), F.min("start_date").alias("start_date"))
+    )
+    distinct = rows.groupBy("invoice_id").agg(
+        F.min("invoice_date").alias("invoice_date"),
+        F.min(F.xxhash64("account_id")).alias("account"),
+        F.min(F.xxhash64("subscription_id")).alias("subscription"),
+        *(value.alias(name) for name, value in aggregates.items()),
     )
+    return lookup(distinct, terms, ["subscription"]).fillna({"tier": 0}).drop("subscription")

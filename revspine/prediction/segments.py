@@ -10,7 +10,7 @@ from revspine.functions.dates import month_end, runs_on
 from revspine.functions.money import ACCOUNT_MRR, total
 from revspine.functions.nulls import present
 from revspine.prediction.training import feature_array, fit_and_store, predict
-from revspine.sinks.workspace import materialize
+from revspine.workspace import materialize
 
 SEGMENT_COUNT = 5
 
@@ -25,8 +25,8 @@ def segment_accounts(subscriptions: DataFrame, invoices: DataFrame, as_of: date,
 
     scores = [(trait - mean) / spread if spread else F.lit(0) for trait, (mean, spread) in zip(traits, moments)]
     clustering = KMeans(k=SEGMENT_COUNT, seed=1, maxIter=50, tol=0.01, predictionCol="segment")
-    model = fit_and_store(clustering, profiles.select(feature_array(scores).alias("features")), model_dir)
-    return predict(model, profiles, scores).drop("features")
+    model = fit_and_store(clustering, profiles.select(feature_array(scores)), model_dir)
+    return predict(model, profiles, scores)
 
 
 def _profiles(subscriptions: DataFrame, invoices: DataFrame, day: date) -> DataFrame:

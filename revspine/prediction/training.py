@@ -1,23 +1,30 @@
-"""Fitting, storing and applying Spark ML models."""
+"""Fitting, storing and applying Spark ML models.
+
+Examples with equal features are merged into one with a weight. With coarse features the
+optimizer then iterates over a table whose size levels off, however much history there is.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revspine.functions.nulls import present
 from revspine.functions.vocabulary import PLAN_NAMES
 from revspine.sinks.tables import VersionedFolder
+from revspine.workspace import materialize
 
 _PRIOR_WEIGHT = 0.01
+_REGULARIZATION = 1e-4
 
 
 def feature_array(features: Sequence[Column]) -> Column:
-    """The features as an array of doubles, with 0 for anything unknown."""
-    return F.array(*(F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features))
+    """The column ``features``: an array of doubles, with 0 for anything unknown."""
+    zero = F.lit(0.0)
+    return F.array(*(F.coalesce(feature.cast("double"), zero) for feature in features)).alias("features")
 
 
 def tier_number() -> Column:
@@ -25,49 +32,33 @@ def tier_number() -> Column:
     return F.array_position(F.lit(list(PLAN_NAMES)), F.col("plan_name"))
 
 
-def subscription_terms(subscriptions: DataFrame) -> DataFrame:
-    """One row per subscription id with what is fixed from its start: ``tier`` and ``start_date``."""
-    return (
-        subscriptions.where(present("subscription_id"))
-        .groupBy("subscription_id")
-        .agg(F.max(tier_number()).alias("tier"), F.min("start_date").alias("start_date"))
+def fit_classifier(rows: DataFrame, features: Sequence[Column], label: str, folder: str) -> Model:
+    """Fit and store a logistic regression."""
+    merged = rows.groupBy(feature_array(features), F.col(label).cast("double").alias("label")).count()
+    estimator = LogisticRegression(weightCol="count", regParam=_REGULARIZATION, maxIter=50)
+    return fit_and_store(estimator, _with_prior(merged, len(features)), folder)
+
+
+def fit_regression(rows: DataFrame, features: Sequence[Column], label: Column, weight: Column, folder: str) -> Model:
+    """Fit and store a weighted least-squares regression."""
+    merged = rows.groupBy(feature_array(features)).agg(
+        (F.sum(label * weight) / F.sum(weight)).alias("label"), F.sum(weight).alias("count")
     )
+    estimator = LinearRegression(weightCol="count", regParam=_REGULARIZATION, solver="normal")
+    return fit_and_store(estimator, _with_prior(merged, len(features)), folder)
 
 
 def fit_and_store(estimator: Estimator, examples: DataFrame, folder: str) -> Model:
     """Fit on ``examples``, whose ``features`` are an array; save the model and return it as loaded."""
-    model = estimator.fit(_vectorized(examples))
+    model = estimator.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
     store = VersionedFolder(examples.sparkSession, folder)
     store.save(model.save)
     return type(model).load(store.latest().path)
 
 
-def with_prior(examples: DataFrame, width: int) -> DataFrame:
-    """Add two faint, featureless examples, so that a fit is defined without any history."""
-    prior = examples.sparkSession.range(0, 2, numPartitions=1).select(
-        F.array_repeat(F.lit(0.0), width).alias("features"),
-        F.col("id").cast("double").alias("label"),
-        F.lit(_PRIOR_WEIGHT).alias("weight"),
-    )
-    return examples.select("features", F.col("label").cast("double"), F.col("weight").cast("double")).union(prior)
-
-
-def fit_classifier(examples: DataFrame, features: Sequence[Column], label: str, folder: str) -> Model:
-    """Fit and store a logistic regression.
-
-    Equal examples are merged into one with a weight. With coarse features the optimizer then
-    iterates over a table whose size levels off, however much history there is.
-    """
-    cells = examples.groupBy(feature_array(features).alias("features"), F.col(label).alias("label")).agg(
-        F.count("*").alias("weight")
-    )
-    estimator = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=50)
-    return fit_and_store(estimator, with_prior(cells, len(features)), folder)
-
-
 def predict(model: Model, rows: DataFrame, features: Sequence[Column]) -> DataFrame:
     """``rows`` with the model's output columns."""
-    return model.transform(_vectorized(rows.withColumn("features", feature_array(features))))
+    return model.transform(rows.withColumn("features", array_to_vector(feature_array(features)))).drop("features")
 
 
 def positive_probability() -> Column:
@@ -75,5 +66,9 @@ def positive_probability() -> Column:
     return vector_to_array(F.col("probability"))[1]
 
 
-def _vectorized(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.col("features")))
+def _with_prior(merged: DataFrame, width: int) -> DataFrame:
+    """The stored examples and two faint, featureless ones, so that a fit is defined without any history."""
+    prior = merged.sparkSession.range(0, 2, numPartitions=1).select(
+        F.array_repeat(F.lit(0.0), width), F.col("id").cast("double"), F.lit(_PRIOR_WEIGHT)
+    )
+    return materialize(merged, "examples").union(prior)

@@ -11,7 +11,7 @@ from revspine.functions.vocabulary import BASE_CURRENCY, INVOICE_STATUSES, PLAN_
 from revspine.operators.duplicates import distinct_versions
 from revspine.operators.joins import lookup
 from revspine.sinks.tables import SnapshotTable
-from revspine.sinks.workspace import materialize
+from revspine.workspace import materialize
 
 ACCEPTED = "accepted"
 

@@ -1,7 +1,8 @@
 """Data-quality jobs over a folder of raw tables.
 
 The check suites report every check and log a warning for each failure; with ``strict`` they
-raise :class:`~revspine.quality.runner.DataQualityError` once the report is stored.
+raise :class:`~revspine.quality.runner.DataQualityError` once the report is stored. The checks of
+the MRR facts read the tables stored in ``warehouse_dir``, if one is given.
 """
 
 from datetime import date
@@ -11,13 +12,13 @@ from pyspark.sql import functions as F
 
 from revspine.defaults import AS_OF
 from revspine.models.billing import Billing
-from revspine.models.warehouse import Warehouse
+from revspine.models.warehouse import Warehouse, gold_tables
 from revspine.quality import findings, gates, suites
 from revspine.quality.checks import MovementConsistency
 from revspine.quality.mrr import history_breaks, reconcile_mrr
 from revspine.quality.runner import run_suite
 from revspine.sinks.tables import SnapshotTable
-from revspine.sinks.workspace import job_folder
+from revspine.workspace import job_folder
 
 
 def staging_checks(
@@ -92,21 +93,27 @@ def check_missing_fx_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def check_mrr_reconciliation(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+def check_mrr_reconciliation(
+    spark: SparkSession, source_dir: str, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """Compare this month's MRR between the account-month fact and the subscription fact."""
-    billing = Billing.read(spark, source_dir, as_of)
-    return reconcile_mrr(billing["fct_account_monthly_mrr"], billing["fct_subscription"], as_of)
+    gold = gold_tables(spark, source_dir, warehouse_dir, as_of)
+    return reconcile_mrr(gold["fct_account_monthly_mrr"], gold["fct_subscription"], as_of)
 
 
-def check_movement_consistency(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+def check_movement_consistency(
+    spark: SparkSession, source_dir: str, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """List the account-months whose category disagrees with their MRR."""
-    fact = Billing.read(spark, source_dir, as_of)["fct_account_monthly_mrr"]
-    return MovementConsistency().violations(fact).drop("month_end", "mrr_change")
+    gold = gold_tables(spark, source_dir, warehouse_dir, as_of)
+    return MovementConsistency().violations(gold["fct_account_monthly_mrr"]).drop("month_end", "mrr_change")
 
 
-def check_movement_history(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+def check_movement_history(
+    spark: SparkSession, source_dir: str, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """Count per month the account-months that do not follow from the account's earlier months."""
-    return history_breaks(Billing.read(spark, source_dir, as_of)["fct_account_monthly_mrr"])
+    return history_breaks(gold_tables(spark, source_dir, warehouse_dir, as_of)["fct_account_monthly_mrr"])
 
 
 def validated_subscription_load(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -11,19 +11,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revspine.defaults import AS_OF
-from revspine.models.billing import Billing
-from revspine.models.warehouse import Warehouse
+from revspine.models.warehouse import gold_tables
 from revspine.reports import standard
 from revspine.sinks.csv import export_csv
 from revspine.sinks.tables import SnapshotTable
-from revspine.sinks.workspace import job_folder
+from revspine.workspace import job_folder
 
 
 def current_mrr_by_plan(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Report and export current MRR and active subscriptions by plan, highest MRR first."""
-    report = standard.mrr_by_plan(_gold(spark, source_dir, warehouse_dir, "fct_subscription"))
+    gold = gold_tables(spark, source_dir, warehouse_dir)
+    report = standard.mrr_by_plan(gold["fct_subscription"])
     return _export(report, output_dir, "current_mrr_by_plan", [F.desc("mrr"), "plan_name"])
 
 
@@ -31,7 +31,8 @@ def current_mrr_with_total(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Report and export current MRR by plan with a closing TOTAL row."""
-    report = standard.mrr_by_plan_with_total(_gold(spark, source_dir, warehouse_dir, "fct_subscription"))
+    gold = gold_tables(spark, source_dir, warehouse_dir)
+    report = standard.mrr_by_plan_with_total(gold["fct_subscription"])
     order = [F.col("plan_name").eqNullSafe(standard.TOTAL_LABEL), F.desc("mrr"), "plan_name"]
     return _export(report, output_dir, "current_mrr_with_total", order)
 
@@ -44,7 +45,8 @@ def mrr_movement_by_month(
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Report and export each month's MRR movement by category, with the net change."""
-    report = standard.movement_by_month(_gold(spark, source_dir, warehouse_dir, "fct_account_monthly_mrr", as_of))
+    gold = gold_tables(spark, source_dir, warehouse_dir, as_of)
+    report = standard.movement_by_month(gold["fct_account_monthly_mrr"])
     return _export(report, output_dir, "mrr_movement_by_month", ["month_start", "mrr_movement_category"])
 
 
@@ -56,7 +58,8 @@ def mrr_retention_rate(
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Report and export how much of each month's MRR its accounts still bring a month later."""
-    report = standard.retention_by_month(_gold(spark, source_dir, warehouse_dir, "fct_account_monthly_mrr", as_of))
+    gold = gold_tables(spark, source_dir, warehouse_dir, as_of)
+    report = standard.retention_by_month(gold["fct_account_monthly_mrr"])
     return _export(report, output_dir, "mrr_retention_rate", ["month_start"])
 
 
@@ -68,9 +71,8 @@ def accounts_with_failed_invoices(
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Report and export the accounts with a failed invoice in the last three months."""
-    invoices = _gold(spark, source_dir, warehouse_dir, "fct_invoice")
-    subscriptions = _gold(spark, source_dir, warehouse_dir, "fct_subscription")
-    report = standard.failing_accounts(invoices, subscriptions, as_of)
+    gold = gold_tables(spark, source_dir, warehouse_dir)
+    report = standard.failing_accounts(gold["fct_invoice"], gold["fct_subscription"], as_of)
     return _export(report, output_dir, "accounts_with_failed_invoices", [F.desc("current_mrr"), "account_id"])
 
 
@@ -78,17 +80,8 @@ def failed_invoice_exposure(
     spark: SparkSession, source_dir: str, as_of: date = AS_OF, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Sum up failed payments: accounts affected, those still active, and the MRR at risk."""
-    invoices = _gold(spark, source_dir, warehouse_dir, "fct_invoice")
-    subscriptions = _gold(spark, source_dir, warehouse_dir, "fct_subscription")
-    return standard.failure_exposure(invoices, subscriptions, as_of)
-
-
-def _gold(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None, name: str, as_of: date = AS_OF
-) -> DataFrame:
-    if warehouse_dir is not None:
-        return Warehouse(spark, warehouse_dir).storage(name).read()
-    return Billing.read(spark, source_dir, as_of)[name]
+    gold = gold_tables(spark, source_dir, warehouse_dir)
+    return standard.failure_exposure(gold["fct_invoice"], gold["fct_subscription"], as_of)
 
 
 def _export(report: DataFrame, output_dir: str | None, name: str, order: list[Column | str]) -> DataFrame:

@@ -50,6 +50,10 @@ class KeyedTable(VersionedFolder):
         removals = _marked(retired.select(self.key), adds=False, retires=True)
         self._commit(union_all([_marked(added, adds=True, retires=False), removals]), label)
 
+    def compact(self) -> None:
+        """Fold the updates into a full copy, after which reading is a plain scan again."""
+        self.replace(self.read(), self.position())
+
     def read(self) -> DataFrame:
         """The current rows."""
         return self._visible(_since_full(self.versions))
@@ -73,7 +77,7 @@ class KeyedTable(VersionedFolder):
     def _commit(self, rows: DataFrame, label: str) -> None:
         self._write_parquet(rows.withColumn("_version", F.lit(self._next_number())), label)
         if len(_updates(_since_full(self.versions))) >= self.updates_per_compaction:
-            self.replace(self.read(), self.position())
+            self.compact()
 
     def _retirements(self, updates: Sequence[Version]) -> DataFrame:
         retiring = self._read_parquet(updates).where("_retires")

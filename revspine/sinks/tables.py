@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from revspine.sinks import filesystem
+from revspine import filesystem
 
 _FOLDER_NAME = re.compile(r"(\d{8})-(.+)")
 _MARKER = "_SUCCESS"

@@ -5,7 +5,7 @@ Each is ``<name>.parquet``, a file or a folder of files. A raw table may be ``<n
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revspine.sinks import filesystem
+from revspine import filesystem
 from revspine.sources.csv_files import read_csv_files
 from revspine.sources.schemas import RAW_SCHEMAS, SCHEMAS
 

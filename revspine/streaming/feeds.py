@@ -6,9 +6,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revspine import filesystem
 from revspine.functions.dates import wall_clock
 from revspine.incremental.loads import arrival_borders
-from revspine.sinks import filesystem
 from revspine.sinks.tables import SnapshotTable
 from revspine.sources.inputs import read_source, source_path
 from revspine.sources.schemas import FEED_SCHEMAS

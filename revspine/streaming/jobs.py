@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revspine.defaults import FEEDS_AS_OF, LOAD_COUNT
 from revspine.models.billing import Billing
-from revspine.sinks.workspace import job_folder
 from revspine.sources.inputs import read_source
 from revspine.streaming import dunning
 from revspine.streaming.feeds import drain, read_feed
 from revspine.streaming.invoices import FailureRate, LoadChecks, in_usd
 from revspine.streaming.mrr import DailyMrrMovement, LiveMrrByPlan
 from revspine.streaming.state import DistinctChanges, ResultsByKey
+from revspine.workspace import job_folder
 
 
 def stream_invoice_usd(

@@ -17,10 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, DecimalType, TimestampNTZType
 
-from revspine import crosscheck
+from revspine import crosscheck, filesystem
 from revspine.defaults import AS_OF
 from revspine.models.billing import Billing
-from revspine.sinks import filesystem
 from revspine.sinks.tables import VersionedFolder
 from revspine.sources.schemas import SCHEMAS
 

@@ -6,8 +6,8 @@ from unittest import mock
 
 import pytest
 
+from revspine import workspace
 from revspine.operators.frames import from_rows
-from revspine.sinks import workspace
 from revspine.sinks.keyed import KeyedTable
 from revspine.sinks.tables import AppendTable, SnapshotTable
 from tests.support import rows_of, stopped_at_write
