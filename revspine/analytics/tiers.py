@@ -40,7 +40,7 @@ class TierChain:
         counts = (
             _monthly_states(subscriptions, month_start(latest, -months), latest)
             .groupBy((F.col("month_start") == latest).alias("is_latest"), "state", "next_state")
-            .agg(F.count("*").alias("accounts"), F.sum("mrr").cast("double").alias("mrr"))
+            .agg(F.sum("accounts").alias("accounts"), F.sum("mrr").cast("double").alias("mrr"))
         )
         size = len(STATES)
         chain = cls(subscriptions.sparkSession, np.zeros((size, size)), np.zeros(size), np.zeros(size))
@@ -82,7 +82,7 @@ class TierChain:
 
 
 def _monthly_states(subscriptions: DataFrame, since: date, through: date) -> DataFrame:
-    """Per account and month: its highest running tier or ``lapsed``, the next month's, and its MRR."""
+    """Accounts and their MRR by month, state (highest running tier or ``lapsed``) and next month's state."""
     running = {tier: (F.col("plan_name") == tier).cast("int") for tier in PLAN_NAMES}
     highest = F.coalesce(*(F.when(F.col(tier) > 0, tier) for tier in reversed(PLAN_NAMES)))
     timeline = Window.partitionBy("account_id").orderBy("valid_from")
@@ -91,6 +91,8 @@ def _monthly_states(subscriptions: DataFrame, since: date, through: date) -> Dat
         .withColumn("state", F.coalesce(highest, F.when(F.count(highest).over(timeline) > 0, "lapsed")))
         .withColumn("state_after", F.lead("state").over(timeline))
         .where(F.col("state").isNotNull())
+        .groupBy("valid_from", "valid_to", "state", "state_after")
+        .agg(F.count("*").alias("accounts"), F.sum("mrr").alias("mrr"))
     )
     ends_stretch = F.add_months("month_start", 1) == F.col("valid_to")
     return each_month(stretches, through, since).withColumn(

@@ -4,7 +4,7 @@ Amounts stay decimal throughout: an account is "retained" only if its MRR is exa
 month's, and floating-point noise would turn it into an expansion or a contraction.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
@@ -44,6 +44,17 @@ def to_usd(amount: str = "amount", currency: str = "currency", rate: str = "rate
     return F.expr(to_usd_sql(amount, currency, rate))
 
 
+def register_sql_functions(spark: SparkSession) -> None:
+    """Let the session's SQL call ``monthly_amount(price, interval)`` and ``to_usd(amount, currency, rate)``."""
+    money = AMOUNT.simpleString()
+    functions = {
+        f"monthly_amount(price {money}, billed STRING)": monthly_amount_sql("price", "billed"),
+        f"to_usd(amount {money}, currency STRING, rate {money})": to_usd_sql("amount", "currency", "rate"),
+    }
+    for signature, body in functions.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
+
+
 def total(value: Column | str, data_type: DataType | str, where: Column | None = None) -> Column:
     """Aggregate: the sum of the non-null values that meet ``where``, and 0 if there are none."""
     value = F.col(value) if isinstance(value, str) else value

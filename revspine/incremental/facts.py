@@ -2,10 +2,9 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revspine.functions.nulls import present
 from revspine.incremental.loads import CHANGE_ORDER, INITIAL, before_any_change, pending_loads
 from revspine.models import bronze, gold, silver
 from revspine.sinks.keyed import KeyedTable
@@ -33,13 +32,9 @@ class MergedFact:
     def merge(self, changes: DataFrame, label: str) -> None:
         """Apply one load of raw changes."""
         latest = latest_changes(changes, self.key)
-        applied = (
-            self.table.read_with_replaced()
-            .where(present(*CHANGE_ORDER))
-            .select(F.col(self.key).alias("applied_key"), F.struct(*CHANGE_ORDER).alias("applied"))
-        )
-        is_outdated = (F.col(self.key) == F.col("applied_key")) & (F.struct(*CHANGE_ORDER) <= F.col("applied"))
-        self.table.upsert(self._to_fact(latest.join(applied, is_outdated, "left_anti")), label)
+        if self.table.position() != INITIAL:
+            latest = self._not_outdated(latest, earliest=changes.agg(F.min("changed_at")).scalar())
+        self.table.upsert(self._to_fact(latest), label)
 
     def catch_up(self, feed: DataFrame, load_count: int) -> None:
         """Merge all that has arrived since the last load, in order of arrival."""
@@ -54,6 +49,16 @@ class MergedFact:
         """The fact rows that came (``sign`` 1) and went (-1) after write ``number``."""
         return _without_deletions(self.table.changes_since(number))
 
+    def _not_outdated(self, latest: DataFrame, earliest: Column) -> DataFrame:
+        """Only rows changed since the load's earliest change can outdate it, so no others are joined."""
+        applied = (
+            self.table.read_with_replaced()
+            .where(F.col("changed_at") >= earliest)
+            .select(F.col(self.key).alias("applied_key"), F.struct(*CHANGE_ORDER).alias("applied"))
+        )
+        is_outdated = (F.col(self.key) == F.col("applied_key")) & (F.struct(*CHANGE_ORDER) <= F.col("applied"))
+        return latest.join(applied, is_outdated, "left_anti")
+
 
 def latest_changes(changes: DataFrame, key: str) -> DataFrame:
     """The last change of each record, reduced within each task before the shuffle."""

@@ -28,7 +28,7 @@ def with_roots(nodes: DataFrame, node: str, parent: str, label: Column) -> DataF
         if latest.where(is_open).isEmpty():
             return everything.drop("_ancestor")
         hops = everything.select(F.col(node).alias("_ancestor"), F.struct("_ancestor", "root", "depth").alias("_hop"))
-        jumped = lookup(latest.where(is_open), hops, ["_ancestor"]).select(
+        jumped = lookup(latest.where(is_open), hops, ["_ancestor"], "inner").select(
             *nodes.columns, "_hop._ancestor", "_hop.root", (F.col("depth") + F.col("_hop.depth")).alias("depth")
         )
         resolved.append(latest.where(~is_open))

@@ -28,6 +28,8 @@ def lookup(
     """
     if not match_nulls:
         table = table.where(present(*keys))
+        if how in ("inner", "left_semi"):
+            rows = rows.where(present(*keys))
     table_keys = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in table_keys.items()]
     return rows.join(table.withColumnsRenamed(table_keys), matches, how).drop(*table_keys.values())

@@ -80,8 +80,13 @@ def fct_account_monthly_mrr(
 def _build_table(
     spark: SparkSession, billing: Billing, model: Model, output_dir: str | None, strict: bool
 ) -> DataFrame:
+    """A strict run checks before it publishes; any other checks the stored rows, which is cheaper."""
+    checks = suites.single_table_checks(model.name, billing.as_of)
+    if strict:
+        enforce(evaluate(billing, checks), strict)
     billing[model.name] = Warehouse.at(spark, output_dir).publish_table(model, billing[model.name])
-    enforce(evaluate(billing, suites.single_table_checks(model.name, billing.as_of)), strict)
+    if not strict:
+        enforce(evaluate(billing, checks))
     return billing[model.name]
 
 

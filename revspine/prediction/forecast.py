@@ -11,7 +11,6 @@ from revspine.functions.money import MRR_TOTAL
 from revspine.functions.nulls import present
 from revspine.models.monthly import month_spans
 from revspine.operators.intervals import each_month, levels
-from revspine.operators.joins import lookup
 from revspine.workspace import materialize
 
 HORIZON_MONTHS = 6
@@ -28,8 +27,13 @@ def country_forecast(subscriptions: DataFrame, accounts: DataFrame, origin: date
     trend with the growth rate of all countries, because a small country's trend is mostly noise.
     """
     countries = account_countries(accounts).where(present("country_code"))
-    located = lookup(month_spans(subscriptions), countries, ["account_id"], "inner")
-    totals = levels(located, ["country_code"], mrr=F.col("mrr_amount"), running=F.lit(1))
+    # Summed first, so that a large account meets its country with no more rows than there are pairs of months.
+    spans = (
+        month_spans(subscriptions)
+        .groupBy("account_id", "valid_from", "valid_to")
+        .agg(F.sum("mrr_amount").alias("mrr"), F.count("*").alias("running"))
+    )
+    totals = levels(spans.join(countries, "account_id"), ["country_code"], mrr=F.col("mrr"), running=F.col("running"))
     series = each_month(totals, month_start(origin, HORIZON_MONTHS), since=month_start(origin, -TREND_MONTHS))
     series = materialize(series.withColumn("ahead", months_apart("month_start", F.lit(origin))), "country-mrr")
 

@@ -166,16 +166,28 @@ class MonthlyGrain(UniqueCombination):
     def __init__(self, key: str, day: str):
         super().__init__(key, day)
 
-    def violations(self, rows: DataFrame, relations: Relations | None = None) -> DataFrame:
+    def by_year(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
+        """Per key and year, the ``counts`` of its months, their number of ``repeats``, and any ``aggregates``.
+
+        The year is named by its day in January, so dates that are not first days stay apart.
+        """
         key, day = self.columns
-        placed = rows.selectExpr(
-            key, f"make_date(year({day}), 1, day({day})) AS january", f"coalesce(month({day}) - 1, 0) AS month"
+        counts = [f"count_if(month = {month})" for month in range(12)]
+        return (
+            rows.withColumn("month", F.expr(f"coalesce(month({day}) - 1, 0)"))
+            .groupBy(key, F.expr(f"make_date(year({day}), 1, day({day}))").alias("january"))
+            .agg(
+                F.expr(f"array({', '.join(counts)})").alias("counts"),
+                F.expr(" + ".join(f"int({count} > 1)" for count in counts)).alias("repeats"),
+                *aggregates,
+            )
         )
-        counts = F.array(*(F.expr(f"count_if(month = {month})") for month in range(12)))
+
+    def violations(self, rows: DataFrame, relations: Relations | None = None) -> DataFrame:
+        key, day = self.columns
         return (
-            placed.groupBy(key, "january")
-            .agg(counts.alias("counts"))
-            .where("array_max(counts) > 1")
+            self.by_year(rows)
+            .where("repeats > 0")
             .selectExpr(key, "january", "posexplode(counts) AS (month, row_count)")
             .where("row_count > 1")
             .selectExpr(key, f"add_months(january, month) AS {day}", "row_count")

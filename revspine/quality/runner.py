@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from revspine.models.model import Relations
 from revspine.operators.frames import from_rows, union_all
-from revspine.quality.checks import AcceptedValues, Check, KeyCheck, RowCheck, tally
+from revspine.quality.checks import AcceptedValues, Check, KeyCheck, MonthlyGrain, RowCheck, tally
 from revspine.quality.suites import Suite
 from revspine.sinks.tables import SnapshotTable
 
@@ -81,20 +81,24 @@ def run_suite(relations: Relations, suite: Suite, results: SnapshotTable, strict
 def _findings(relations: Relations, declared: Sequence[_Declared]) -> Iterator[DataFrame]:
     """Rows of a check's ``number`` and either a count of ``failures`` or an offending ``value``."""
     tallied = {(model, check.column) for _, model, check in declared if isinstance(check, KeyCheck)}
-    by_column, by_model = defaultdict(list), defaultdict(list)
+    grain_of = {entry.model: entry for entry in declared if isinstance(entry.check, MonthlyGrain)}
+    tallies, riders, scans = defaultdict(list), defaultdict(list), defaultdict(list)
     for entry in declared:
-        if not isinstance(entry.check, RowCheck | KeyCheck):
-            violations = entry.check.violations(relations[entry.model], relations)
-            yield _unpivoted(violations, {entry: F.lit(1)})
-        elif (entry.model, entry.check.column) in tallied:
-            by_column[entry.check.column].append(entry)
-        else:
-            by_model[entry.model].append(entry)
-
-    for model, entries in by_model.items():
-        yield _unpivoted(relations[model], {entry: F.when(entry.check.is_broken(), 1) for entry in entries})
-    for column, entries in by_column.items():
+        _, model, check = entry
+        if (model, check.column) in tallied and isinstance(check, KeyCheck | RowCheck):
+            tallies[check.column].append(entry)
+        elif isinstance(check, RowCheck):
+            rides = model in grain_of and not isinstance(check, AcceptedValues)
+            (riders if rides else scans)[model].append(entry)
+        elif entry != grain_of.get(model):
+            yield _unpivoted(check.violations(relations[model], relations), {entry: F.lit(1)})
+
+    for column, entries in tallies.items():
         yield _tally_findings(relations, column, entries)
+    for model, grain in grain_of.items():
+        yield _grain_findings(relations[model], grain, riders[model])
+    for model, entries in scans.items():
+        yield _unpivoted(relations[model], {entry: F.when(entry.check.is_broken(), 1) for entry in entries})
 
 
 def _tally_findings(relations: Relations, column: str, entries: Sequence[_Declared]) -> DataFrame:
@@ -109,6 +113,13 @@ def _tally_findings(relations: Relations, column: str, entries: Sequence[_Declar
     return _unpivoted(tally({name: relations[name] for name in names}, column), failures)
 
 
+def _grain_findings(rows: DataFrame, grain: _Declared, riders: Sequence[_Declared]) -> DataFrame:
+    """Account-month rows are costly to produce, so their row checks are counted during the grain check."""
+    names = {entry: f"failures_{entry.number}" for entry in riders}
+    years = grain.check.by_year(rows, *(F.count_if(entry.check.is_broken()).alias(names[entry]) for entry in riders))
+    return _unpivoted(years, {grain: F.col("repeats")} | {entry: F.col(names[entry]) for entry in riders})
+
+
 def _unpivoted(rows: DataFrame, failures: dict[_Declared, Column]) -> DataFrame:
     """One finding for each row and check with failures. Sound rows are dropped before they fan out."""
     fails = {entry: count > 0 for entry, count in failures.items()}

@@ -18,6 +18,9 @@ from revspine import filesystem
 _FOLDER_NAME = re.compile(r"(\d{8})-(.+)")
 _MARKER = "_SUCCESS"
 
+# Ends the label of a write that stands in for the single appends before it.
+_PACK = ".pack"
+
 
 class Version(NamedTuple):
     """One write to a table."""
@@ -46,7 +49,7 @@ class VersionedFolder:
         """Whether any write has finished."""
         return bool(self.versions)
 
-    def has(self, label: str) -> bool:
+    def has(self, label: str | None) -> bool:
         """Whether a write with this label has finished."""
         return any(version.label == label for version in self.versions)
 
@@ -58,7 +61,7 @@ class VersionedFolder:
 
     def save(self, write: Callable[[str], None], label: str | None = None) -> None:
         """Call ``write`` with the path of the next folder, unless a write with ``label`` has finished."""
-        if label is not None and self.has(label):
+        if self.has(label):
             return
         number, label = self._next_number(), label or "data"
         version = Version(number, label, f"{self.path}/{number:08d}-{label}")
@@ -96,15 +99,22 @@ class SnapshotTable(VersionedFolder):
 
 
 class AppendTable(VersionedFolder):
-    """A table that each write adds to."""
+    """A table that each write adds to. Small appends are packed together now and then, each row once."""
+
+    def __init__(self, spark: SparkSession, path: str, appends_per_pack: int = 100):
+        super().__init__(spark, path)
+        self.appends_per_pack = appends_per_pack
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows``, all or none of them."""
+        _, loose = _packs_and_loose(self.versions)
+        if len(loose) >= self.appends_per_pack and not self.has(label):
+            self._write_parquet(self._read_parquet(loose), f"{loose[-1].number}{_PACK}")
         self._write_parquet(rows, label)
 
     def read(self) -> DataFrame:
         """The rows of all finished writes."""
-        return self._read_parquet(self.versions)
+        return self._read_once(self.versions)
 
     def appended(self, label: str) -> DataFrame:
         """The rows of one labelled write."""
@@ -113,7 +123,16 @@ class AppendTable(VersionedFolder):
     def before(self, label: str) -> DataFrame:
         """The rows of the writes that came before a labelled one."""
         earlier = self.versions[: self._place_of(label)]
-        return self._read_parquet(earlier) if earlier else self.appended(label).limit(0)
+        return self._read_once(earlier) if earlier else self.appended(label).limit(0)
 
     def _place_of(self, label: str) -> int:
         return [version.label for version in self.versions].index(label)
+
+    def _read_once(self, versions: Sequence[Version]) -> DataFrame:
+        packs, loose = _packs_and_loose(versions)
+        return self._read_parquet(packs + loose)
+
+
+def _packs_and_loose(versions: Sequence[Version]) -> tuple[list[Version], list[Version]]:
+    packs = [version for version in versions if version.label.endswith(_PACK)]
+    return packs, [version for version in versions if not packs or version.number > packs[-1].number]

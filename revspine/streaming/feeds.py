@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from revspine import filesystem
 from revspine.functions.dates import wall_clock
 from revspine.incremental.loads import arrival_borders
+from revspine.operators.frames import from_rows
 from revspine.sinks.tables import SnapshotTable
 from revspine.sources.inputs import read_source, source_path
 from revspine.sources.schemas import FEED_SCHEMAS
@@ -55,4 +56,4 @@ def drain(stream: DataFrame, folder: str, apply: Callable[[DataFrame, str], None
         query.stop()
     spark = stream.sparkSession
     if not filesystem.children(spark, f"{progress}/commits"):
-        apply(spark.createDataFrame([], stream.schema), "empty")
+        apply(from_rows(spark, [], stream.schema.toDDL()), "empty")

@@ -71,6 +71,8 @@ class DailyMrrMovement:
 
     def initialize(self, subscriptions: DataFrame) -> None:
         """Log what each id of the subscription fact is worth before any change, unless that has been done."""
+        if self._log.exists():
+            return
         active = subscriptions.where(F.col("is_active") & present("subscription_id"))
         opening = active.groupBy("subscription_id").agg(total("mrr_amount", ACCOUNT_MRR).alias("worth"))
         self._log.append(before_any_change(opening), INITIAL)

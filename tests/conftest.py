@@ -19,6 +19,10 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
+            # Plan descriptions and checksum files take much of the time on tiny tables.
+            "spark.sql.ui.explainMode": "simple",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             # No result may depend on the zone, so the tests use one with daylight saving time.
             "spark.sql.session.timeZone": "America/Santiago",
         },

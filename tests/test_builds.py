@@ -57,9 +57,10 @@ def test_daily_build_loads_csv_sources_and_passes_strictly_when_they_are_clean(s
     assert rows_of(spark.table("marts.fct_invoice"), "amount_usd", "is_failed") == [(1200, True)]
 
 
-def test_strict_build_leaves_gold_alone_after_a_bad_load(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("build", [jobs.daily_build, jobs.fct_invoice])
+def test_strict_build_leaves_gold_alone_after_a_bad_load(spark, odd_dir, tmp_path, build):
     with pytest.raises(DataQualityError):
-        jobs.daily_build(spark, odd_dir, str(tmp_path), strict=True)
+        build(spark, odd_dir, str(tmp_path), strict=True)
     assert not any(Warehouse(spark, str(tmp_path)).storage(model.name).exists() for model in gold.MODELS)
 
 

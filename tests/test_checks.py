@@ -47,6 +47,8 @@ def test_monthly_grain_finds_the_same_repeats_as_a_plain_grouping(spark):
     expected = rows_of(checks.UniqueCombination(*rows.columns).violations(rows))
     assert len(expected) == 11
     assert rows_of(checks.MonthlyGrain(*rows.columns).violations(rows)) == expected
+    suite = {"fact": [checks.NotNull("account_id"), checks.MonthlyGrain(*rows.columns)]}
+    assert [outcome.failures for outcome in evaluate({"fact": rows}, suite)] == [10, 11]
 
 
 def test_each_category_has_its_rule(spark):

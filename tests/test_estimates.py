@@ -3,6 +3,7 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import dropwhile
 
 import pytest
 
@@ -115,16 +116,17 @@ def test_repeats_and_row_order_change_nothing(spark, large_dir, analysis):
 def tier_paths(source_dir) -> list[list[tuple]]:
     """Each account's state and MRR at the month ends from May 2024 to May 2025, once it has a state."""
     query = """
-        SELECT account_id, month_start, total_mrr, list(plan_name)
-        FROM account_totals LEFT JOIN running USING (account_id, month_start)
-        WHERE month_start < DATE '2025-06-01' GROUP BY ALL
+        SELECT account_id, list(tier ORDER BY month_start), list(total_mrr::DOUBLE ORDER BY month_start)
+        FROM (
+            SELECT account_id, month_start, total_mrr,
+                   min(list_position(['enterprise', 'pro', 'starter'], plan_name)) AS tier
+            FROM account_totals LEFT JOIN running USING (account_id, month_start)
+            WHERE month_start < DATE '2025-06-01' GROUP BY ALL
+        )
+        GROUP BY account_id
     """
-    paths = defaultdict(list)
-    for account, _, mrr, plans in plain_rows(source_dir, query):
-        state = next((tier for tier in STATES[:3] if tier in plans), "lapsed")
-        if state != "lapsed" or account in paths:
-            paths[account].append((state, float(mrr)))
-    return [path[-13:] for path in paths.values()]
+    paths = (dropwhile(lambda month: not month[0], zip(tiers, mrr)) for _, tiers, mrr in plain_rows(source_dir, query))
+    return [[(STATES[tier - 1] if tier else "lapsed", mrr) for tier, mrr in path][-13:] for path in paths]
 
 
 @pytest.fixture(scope="module")
@@ -135,7 +137,7 @@ def shares(tier_paths) -> Counter:
 
 def test_tier_projection_applies_the_observed_shares_month_by_month(spark, source_dir, tier_paths, shares):
     result = {(ahead, state): count for ahead, state, count in rows_of(analytics.tier_projection(spark, source_dir))}
-    accounts, expected = Counter(path[-1][0] for path in tier_paths), {}
+    accounts, expected = Counter(path[-1][0] for path in tier_paths if path), {}
     for ahead in range(25):
         expected |= {(ahead, state): accounts[state] for state in STATES}
         accounts = {target: sum(accounts[state] * shares[state, target] for state in STATES) for target in STATES}

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from revspine.functions.money import monthly_amount, to_usd
+from revspine.functions.money import monthly_amount, register_sql_functions, to_usd
 from revspine.models import bronze
 from tests.support import billing_of, frame, invoice, rows_of, subscription
 
@@ -35,6 +35,12 @@ def test_usd_amounts_never_take_a_rate(spark):
     assert rows_of(rated.select("invoice_id", to_usd())) == [("1", 100), ("2", 200), ("3", None)]
 
 
+def test_both_money_rules_can_be_called_from_sql(spark):
+    register_sql_functions(spark)
+    result = spark.sql("SELECT monthly_amount(2000, 'annual'), to_usd(10, 'EUR', 1.5), to_usd(10, 'USD', NULL)")
+    assert rows_of(result) == [(Decimal("166.6666666667"), 15, 10)]
+
+
 def test_bronze_changes_case_by_unicode_rules_and_trims_nothing(spark):
     accounts = [{"account_id": " a ", "account_name": "Name", "country": " straße", "status": "ÄCTIVE "}]
     staged = billing_of(spark, raw_accounts=accounts)["dim_account"]

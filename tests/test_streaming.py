@@ -49,6 +49,13 @@ def test_a_feed_archived_as_one_file_is_read_in_several_batches(spark, small_dir
     assert len(list(tmp_path.glob("streams/invoice_usd/progress/commits/[0-9]"))) == 4
 
 
+def test_a_feed_without_any_file_gives_an_empty_table_until_one_arrives(spark, tmp_path):
+    (tmp_path / "in" / "invoice_changes.parquet").mkdir(parents=True)
+    assert jobs.stream_invoice_usd(spark, add_files(tmp_path / "in"), str(tmp_path)).count() == 0
+    source_dir = add_files(tmp_path / "in", invoice_changes=[attempt(1, START)])
+    assert jobs.stream_invoice_usd(spark, source_dir, str(tmp_path)).count() == 1
+
+
 def test_a_burst_survives_a_pause_of_exactly_72_hours(spark):
     moments = [START, START + timedelta(hours=72), START + timedelta(hours=144) + INSTANT]
     feed = frame(spark, "invoice_changes", [attempt(n, moment) for n, moment in enumerate(moments)])

@@ -34,6 +34,16 @@ def test_a_stopped_append_is_invisible_and_a_repeated_label_adds_nothing(spark,
     assert (rows_of(table.before("second")), rows_of(table.appended("second"))) == ([(0,)], [(1,)])
 
 
+def test_packing_appends_keeps_every_row_once(spark, tmp_path):
+    for number in range(6):
+        table = AppendTable(spark, str(tmp_path), appends_per_pack=2)
+        for _ in range(2):
+            table.append(spark.range(number, number + 1), str(number))
+        assert rows_of(table.before(str(number))) == [(earlier,) for earlier in range(number)]
+    assert rows_of(table.read()) == [(number,) for number in range(6)]
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 4
+
+
 def test_keyed_table_behaves_like_a_list_through_updates_and_compactions(spark, tmp_path):
     draw, keys = random.Random(3), ["a", "b", "c", "", None]
 
