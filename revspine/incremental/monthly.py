@@ -1,6 +1,7 @@
 """What subscription changes do to the account-month fact."""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from revspine.functions.dates import last_closed_month, month_end, month_start
 from revspine.functions.money import ACCOUNT_MRR
 from revspine.incremental.facts import MergedFact, latest_changes, priced_changes
 from revspine.models import monthly
-from revspine.operators.frames import from_rows, union_all
+from revspine.operators.frames import union_all
 from revspine.operators.intervals import each_month, levels
 from revspine.operators.joins import lookup
 from revspine.sinks.keyed import KeyedTable
@@ -18,16 +19,42 @@ from revspine.workspace import materialize
 
 _MRR_CHANGE = DecimalType(28, 10)
 
+# All that the account-month models need of a subscription.
+_TERMS = ("subscription_id", "account_id", "start_date", "end_date", "mrr_amount")
+
+
+class _Coverage(NamedTuple):
+    """What a write of the fact reflects: a write of the subscription fact, and a range of months.
+
+    The range is empty, with ``first`` after ``last``, while no subscription has started.
+    """
+
+    subscriptions_write: int
+    first: date
+    last: date
+
+    @classmethod
+    def from_label(cls, label: str) -> "_Coverage":
+        number, first, last = label.split("_")
+        return cls(int(number), date.fromisoformat(first), date.fromisoformat(last))
+
+    @property
+    def label(self) -> str:
+        return "_".join(map(str, self))
+
+    @property
+    def is_empty(self) -> bool:
+        return self.first > self.last
+
 
 class MonthlyFact:
     """The stored account-month fact of a stored subscription fact.
 
-    Each write is labelled with the write of the subscription fact that it reflects, so a
-    refresh that was stopped picks up the same changes when it is run again.
+    Each write is labelled with what it reflects, so a refresh that was stopped picks up the
+    same changes when it is run again.
     """
 
     def __init__(self, spark: SparkSession, path: str, subscriptions: MergedFact):
-        self.spark = spark
         self.table = KeyedTable(spark, path, "account_id")
         self._subscriptions = subscriptions
 
@@ -37,40 +64,41 @@ class MonthlyFact:
         Those are the old and new owners of changed subscriptions, and the accounts with a start
         or end in an added month. All others keep their rows and get the added months appended.
         """
-        subscriptions = self._subscriptions.read()
-        label = f"{self._subscriptions.table.latest().number}_{as_of}"
-        first, last = _month_range(monthly.MONTH_SPINE.over(subscriptions, as_of=as_of))
-        old_first, old_last = _month_range(self.table.read_with_replaced()) if self.table.exists() else (None, None)
-        if old_last and old_last > as_of:
-            raise ValueError(f"The stored fact already reaches {old_last:%Y-%m}, which is after {as_of}.")
-
-        calendar = from_rows(self.spark, [(first,)], "month_start date")
-        if old_first is None or first is None:
-            self.table.replace(monthly.MRR_MOVEMENT.over(subscriptions, calendar, as_of=as_of), label)
+        write, last = self._subscriptions.table.latest().number, month_start(as_of)
+        old = _Coverage.from_label(self.table.position()) if self.table.exists() else None
+        if old and old.last > last:
+            raise ValueError(f"The stored fact already reaches {old.last:%Y-%m}, which is after {as_of}.")
+        if old and (old.subscriptions_write, old.last) == (write, last):
             return
 
-        touched = materialize(self._touched_accounts(subscriptions, old_last, as_of), "touched-accounts")
-        theirs = lookup(subscriptions, touched, ["account_id"], "left_semi", match_nulls=True)
-        kept = lookup(self.table.read(), touched, ["account_id"], "left_anti", match_nulls=True)
-        added = monthly.MRR_MOVEMENT.over(theirs, calendar, as_of=as_of).unionByName(
-            _added_months(kept.where(F.col("month_start") == old_last), first, old_first, last)
-        )
-        if first > old_first:
-            # The earliest subscription is gone, so every account loses its first months.
-            self.table.replace(kept.where(F.col("month_start") >= first).unionByName(added), label)
+        subscriptions = self._subscriptions.read().select(*_TERMS)
+        if old:
+            subscriptions = materialize(subscriptions, "merged-subscriptions")
+        earliest = subscriptions.agg(F.least(F.min("start_date"), F.lit(month_start(as_of, 1)))).first()[0]
+        new = _Coverage(write, month_start(earliest), last)
+        if old is None or old.is_empty or new.is_empty:
+            self.table.replace(_account_months(subscriptions, new), new.label)
         else:
-            self.table.amend(touched, added, label)
+            self._update(subscriptions, old, new)
 
     def read(self) -> DataFrame:
         """The current fact."""
         return self.table.read()
 
-    def _touched_accounts(self, subscriptions: DataFrame, old_last: date, as_of: date) -> DataFrame:
-        reflected = int(self.table.position().partition("_")[0])
-        new_days = (month_start(old_last, 1), month_end(as_of))
+    def _update(self, subscriptions: DataFrame, old: _Coverage, new: _Coverage) -> None:
+        new_days = (month_start(old.last, 1), month_end(new.last))
         scheduled = subscriptions.where(F.col("start_date").between(*new_days) | F.col("end_date").between(*new_days))
-        changed = self._subscriptions.changes_since(reflected)
-        return changed.select("account_id").unionByName(scheduled.select("account_id")).distinct()
+        changed = self._subscriptions.changes_since(old.subscriptions_write)
+        touched = materialize(union_all([changed, scheduled]).select("account_id").distinct(), "touched-accounts")
+
+        theirs = lookup(subscriptions, touched, ["account_id"], "left_semi", match_nulls=True)
+        kept = lookup(self.table.read(), touched, ["account_id"], "left_anti", match_nulls=True)
+        added = _account_months(theirs, new).unionByName(_added_months(kept, old, new))
+        if new.first > old.first:
+            # The earliest subscription is gone, so every account loses its first months.
+            self.table.replace(kept.unionByName(added).where(F.col("month_start") >= new.first), new.label)
+        else:
+            self.table.amend(touched, added, new.label)
 
 
 def restatements(subscriptions: DataFrame, changes: DataFrame, as_of: date) -> DataFrame:
@@ -93,21 +121,27 @@ def restatements(subscriptions: DataFrame, changes: DataFrame, as_of: date) -> D
     )
 
 
-def _month_range(rows: DataFrame) -> tuple[date | None, date | None]:
-    return tuple(rows.agg(F.min("month_start"), F.max("month_start")).first())
+def _account_months(subscriptions: DataFrame, coverage: _Coverage) -> DataFrame:
+    """The fact rows of some accounts, on the calendar that all accounts share."""
+    first_month = subscriptions.sparkSession.sql("SELECT :first AS month_start", args={"first": coverage.first})
+    calendar = first_month.where(F.col("month_start") <= coverage.last)
+    return monthly.MRR_MOVEMENT.over(subscriptions, calendar, as_of=coverage.last)
 
 
-def _added_months(last_rows: DataFrame, first: date, old_first: date, last: date) -> DataFrame:
+def _added_months(fact: DataFrame, old: _Coverage, new: _Coverage) -> DataFrame:
     """From each account's last stored row: silent months before the old calendar, unchanged ones after."""
+    last_rows = fact.where(F.col("month_start") == old.last)
     earlier = F.struct(
-        F.lit(first).alias("valid_from"), F.lit(old_first).alias("valid_to"), F.lit(0).cast(ACCOUNT_MRR).alias("mrr")
+        F.lit(new.first).alias("valid_from"),
+        F.lit(old.first).alias("valid_to"),
+        F.lit(0).cast(ACCOUNT_MRR).alias("mrr"),
     )
     later = F.struct(
         F.add_months("month_start", 1).alias("valid_from"),
         F.lit(None).cast("date").alias("valid_to"),
         F.col("current_mrr").alias("mrr"),
     )
-    return each_month(last_rows.select("account_id", F.inline(F.array(earlier, later))), last).select(
+    return each_month(last_rows.select("account_id", F.inline(F.array(earlier, later))), new.last).select(
         "account_id",
         "month_start",
         F.last_day("month_start").alias("month_end"),

@@ -13,7 +13,7 @@ from revspine.defaults import AS_OF
 from revspine.models import bronze, gold
 from revspine.models.billing import MODELS, Billing
 from revspine.models.glossary import COLUMN_COMMENTS
-from revspine.models.model import Model, Relations, parameters
+from revspine.models.model import GOLD, Model, Relations, parameters
 from revspine.sinks.tables import SnapshotTable
 from revspine.sources.schemas import RAW_SCHEMAS
 from revspine.workspace import new_folder
@@ -120,11 +120,11 @@ class Warehouse:
         )
 
 
-def gold_tables(spark: SparkSession, source_dir: str, warehouse_dir: str | None, as_of: date = AS_OF) -> Relations:
-    """The gold tables that a build stored in ``warehouse_dir``, or without one, the same derived on the fly."""
-    if warehouse_dir is None:
-        return Billing.read(spark, source_dir, as_of)
-    return _StoredTables(Warehouse(spark, warehouse_dir))
+def gold_tables(spark: SparkSession, folder: str, as_of: date = AS_OF) -> Relations:
+    """The gold tables stored in a warehouse folder, or the same derived on the fly from a folder of raw tables."""
+    if filesystem.exists(spark, f"{folder}/{GOLD.schema}"):
+        return _StoredTables(Warehouse(spark, folder))
+    return Billing.read(spark, folder, as_of)
 
 
 @dataclass(frozen=True)

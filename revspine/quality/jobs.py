@@ -2,7 +2,7 @@
 
 The check suites report every check and log a warning for each failure; with ``strict`` they
 raise :class:`~revspine.quality.runner.DataQualityError` once the report is stored. The checks of
-the MRR facts read the tables stored in ``warehouse_dir``, if one is given.
+the MRR facts also take a warehouse as ``source_dir``, and then read its stored tables.
 """
 
 from datetime import date
@@ -93,27 +93,21 @@ def check_missing_fx_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def check_mrr_reconciliation(
-    spark: SparkSession, source_dir: str, as_of: date = AS_OF, warehouse_dir: str | None = None
-) -> DataFrame:
+def check_mrr_reconciliation(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Compare this month's MRR between the account-month fact and the subscription fact."""
-    gold = gold_tables(spark, source_dir, warehouse_dir, as_of)
+    gold = gold_tables(spark, source_dir, as_of)
     return reconcile_mrr(gold["fct_account_monthly_mrr"], gold["fct_subscription"], as_of)
 
 
-def check_movement_consistency(
-    spark: SparkSession, source_dir: str, as_of: date = AS_OF, warehouse_dir: str | None = None
-) -> DataFrame:
+def check_movement_consistency(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """List the account-months whose category disagrees with their MRR."""
-    gold = gold_tables(spark, source_dir, warehouse_dir, as_of)
+    gold = gold_tables(spark, source_dir, as_of)
     return MovementConsistency().violations(gold["fct_account_monthly_mrr"]).drop("month_end", "mrr_change")
 
 
-def check_movement_history(
-    spark: SparkSession, source_dir: str, as_of: date = AS_OF, warehouse_dir: str | None = None
-) -> DataFrame:
+def check_movement_history(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Count per month the account-months that do not follow from the account's earlier months."""
-    return history_breaks(gold_tables(spark, source_dir, warehouse_dir, as_of)["fct_account_monthly_mrr"])
+    return history_breaks(gold_tables(spark, source_dir, as_of)["fct_account_monthly_mrr"])
 
 
 def validated_subscription_load(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

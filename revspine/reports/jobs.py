@@ -1,7 +1,7 @@
 """Report jobs.
 
-With ``warehouse_dir`` a report reads the gold tables that a daily build stored there; without
-it, the gold facts are derived from the raw tables on the fly. Exports go to
+``source_dir`` is a warehouse that a build has filled, whose stored gold tables are then read, or a
+folder of raw tables, from which the gold facts are derived on the fly. Exports go to
 ``<output_dir>/reports/<name>/csv``.
 """
 
@@ -18,69 +18,47 @@ from revspine.sinks.tables import SnapshotTable
 from revspine.workspace import job_folder
 
 
-def current_mrr_by_plan(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, warehouse_dir: str | None = None
-) -> DataFrame:
+def current_mrr_by_plan(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report and export current MRR and active subscriptions by plan, highest MRR first."""
-    gold = gold_tables(spark, source_dir, warehouse_dir)
-    report = standard.mrr_by_plan(gold["fct_subscription"])
+    report = standard.mrr_by_plan(gold_tables(spark, source_dir)["fct_subscription"])
     return _export(report, output_dir, "current_mrr_by_plan", [F.desc("mrr"), "plan_name"])
 
 
-def current_mrr_with_total(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, warehouse_dir: str | None = None
-) -> DataFrame:
+def current_mrr_with_total(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report and export current MRR by plan with a closing TOTAL row."""
-    gold = gold_tables(spark, source_dir, warehouse_dir)
-    report = standard.mrr_by_plan_with_total(gold["fct_subscription"])
+    report = standard.mrr_by_plan_with_total(gold_tables(spark, source_dir)["fct_subscription"])
     order = [F.col("plan_name").eqNullSafe(standard.TOTAL_LABEL), F.desc("mrr"), "plan_name"]
     return _export(report, output_dir, "current_mrr_with_total", order)
 
 
 def mrr_movement_by_month(
-    spark: SparkSession,
-    source_dir: str,
-    output_dir: str | None = None,
-    as_of: date = AS_OF,
-    warehouse_dir: str | None = None,
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Report and export each month's MRR movement by category, with the net change."""
-    gold = gold_tables(spark, source_dir, warehouse_dir, as_of)
-    report = standard.movement_by_month(gold["fct_account_monthly_mrr"])
+    report = standard.movement_by_month(gold_tables(spark, source_dir, as_of)["fct_account_monthly_mrr"])
     return _export(report, output_dir, "mrr_movement_by_month", ["month_start", "mrr_movement_category"])
 
 
 def mrr_retention_rate(
-    spark: SparkSession,
-    source_dir: str,
-    output_dir: str | None = None,
-    as_of: date = AS_OF,
-    warehouse_dir: str | None = None,
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Report and export how much of each month's MRR its accounts still bring a month later."""
-    gold = gold_tables(spark, source_dir, warehouse_dir, as_of)
-    report = standard.retention_by_month(gold["fct_account_monthly_mrr"])
+    report = standard.retention_by_month(gold_tables(spark, source_dir, as_of)["fct_account_monthly_mrr"])
     return _export(report, output_dir, "mrr_retention_rate", ["month_start"])
 
 
 def accounts_with_failed_invoices(
-    spark: SparkSession,
-    source_dir: str,
-    output_dir: str | None = None,
-    as_of: date = AS_OF,
-    warehouse_dir: str | None = None,
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Report and export the accounts with a failed invoice in the last three months."""
-    gold = gold_tables(spark, source_dir, warehouse_dir)
+    gold = gold_tables(spark, source_dir)
     report = standard.failing_accounts(gold["fct_invoice"], gold["fct_subscription"], as_of)
     return _export(report, output_dir, "accounts_with_failed_invoices", [F.desc("current_mrr"), "account_id"])
 
 
-def failed_invoice_exposure(
-    spark: SparkSession, source_dir: str, as_of: date = AS_OF, warehouse_dir: str | None = None
-) -> DataFrame:
+def failed_invoice_exposure(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Sum up failed payments: accounts affected, those still active, and the MRR at risk."""
-    gold = gold_tables(spark, source_dir, warehouse_dir)
+    gold = gold_tables(spark, source_dir)
     return standard.failure_exposure(gold["fct_invoice"], gold["fct_subscription"], as_of)
 
 

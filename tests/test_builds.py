@@ -44,7 +44,7 @@ def test_daily_build_after_a_stop_publishes_documented_and_tagged_relations(spar
     warehouse = Warehouse(spark, str(tmp_path))
     assert sum(warehouse.check_results(suite).read().count() for suite in ("views", "gold")) == 65
     assert_matches_plain_sql(spark.table("intermediate.int_account_monthly_mrr"), "account_monthly_mrr", odd_dir)
-    from_gold = reports.mrr_movement_by_month(spark, "no raw tables needed", warehouse_dir=str(tmp_path))
+    from_gold = reports.mrr_movement_by_month(spark, str(tmp_path))
     assert_matches_plain_sql(from_gold, "mrr_movement_by_month", odd_dir)
 
 

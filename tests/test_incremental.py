@@ -94,6 +94,15 @@ def test_refresh_equals_a_rebuild(spark, tmp_path, changes):
     assert_matches_plain_sql(refreshed, "refresh_account_monthly_mrr", source_dir)
 
 
+@pytest.mark.parametrize("has_started", [True, False])
+def test_refresh_when_the_calendar_now_begins_in_an_added_month(spark, tmp_path, has_started):
+    rows = [subscription("2", "B", 20, "2025-08-01"), subscription("3", "idle", 5, None), *[OLDEST] * has_started]
+    deletion = change(1, JULY[0], OLDEST, is_deleted=True)
+    source_dir = write_sources(tmp_path, raw_subscriptions=rows, subscription_changes=[deletion])
+    refreshed = jobs.refresh_account_monthly_mrr(spark, source_dir)
+    assert_matches_plain_sql(refreshed, "refresh_account_monthly_mrr", source_dir)
+
+
 def test_refresh_writes_only_the_new_months_of_untouched_accounts(spark, tmp_path):
     subscriptions = subscription_fact(spark, f"{tmp_path}/subscriptions")
     subscriptions.initialize(frame(spark, "raw_subscriptions", [OLDEST, STEADY]))
