@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from revspine.finance.currency import usable_rates
-from revspine.functions.dates import last_closed_month, month_end, month_of, months_apart
+from revspine.functions.dates import last_closed_month, month_end, month_of, months_apart, runs_on
 from revspine.functions.money import AMOUNT_TOTAL, total
+from revspine.functions.nulls import present
 from revspine.functions.vocabulary import BASE_CURRENCY, PLAN_INTERVALS
 from revspine.operators.duplicates import split_repeated
-from revspine.operators.intervals import union_of
 from revspine.operators.joins import lookup
 
 SAMPLE_SIZE = 25
@@ -54,7 +54,7 @@ def rate_gaps(invoices: DataFrame, rates: DataFrame) -> DataFrame:
 def double_billing(invoices: DataFrame) -> DataFrame:
     """Charges raised under several invoice ids, with the refund due if more than one was paid."""
     charge = ["subscription_id", "invoice_date", "currency", "amount"]
-    _, suspects = split_repeated(invoices.dropna(subset=[*charge, "invoice_id"]).where(F.col("amount") > 0), charge)
+    _, suspects = split_repeated(invoices.where(present(*charge, "invoice_id") & (F.col("amount") > 0)), charge)
     overpaid = F.greatest(F.col("paid_count") - 1, F.lit(0)).cast(DecimalType(19, 0))
     return (
         suspects.groupBy(*charge, "invoice_id")
@@ -73,20 +73,16 @@ def double_billing(invoices: DataFrame) -> DataFrame:
 def outside_subscription(invoices: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Invoices of a known subscription that name another account or a day without service.
 
-    A subscription's periods are merged into one list per account, which holds at most one
-    entry per two days. Invoices then meet one row each, however often the id is repeated.
+    Of a subscription's rows with the same start only the longest is kept, so the calendar bounds
+    the periods that an invoice is compared with, however often the id is repeated.
     """
     owner = ["subscription_id", "account_id"]
-    spans = subscriptions.select(*owner, F.col("start_date").alias("valid_from"), F.col("end_date").alias("valid_to"))
-    periods = union_of(spans, owner).groupBy(*owner).agg(
-        F.collect_list(F.struct("valid_from", "valid_to")).alias("periods")
+    longest_end = F.when(F.bool_and(present("end_date")), F.max("end_date"))
+    periods = subscriptions.groupBy(*owner, "start_date").agg(longest_end.alias("end_date"))
+    examined = invoices.where(present(*owner, "invoice_date")).select(
+        "invoice_id", "account_id", "subscription_id", "invoice_date"
     )
-    day = F.col("invoice_date")
-    is_served = F.exists(
-        "periods", lambda span: (span.valid_from <= day) & (span.valid_to.isNull() | (span.valid_to > day))
-    )
-    examined = invoices.select("invoice_id", *reversed(owner), day).dropna(subset=[*owner, "invoice_date"])
-    unserved = lookup(examined, periods, owner).where(~is_served.eqNullSafe(True)).drop("periods")
+    unserved = lookup(examined, periods, owner, "left_anti", where=runs_on(F.col("invoice_date")))
 
     known = lookup(unserved, subscriptions.select("subscription_id").distinct(), ["subscription_id"], "left_semi")
     owners = subscriptions.select(*owner).distinct().withColumn("problem", F.lit("outside_period"))
@@ -94,24 +90,28 @@ def outside_subscription(invoices: DataFrame, subscriptions: DataFrame) -> DataF
 
 
 def unbilled_periods(subscriptions: DataFrame, invoices: DataFrame, as_of: date) -> DataFrame:
-    """Billing dates in closed months for which the subscription has no invoice in that month."""
-    last_due = F.least(F.date_sub("end_date", 1), F.lit(month_end(last_closed_month(as_of))))
-    period_months = F.when(F.col("plan_interval") == "annual", 12).otherwise(1)
-    due = (
-        subscriptions.where(
-            F.col("subscription_id").isNotNull()
-            & F.col("plan_interval").isin(*PLAN_INTERVALS)
-            & (F.col("plan_price") > 0)
-            & (F.col("start_date") <= last_due)
-        )
-        .withColumn("age", F.explode(F.sequence(F.lit(0), months_apart(last_due, "start_date"), period_months)))
-        .withColumn("due_date", F.add_months("start_date", F.col("age")))
-        .where(F.col("due_date") <= last_due)
-        .select("subscription_id", "due_date", "plan_price", month_of("due_date").alias("month"))
+    """Billing dates in closed months for which the subscription has no invoice in that month.
+
+    The two sides meet per subscription and year, with a bit for each billed month. Only then are
+    the due dates spelled out.
+    """
+    billed = invoices.groupBy("subscription_id", F.year("invoice_date").alias("year")).agg(
+        F.expr("bit_or(shiftleft(1, month(invoice_date)))").alias("billed_months")
     )
-    billed = invoices.select("subscription_id", month_of("invoice_date").alias("month")).distinct()
+    last_due = F.least(F.date_sub("end_date", 1), F.lit(month_end(last_closed_month(as_of))))
+    years = subscriptions.where(
+        present("subscription_id")
+        & F.col("plan_interval").isin(*PLAN_INTERVALS)
+        & (F.col("plan_price") > 0)
+        & (F.col("start_date") <= last_due)
+    ).withColumn("year", F.explode(F.sequence(F.year("start_date"), F.year(last_due))))
+    age = months_apart(F.make_date("year", "month", F.lit(1)), "start_date")
     return (
-        lookup(due, billed, ["subscription_id", "month"], "left_anti")
+        lookup(years, billed, ["subscription_id", "year"])
+        .withColumn("month", F.expr("explode(IF(plan_interval = 'annual', array(month(start_date)), sequence(1, 12)))"))
+        .where("bit_get(coalesce(billed_months, 0), month) = 0")
+        .withColumn("due_date", F.add_months("start_date", age))
+        .where(F.col("due_date").between(F.col("start_date"), last_due))
         .groupBy("subscription_id", "due_date")
         .agg(F.max("plan_price").alias("unbilled_usd"))
     )
@@ -125,7 +125,7 @@ def stratified_sample(invoices: DataFrame, size: int = SAMPLE_SIZE, seed: int =
     """
     stratum = ["month_start", "invoice_status"]
     members = (
-        invoices.dropna(subset=["invoice_id", "invoice_date"])
+        invoices.where(present("invoice_id", "invoice_date"))
         .select(month_of("invoice_date").alias("month_start"), "invoice_status", "invoice_id")
         .distinct()
     )

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from revspine.functions.dates import month_end, runs_on
 from revspine.functions.money import ACCOUNT_MRR, MRR_TOTAL, or_zero, total
+from revspine.functions.nulls import present
 from revspine.functions.vocabulary import ACCOUNT_STATUSES
 from revspine.operators.intervals import levels, union_of
 
 
 def overlaps(subscriptions: DataFrame, as_of: date) -> DataFrame:
     """The accounts that had two or more distinct subscriptions running on the same day."""
-    spans = subscriptions.dropna(subset=["account_id", "subscription_id"]).withColumns(
+    spans = subscriptions.where(present("account_id", "subscription_id")).withColumns(
         {"valid_from": F.col("start_date"), "valid_to": F.least("end_date", F.lit(as_of + timedelta(days=1)))}
     )
     running = F.col("running")

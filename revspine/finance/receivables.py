@@ -11,6 +11,8 @@ from revspine.functions.nulls import present
 from revspine.functions.sketches import percentile_of
 from revspine.functions.vocabulary import INVOICE_STATUSES
 from revspine.operators.intervals import fill_months
+from revspine.operators.joins import lookup
+from revspine.workspace import materialize
 
 _PERCENTILES = (50, 90, 99)
 
@@ -78,9 +80,11 @@ def days_sales_outstanding(invoices: DataFrame, as_of: date) -> DataFrame:
 
 def failure_streaks(invoices: DataFrame) -> DataFrame:
     """Runs of two or more failed billing dates of a subscription, and the paid date that ended each."""
+    settled = invoices.where(present("invoice_date") & F.col("invoice_status").isin("paid", "failed"))
+    # Few subscriptions fail twice, and only their dates need to be put in order.
+    troubled = settled.where("invoice_status = 'failed'").groupBy("subscription_id").count().where("count > 1")
     billing_dates = (
-        invoices.where(present("subscription_id", "invoice_date"))
-        .where(F.col("invoice_status").isin("paid", "failed"))
+        lookup(settled, materialize(troubled, "troubled-subscriptions"), ["subscription_id"], "left_semi")
         .groupBy("subscription_id", "invoice_date")
         .agg(F.bool_or(F.col("invoice_status") == "paid").alias("is_paid"))
     )

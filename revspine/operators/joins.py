@@ -6,7 +6,7 @@ Nothing here forces a broadcast. Spark broadcasts a side whose size is under
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revspine.functions.nulls import present
@@ -18,8 +18,9 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     match_nulls: bool = False,
+    where: Column | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to ``table`` on ``keys`` so that a hot key is spread over many tasks.
+    """Join ``rows`` to ``table`` on ``keys``, and any further condition, so that a hot key is spread over many tasks.
 
     Adaptive execution splits a skewed join partition only if both sides come straight from a
     shuffle. A lookup table is usually an aggregate on the join key, whose partitioning a plain
@@ -32,6 +33,8 @@ def lookup(
             rows = rows.where(present(*keys))
     table_keys = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in table_keys.items()]
+    if where is not None:
+        matches.append(where)
     return rows.join(table.withColumnsRenamed(table_keys), matches, how).drop(*table_keys.values())
 
 
