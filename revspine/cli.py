@@ -15,6 +15,18 @@ from revspine.sinks.tables import SnapshotTable
 
 _PARSERS = {date: date.fromisoformat, int: int, float: float}
 
+_HELP = {
+    "source_dir": "folder of input tables",
+    "output_dir": "where the job keeps its tables and progress; without it, a trial run in scratch space",
+    "as_of": "reporting date, as YYYY-MM-DD",
+    "extracted_on": "day at whose end the raw tables were extracted, as YYYY-MM-DD",
+    "strict": "fail if a check fails, instead of warning",
+    "load_count": "loads into which the backlog is cut (default: %(default)s)",
+    "batch_count": "micro-batches into which the backlog is cut (default: %(default)s)",
+    "seed": "another seed draws another sample (default: %(default)s)",
+    "threshold": "least score to report, in standard deviations (default: %(default)s)",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job, and show or save its result. The exit status is 1 if a strict run's checks failed."""
@@ -55,9 +67,10 @@ def _parser() -> argparse.ArgumentParser:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, kind = "--" + parameter.name.replace("_", "-"), parameter.annotation
     if kind is bool:
-        command.add_argument(flag, action="store_true")
+        settings = {"action": "store_true"}
     elif kind is date or parameter.default is parameter.empty:
         # Dates must be stated, or a scheduled run would quietly report the default day for ever.
-        command.add_argument(flag, type=_PARSERS.get(kind, str), required=True)
+        settings = {"type": _PARSERS.get(kind, str), "required": True}
     else:
-        command.add_argument(flag, type=_PARSERS.get(kind, str), default=parameter.default, help="default: %(default)s")
+        settings = {"type": _PARSERS.get(kind, str), "default": parameter.default}
+    command.add_argument(flag, help=_HELP.get(parameter.name), **settings)

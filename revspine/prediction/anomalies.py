@@ -8,7 +8,7 @@ Differences are rounded to about a percent and counted, and it is this histogram
 Its size per account is bounded, and only its few unusual entries are joined back to the rows.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revspine.functions.nulls import present
@@ -38,9 +38,9 @@ def review_queue(
     The score is the distance from the account's norm in standard deviations. Equal scores share a rank.
     """
     stored = materialize(union_all([_invoice_observations(invoices, subscriptions), _mrr_jumps(steps)]), "observations")
-    difference = F.rint((F.asinh("observed_usd") - F.asinh("baseline")) * 100) / 100
-    observations = _with_fallback_baseline(stored).withColumn("difference", difference)
-    unusual = materialize(_scored_histogram(observations).where(F.col("score") >= threshold), "unusual")
+    observations = _with_fallback_baseline(stored).withColumn("difference", _difference())
+    scored = _scored(observations.groupBy(*_ENTRY).count(), _typical_square(stored))
+    unusual = materialize(scored.where(F.col("score") >= threshold), "unusual")
 
     # Scores are bounded and have two decimals, so there are few distinct ones to put in order.
     higher = F.sum("tied").over(Window.orderBy(F.desc("score"))) - F.col("tied")
@@ -94,13 +94,26 @@ def _with_fallback_baseline(observations: DataFrame) -> DataFrame:
     return observations.where("baseline IS NOT NULL").unionByName(completed)
 
 
-def _scored_histogram(observations: DataFrame) -> DataFrame:
+def _difference() -> Column:
+    return F.rint((F.asinh("observed_usd") - F.asinh("baseline")) * 100) / 100
+
+
+def _clipped(difference: Column) -> Column:
+    return F.greatest(F.least(difference, F.lit(_CLIP)), F.lit(-_CLIP))
+
+
+def _typical_square(observations: DataFrame) -> Column:
+    """The mean squared difference of a row's kind over all accounts."""
+    is_invoice, square = F.col("kind") == "invoice", _clipped(_difference()) ** 2
+    means = (F.avg(F.when(is_invoice, square)), F.avg(F.when(~is_invoice, square)))
+    of_invoices, of_jumps = observations.where(present("baseline")).agg(*means).first()
+    return F.when(is_invoice, of_invoices).otherwise(of_jumps)
+
+
+def _scored(histogram: DataFrame, typical_square: Column) -> DataFrame:
     difference, count = F.col("difference"), F.col("count")
-    clipped = F.greatest(F.least(difference, F.lit(_CLIP)), F.lit(-_CLIP))
+    clipped = _clipped(difference)
     square = clipped * clipped
-    is_invoice = F.col("kind") == "invoice"
-    typical = observations.agg(F.avg(F.when(is_invoice, square)), F.avg(F.when(~is_invoice, square))).first()
-    typical_square = F.when(is_invoice, typical[0]).otherwise(typical[1])
 
     # Each observation is measured by the account's others, so it cannot vouch for itself.
     account = Window.partitionBy("kind", "account_id")
@@ -108,7 +121,6 @@ def _scored_histogram(observations: DataFrame) -> DataFrame:
     norm = (F.sum(clipped * count).over(account) - clipped) / others
     squares = F.sum(square * count).over(account) - square + _PRIOR_OBSERVATIONS * typical_square
     spread = F.sqrt(F.greatest(squares / others - norm * norm, F.lit(_MIN_SPREAD**2)))
-    histogram = observations.groupBy(*_ENTRY).count()
     return histogram.select(
         *_ENTRY, count, norm.alias("norm"), F.round(F.abs(difference - norm) / spread, 2).alias("score")
     )

@@ -10,6 +10,7 @@ from revspine.functions.nulls import present
 from revspine.functions.vocabulary import BASE_CURRENCY, INVOICE_STATUSES, PLAN_INTERVALS, PLAN_NAMES
 from revspine.operators.duplicates import distinct_versions
 from revspine.operators.joins import lookup
+from revspine.quality.checks import Relationship
 from revspine.sinks.tables import SnapshotTable
 from revspine.workspace import materialize
 
@@ -89,8 +90,8 @@ def screen_invoices(
 
 def _orphans(rows: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:
     """The ids that ``parents`` lacks. Usually few, so that the wide rows need no shuffle to meet them."""
-    missing = rows.select(key).distinct().join(parents.select(key).distinct(), key, "left_anti")
-    return materialize(missing, "orphans").withColumn(flag, F.lit(True))
+    missing = Relationship(key, "parents").violations(rows, {"parents": parents})
+    return materialize(missing.select(key), "orphans").withColumn(flag, F.lit(True))
 
 
 def _first_that_applies(**rules: Column) -> Column:
