@@ -1,20 +1,21 @@
-"""Plain DuckDB SQL that states what each exact job returns, as an independent check on small data.
+"""Plain DuckDB SQL as an independent check of the jobs on small data.
 
-The statements lie in the ``sql`` folder of each package, named after their jobs. They are
-written for clarity, not speed, read the input tables by name and use the default dates.
+The statements lie in the ``sql`` folder of each package. One named after a job states that job's
+exact result; the others give the facts against which estimates and predictions are measured. They
+are written for clarity, not speed, read the input tables by name and use the default dates.
 """
 
 from importlib.resources import files
 
 
-def complete(query: str) -> str:
+def _complete(query: str) -> str:
     """A query, preceded by the shared relations that it may use."""
     definitions = files("revspine").joinpath("crosscheck_definitions.sql").read_text(encoding="utf-8")
     return f"{definitions}SELECT * FROM (\n{query})"
 
 
 def statements() -> dict[str, str]:
-    """The complete statement for every job that has one, by the job's name."""
+    """Every complete statement by name."""
     folders = (package.joinpath("sql") for package in files("revspine").iterdir())
     paths = {path.name: path for folder in folders if folder.is_dir() for path in folder.iterdir()}
-    return {name.removesuffix(".sql"): complete(paths[name].read_text(encoding="utf-8")) for name in sorted(paths)}
+    return {name.removesuffix(".sql"): _complete(paths[name].read_text(encoding="utf-8")) for name in sorted(paths)}

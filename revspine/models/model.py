@@ -61,8 +61,13 @@ class Model:
 
 
 def parameters(spark: SparkSession, as_of: date | None) -> dict[str, date | int | None]:
-    """The values that any query may name: the as-of date and the session's number of shuffle partitions."""
-    return {"as_of": as_of, "partitions": int(spark.conf.get("spark.sql.shuffle.partitions"))}
+    """The values that any query may name: the as-of date and the session's number of shuffle partitions.
+
+    A local session that has not set that number uses one partition per core.
+    """
+    setting, context = "spark.sql.shuffle.partitions", spark.sparkContext
+    default = str(context.defaultParallelism) if context.master.startswith("local") else spark.conf.get(setting)
+    return {"as_of": as_of, "partitions": int(spark.conf.get(setting, default))}
 
 
 def run_query(query: str, as_of: date | None, **frames: DataFrame) -> DataFrame:

@@ -31,6 +31,7 @@ class Warehouse:
         self.spark = spark
         self.root = filesystem.qualified(spark, root)
         self.schema_prefix = schema_prefix
+        self._created_schemas: set[str] = set()
 
     @classmethod
     def at(cls, spark: SparkSession, output_dir: str | None) -> "Warehouse":
@@ -96,8 +97,10 @@ class Warehouse:
 
     def _create_schema(self, name: str) -> None:
         schema = _SCHEMA_OF[name]
-        location = _quoted(f"{self.root}/{schema}")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema_prefix}{schema} LOCATION {location}")
+        if schema not in self._created_schemas:
+            location = _quoted(f"{self.root}/{schema}")
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema_prefix}{schema} LOCATION {location}")
+            self._created_schemas.add(schema)
 
     def _point_table(self, name: str, schema: StructType, path: str, comment: str, tags: dict[str, str]) -> None:
         self._create_schema(name)

@@ -7,7 +7,6 @@ Failed checks are logged as warnings; ``strict`` turns them into an error.
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from revspine.concurrency import map_concurrently
 from revspine.defaults import AS_OF
@@ -16,13 +15,15 @@ from revspine.models import gold
 from revspine.models.billing import MODELS, VIEW_MODELS, Billing
 from revspine.models.model import Model, Relations
 from revspine.models.warehouse import Warehouse
-from revspine.operators.frames import from_rows, union_all
+from revspine.operators.frames import from_rows
 from revspine.quality import suites
 from revspine.quality.runner import enforce, evaluate, run_suite
 from revspine.reports.standard import monthly_totals
 from revspine.sources.inputs import read_source, source_path
 from revspine.sources.schemas import RAW_SCHEMAS
 
+_INVENTORY_SCHEMA = "relation string, layer string, schema_name string, materialized string, row_count long"
+
 
 def daily_build(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = AS_OF, strict: bool = False
@@ -119,13 +120,8 @@ def _build_checked_gold(warehouse: Warehouse, views: Relations, as_of: date, str
 
 
 def _inventory(spark: SparkSession, published: dict[str, DataFrame]) -> DataFrame:
-    """Each published relation with its layer and its number of rows, all counted in one pass."""
+    """Each published relation with its layer and its number of rows."""
+    counts = map_concurrently(spark, lambda name: published[name].count(), published)
     layers = {name: MODELS[name].layer for name in published}
-    listed = from_rows(
-        spark,
-        [(n, name, layer.name, layer.schema, layer.materialized) for n, (name, layer) in enumerate(layers.items())],
-        "number int, relation string, layer string, schema_name string, materialized string",
-    )
-    tagged = union_all(rows.select(F.lit(n).alias("number")) for n, rows in enumerate(published.values()))
-    counts = tagged.groupBy("number").agg(F.count("*").alias("row_count"))
-    return listed.join(counts, "number", "left").fillna({"row_count": 0}).drop("number")
+    rows = [(name, layer.name, layer.schema, layer.materialized, counts[name]) for name, layer in layers.items()]
+    return from_rows(spark, rows, _INVENTORY_SCHEMA)

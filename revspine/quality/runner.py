@@ -1,12 +1,12 @@
 """Running a suite of checks and acting on its failures.
 
-A suite runs as one query. All checks of an id column share one tally of that column, and a
-relation's other row checks share one scan, so a column is read once however many checks it has.
+A suite runs as a few passes side by side. All checks of an id column share one tally of that
+column, and a relation's other row checks share one scan, so adding a check rarely adds a read.
 """
 
 import logging
 import operator
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -14,8 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revspine.concurrency import map_concurrently
 from revspine.models.model import Relations
-from revspine.operators.frames import from_rows, union_all
+from revspine.operators.frames import from_rows
 from revspine.quality.checks import AcceptedValues, Check, KeyCheck, MonthlyGrain, RowCheck, tally
 from revspine.quality.suites import Suite
 from revspine.sinks.tables import SnapshotTable
@@ -49,8 +50,10 @@ def evaluate(relations: Relations, suite: Suite) -> list[Outcome]:
     """Run all checks of a suite, and return their outcomes in the order of declaration."""
     pairs = ((model, check) for model, checks in suite.items() for check in checks)
     declared = [_Declared(number, *pair) for number, pair in enumerate(pairs)]
-    per_check = union_all(_findings(relations, declared)).groupBy("number")
-    failures = defaultdict(int, per_check.agg(F.sum("failures") + F.count_distinct("value")).collect())
+    if not declared:
+        return []
+    spark = relations[declared[0].model].sparkSession
+    failures = sum(map_concurrently(spark, _count_failures, _findings(relations, declared)).values(), Counter())
     return [
         Outcome(model, check.name, check.column, failures[number], failures[number] == 0)
         for number, model, check in declared
@@ -78,8 +81,13 @@ def run_suite(relations: Relations, suite: Suite, results: SnapshotTable, strict
     return report
 
 
+def _count_failures(findings: DataFrame) -> Counter[int]:
+    per_check = findings.groupBy("number").agg(F.sum("failures") + F.count_distinct("value"))
+    return Counter(dict(per_check.collect()))
+
+
 def _findings(relations: Relations, declared: Sequence[_Declared]) -> Iterator[DataFrame]:
-    """Rows of a check's ``number`` and either a count of ``failures`` or an offending ``value``."""
+    """One frame per pass, with rows of a check's ``number`` and its ``failures`` or an offending ``value``."""
     tallied = {(model, check.column) for _, model, check in declared if isinstance(check, KeyCheck)}
     grain_of = {entry.model: entry for entry in declared if isinstance(entry.check, MonthlyGrain)}
     tallies, riders, scans = defaultdict(list), defaultdict(list), defaultdict(list)

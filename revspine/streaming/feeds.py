@@ -14,6 +14,9 @@ from revspine.sinks.tables import SnapshotTable
 from revspine.sources.inputs import read_source, source_path
 from revspine.sources.schemas import FEED_SCHEMAS
 
+# By default Spark ignores a new file whose time stamp is a week older than the newest one seen.
+_ANY_AGE = "36500d"
+
 
 def read_feed(spark: SparkSession, source_dir: str, name: str, folder: str, batch_count: int) -> DataFrame:
     """A feed as a stream that works off its present backlog in about ``batch_count`` batches.
@@ -33,7 +36,7 @@ def read_feed(spark: SparkSession, source_dir: str, name: str, folder: str, batc
     files_per_batch = max(1, math.ceil(len(backlog.inputFiles()) / batch_count))
     return (
         spark.readStream.schema(FEED_SCHEMAS[name])
-        .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE, recursiveFileLookup=True)
         .parquet(path)
     )
 

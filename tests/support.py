@@ -94,9 +94,9 @@ def plain_sql(source_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def plain_rows(source_dir: str, query: str) -> list[tuple]:
-    """Run a query over the relations that the plain statements share."""
-    return rows_of(plain_sql(source_dir, crosscheck.complete(query)))
+def plain_rows(source_dir: str, name: str) -> list[tuple]:
+    """The sorted rows of a plain statement."""
+    return rows_of(plain_sql(source_dir, STATEMENTS[name]))
 
 
 def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:

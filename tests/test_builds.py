@@ -13,6 +13,7 @@ from revspine.quality.runner import DataQualityError
 from revspine.reports import jobs as reports
 from tests.support import assert_matches_plain_sql, rows_of, stopped_at_write, write_sources
 
+# A clean company, made up for the test.
 SEEDS = {
     "raw_accounts": ["account_id,account_name,country,created_at,status", 'A,"Acme, Co",us,2025-01-01 09:00:00,Active'],
     "raw_subscriptions": [

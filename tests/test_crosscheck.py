@@ -22,7 +22,7 @@ def results(request, spark, source_dir):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("job", STATEMENTS)
+@pytest.mark.parametrize("job", [job for job in JOBS if job in STATEMENTS])
 def test_result_matches_plain_sql(results, source_dir, job):
     assert_matches_plain_sql(results[job].result(), job, source_dir)
 

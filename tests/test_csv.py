@@ -8,6 +8,7 @@ from revspine.ingest.loaders import load_delivery, load_extract
 from revspine.sinks.csv import export_csv
 from revspine.sinks.tables import SnapshotTable
 from revspine.sources.csv_files import read_csv_files
+from revspine.sources.csv_lines import sort_delivery
 from revspine.sources.inputs import read_source
 from revspine.sources.schemas import RAW_SCHEMAS
 from tests.odd_data import NAMES
@@ -69,6 +70,16 @@ def test_a_malformed_file_stops_the_load_and_keeps_the_old_table(spark, tmp_path
     assert rows_of(SnapshotTable(spark, f"{tmp_path}/{RATES}").read()) == [(date(2024, 1, 1), "GBP", 3)]
 
 
+def test_very_long_lines_are_parsed_whole(spark):
+    name = '",' * 100_000
+    texts = ['A,"' + name.replace('"', '""') + '",us,,active', '"",' * 100_000]
+    place = {"table_name": "raw_accounts", "file_name": "long.csv"}
+    lines = [{**place, "line_id": number, "line_no": number, "line": text} for number, text in enumerate(texts, 2)]
+    tables = sort_delivery(frame(spark, "csv_lines", lines))
+    assert rows_of(tables["raw_accounts"], "account_name") == [(name,)]
+    assert rows_of(tables["quarantine"], "line_no", "reason") == [(3, "structure")]
+
+
 def test_every_line_ends_up_once_despite_a_partial_delivery_a_stop_and_a_repeat(spark, odd_dir, tmp_path):
     lines = read_source(spark, odd_dir, "csv_lines")
     load_delivery(lines.where("line_no < 50"), str(tmp_path))

@@ -35,61 +35,34 @@ def assert_quantiles(values: list, quantiles: dict) -> None:
 
 
 def test_billed_accounts_are_within_five_percent(spark, source_dir):
-    exact = """
-        SELECT ['month_currency', 'month', 'currency', 'total'][1 + grouping(month, currency)], month, currency,
-               count(*), count(DISTINCT account_id)
-        FROM (SELECT *, date_trunc('month', invoice_date)::DATE AS month FROM invoices)
-        WHERE account_id IS NOT NULL AND month IS NOT NULL GROUP BY CUBE (month, currency)
-    """
-    assert_close_counts(rows_of(finance.approx_billed_accounts(spark, source_dir)), plain_rows(source_dir, exact))
+    estimated = finance.approx_billed_accounts(spark, source_dir)
+    assert_close_counts(rows_of(estimated), plain_rows(source_dir, "exact_billed_accounts"))
 
 
 def test_trailing_paid_accounts_are_within_five_percent(spark, source_dir):
-    exact = """
-        WITH paid AS (
-            SELECT account_id, date_trunc('month', paid_at) AS month FROM invoices
-            WHERE invoice_status = 'paid' AND account_id IS NOT NULL AND paid_at < DATE '2025-07-01'
-        )
-        SELECT last_month, width, count(account_id), count(DISTINCT account_id)
-        FROM (
-            SELECT last_month, unnest([1, 3, 12]) AS width
-            FROM (SELECT unnest(range(min(month), DATE '2025-07-01', INTERVAL 1 MONTH))::DATE AS last_month FROM paid)
-        )
-        LEFT JOIN paid ON month <= last_month AND month > last_month - to_months(width)
-        GROUP BY ALL
-    """
     estimated = finance.approx_trailing_paid_accounts(spark, source_dir)
-    assert_close_counts(rows_of(estimated), plain_rows(source_dir, exact))
+    assert_close_counts(rows_of(estimated), plain_rows(source_dir, "exact_trailing_paid_accounts"))
 
 
 def test_days_to_pay_quantiles_hold_their_ranks(spark, source_dir):
-    exact = """
-        SELECT date_trunc('month', invoice_date)::DATE, currency, list_sort(list(paid_at::DATE - invoice_date))
-        FROM invoices WHERE invoice_status = 'paid' AND invoice_date IS NOT NULL AND paid_at IS NOT NULL GROUP BY ALL
-    """
     result = rows_of(finance.approx_days_to_pay_quantiles(spark, source_dir))
-    for row, (month, currency, delays) in zip(result, plain_rows(source_dir, exact), strict=True):
+    for row, (month, currency, delays) in zip(result, plain_rows(source_dir, "sorted_days_to_pay"), strict=True):
         assert row[:3] == (month, currency, len(delays))
         assert_quantiles(delays, dict(zip((0.5, 0.9, 0.99), row[3:])))
 
 
 def test_mrr_quantiles_hold_their_ranks(spark, source_dir):
-    exact = "SELECT month_start, list_sort(list(total_mrr)) FROM account_totals WHERE total_mrr > 0 GROUP BY ALL"
     result = rows_of(analytics.approx_account_mrr_quantiles(spark, source_dir))
-    for row, (month, totals) in zip(result, plain_rows(source_dir, exact), strict=True):
+    for row, (month, totals) in zip(result, plain_rows(source_dir, "sorted_account_mrr"), strict=True):
         assert row[:3] == (month, len(totals), totals[-1])
         assert_quantiles(totals, dict(zip((0.25, 0.5, 0.9, 0.99), row[3:])))
 
 
 def test_audit_sample_draws_25_distinct_members_of_every_stratum(spark, source_dir):
-    exact = """
-        SELECT date_trunc('month', invoice_date)::DATE, invoice_status, list(DISTINCT invoice_id)
-        FROM invoices WHERE invoice_id IS NOT NULL AND invoice_date IS NOT NULL GROUP BY ALL
-    """
     drawn = defaultdict(list)
     for month, status, *draw in rows_of(audits.invoice_audit_sample(spark, source_dir)):
         drawn[month, status].append(draw)
-    for month, status, members in plain_rows(source_dir, exact):
+    for month, status, members in plain_rows(source_dir, "invoice_strata"):
         numbers, ids, sizes, weights = zip(*drawn.pop((month, status)))
         count = min(25, len(members))
         assert numbers == tuple(range(1, count + 1)) and len(set(ids) & set(members)) == count
@@ -115,18 +88,9 @@ def test_repeats_and_row_order_change_nothing(spark, large_dir, analysis):
 @pytest.fixture(scope="module")
 def tier_paths(source_dir) -> list[list[tuple]]:
     """Each account's state and MRR at the month ends from May 2024 to May 2025, once it has a state."""
-    query = """
-        SELECT account_id, list(tier ORDER BY month_start), list(total_mrr::DOUBLE ORDER BY month_start)
-        FROM (
-            SELECT account_id, month_start, total_mrr,
-                   min(list_position(['enterprise', 'pro', 'starter'], plan_name)) AS tier
-            FROM account_totals LEFT JOIN running USING (account_id, month_start)
-            WHERE month_start < DATE '2025-06-01' GROUP BY ALL
-        )
-        GROUP BY account_id
-    """
-    paths = (dropwhile(lambda month: not month[0], zip(tiers, mrr)) for _, tiers, mrr in plain_rows(source_dir, query))
-    return [[(STATES[tier - 1] if tier else "lapsed", mrr) for tier, mrr in path][-13:] for path in paths]
+    accounts = plain_rows(source_dir, "monthly_account_tiers")
+    paths = (dropwhile(lambda month: not month[0], zip(tiers, mrr)) for _, tiers, mrr in accounts)
+    return [[(tier or "lapsed", mrr) for tier, mrr in path][-13:] for path in paths]
 
 
 @pytest.fixture(scope="module")

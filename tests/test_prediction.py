@@ -12,37 +12,13 @@ from revspine.prediction import churn, forecast, jobs, payments
 from revspine.sinks.tables import VersionedFolder
 from tests.support import invoice, plain_rows, rows_of, subscription, write_sources
 
-# The rows and observed values that each job must return next to its estimate.
+# The statements of the rows and observed values that each job must return next to its estimate.
 OBSERVED = {
-    "churn_risk_model": """
-        SELECT account_id, NOT bool_or(month_start = DATE '2025-05-01') FROM running
-        GROUP BY account_id HAVING bool_or(month_start = DATE '2025-02-01')
-    """,
-    "invoice_failure_model": """
-        SELECT invoice_id, bool_or(invoice_status = 'failed') FROM invoices
-        WHERE invoice_id IS NOT NULL AND invoice_date IS NOT NULL AND invoice_status IN ('paid', 'failed')
-        GROUP BY invoice_id HAVING min(invoice_date) >= DATE '2025-01-01'
-    """,
-    "days_to_pay_model": """
-        SELECT invoice_id, min(paid_at)::DATE - min(invoice_date) FROM invoices
-        WHERE invoice_id IS NOT NULL AND invoice_date IS NOT NULL AND paid_at IS NOT NULL AND invoice_status = 'paid'
-        GROUP BY invoice_id
-        HAVING min(invoice_date) BETWEEN DATE '2025-01-01' AND DATE '2025-03-31' AND min(paid_at) >= DATE '2025-01-01'
-    """,
-    "mrr_forecast": """
-        SELECT country_code, month_start, sum(total_mrr) AS mrr FROM account_totals
-        JOIN (SELECT account_id, min(country_code) AS country_code FROM accounts GROUP BY ALL) USING (account_id)
-        WHERE country_code IS NOT NULL AND month_start BETWEEN DATE '2024-11-01' AND DATE '2025-05-01'
-        GROUP BY country_code, month_start
-        QUALIFY first(mrr) OVER (PARTITION BY country_code ORDER BY month_start) > 0 AND month_start > DATE '2024-11-01'
-    """,
-    "account_segments": """
-        SELECT account_id, total_mrr,
-               (SELECT DATE '2025-06-30' - min(start_date) FROM subscriptions s WHERE s.account_id = t.account_id),
-               (SELECT count(*) FILTER (invoice_status = 'failed') / greatest(count(*), 1) FROM invoices i
-                WHERE i.account_id = t.account_id)
-        FROM account_totals t WHERE month_start = DATE '2025-06-01' AND total_mrr > 0
-    """,
+    "churn_risk_model": "observed_churn",
+    "invoice_failure_model": "observed_invoice_failures",
+    "days_to_pay_model": "observed_days_to_pay",
+    "mrr_forecast": "observed_country_mrr",
+    "account_segments": "paying_account_profiles",
 }
 
 
@@ -80,19 +56,14 @@ def test_classifier_ranks_well_and_is_calibrated(spark, large_dir, job, toleranc
 
 def test_days_to_pay_beats_the_median(spark, large_dir):
     result = checked_result(spark, large_dir, "days_to_pay_model")
-    known = "invoice_status = 'paid' AND paid_at < DATE '2025-01-01'"
-    [(median,)] = plain_rows(large_dir, f"SELECT median(paid_at::DATE - invoice_date) FROM invoices WHERE {known}")
+    [(median,)] = plain_rows(large_dir, "baseline_days_to_pay")
     assert (result.actual_days - result.predicted_days).abs().mean() <= 0.8 * (result.actual_days - median).abs().mean()
 
 
 def test_forecast_beats_repeating_the_last_month(spark, large_dir):
     result = checked_result(spark, large_dir, "mrr_forecast")
-    november = """
-        SELECT country_code, sum(total_mrr)::DOUBLE FROM account_totals
-        JOIN (SELECT account_id, min(country_code) AS country_code FROM accounts GROUP BY ALL) USING (account_id)
-        WHERE month_start = DATE '2024-11-01' GROUP BY ALL
-    """
-    actual, repeated = result.actual_mrr.astype(float), result.country_code.map(dict(plain_rows(large_dir, november)))
+    november = dict(plain_rows(large_dir, "baseline_country_mrr"))
+    actual, repeated = result.actual_mrr.astype(float), result.country_code.map(november)
     assert (actual - result.forecast_mrr).abs().sum() <= 0.7 * (actual - repeated).abs().sum()
 
 

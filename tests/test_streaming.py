@@ -1,5 +1,6 @@
 """Streams give the batch answer however their feeds are cut, ordered and interrupted."""
 
+import os
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -56,6 +57,14 @@ def test_a_feed_without_any_file_gives_an_empty_table_until_one_arrives(spark, t
     assert jobs.stream_invoice_usd(spark, source_dir, str(tmp_path)).count() == 1
 
 
+def test_a_file_that_turns_up_with_an_old_time_stamp_still_counts(spark, tmp_path):
+    source_dir = add_files(tmp_path / "in", invoice_changes=[attempt(1, START)])
+    jobs.stream_invoice_usd(spark, source_dir, str(tmp_path))
+    add_files(tmp_path / "in", invoice_changes=[attempt(2, START)])
+    os.utime(tmp_path / "in" / "invoice_changes.parquet" / "1.parquet", (1, 1))
+    assert jobs.stream_invoice_usd(spark, source_dir, str(tmp_path)).count() == 2
+
+
 def test_a_burst_survives_a_pause_of_exactly_72_hours(spark):
     moments = [START, START + timedelta(hours=72), START + timedelta(hours=144) + INSTANT]
     feed = frame(spark, "invoice_changes", [attempt(n, moment) for n, moment in enumerate(moments)])
