@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from revspine.functions.dates import last_closed_month, month_end, month_start
+from revspine.functions.dates import last_closed_month, month_end, month_of, month_start
 from revspine.functions.money import ACCOUNT_MRR
 from revspine.incremental.facts import MergedFact, latest_changes, priced_changes
 from revspine.models import monthly
@@ -19,9 +19,6 @@ from revspine.workspace import materialize
 
 _MRR_CHANGE = DecimalType(28, 10)
 
-# All that the account-month models need of a subscription.
-_TERMS = ("subscription_id", "account_id", "start_date", "end_date", "mrr_amount")
-
 
 class _Coverage(NamedTuple):
     """What a write of the fact reflects: a write of the subscription fact, and a range of months.
@@ -71,9 +68,9 @@ class MonthlyFact:
         if old and (old.subscriptions_write, old.last) == (write, last):
             return
 
-        subscriptions = self._subscriptions.read().select(*_TERMS)
+        subscriptions = self._subscriptions.read()
         if old:
-            subscriptions = materialize(subscriptions, "merged-subscriptions")
+            subscriptions = materialize(_by_months(subscriptions), "merged-subscriptions")
         earliest = subscriptions.agg(F.least(F.min("start_date"), F.lit(month_start(as_of, 1)))).first()[0]
         new = _Coverage(write, month_start(earliest), last)
         if old is None or old.is_empty or new.is_empty:
@@ -121,6 +118,14 @@ def restatements(subscriptions: DataFrame, changes: DataFrame, as_of: date) -> D
     )
 
 
+def _by_months(subscriptions: DataFrame) -> DataFrame:
+    """An account's subscriptions with the same first and last month as one, so that no account is large."""
+    months = (month_of(day).alias(day) for day in ("start_date", "end_date"))
+    return subscriptions.groupBy("account_id", *months).agg(
+        F.sum("mrr_amount").alias("mrr_amount"), F.lit(None).cast("string").alias("subscription_id")
+    )
+
+
 def _account_months(subscriptions: DataFrame, coverage: _Coverage) -> DataFrame:
     """The fact rows of some accounts, on the calendar that all accounts share."""
     first_month = subscriptions.sparkSession.sql("SELECT :first AS month_start", args={"first": coverage.first})

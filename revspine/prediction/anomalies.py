@@ -27,7 +27,9 @@ _CLIP = 1.0
 # Differences of a few percent, as from exchange rates, are never remarkable.
 _MIN_SPREAD = 0.05
 
-_ENTRY = ["kind", "account_id", "difference"]
+# Most invoices of a large account have the same difference, so its entries are salted by subscription.
+_ENTRY = ["kind", "account_id", "difference", "salt"]
+_SALTS = 256
 
 
 def review_queue(
@@ -67,6 +69,7 @@ def _invoice_observations(invoices: DataFrame, subscriptions: DataFrame) -> Data
         "invoice_date AS event_date",
         "double(amount_usd) AS observed_usd",
         "double(price) AS baseline",
+        f"pmod(hash(subscription_id), {_SALTS}) AS salt",
     )
 
 
