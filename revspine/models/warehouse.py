@@ -61,6 +61,7 @@ class Warehouse:
 
     def register_source(self, name: str, path: str) -> None:
         """Declare a raw table where it lies, so that views can refer to it."""
+        self._refuse_managed(name)
         self._point_table(name, RAW_SCHEMAS[name], path, "Source table, as delivered.", {"layer": "raw"})
 
     def publish_view(self, model: Model, as_of: date) -> None:
@@ -81,6 +82,7 @@ class Warehouse:
         The catalog is pointed at the new files only after they are complete, so readers see
         the old table or the new one, also if the job stops in between.
         """
+        self._refuse_managed(model.name)
         documented = rows.select(
             *(rows[name].alias(name, metadata={"comment": COLUMN_COMMENTS[name]}) for name in model.columns)
         )
@@ -102,13 +104,17 @@ class Warehouse:
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema_prefix}{schema} LOCATION {location}")
             self._created_schemas.add(schema)
 
+    def _refuse_managed(self, name: str) -> None:
+        """A managed table of the same name is someone else's, and replacing it would delete its files."""
+        table, catalog = self.qualified_name(name), self.spark.catalog
+        if catalog.tableExists(table) and catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} exists and is not an external table; it will not be replaced.")
+
     def _point_table(self, name: str, schema: StructType, path: str, comment: str, tags: dict[str, str]) -> None:
         self._create_schema(name)
         table = self.qualified_name(name)
         location = _quoted(filesystem.qualified(self.spark, path))
         if self.spark.catalog.tableExists(table):
-            if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{table} exists and is not an external table; it will not be replaced.")
             if self.spark.table(table).schema == schema:
                 self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
                 self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({_properties(tags)})")

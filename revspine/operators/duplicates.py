@@ -1,4 +1,4 @@
-"""Finding repeated keys without shuffling the many rows that are not repeated."""
+"""Finding repeated keys without grouping the many rows that are not repeated."""
 
 from collections.abc import Sequence
 
@@ -12,8 +12,9 @@ from revspine.workspace import materialize
 def split_repeated(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Split ``rows`` into those whose key is certainly unique and those whose key may repeat.
 
-    Only a 64-bit hash of each key is shuffled. A collision merely sends a unique row to the
-    second frame, so results are exact as long as the caller groups that by the real key.
+    Repeats are found among 64-bit hashes of the keys; while they are few enough to broadcast, the
+    rows themselves are not shuffled. A collision merely sends a unique row to the second frame,
+    so results are exact as long as the caller groups that by the real key.
     """
     hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
     repeated = hashed.groupBy("_key_hash").count().where(F.col("count") > 1).select("_key_hash")

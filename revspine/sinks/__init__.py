@@ -1 +1 @@
-"""Where results go: restart-safe Parquet tables, CSV exports and shared scratch space."""
+"""Where results go: restart-safe Parquet tables and CSV exports."""

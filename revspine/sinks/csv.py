@@ -26,7 +26,11 @@ def export_csv(rows: DataFrame, folder: str) -> str:
     Sorted rows keep their order across the part files, taken by name.
     """
     exports = VersionedFolder(rows.sparkSession, folder)
-    fine = (f.name for f in rows.schema if isinstance(f.dataType, DecimalType) and f.dataType.scale > _MAX_PLAIN_SCALE)
-    plain = rows.withColumns({name: rows[name].try_cast("string") for name in fine})
-    exports.save(plain.write.options(**_WRITE_OPTIONS).csv)
+    exports.save(_with_plain_decimals(rows).write.options(**_WRITE_OPTIONS).csv)
     return exports.latest().path
+
+
+def _with_plain_decimals(rows: DataFrame) -> DataFrame:
+    decimals = (field for field in rows.schema if isinstance(field.dataType, DecimalType))
+    names = (field.name for field in decimals if field.dataType.scale > _MAX_PLAIN_SCALE)
+    return rows.withColumns({name: rows[name].try_cast("string") for name in names})

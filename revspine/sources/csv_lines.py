@@ -4,7 +4,7 @@
 lines are split with regular expressions, still inside the JVM.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revspine.operators.frames import union_all, with_columns_once
@@ -20,6 +20,11 @@ LINEAGE = ("line_id", "file_name", "line_no")
 # An RFC 4180 field: quoted with inner quotes doubled, or free of quotes and commas.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
+# A record and its line end. Only a well-quoted record may span lines, so that a stray quote
+# spoils its own line and not the rest of the file.
+_FIELD_IN_FILE = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+_RECORD = rf"(?!\z)({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+|[^\n]*?)(?:\r?\n|\z)"
+
 # The text of a field, or null if it is empty.
 _UNQUOTED = """
     CASE WHEN {field} IN ('', '""') THEN NULL
@@ -28,6 +33,19 @@ _UNQUOTED = """
 """
 
 
+def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """The files ``<folder>/<table>/<file>`` as numbered lines. Each is read whole, so keep them to some megabytes."""
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    file_name = F.substring_index("_metadata.file_path", "/", -2).alias("file_name")
+    return files.select(file_name, F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD)))).selectExpr(
+        "xxhash64(file_name, pos) AS line_id",
+        "substring_index(file_name, '/', 1) AS table_name",
+        "file_name",
+        "pos + 1 AS line_no",
+        "col AS line",
+    )
+
+
 def accepted_records(lines: DataFrame, table: str) -> DataFrame:
     """The typed records of one raw table, each with its lineage."""
     return _accepted(_parse(_records(lines), table), table)

@@ -1,26 +1,29 @@
 """A folder of input tables.
 
-Each is ``<name>.parquet``, a file or a folder of files. A raw table may be ``<name>.csv`` instead.
+Each is ``<name>.parquet``, a file or a folder of files. Failing that, a raw table is read from
+``<name>.csv``, and ``csv_lines`` from the files in ``deliveries/<raw table>/``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from revspine import filesystem
 from revspine.sources.csv_files import read_csv_files
-from revspine.sources.schemas import RAW_SCHEMAS, SCHEMAS
+from revspine.sources.csv_lines import read_delivery
+from revspine.sources.schemas import FEED_SCHEMAS, RAW_SCHEMAS, SCHEMAS
 
 
 def source_path(spark: SparkSession, source_dir: str, name: str) -> str:
     """Where the input table ``name`` lies; Parquet is preferred to CSV."""
-    parquet, csv = f"{source_dir}/{name}.parquet", f"{source_dir}/{name}.csv"
-    if name in RAW_SCHEMAS and filesystem.exists(spark, csv) and not filesystem.exists(spark, parquet):
-        return csv
-    return parquet
+    parquet = f"{source_dir}/{name}.parquet"
+    if name in FEED_SCHEMAS or filesystem.exists(spark, parquet):
+        return parquet
+    text = f"{source_dir}/{name}.csv" if name in RAW_SCHEMAS else f"{source_dir}/deliveries"
+    return text if filesystem.exists(spark, text) else parquet
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read a raw table, change feed or CSV delivery with its declared schema."""
     path = source_path(spark, source_dir, name)
-    if path.endswith(".csv"):
-        return read_csv_files(spark, path, SCHEMAS[name])
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    if path.endswith(".parquet"):
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return read_csv_files(spark, path, SCHEMAS[name]) if name in RAW_SCHEMAS else read_delivery(spark, path)

@@ -1,5 +1,6 @@
 """What the builds publish, and what a stop or a bad load leaves behind."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -75,6 +76,19 @@ def test_readers_see_the_old_table_until_a_rebuild_is_whole(spark, tmp_path):
     assert rows_of(spark.table("marts.dim_account"), "account_id") == [("new",)]
 
 
+def test_a_table_is_redeclared_when_its_columns_change_but_a_managed_one_is_left_alone(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), schema_prefix="redeclared_")
+    rows = spark.sql("SELECT 'A' AS account_id, 'US' AS country_code")
+    for columns in (("account_id",), ("account_id", "country_code")):
+        warehouse.publish_table(replace(gold.DIM_ACCOUNT, columns=columns), rows)
+    assert rows_of(warehouse["dim_account"]) == [("A", "US")]
+
+    rows.write.saveAsTable(warehouse.qualified_name("fct_invoice"))
+    with pytest.raises(ValueError, match="not an external table"):
+        warehouse.publish_table(replace(gold.FCT_INVOICE, columns=("account_id",)), rows)
+    assert not warehouse.storage("fct_invoice").exists()
+
+
 def test_a_trial_run_does_not_replace_a_published_table(spark, odd_dir, tmp_path):
     jobs.dim_account(spark, write_sources(tmp_path / "in", raw_accounts=[{"account_id": "kept"}]), str(tmp_path))
     jobs.dim_account(spark, odd_dir)

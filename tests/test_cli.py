@@ -1,5 +1,8 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from revspine.cli import main
@@ -13,6 +16,11 @@ def test_help_lists_every_job(capsys):
     assert set(JOBS) <= set(capsys.readouterr().out.split())
 
 
+def test_the_documentation_lists_every_job():
+    listed = re.findall(r"^\| `(\w+)`", (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(), re.MULTILINE)
+    assert listed == list(JOBS)
+
+
 def test_a_result_can_be_saved_as_parquet_and_csv(spark, small_dir, tmp_path, capsys):
     targets = ["--to-parquet", f"{tmp_path}/table", "--to-csv", f"{tmp_path}/csv"]
     assert main(["mrr_bridge", "--source-dir", small_dir, "--as-of", "2025-06-15", *targets]) == 0

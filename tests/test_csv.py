@@ -70,6 +70,28 @@ def test_a_malformed_file_stops_the_load_and_keeps_the_old_table(spark, tmp_path
     assert rows_of(SnapshotTable(spark, f"{tmp_path}/{RATES}").read()) == [(date(2024, 1, 1), "GBP", 3)]
 
 
+def test_delivered_files_are_split_into_records_and_a_stray_quote_spoils_only_its_line(spark, tmp_path):
+    files = {
+        "raw_accounts/a.csv": 'header\r\nA,"two\nlines",us,,active\r\n\r\nB,"open,us,,active\r\nC,"x",us,,trial',
+        "raw_accounts/b.csv": "header\nD,,,soon,\n",
+        "refunds/a.csv": "header\n1,2\n",
+    }
+    for name, text in files.items():
+        path = tmp_path / "deliveries" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(text.encode())
+    tables = load_delivery(read_source(spark, str(tmp_path), "csv_lines"), str(tmp_path / "out"))
+    assert rows_of(tables["raw_accounts"], "line_no", "account_name", "status") == [
+        (2, "two\nlines", "active"),
+        (5, "x", "trial"),
+    ]
+    assert rows_of(tables["quarantine"], "file_name", "line", "reason") == [
+        ("raw_accounts/a.csv", 'B,"open,us,,active', "structure"),
+        ("raw_accounts/b.csv", "D,,,soon,", "value"),
+        ("refunds/a.csv", "1,2", "structure"),
+    ]
+
+
 def test_very_long_lines_are_parsed_whole(spark):
     name = '",' * 100_000
     texts = ['A,"' + name.replace('"', '""') + '",us,,active', '"",' * 100_000]
