@@ -19,7 +19,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
-            # Plan descriptions and checksum files take much of the time on tiny tables.
+            # Compiling, plan descriptions and checksum files take much of the time on tiny tables.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
             "spark.sql.ui.explainMode": "simple",
             "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
