@@ -6,25 +6,25 @@ from pyspark.sql import SparkSession
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme, as a catalog needs it."""
-    files, location = _resolve(spark, path)
+    files, location = resolve(spark, path)
     return files.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    files, location = _resolve(spark, path)
+    files, location = resolve(spark, path)
     return files.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether an existing path is a folder and not a file."""
-    files, location = _resolve(spark, path)
+    files, location = resolve(spark, path)
     return files.getFileStatus(location).isDirectory()
 
 
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if the folder is missing."""
-    files, location = _resolve(spark, path)
+    files, location = resolve(spark, path)
     if not files.exists(location):
         return []
     return sorted(status.getPath().getName() for status in files.listStatus(location))
@@ -32,10 +32,11 @@ def children(spark: SparkSession, path: str) -> list[str]:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it exists."""
-    files, location = _resolve(spark, path)
+    files, location = resolve(spark, path)
     files.createNewFile(location)
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the path in Hadoop's form."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revspine import filesystem
+from revspine.session import with_settings
+
+# A written table makes the shuffles behind it useless; otherwise they stay until a garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -41,3 +48,32 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = new_folder(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+class Scratch:
+    """The intermediate tables of one computation, in a new folder that is removed when the ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._purpose = purpose
+        self._folder = new_folder(spark, f"{purpose}-steps")
+        self._numbers = count(1)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        files, folder = filesystem.resolve(self._spark, self._folder)
+        files.delete(folder, True)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, for rows that are needed only inside the block."""
+        path = f"{self._folder}/{next(self._numbers)}"
+        with with_settings(self._spark, _RELEASE_SHUFFLES):
+            rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """Store rows so that they outlive the block."""
+        with with_settings(self._spark, _RELEASE_SHUFFLES):
+            return materialize(rows, self._purpose)
