@@ -63,8 +63,11 @@ def out_of_fold(features: Features, is_positive: np.ndarray, fold: np.ndarray, p
 def _fit(features: Features, is_positive: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
     """Logistic regression with an L1 penalty on the rows that count, by accelerated proximal gradient steps.
 
-    Each weight has a step size of its own, from a bound on the curvature, so rare words learn as fast as common ones.
+    Positive rows weigh as much in all as negative ones, however rare they are. Each weight has a step
+    size of its own, from a bound on the curvature, so rare words learn as fast as common ones.
     """
+    positives = np.sum(counts * is_positive)
+    counts = counts * np.where(is_positive, max((np.sum(counts) - positives) / max(positives, 1), 1), 1)
     curvature = features.transposed_times(counts * features.times(np.ones(features.width))) / 4
     step = 1 / np.maximum(curvature, 1e-9)
     weights = ahead = np.zeros(features.width)

@@ -1,9 +1,9 @@
 """Scoring texts for categories of toxicity with a classifier chain.
 
-Training draws a bounded sample of the labelled documents. Spark counts its words and picks the
-cues: those that are clearly more common within a category than outside it. The chain (see
-``classifier_chain``) is fitted on which cues a text holds and on its length. One insult counts the
-same in a long text as in a short one. Scoring reads every word of every text and shuffles nothing.
+Training draws a bounded sample of the labelled documents. Spark counts its words and word stems
+and picks the cues: those that are clearly more common within a category than outside it. The chain
+(see ``classifier_chain``) is fitted on which cues a text holds and on its length, so a long text
+does not dilute an insult. Scoring reads every word of every text and shuffles nothing.
 """
 
 import logging
@@ -32,8 +32,11 @@ THRESHOLD = 0.5
 _WORD_BYTES = bytes(byte >= 0x80 or bytes([byte]).isalnum() for byte in range(256))
 _OTHER_SYMBOLS = r"[^\x00-\x7F\pL\pM\pN]+"
 
-# The G statistic that a word must reach to be a cue: significant at one per cent.
-_LEAST_EVIDENCE = 6.63
+# Stems let the forms of a word share their evidence.
+_STEM_BYTES = 6
+
+# The G statistic that a word must reach to be a cue: significant at one in a thousand.
+_LEAST_EVIDENCE = 10.83
 
 _CHUNK_BYTES = 1 << 20
 
@@ -67,7 +70,7 @@ def train_toxicity(
     max_examples: int = 30_000,
     max_cues: int = 2_000,
     folds: int = 3,
-    penalty: float = 0.2,
+    penalty: float = 2.0,
 ) -> ToxicityModel:
     """Fit a chain over ``categories``, columns of ``labels`` that hold 0 or 1, in that order.
 
@@ -88,7 +91,7 @@ def train_toxicity(
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 found, word_counts = _cues_in(batch["text"], cues)
-                yield pa.record_batch({"draw": batch["draw"], "flags": batch["flags"], "cues": found, "words": word_counts})
+                yield batch.drop_columns("text").append_column("cues", found).append_column("words", word_counts)
 
         drawn = examples.select(F.xxhash64("text").alias("draw"), F.array(*flags).alias("flags"), "text")
         described = drawn.mapInArrow(describe, "draw long, flags array<boolean>, cues array<int>, words long")
@@ -98,7 +101,8 @@ def train_toxicity(
         _log.warning("No labelled document was found, so the toxicity model rejects nothing.")
     features = _features(rows["cues"].combine_chunks(), rows["words"].to_numpy(), len(cues))
     answers = np.array(rows["flags"].to_pylist(), dtype=float).reshape(len(rows), len(categories))
-    return ToxicityModel(tuple(categories), cues, fit_chain(features, answers, rows["draw"].to_numpy() % folds, penalty))
+    chain = fit_chain(features, answers, rows["draw"].to_numpy() % folds, penalty)
+    return ToxicityModel(tuple(categories), cues, chain)
 
 
 def drop_toxic(
@@ -149,7 +153,8 @@ def _evidence(flagged: Column, texts: Column, all_flagged: int, all_texts: int)
 
 def _words_in(texts: pa.Array) -> Iterator[Words]:
     for chunk in chunks([pa.record_batch({"text": texts})], "text", _CHUNK_BYTES):
-        yield split_words(pc.replace_substring_regex(pc.utf8_lower(chunk["text"]), _OTHER_SYMBOLS, " "), _WORD_BYTES)
+        lowered = pc.replace_substring_regex(pc.utf8_lower(chunk["text"]), _OTHER_SYMBOLS, " ")
+        yield split_words(lowered, _WORD_BYTES, _STEM_BYTES)
 
 
 def _cues_in(texts: pa.Array, cues: np.ndarray) -> tuple[pa.ListArray, np.ndarray]:
@@ -160,7 +165,7 @@ def _cues_in(texts: pa.Array, cues: np.ndarray) -> tuple[pa.ListArray, np.ndarra
         hit = np.flatnonzero(cue >= 0)
         text, cue = np.divmod(np.unique((words.bounds.searchsorted(hit, "right") - 1) << 32 | cue[hit]), 2**32)
         found.append(lists(text.searchsorted(np.arange(len(words.bounds))), cue.astype(np.int32)))
-        word_counts.append(np.diff(words.bounds))
+        word_counts.append(np.diff(words.bounds) // 2)
     return pa.chunked_array(found, pa.list_(pa.int32())).combine_chunks(), np.concatenate(word_counts)
 
 
