@@ -14,7 +14,9 @@ _BLOCK_TAGS = _HEADINGS.union(
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY_SIBLING = frozenset("dd dt li td th tr".split())
-_UNSEEN_TAGS = frozenset("audio canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN_TAGS = frozenset(
+    "audio canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _FURNITURE_TAGS = frozenset("aside button dialog footer menu nav".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 
@@ -27,6 +29,9 @@ _FURNITURE_WORDS = frozenset(
 _DESCRIBING_WORDS = frozenset("category has layout no tag with without".split())
 _ARTICLE_NAME = re.compile(r"(article|content|entry|main|post|story)([-_]*(body|content|text))?")
 
+# Eight digits are already beyond Unicode, and Python refuses to convert thousands of them.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 
 class Zone(Enum):
     """What the enclosing elements say about a piece of text."""
@@ -61,7 +66,7 @@ def blocks_of(html: str) -> list[Block]:
     """The visible blocks of a page, in order. Unclosed and stray tags are tolerated, as in a browser."""
     reader = _BlockReader()
     # Browsers treat marked sections as comments, while the parser rejects those that it does not know.
-    reader.feed(html.replace("<![", "<!-["))
+    reader.feed(_DECIMAL_REFERENCE.sub(r"&#\1", html).replace("<![", "<!-["))
     reader.close()
     reader.end_block()
     return reader.blocks
@@ -107,7 +112,8 @@ class _BlockReader(HTMLParser):
     def end_block(self) -> None:
         element = self._open[-1]
         if self._parts and element.block_zone is not Zone.UNSEEN and (text := " ".join("".join(self._parts).split())):
-            self.blocks.append(Block(text, self._linked / len(text), element.block_tag in _HEADINGS, element.block_zone))
+            is_heading = element.block_tag in _HEADINGS
+            self.blocks.append(Block(text, self._linked / len(text), is_heading, element.block_zone))
         self._parts, self._linked, self._after_break = [], 0, False
 
     def _line_break(self) -> None:

@@ -34,7 +34,7 @@ STOP_WORDS = frozenset(
 
 
 class Label(Enum):
-    """What is known about a block. ``GOOD`` and ``BAD`` are decided."""
+    """What is known about a block."""
 
     GOOD = auto()
     BAD = auto()
@@ -42,29 +42,33 @@ class Label(Enum):
     SHORT = auto()
 
 
+_DECIDED = Label.GOOD, Label.BAD
+
+
 @dataclass(frozen=True)
 class BlockRules:
-    """The thresholds of the first pass. Lengths are in characters, and densities are shares of a block."""
+    """The thresholds of the rules. Lengths are in characters, and densities are shares of a block."""
 
     short_length: int = 70
     prose_length: int = 150
-    max_link_density: float = 0.5
+    max_link_density: float = 0.45
     low_stop_density: float = 0.1
     prose_stop_density: float = 0.18
+    least_article_share: float = 0.2
     stop_words: frozenset[str] = STOP_WORDS
 
     def extract(self, html: str) -> str:
         """The good blocks of a page, in order, one per line."""
         blocks = [block for block in blocks_of(html) if block.zone in (Zone.PAGE, Zone.ARTICLE)]
-        kept: dict[Zone, list[Block]] = {Zone.PAGE: [], Zone.ARTICLE: []}
-        in_order = []
-        for zone, run in groupby(blocks, key=lambda block: block.zone):
-            good = list(self._good(list(run), edge=Label.GOOD if zone is Zone.ARTICLE else Label.BAD))
-            kept[zone] += good
-            in_order += good
+        good = [
+            block
+            for zone, run in groupby(blocks, key=lambda block: block.zone)
+            for block in self._good(list(run), edge=Label.GOOD if zone is Zone.ARTICLE else Label.BAD)
+        ]
+        everything = "\n".join(block.text for block in good)
+        article = "\n".join(block.text for block in good if block.zone is Zone.ARTICLE)
         # Prose beside a marked article is not part of it, unless so little is marked that the mark is a mistake.
-        inside, beside = (sum(len(block.text) for block in kept[zone]) for zone in (Zone.ARTICLE, Zone.PAGE))
-        return "\n".join(block.text for block in (in_order if beside > 4 * inside else kept[Zone.ARTICLE]))
+        return article if len(article) >= self.least_article_share * len(everything) else everything
 
     def judge(self, block: Block) -> Label:
         """The first pass: a block's label without regard to its neighbours."""
@@ -114,7 +118,7 @@ def _good_neighbours(labels: Sequence[Label], edge: Label) -> tuple[list[bool],
     """For each block, whether the nearest decided block before it is good, and the same after it."""
 
     def nearest_is_good(ordered: Sequence[Label]) -> list[bool]:
-        decided = accumulate(ordered, lambda last, label: label if label in (Label.GOOD, Label.BAD) else last, initial=edge)
+        decided = accumulate(ordered, lambda last, label: label if label in _DECIDED else last, initial=edge)
         return [label is Label.GOOD for label in decided][:-1]
 
     return nearest_is_good(labels), nearest_is_good(labels[::-1])[::-1]
