@@ -41,7 +41,8 @@ WITH
             unnest([array_to_string(words[i:i + 19], ' ') FOR i IN generate_series(1, len(words))]) AS passage
         FROM split),
     judged AS (
-        SELECT *, place + 19 <= n_words AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS repeats
+        SELECT *,
+            place + 19 <= n_words AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS repeats
         FROM placed),
     covered AS (
         SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed FROM judged)

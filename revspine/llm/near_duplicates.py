@@ -86,7 +86,7 @@ def _originals(sketches: DataFrame) -> DataFrame:
 def _shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """``doc_id``, ``band``, ``bucket`` and the bucket's smallest id as ``pivot``, for buckets of two or more."""
     size = similarity.band_width * hyperminhash.REGISTER.itemsize
-    keys = [F.xxhash64(F.lit(band), F.substring("registers", band * size + 1, size)) for band in range(similarity.bands)]
+    keys = [F.xxhash64(F.lit(n), F.substring("registers", n * size + 1, size)) for n in range(similarity.bands)]
     entries = sketches.select("doc_id", F.posexplode(F.array(*keys)).alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
     return lookup(entries, buckets.where(F.col("size") > 1).drop("size"), ["bucket"], "inner")
@@ -94,11 +94,9 @@ def _shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _around_pivots(members: DataFrame) -> DataFrame:
     """One group per pivot, which probes the members of all its buckets."""
-    return (
-        members.select(F.col("pivot").alias("group"), "doc_id")
-        .distinct()
-        .withColumns({"band": F.lit(ANY_BAND), "component": F.col("doc_id"), "probes": F.col("doc_id") == F.col("group")})
-    )
+    doc_id = F.col("doc_id")
+    groups = members.select(F.col("pivot").alias("group"), doc_id).distinct()
+    return groups.withColumns({"band": F.lit(ANY_BAND), "component": doc_id, "probes": doc_id == F.col("group")})
 
 
 def _divided_buckets(members: DataFrame) -> DataFrame:
