@@ -8,6 +8,7 @@ texts. Nothing is shuffled. The vocabulary file is read where the job is started
 import json
 import re
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from revspine.llm.arrays import bounds_of, chunks, lengths, lists
@@ -30,7 +31,10 @@ _BYTE_OF = dict(zip(_PRINTABLE, _PRINTABLE)) | dict(enumerate(sorted({*range(256
 _PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]*[.,;:!?]*$"
 _PLAIN_MARKS = ".,;:!?"
 
-_DECODED_AT_ONCE = 1 << 19
+# The forms in which an encoding can be returned.
+_OUTPUTS = {"n_tokens": "long", "token_ids": "array<int>", "packed_ids": "binary", "decoded": "string"}
+
+_TOKENS_AT_ONCE = 1 << 18
 
 
 class Vocabulary:
@@ -90,7 +94,7 @@ class Vocabulary:
             for part in self._parts(word)
         ]
         other_places, other_pieces, special = zip(*parts) if parts else ((), (), ())
-        pieces = pa.concat_arrays([letters.cast(pa.binary()), marks.cast(pa.binary()), pa.array(other_pieces, pa.binary())])
+        pieces = pa.concat_arrays([part.cast(pa.binary()) for part in (letters, marks, pa.array(other_pieces))])
         owner = np.concatenate((np.tile(np.flatnonzero(is_plain), 2), np.array(other_places, dtype=np.int64)))
 
         distinct = pieces.dictionary_encode()
@@ -127,22 +131,31 @@ def encode(
     vocabulary: Vocabulary,
     text_column: str = "text",
     keep: Sequence[str] = ("doc_id",),
-    chunk_bytes: int = 16 << 20,
+    outputs: Sequence[str] = ("token_ids",),
+    chunk_bytes: int = 8 << 20,
 ) -> DataFrame:
-    """The columns in ``keep`` and ``token_ids``, the encoding of the whole text, for every row.
+    """The columns in ``keep`` and the encoding of the whole text, for every row.
+
+    ``outputs`` chooses among ``n_tokens``, ``token_ids``, ``packed_ids`` (the ids as little-endian 32-bit
+    numbers, as training code reads them) and ``decoded``, the text that the ids give back.
 
     No special token is added, but one that a text spells out is encoded as such. A null or blank text
     gives no tokens. Repeated rows and rows without an id are encoded like any other. A task holds
     ``chunk_bytes`` of text at a time, or one text if that is longer.
     """
-    rows = docs.select(*(name for name in keep if name != "token_ids"), valid_text(text_column).alias("token_ids"))
+    added = StructType.fromDDL(", ".join(f"{name} {_OUTPUTS[name]}" for name in outputs))
+    text = outputs[0]
 
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "token_ids", chunk_bytes):
-            yield chunk.drop_columns("token_ids").append_column("token_ids", vocabulary.encode(chunk["token_ids"]))
+        for chunk in chunks(batches, text, chunk_bytes):
+            encoded = chunk.drop_columns(text).append_column(text, vocabulary.encode(chunk[text]))
+            for part in chunks([encoded], text, _TOKENS_AT_ONCE):
+                forms = [_in_form(name, part[text], vocabulary) for name in outputs]
+                yield pa.record_batch([*part.columns[:-1], *forms], [*part.schema.names[:-1], *outputs])
 
-    encoded = StructField("token_ids", ArrayType(IntegerType()))
-    return rows.mapInArrow(encode_partition, StructType([*rows.schema.fields[:-1], encoded]))
+    # The text travels under the name of an output, which no kept column has.
+    rows = docs.select(*(name for name in keep if name not in outputs), valid_text(text_column).alias(text))
+    return rows.mapInArrow(encode_partition, StructType([*rows.schema.fields[:-1], *added]))
 
 
 def decoded(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -150,12 +163,21 @@ def decoded(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        parts = chunks([pa.record_batch({"ids": ids})], "ids", _DECODED_AT_ONCE)
+        parts = chunks([pa.record_batch({"ids": ids})], "ids", _TOKENS_AT_ONCE)
         return pa.chunked_array([vocabulary.decode(part["ids"]) for part in parts], pa.string()).combine_chunks()
 
     return decode(token_ids)
 
 
+def _in_form(output: str, token_ids: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
+    if output == "n_tokens":
+        return pa.array(lengths(token_ids), pa.int64())
+    if output == "packed_ids":
+        ids = token_ids.flatten().to_numpy().astype("<u4")
+        return pa.array([ids[start:stop].tobytes() for start, stop in pairwise(bounds_of(lengths(token_ids)))])
+    return vocabulary.decode(token_ids) if output == "decoded" else token_ids
+
+
 def _concatenated(parts: pa.ListArray, choice: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """One list per group of ``choice``: the chosen lists of ``parts``, end to end."""
     chosen = parts.take(choice)

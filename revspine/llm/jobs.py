@@ -1,17 +1,13 @@
 """Corpus jobs. Each applies one operator, with its production settings, to a whole table in ``source_dir``."""
 
-import hashlib
 import os
 from datetime import date, datetime, time
-from itertools import pairwise
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revspine.defaults import AS_OF
 from revspine.llm import bpe, mixing
-from revspine.llm.arrays import bounds_of, lengths
 from revspine.llm.corpus import read_table, text_bytes
 from revspine.llm.exact_duplicates import exact_duplicates
 from revspine.llm.html_text import main_text
@@ -46,13 +42,10 @@ def mix_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def tokenize_documents(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and give its number of tokens and the digests of both results."""
-    vocabulary = standard_vocabulary(tokenizer_dir)
-    return bpe.encode(read_table(spark, source_dir, "documents"), vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        _ids_sha256("token_ids").alias("ids_sha256"),
-        F.sha2(bpe.decoded("token_ids", vocabulary), 256).alias("decoded_sha256"),
-    )
+    docs, vocabulary = read_table(spark, source_dir, "documents"), standard_vocabulary(tokenizer_dir)
+    encoded = bpe.encode(docs, vocabulary, outputs=["n_tokens", "packed_ids", "decoded"])
+    digests = F.sha2("packed_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    return encoded.select("doc_id", "n_tokens", *digests)
 
 
 def shard_documents(spark: SparkSession, source_dir: str, shard_count: int = 8) -> DataFrame:
@@ -123,15 +116,3 @@ def standard_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel
 def standard_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     """The vocabulary of 49,408 tokens in ``tokenizer_dir``, or else in the folder that ``TOKENIZER_DIR`` names."""
     return bpe.Vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-
-
-def _ids_sha256(column: str) -> Column:
-    """The digest of token ids written as little-endian 32-bit numbers."""
-
-    @F.arrow_udf("string")
-    def digest(token_ids: pa.Array) -> pa.Array:
-        ids = token_ids.flatten().to_numpy().astype("<i4", copy=False)
-        spans = pairwise(bounds_of(lengths(token_ids)))
-        return pa.array([hashlib.sha256(ids[start:stop]).hexdigest() for start, stop in spans], pa.string())
-
-    return digest(column)

@@ -57,7 +57,7 @@ class _PairIndex:
         self._rank_at = np.full(len(symbols), _NONE, dtype=np.int32)
 
         everywhere = np.arange(len(symbols), dtype=np.int32)
-        edges = np.unique(bounds)
+        edges = bounds[run_bounds(bounds)[:-1]]
         self._before, self._after = everywhere - 1, everywhere + 1
         self._before[edges[:-1]] = self._after[edges[1:] - 1] = _NONE
         for part in np.array_split(everywhere, len(symbols) // 2**19 + 1):
