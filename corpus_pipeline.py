@@ -5,7 +5,6 @@ tables. All but the last return the columns that they were given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from revspine.llm import bpe, mixing
 from revspine.llm.corpus import keep_listed, read_table
@@ -39,10 +38,8 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's token ids, their number and the text that they decode to. A null text has no tokens."""
-    vocabulary = standard_vocabulary()
-    return bpe.encode(docs, vocabulary, keep=["doc_id", "source"]).withColumns(
-        {"n_tokens": F.size("token_ids").cast("long"), "decoded": bpe.decoded("token_ids", vocabulary)}
-    )
+    outputs = "n_tokens", "token_ids", "decoded"
+    return bpe.encode(docs, standard_vocabulary(), keep=["doc_id", "source"], outputs=outputs)
 
 
 STAGES = [
