@@ -8,7 +8,7 @@ from revspine.concurrency import map_concurrently
 from revspine.operators.joins import lookup
 from revspine.sinks.tables import AppendTable, SnapshotTable
 from revspine.sources.csv_files import read_csv_files
-from revspine.sources.csv_lines import sort_delivery
+from revspine.sources.csv_lines import IDENTITY, sort_delivery
 from revspine.sources.schemas import RAW_SCHEMAS
 
 
@@ -30,7 +30,8 @@ def load_delivery(lines: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Add delivered lines to the raw tables and the quarantine under ``folder``; return all four.
 
     Each table takes only the lines that it does not hold yet, in one all-or-nothing write. So
-    delivering a file again, or rerunning after a stop, adds no row twice.
+    delivering a file again, or rerunning after a stop, adds no row twice, while new lines under a
+    known file name are all taken.
     """
     spark = lines.sparkSession
     destined = sort_delivery(lines)
@@ -39,7 +40,7 @@ def load_delivery(lines: DataFrame, folder: str) -> dict[str, DataFrame]:
         table, rows = AppendTable(spark, f"{folder}/{name}"), destined[name]
         if table.exists():
             redelivered = lookup(table.read(), lines.select("file_name").distinct(), ["file_name"], "left_semi")
-            rows = rows.join(redelivered, ["file_name", "line_no"], "left_anti").select(*rows.columns)
+            rows = rows.join(redelivered, IDENTITY, "left_anti").select(*rows.columns)
         table.append(rows)
         return table.read()
 

@@ -9,6 +9,8 @@ _WRITE_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    # Left alone, this is the NUL character, which would be lost before a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

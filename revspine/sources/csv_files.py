@@ -11,6 +11,7 @@ _READ_OPTIONS = {
     "enforceSchema": "false",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "mode": "FAILFAST",
     "unescapedQuoteHandling": "RAISE_ERROR",

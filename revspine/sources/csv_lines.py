@@ -14,8 +14,11 @@ from revspine.sources.schemas import RAW_SCHEMAS, TEXT
 DELIVERED_TABLES = ("raw_accounts", "raw_subscriptions", "raw_invoices")
 QUARANTINE = "quarantine"
 
+# What makes a line the same as one delivered before. File names are used again, so its text is part of that.
+IDENTITY = ["file_name", "line_no", "line_hash"]
+
 # The columns that tie a loaded record to the line it came from.
-LINEAGE = ("line_id", "file_name", "line_no")
+LINEAGE = ("line_id", *IDENTITY)
 
 # An RFC 4180 field: quoted with inner quotes doubled, or free of quotes and commas.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
@@ -38,7 +41,7 @@ def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
     file_name = F.substring_index("_metadata.file_path", "/", -2).alias("file_name")
     return files.select(file_name, F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD)))).selectExpr(
-        "xxhash64(file_name, pos) AS line_id",
+        "xxhash64(file_name, pos, col) AS line_id",
         "substring_index(file_name, '/', 1) AS table_name",
         "file_name",
         "pos + 1 AS line_no",
@@ -60,7 +63,7 @@ def sort_delivery(lines: DataFrame) -> dict[str, DataFrame]:
     records = _records(lines)
     parsed = {table: _parse(records, table) for table in DELIVERED_TABLES}
     rejected = [
-        rows.where("reason IS NOT NULL").select(*lines.columns, "reason", "column_name") for rows in parsed.values()
+        rows.where("reason IS NOT NULL").select(*records.columns, "reason", "column_name") for rows in parsed.values()
     ]
     strays = records.where(~F.col("table_name").isin(*DELIVERED_TABLES)).withColumn("reason", F.lit("structure"))
     accepted = {table: _accepted(rows, table) for table, rows in parsed.items()}
@@ -68,7 +71,8 @@ def sort_delivery(lines: DataFrame) -> dict[str, DataFrame]:
 
 
 def _records(lines: DataFrame) -> DataFrame:
-    return lines.where("line_no <> 1 AND line <> ''")
+    line_hash = F.unhex(F.sha2(F.concat_ws("\n", "table_name", "line"), 256))
+    return lines.where("line_no <> 1 AND line <> ''").withColumn("line_hash", line_hash)
 
 
 def _accepted(parsed: DataFrame, table: str) -> DataFrame:

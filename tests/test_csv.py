@@ -30,6 +30,7 @@ def test_round_trip_changes_nothing_but_empty_text(spark, odd_dir, tmp_path, nam
 
 def test_awkward_text_survives_in_every_position(spark, tmp_path):
     texts = [*filter(None, NAMES), '""', ",", "\n", "\r", "\0", "\0start", "\ufeffmark", '"a"b', 'a,"', None]
+    texts += ['\0"', '"\0"', 'a\0\0"b', ",\0"]
     rows = frame(spark, "raw_accounts", [dict.fromkeys(("account_id", "country", "status"), text) for text in texts])
     assert rows_of(round_trip(rows, tmp_path)) == rows_of(rows)
 
@@ -92,6 +93,17 @@ def test_delivered_files_are_split_into_records_and_a_stray_quote_spoils_only_it
     ]
 
 
+def test_new_text_under_a_known_file_name_is_loaded_or_rejected_once(spark, tmp_path):
+    path = tmp_path / "deliveries" / "raw_accounts" / "accounts.csv"
+    path.parent.mkdir(parents=True)
+    for text in ("header\nA,,,,\nbad", "header\nB,,,,\nworse", "header\nB,,,,\nworse"):
+        path.write_text(text)
+        tables = load_delivery(read_source(spark, str(tmp_path), "csv_lines"), str(tmp_path / "out"))
+    assert rows_of(tables["raw_accounts"], "account_id", "line_no") == [("A", 2), ("B", 2)]
+    assert rows_of(tables["quarantine"], "line") == [("bad",), ("worse",)]
+    assert len({row for table in tables.values() for row in rows_of(table, "line_id")}) == 4
+
+
 def test_very_long_lines_are_parsed_whole(spark):
     name = '",' * 100_000
     texts = ['A,"' + name.replace('"', '""') + '",us,,active', '"",' * 100_000]
