@@ -90,12 +90,12 @@ def change_causes(subscriptions: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def committed_mrr(subscriptions: DataFrame, as_of: date, months_ahead: int = 12) -> DataFrame:
-    """MRR per plan at this and the coming month ends, if only the starts and ends on record happen."""
+def committed_mrr(subscriptions: DataFrame, as_of: date, month_count: int = 12) -> DataFrame:
+    """MRR per plan at the next month ends, this month's first, if only the starts and ends on record happen."""
     mrr = F.col("mrr_amount")
     amounts = {"committed_mrr": mrr, "under_notice_mrr": F.when(F.isnotnull("cancelled_at"), mrr)}
     plans = levels(month_spans(subscriptions), ["plan_name"], subscription_count=F.lit(1), **amounts)
-    return each_month(plans.where("subscription_count > 0"), month_start(as_of, months_ahead), since=as_of).select(
+    return each_month(plans.where("subscription_count > 0"), month_start(as_of, month_count - 1), since=as_of).select(
         "month_start", "plan_name", "subscription_count", *(F.col(name).cast(MRR_TOTAL) for name in amounts)
     )
 
