@@ -25,10 +25,15 @@ def usable_rates(rates: DataFrame) -> DataFrame:
     return daily_rates(rates.where(F.col("rate_to_usd") > 0))
 
 
+def at_carried_rate(invoices: DataFrame, rates: DataFrame) -> DataFrame:
+    """Add ``rate_date`` and ``rate_to_usd`` of the latest usable rate on or before each invoice's date."""
+    carried = latest_at_or_before(invoices, usable_rates(rates), ["currency"], "invoice_date", "rate_date")
+    return lookup(invoices, materialize(carried, "carried-rates"), ["currency", "invoice_date"])
+
+
 def with_carried_rate(invoices: DataFrame, rates: DataFrame) -> DataFrame:
     """Every invoice row in USD, at the latest usable rate on or before its date."""
-    carried = latest_at_or_before(invoices, usable_rates(rates), ["currency"], "invoice_date", "rate_date")
-    return lookup(invoices, materialize(carried, "carried-rates"), ["currency", "invoice_date"]).select(
+    return at_carried_rate(invoices, rates).select(
         "invoice_id",
         "currency",
         "invoice_date",

@@ -4,6 +4,9 @@ Every observation is compared with a baseline on a logarithmic scale: an invoice
 its subscription's price, a month's MRR with that of the month before. What is normal for that
 difference is learned per account, so a standing discount or a habit of resizing raises no alarm.
 
+An invoice is valued at the latest rate on or before its day. One without any such rate stays in its
+own currency, and its price is converted as that currency's invoices usually are.
+
 Differences are rounded to about a percent and counted, and it is this histogram that is scored.
 Its size per account is bounded, and only its few unusual entries are joined back to the rows.
 """
@@ -11,7 +14,10 @@ Its size per account is bounded, and only its few unusual entries are joined bac
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revspine.finance.currency import at_carried_rate
+from revspine.functions.money import to_usd
 from revspine.functions.nulls import present
+from revspine.functions.vocabulary import BASE_CURRENCY
 from revspine.operators.frames import union_all
 from revspine.operators.joins import lookup
 from revspine.workspace import materialize
@@ -31,16 +37,28 @@ _MIN_SPREAD = 0.05
 _ENTRY = ["kind", "account_id", "difference", "salt"]
 _SALTS = 256
 
+# Rows that agree in these are one invoice, whatever they say about its payment.
+_CHARGE = ["invoice_id", "account_id", "subscription_id", "invoice_date", "amount", "currency"]
+
+# With fewer invoices than this, a currency's usual ratio of amount to price could be that of the error itself.
+_LEAST_FOR_RATIO = 3
+
 
 def review_queue(
-    invoices: DataFrame, subscriptions: DataFrame, steps: DataFrame, threshold: float = REVIEW_THRESHOLD
+    invoices: DataFrame,
+    rates: DataFrame,
+    subscriptions: DataFrame,
+    steps: DataFrame,
+    threshold: float = REVIEW_THRESHOLD,
 ) -> DataFrame:
     """Score every observation, and rank all whose ``score`` reaches ``threshold``.
 
     The score is the distance from the account's norm in standard deviations. Equal scores share a rank.
+    ``observed`` and ``expected`` are in ``unit``. Only an invoice without an amount cannot be scored.
     """
-    stored = materialize(union_all([_invoice_observations(invoices, subscriptions), _mrr_jumps(steps)]), "observations")
-    observations = _with_fallback_baseline(stored).withColumn("difference", _difference())
+    charges = _invoice_observations(at_carried_rate(invoices, rates), subscriptions)
+    stored = materialize(union_all([charges, _mrr_jumps(steps)]), "observations")
+    observations = _with_fallback_baseline(_with_local_prices(stored)).withColumn("difference", _difference())
     scored = _scored(observations.groupBy(*_ENTRY).count(), _typical_square(stored))
     unusual = materialize(scored.where(F.col("score") >= threshold), "unusual")
 
@@ -54,20 +72,23 @@ def review_queue(
         "account_id",
         "invoice_id",
         "event_date",
-        F.round("observed_usd", 2).alias("observed_usd"),
-        F.round(F.sinh(F.asinh("baseline") + F.col("norm")), 2).alias("expected_usd"),
+        "unit",
+        F.round("observed", 2).alias("observed"),
+        F.round(F.sinh(F.asinh("baseline") + F.col("norm")), 2).alias("expected"),
         "score",
     )
 
 
 def _invoice_observations(invoices: DataFrame, subscriptions: DataFrame) -> DataFrame:
     prices = subscriptions.where("plan_price > 0").groupBy("subscription_id").agg(F.max("plan_price").alias("price"))
-    return lookup(invoices.where(present("amount_usd")), prices, ["subscription_id"]).selectExpr(
+    charges = invoices.where(present("amount")).select(*_CHARGE, to_usd().alias("amount_usd")).distinct()
+    return lookup(charges, prices, ["subscription_id"]).selectExpr(
         "'invoice' AS kind",
         "account_id",
         "invoice_id",
         "invoice_date AS event_date",
-        "double(amount_usd) AS observed_usd",
+        f"IF(amount_usd IS NULL, currency, '{BASE_CURRENCY}') AS unit",
+        "double(coalesce(amount_usd, amount)) AS observed",
         "double(price) AS baseline",
         f"pmod(hash(subscription_id), {_SALTS}) AS salt",
     )
@@ -80,25 +101,37 @@ def _mrr_jumps(steps: DataFrame) -> DataFrame:
         "'mrr_jump' AS kind",
         "account_id",
         "valid_from AS event_date",
-        "double(current_mrr) AS observed_usd",
+        f"'{BASE_CURRENCY}' AS unit",
+        "double(current_mrr) AS observed",
         "double(previous_mrr) AS baseline",
     )
 
 
+def _with_local_prices(observations: DataFrame) -> DataFrame:
+    """Bring the prices of unconverted invoices into their currency, by its median ratio of amount to price."""
+    is_converted = F.col("unit").eqNullSafe(BASE_CURRENCY)
+    local = observations.where(~is_converted)
+    log_ratio = F.round(F.log(F.col("observed") / F.col("baseline")), 2)
+    usual = F.when(F.count(log_ratio) >= _LEAST_FOR_RATIO, F.exp(F.median(log_ratio))).otherwise(1.0)
+    priced = lookup(local, local.groupBy("unit").agg(usual.alias("ratio")), ["unit"], match_nulls=True)
+    priced = priced.withColumn("baseline", F.col("baseline") * F.col("ratio")).drop("ratio")
+    return observations.where(is_converted).unionByName(priced)
+
+
 def _with_fallback_baseline(observations: DataFrame) -> DataFrame:
-    """An invoice without a known price is compared with the typical invoice of its account."""
+    """An invoice without a known price is compared with the typical invoice of its account in the same unit."""
     typical = (
         observations.where("kind = 'invoice'")
-        .groupBy("account_id")
-        .agg(F.sinh(F.avg(F.asinh("observed_usd"))).alias("baseline"))
+        .groupBy("account_id", "unit")
+        .agg(F.sinh(F.avg(F.asinh("observed"))).alias("baseline"))
     )
     unpriced = observations.where("baseline IS NULL").drop("baseline")
-    completed = lookup(unpriced, typical, ["account_id"], match_nulls=True)
+    completed = lookup(unpriced, typical, ["account_id", "unit"], match_nulls=True)
     return observations.where("baseline IS NOT NULL").unionByName(completed)
 
 
 def _difference() -> Column:
-    return F.rint((F.asinh("observed_usd") - F.asinh("baseline")) * 100) / 100
+    return F.rint((F.asinh("observed") - F.asinh("baseline")) * 100) / 100
 
 
 def _clipped(difference: Column) -> Column:
@@ -109,7 +142,8 @@ def _typical_square(observations: DataFrame) -> Column:
     """The mean squared difference of a row's kind over all accounts."""
     is_invoice, square = F.col("kind") == "invoice", _clipped(_difference()) ** 2
     means = (F.avg(F.when(is_invoice, square)), F.avg(F.when(~is_invoice, square)))
-    of_invoices, of_jumps = observations.where(present("baseline")).agg(*means).first()
+    comparable = observations.where(present("baseline") & (F.col("unit") == BASE_CURRENCY))
+    of_invoices, of_jumps = (mean or 0.0 for mean in comparable.agg(*means).first())
     return F.when(is_invoice, of_invoices).otherwise(of_jumps)
 
 

@@ -5,9 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from revspine.defaults import AS_OF
-from revspine.finance.currency import daily_rates
 from revspine.functions.dates import last_closed_month, month_end
-from revspine.models import silver
 from revspine.models.billing import Billing
 from revspine.prediction import anomalies, churn, forecast, payments, segments
 from revspine.workspace import job_folder
@@ -64,5 +62,5 @@ def billing_anomaly_scores(
 ) -> DataFrame:
     """Rank the invoices and MRR jumps that are far from their account's normal billing."""
     billing = Billing.read(spark, source_dir, as_of)
-    invoices = silver.USD_INVOICES.over(billing["stg_raw_invoices"], daily_rates(billing["stg_raw_exchange_rates"]))
-    return anomalies.review_queue(invoices, billing["fct_subscription"], billing.mrr_steps(), threshold)
+    inputs = (billing[name] for name in ("stg_raw_invoices", "stg_raw_exchange_rates", "fct_subscription"))
+    return anomalies.review_queue(*inputs, billing.mrr_steps(), threshold)

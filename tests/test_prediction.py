@@ -142,3 +142,26 @@ def test_anomalies_are_the_planted_slips_and_not_a_standing_discount(spark, tmp_
         ("invoice", "1", date(2024, 7, 1)),
         ("mrr_jump", "3", date(2024, 6, 1)),
     }
+
+
+def test_slips_without_a_rate_or_on_repeated_rows_are_listed_once(spark, tmp_path):
+    usual = {"0": ("EUR", 50), "1": ("CAD", 140), "2": ("JPY", 15000)}
+    slips = {("0", 5): 100, ("1", 6): 10, ("2", 7): 10, ("3", 8): 3}
+    terms = {str(number): usual.get(str(number), ("USD", 100)) for number in range(30)}
+    invoices = [
+        invoice(f"{a}-{m}", date(2024, m, 1), account_id=a, subscription_id=a, currency=currency)
+        | {"amount": amount * slips.get((a, m), 1)}
+        for a, (currency, amount) in terms.items()
+        for m in range(1, 13)
+    ]
+    tables = {
+        "raw_subscriptions": [subscription(account, account, 100, "2024-01-01") for account in terms],
+        "raw_exchange_rates": [{"rate_date": "2024-01-01", "currency": "EUR", "rate_to_usd": 2}],
+    }
+    repeats = [row | {"status": status} for row in invoices if row["invoice_id"] == "3-8" for status in ("paid", "failed")]
+    plain, repeated = (
+        rows_of(jobs.billing_anomaly_scores(spark, write_sources(tmp_path / name, raw_invoices=rows, **tables)))
+        for name, rows in (("plain", invoices), ("repeated", invoices + repeats))
+    )
+    assert plain == repeated
+    assert sorted((row[3], row[5]) for row in plain) == [("0-5", "USD"), ("1-6", "CAD"), ("2-7", "JPY"), ("3-8", "USD")]
