@@ -16,18 +16,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether an existing path is a folder and not a file."""
-    files, location = resolve(spark, path)
-    return files.getFileStatus(location).isDirectory()
-
-
-def children(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names in a folder; none if the folder is missing."""
-    files, location = resolve(spark, path)
-    if not files.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in files.listStatus(location))
+def children(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a glob, such as ``*/_SUCCESS``; none if the folder is missing."""
+    files, location = resolve(spark, f"{path}/{pattern}")
+    found = (status.getPath().toString() for status in files.globStatus(location) or ())
+    return sorted(match.split("/")[-1 - pattern.count("/")] for match in found)
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revspine.incremental.loads import CHANGE_ORDER, INITIAL, before_any_change, pending_loads
+from revspine.incremental.inbox import Inbox
+from revspine.incremental.loads import CHANGE_ORDER, INITIAL, before_any_change
 from revspine.models import bronze, gold, silver
 from revspine.sinks.keyed import KeyedTable
 
@@ -21,7 +22,7 @@ class MergedFact:
 
     def __init__(self, spark: SparkSession, path: str, key: str, to_fact: Callable[[DataFrame], DataFrame]):
         self.key = key
-        self.table = KeyedTable(spark, path, key)
+        self.table = KeyedTable(spark, path, key, order_by=["change_id"])
         self._to_fact = to_fact
 
     def initialize(self, raw: DataFrame) -> None:
@@ -36,9 +37,9 @@ class MergedFact:
             latest = self._not_outdated(latest, earliest=changes.agg(F.min("changed_at")).scalar())
         self.table.upsert(self._to_fact(latest), label)
 
-    def catch_up(self, feed: DataFrame, load_count: int) -> None:
-        """Merge all that has arrived since the last load, in order of arrival."""
-        for load in pending_loads(feed, self.table.position(), load_count):
+    def catch_up(self, inbox: Inbox) -> None:
+        """Merge all that has been received since the last load, in order of arrival."""
+        for load in inbox.loads_after(self.table.position()):
             self.merge(load.changes, load.label)
 
     def read(self) -> DataFrame:
@@ -53,7 +54,7 @@ class MergedFact:
         """Only rows changed since the load's earliest change can outdate it, so no others are joined."""
         applied = (
             self.table.read_with_replaced()
-            .where(F.col("changed_at") >= earliest)
+            .where(F.isnotnull("change_id") & (F.col("changed_at") >= earliest))
             .select(F.col(self.key).alias("applied_key"), F.struct(*CHANGE_ORDER).alias("applied"))
         )
         is_outdated = (F.col(self.key) == F.col("applied_key")) & (F.struct(*CHANGE_ORDER) <= F.col("applied"))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from revspine.functions.dates import hour_of, wall_clock
 from revspine.functions.nulls import present
-from revspine.incremental.loads import CHANGE_ORDER, INITIAL, before_any_change, pending_loads
+from revspine.incremental.inbox import Inbox
+from revspine.incremental.loads import CHANGE_ORDER, INITIAL, before_any_change
 from revspine.incremental.log import EventLog
 from revspine.models import bronze
 from revspine.operators.running import with_previous, with_running
@@ -39,15 +40,15 @@ class AccountHistory:
         self.table.replace(first_versions, INITIAL)
 
     def merge(self, changes: DataFrame, label: str) -> None:
-        """Apply one load of raw account changes."""
+        """Apply one load of raw account changes. A late deletion can leave an account without any version."""
         staged = bronze.ACCOUNTS.over(changes, keep=(*CHANGE_ORDER, "is_deleted"))
         state = F.when(~F.col("is_deleted"), F.struct(*TRACKED)).alias("state")
         events = self._log.record(staged.select("account_id", state, *CHANGE_ORDER), label)
-        self.table.upsert(_versions(events), label)
+        self.table.amend(changes.select("account_id").distinct(), _versions(events), label)
 
-    def catch_up(self, feed: DataFrame, load_count: int) -> None:
-        """Merge all that has arrived since the last load, in order of arrival."""
-        for load in pending_loads(feed, self.table.position(), load_count):
+    def catch_up(self, inbox: Inbox) -> None:
+        """Merge all that has been received since the last load, in order of arrival."""
+        for load in inbox.loads_after(self.table.position()):
             self.merge(load.changes, load.label)
 
     def read(self) -> DataFrame:

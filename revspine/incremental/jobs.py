@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from revspine.defaults import AS_OF, FEEDS_AS_OF, LOAD_COUNT
 from revspine.incremental.facts import invoice_fact, subscription_fact
 from revspine.incremental.history import AccountHistory
+from revspine.incremental.inbox import Inbox
 from revspine.incremental.monthly import MonthlyFact, restatements
 from revspine.models.billing import Billing
 from revspine.workspace import job_folder
@@ -16,10 +17,10 @@ def merge_subscription_changes(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, load_count: int = LOAD_COUNT
 ) -> DataFrame:
     """Store the subscription fact and merge later inserts, updates and deletions into it."""
-    billing = Billing.read(spark, source_dir)
-    fact = subscription_fact(spark, job_folder(spark, output_dir, "merged/fct_subscription"))
-    fact.initialize(billing["raw_subscriptions"])
-    fact.catch_up(billing["subscription_changes"], load_count)
+    folder = job_folder(spark, output_dir, "merged/fct_subscription")
+    fact = subscription_fact(spark, folder)
+    fact.initialize(Billing.read(spark, source_dir)["raw_subscriptions"])
+    fact.catch_up(Inbox(spark, folder, "subscription_changes").receive(source_dir, load_count))
     return fact.read()
 
 
@@ -28,10 +29,10 @@ def merge_invoice_changes(
 ) -> DataFrame:
     """Store the invoice fact and keep it current as invoices are raised, paid, corrected or removed."""
     billing = Billing.read(spark, source_dir)
-    path = job_folder(spark, output_dir, "merged/fct_invoice")
-    fact = invoice_fact(spark, path, billing["stg_raw_exchange_rates"])
+    folder = job_folder(spark, output_dir, "merged/fct_invoice")
+    fact = invoice_fact(spark, folder, billing["stg_raw_exchange_rates"])
     fact.initialize(billing["raw_invoices"])
-    fact.catch_up(billing["invoice_changes"], load_count)
+    fact.catch_up(Inbox(spark, folder, "invoice_changes").receive(source_dir, load_count))
     return fact.read()
 
 
@@ -39,10 +40,10 @@ def account_history(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, load_count: int = LOAD_COUNT
 ) -> DataFrame:
     """Keep every version of each account's country and status, for reports about the past."""
-    billing = Billing.read(spark, source_dir)
-    history = AccountHistory(spark, job_folder(spark, output_dir, "merged/account_history"))
-    history.initialize(billing["stg_raw_accounts"])
-    history.catch_up(billing["account_changes"], load_count)
+    folder = job_folder(spark, output_dir, "merged/account_history")
+    history = AccountHistory(spark, folder)
+    history.initialize(Billing.read(spark, source_dir)["stg_raw_accounts"])
+    history.catch_up(Inbox(spark, folder, "account_changes").receive(source_dir, load_count))
     return history.read()
 
 
@@ -62,7 +63,7 @@ def refresh_account_monthly_mrr(
     fact = MonthlyFact(spark, f"{folder}/fct_account_monthly_mrr", subscriptions)
     if not fact.table.exists():
         fact.refresh(extracted_on)
-    subscriptions.catch_up(billing["subscription_changes"], load_count)
+    subscriptions.catch_up(Inbox(spark, folder, "subscription_changes").receive(source_dir, load_count))
     fact.refresh(as_of)
     return fact.read().drop("month_end", "mrr_change")
 

@@ -1,13 +1,8 @@
-"""Cutting a change feed into loads by time of arrival."""
-
-from datetime import datetime
-from itertools import pairwise
-from typing import NamedTuple
+"""What all consumers of a change feed agree on."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revspine.functions.dates import wall_clock
 from revspine.sources.schemas import CHANGE_HEADER
 
 # The order in which changes happened at the source.
@@ -16,41 +11,7 @@ CHANGE_ORDER = ("changed_at", "change_id")
 # The position of a table that holds the raw snapshot and no change yet.
 INITIAL = "initial"
 
-_TIME_FORMAT = "%Y%m%dT%H%M%S%f"
-
-
-class Load(NamedTuple):
-    """The changes that arrived in one period, labelled with the period's end and the feed's size."""
-
-    label: str
-    changes: DataFrame
-
 
 def before_any_change(rows: DataFrame) -> DataFrame:
     """Give rows of a snapshot the ordering columns of a change; being null, they sort first."""
     return rows.withColumns({name: F.lit(None).cast(CHANGE_HEADER[name].dataType) for name in CHANGE_ORDER})
-
-
-def arrival_borders(feed: DataFrame, count: int, since: datetime = datetime.min) -> tuple[list[datetime], int]:
-    """The ``count`` + 1 times that cut the arrivals ``since`` a time into equal periods, and the feed's size.
-
-    There are no borders if nothing has arrived.
-    """
-    arrival = F.col("loaded_at")
-    pending = F.when(arrival >= wall_clock(since), arrival)
-    first, last, size = feed.agg(F.min(pending), F.max(pending), F.count("*")).first()
-    return [first + (last - first) * place // count for place in range(count + 1)] if first else [], size
-
-
-def pending_loads(feed: DataFrame, position: str, count: int) -> list[Load]:
-    """What arrived since the load labelled ``position``, as up to ``count`` loads in order.
-
-    A change may arrive within the very instant at which the last load ended. So periods include
-    both borders, and a feed that has grown gives new labels. Applying a change twice must be harmless.
-    """
-    since = datetime.min if position == INITIAL else datetime.strptime(position.partition("_")[0], _TIME_FORMAT)
-    borders, size = arrival_borders(feed, count, since)
-    return [
-        Load(f"{end:{_TIME_FORMAT}}_{size}", feed.where(F.col("loaded_at").between(wall_clock(start), wall_clock(end))))
-        for start, end in dict.fromkeys(pairwise(borders))
-    ]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from revspine.functions.dates import last_closed_month, month_end, month_of, month_start
+from revspine.functions.dates import last_closed_month, month_end, month_start
 from revspine.functions.money import ACCOUNT_MRR
 from revspine.incremental.facts import MergedFact, latest_changes, priced_changes
 from revspine.models import monthly
@@ -52,7 +52,7 @@ class MonthlyFact:
     """
 
     def __init__(self, spark: SparkSession, path: str, subscriptions: MergedFact):
-        self.table = KeyedTable(spark, path, "account_id")
+        self.table = KeyedTable(spark, path, "account_id", order_by=["month_start"])
         self._subscriptions = subscriptions
 
     def refresh(self, as_of: date) -> None:
@@ -69,8 +69,6 @@ class MonthlyFact:
             return
 
         subscriptions = self._subscriptions.read()
-        if old:
-            subscriptions = materialize(_by_months(subscriptions), "merged-subscriptions")
         earliest = subscriptions.agg(F.least(F.min("start_date"), F.lit(month_start(as_of, 1)))).first()[0]
         new = _Coverage(write, month_start(earliest), last)
         if old is None or old.is_empty or new.is_empty:
@@ -89,8 +87,9 @@ class MonthlyFact:
         touched = materialize(union_all([changed, scheduled]).select("account_id").distinct(), "touched-accounts")
 
         theirs = lookup(subscriptions, touched, ["account_id"], "left_semi", match_nulls=True)
-        kept = lookup(self.table.read(), touched, ["account_id"], "left_anti", match_nulls=True)
-        added = _account_months(theirs, new).unionByName(_added_months(kept, old, new))
+        kept = self.table.read(without=touched)
+        added = _account_months(materialize(theirs, "touched-subscriptions"), new)
+        added = added.unionByName(_added_months(kept, old, new))
         if new.first > old.first:
             # The earliest subscription is gone, so every account loses its first months.
             self.table.replace(kept.unionByName(added).where(F.col("month_start") >= new.first), new.label)
@@ -118,14 +117,6 @@ def restatements(subscriptions: DataFrame, changes: DataFrame, as_of: date) -> D
     )
 
 
-def _by_months(subscriptions: DataFrame) -> DataFrame:
-    """An account's subscriptions with the same first and last month as one, so that no account is large."""
-    months = (month_of(day).alias(day) for day in ("start_date", "end_date"))
-    return subscriptions.groupBy("account_id", *months).agg(
-        F.sum("mrr_amount").alias("mrr_amount"), F.lit(None).cast("string").alias("subscription_id")
-    )
-
-
 def _account_months(subscriptions: DataFrame, coverage: _Coverage) -> DataFrame:
     """The fact rows of some accounts, on the calendar that all accounts share."""
     first_month = subscriptions.sparkSession.sql("SELECT :first AS month_start", args={"first": coverage.first})

@@ -26,18 +26,23 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks to spread a shuffle over. A local session that has not set it gets one per core."""
+    setting, context = "spark.sql.shuffle.partitions", spark.sparkContext
+    default = str(context.defaultParallelism) if context.master.startswith("local") else spark.conf.get(setting)
+    return int(spark.conf.get(setting, default))
 
 
 @contextmanager
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change SQL settings for the length of a ``with`` block."""
-    before = {key: spark.conf.get(key) for key in settings}
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

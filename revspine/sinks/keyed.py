@@ -3,6 +3,7 @@
 Changed ids are scattered over all files of a large table, so rewriting the affected files would
 rewrite everything with each load. An update therefore writes only its own rows, and reading
 hides the older rows of the same keys. Every so often the updates are folded into a full copy.
+A full copy is bucketed by the key, so reading shuffles the changed keys and never the table.
 """
 
 from collections.abc import Sequence
@@ -12,22 +13,28 @@ from pyspark.sql import functions as F
 
 from revspine.operators.frames import union_all
 from revspine.operators.joins import lookup
+from revspine.sinks.bucketed import read_bucketed, write_bucketed
 from revspine.sinks.tables import Version, VersionedFolder
 
 # Ends the label of a write that holds the whole table.
 _FULL = ".full"
 
-# Stored with every row: the write it came with, whether it is content, whether it hides older rows.
+# Stored with every row of an update: the write it came with, whether it is content, whether it hides older rows.
 _BOOKKEEPING = ("_version", "_adds", "_retires")
 
 
 class KeyedTable(VersionedFolder):
     """A table in which a key may have any number of rows, and null is a key like any other."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str, updates_per_compaction: int = 20):
+    def __init__(
+        self, spark: SparkSession, path: str, key: str, order_by: Sequence[str] = (), updates_per_compaction: int = 20
+    ):
+        """Full copies are sorted by ``order_by``, so that Parquet can skip the rows that a filter on it rules out."""
         super().__init__(spark, path)
         self.key = key
+        self.order_by = order_by
         self.updates_per_compaction = updates_per_compaction
+        self._copies: dict[Version, tuple[DataFrame, DataFrame]] = {}
 
     def position(self) -> str:
         """The label of the last write."""
@@ -39,7 +46,7 @@ class KeyedTable(VersionedFolder):
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the whole content."""
-        self._commit(_marked(rows, adds=True, retires=False), label + _FULL)
+        self.save(lambda path: write_bucketed(rows, path, self.key, self.order_by), label + _FULL)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Put ``rows`` in the place of all stored rows with the same keys."""
@@ -54,13 +61,17 @@ class KeyedTable(VersionedFolder):
         """Fold the updates into a full copy, after which reading is a plain scan again."""
         self.replace(self.read(), self.position())
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._visible(_since_full(self.versions))
+    def read(self, without: DataFrame | None = None) -> DataFrame:
+        """The current rows, less those whose keys are in ``without``."""
+        return self._visible(_since_full(self.versions), without)
 
     def read_with_replaced(self) -> DataFrame:
         """The current rows and some that were replaced. Needs no join, where those do no harm."""
-        return self._read_parquet(_since_full(self.versions)).where("_adds").drop(*_BOOKKEEPING)
+        first, *_ = versions = _since_full(self.versions)
+        parts = list(self._copy(first)) if _is_full(first) else []
+        if updates := _updates(versions):
+            parts.append(self._read_parquet(updates).where("_adds").drop(*_BOOKKEEPING))
+        return union_all(parts)
 
     def changes_since(self, number: int) -> DataFrame:
         """What updates did after write ``number``: rows added (``sign`` 1) and removed (-1)."""
@@ -69,8 +80,7 @@ class KeyedTable(VersionedFolder):
         added = self._visible(updates) if updates else self.read().limit(0)
         changes = [added.withColumn("sign", F.lit(1))]
         if before and updates:
-            old = self._visible(_since_full(before))
-            removed = lookup(old, self._retirements(updates), [self.key], "left_semi", match_nulls=True)
+            removed = self._visible(_since_full(before), self._retiring(updates), "left_semi")
             changes.append(removed.withColumn("sign", F.lit(-1)))
         return union_all(changes)
 
@@ -79,26 +89,49 @@ class KeyedTable(VersionedFolder):
         if len(_updates(_since_full(self.versions))) >= self.updates_per_compaction:
             self.compact()
 
-    def _retirements(self, updates: Sequence[Version]) -> DataFrame:
-        retiring = self._read_parquet(updates).where("_retires")
-        return retiring.groupBy(self.key).agg(F.max("_version").alias("_retired_by"))
-
-    def _visible(self, versions: Sequence[Version]) -> DataFrame:
-        rows = self._read_parquet(versions).where("_adds")
-        if updates := _updates(versions[1:]):
-            rows = lookup(rows, self._retirements(updates), [self.key], match_nulls=True)
-            rows = rows.where("_retired_by IS NULL OR _retired_by <= _version")
-        return rows.drop("_retired_by", *_BOOKKEEPING)
+    def _copy(self, version: Version) -> tuple[DataFrame, DataFrame]:
+        """The rows of a full copy that have a key, and those that have none."""
+        if version not in self._copies:
+            self._copies[version] = read_bucketed(self.spark, version.path, self.key)
+        return self._copies[version]
+
+    def _retiring(self, updates: Sequence[Version]) -> DataFrame:
+        return self._read_parquet(updates).where("_retires")
+
+    def _visible(self, versions: Sequence[Version], keys: DataFrame | None = None, how: str = "left_anti") -> DataFrame:
+        """What is left after some writes, of which only the first may be full; joined ``how`` with any ``keys``."""
+        if not versions:
+            raise FileNotFoundError(f"Nothing has been written to {self.path}.")
+        updates, parts = _updates(versions), []
+        filters = [] if keys is None else [(keys.select(self.key), how)]
+        if updates:
+            retirements = self._retiring(updates).groupBy(self.key).agg(F.max("_version").alias("_retired_by"))
+            rows = lookup(self._read_parquet(updates).where("_adds"), retirements, [self.key], match_nulls=True)
+            rows = rows.where("_retired_by IS NULL OR _retired_by <= _version").drop("_retired_by", *_BOOKKEEPING)
+            parts.append(rows if keys is None else lookup(rows, keys.select(self.key), [self.key], how, True))
+            filters.append((self._retiring(updates).select(self.key), "left_anti"))
+        if _is_full(versions[0]):
+            keyed, unkeyed = self._copy(versions[0])
+            for listed, kind in filters:
+                # Only plain equality can use the buckets, so the rows without a key are matched apart.
+                keyed = keyed.join(listed.distinct(), self.key, kind).select(*keyed.columns)
+                lists_null = listed.where(F.isnull(self.key)).agg(F.count("*") > 0).scalar()
+                unkeyed = unkeyed.where(lists_null == (kind == "left_semi"))
+            parts = [keyed, unkeyed, *parts]
+        return union_all(parts)
 
 
 def _marked(rows: DataFrame, adds: bool, retires: bool) -> DataFrame:
     return rows.withColumns({"_adds": F.lit(adds), "_retires": F.lit(retires)})
 
 
+def _is_full(version: Version) -> bool:
+    return version.label.endswith(_FULL)
+
+
 def _updates(versions: Sequence[Version]) -> list[Version]:
-    return [version for version in versions if not version.label.endswith(_FULL)]
+    return [version for version in versions if not _is_full(version)]
 
 
 def _since_full(versions: Sequence[Version]) -> Sequence[Version]:
-    start = max((place for place, version in enumerate(versions) if version.label.endswith(_FULL)), default=0)
-    return versions[start:]
+    return versions[max((place for place, version in enumerate(versions) if _is_full(version)), default=0) :]

@@ -17,6 +17,7 @@ from revspine import filesystem
 
 _FOLDER_NAME = re.compile(r"(\d{8})-(.+)")
 _MARKER = "_SUCCESS"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Ends the label of a write that stands in for the single appends before it.
 _PACK = ".pack"
@@ -42,7 +43,8 @@ class VersionedFolder:
         self.path = path
         names = filter(None, map(_FOLDER_NAME.fullmatch, filesystem.children(spark, path)))
         self._attempts = [Version(int(name[1]), name[2], f"{path}/{name[0]}") for name in names]
-        self.versions = [version for version in self._attempts if filesystem.exists(spark, f"{version.path}/{_MARKER}")]
+        finished = {f"{path}/{name}" for name in filesystem.children(spark, path, f"*/{_MARKER}")}
+        self.versions = [version for version in self._attempts if version.path in finished]
         self._schema: StructType | None = None
 
     def exists(self) -> bool:
@@ -53,6 +55,10 @@ class VersionedFolder:
         """Whether a write with this label has finished."""
         return any(version.label == label for version in self.versions)
 
+    def stopped(self) -> set[Version]:
+        """The writes that began and never finished."""
+        return {*self._attempts} - {*self.versions}
+
     def latest(self) -> Version:
         """The newest finished write."""
         if not self.versions:
@@ -75,8 +81,14 @@ class VersionedFolder:
         return self._attempts[-1].number + 1 if self._attempts else 1
 
     def _write_parquet(self, rows: DataFrame, label: str | None, partition_by: str | None = None) -> None:
+        def write(path: str) -> None:
+            rows.write.parquet(path, partitionBy=partition_by)
+            if partition_by and not filesystem.children(self.spark, path, f"{partition_by}=*"):
+                # Without rows there is no partition, and no file from which a reader could learn the columns.
+                rows.drop(partition_by).limit(0).write.parquet(f"{path}/{partition_by}={_NULL_PARTITION}")
+
         self._schema = rows.schema
-        self.save(lambda path: rows.write.parquet(path, partitionBy=partition_by), label)
+        self.save(write, label)
 
     def _read_parquet(self, versions: Sequence[Version]) -> DataFrame:
         if not versions:

@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the change feeds.
 
-A change may arrive any number of times and arbitrarily late, and must count exactly once. A
-watermark would drop late changes, and operator state without one would hold every id for ever.
-So the history lives in Parquet tables, and each micro-batch revises only the keys it touches.
-Every write is labelled with its batch number, which makes a replayed batch harmless.
+A change may arrive any number of times and arbitrarily late, and must count exactly once, so no
+stream has a watermark. What must be looked up by record lives in Spark's state store; what can
+be found by time or by id range lives in Parquet. Either way a batch reads only the part of the
+past that it touches. Every write is labelled with its batch number, so a replayed batch is harmless.
 """

@@ -1,4 +1,4 @@
-"""Following up on failed payments: bursts, recovery and cancellations.
+"""Following up on failed payments: recovery and cancellations.
 
 Each analysis has two functions: one picks its events from the raw feeds, and one derives the
 result from all events of some keys. They work on a stream's batches and on whole tables alike.
@@ -18,40 +18,8 @@ from revspine.streaming.invoices import with_status
 
 GRACE_PERIOD = "INTERVAL 14 DAYS"
 
-# Both are longer than a day, which lets a day's failures be handled as one.
-BURST_GAP = "INTERVAL 72 HOURS"
-CANCELLATION_LOOKBACK = "INTERVAL 30 DAYS"
-
-
-def account_failures(invoice_changes: DataFrame) -> DataFrame:
-    """The events for :func:`bursts`: failed payment attempts that name an account."""
-    failures = with_status(invoice_changes, "failed").where(present("account_id"))
-    return failures.select("change_id", "changed_at", "account_id", "invoice_id")
-
-
-def bursts(failures: DataFrame) -> DataFrame:
-    """Group each account's failures into bursts that end with a quiet period.
-
-    The borders are found among an account's days, not its failures, so the sort stays small.
-    """
-    dated = failures.withColumn("day", F.to_date("changed_at"))
-    by_day = Window.partitionBy("account_id").orderBy("day")
-    continues = F.col("earliest") <= F.lag("latest").over(by_day) + F.expr(BURST_GAP)
-    burst_of_day = (
-        dated.groupBy("account_id", "day")
-        .agg(F.min("changed_at").alias("earliest"), F.max("changed_at").alias("latest"))
-        .withColumn("opened_at", F.when(~continues.eqNullSafe(True), F.col("earliest")))
-        .select("account_id", "day", F.max("opened_at").over(by_day).alias("first_failed_at"))
-    )
-    return (
-        lookup(dated, burst_of_day, ["account_id", "day"])
-        .groupBy("account_id", "first_failed_at")
-        .agg(
-            F.max("changed_at").alias("last_failed_at"),
-            F.count_distinct("change_id").alias("failure_count"),
-            F.count_distinct("invoice_id").alias("invoice_count"),
-        )
-    )
+# This is longer than a day, which lets a day's failures be handled as one.
+LOOKBACK_DAYS = 30
 
 
 def payment_attempts(invoice_changes: DataFrame) -> DataFrame:
@@ -95,13 +63,22 @@ def cancellations_and_failures(subscription_changes: DataFrame, invoice_changes:
     return union_all([failures, cancellations]).where(present("subscription_id", "moment"))
 
 
+def by_period(events: DataFrame) -> DataFrame:
+    """Add a ``period`` as long as the lookback, such that a cancellation finds all its failures in its own.
+
+    For that, a failure is repeated in the period after its own.
+    """
+    own = F.floor(F.unix_date(F.to_date("moment")) / LOOKBACK_DAYS)
+    return events.withColumn("period", F.explode(F.sequence(own, own + F.col("is_failure").cast("int"))))
+
+
 def preceded_cancellations(events: DataFrame) -> DataFrame:
     """Count the failures in the lookback of each cancellation, without pairing the two.
 
     A failure is in force from its time until the lookback has passed. Running sums over those
     openings and closings give the counts at the time of any cancellation.
     """
-    reach = F.expr(f"{CANCELLATION_LOOKBACK} + INTERVAL 1 MICROSECOND")
+    reach = F.expr(f"INTERVAL {LOOKBACK_DAYS} DAYS + INTERVAL 1 MICROSECOND")
     failures = events.where("is_failure")
     attempts = failures.distinct().withColumns({"opens": F.col("moment"), "closes": F.col("moment") + reach})
 

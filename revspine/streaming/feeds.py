@@ -1,44 +1,35 @@
 """Reading a change feed as a stream, and running a stream over all that has arrived."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from revspine import filesystem
-from revspine.functions.dates import wall_clock
-from revspine.incremental.loads import arrival_borders
+from revspine.incremental.inbox import Inbox
 from revspine.operators.frames import from_rows
+from revspine.session import shuffle_partitions, with_settings
 from revspine.sinks.tables import SnapshotTable
-from revspine.sources.inputs import read_source, source_path
-from revspine.sources.schemas import FEED_SCHEMAS
 
-# By default Spark ignores a new file whose time stamp is a week older than the newest one seen.
-_ANY_AGE = "36500d"
+# State without a watermark keeps growing. So it lies on disk, and a batch saves only what it changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_feed(spark: SparkSession, source_dir: str, name: str, folder: str, batch_count: int) -> DataFrame:
-    """A feed as a stream that works off its present backlog in about ``batch_count`` batches.
+    """A feed as a stream that works off what is new in about ``batch_count`` batches, by time of arrival."""
+    return Inbox(spark, folder, name).receive(source_dir, batch_count).stream()
 
-    A feed that is a folder is read in place, and files added later are picked up. A feed
-    archived as one file is first cut into its periods of arrival, under ``folder``.
-    """
-    path = source_path(spark, source_dir, name)
-    backlog = read_source(spark, source_dir, name)
-    if not filesystem.is_folder(spark, path):
-        inbox = SnapshotTable(spark, f"{folder}/inbox/{name}")
-        if not inbox.exists():
-            borders, _ = arrival_borders(backlog, batch_count)
-            period = sum(((F.col("loaded_at") > wall_clock(border)).cast("int") for border in borders[1:-1]), F.lit(0))
-            inbox.replace(backlog.withColumn("period", period), partition_by="period")
-        path, backlog = inbox.latest().path, spark.read.schema(FEED_SCHEMAS[name]).parquet(inbox.latest().path)
-    files_per_batch = max(1, math.ceil(len(backlog.inputFiles()) / batch_count))
-    return (
-        spark.readStream.schema(FEED_SCHEMAS[name])
-        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE, recursiveFileLookup=True)
-        .parquet(path)
-    )
+
+def read_opening(rows: DataFrame, folder: str) -> DataFrame:
+    """The state before any change, as a stream of one batch. Only the first run under ``folder`` evaluates ``rows``."""
+    opening = SnapshotTable(rows.sparkSession, f"{folder}/opening")
+    if not opening.exists():
+        opening.replace(rows)
+    return rows.sparkSession.readStream.schema(rows.schema).parquet(opening.latest().path)
 
 
 def drain(stream: DataFrame, folder: str, apply: Callable[[DataFrame, str], None]) -> None:
@@ -47,16 +38,13 @@ def drain(stream: DataFrame, folder: str, apply: Callable[[DataFrame, str], None
     If a feed has never had a file, ``apply`` gets one empty batch, so that its tables exist.
     """
     progress = f"{folder}/progress"
-    query = (
-        stream.writeStream.foreachBatch(lambda rows, number: apply(rows, f"batch{number}"))
-        .option("checkpointLocation", progress)
-        .trigger(availableNow=True)
-        .start()
-    )
+    spark = stream.sparkSession
+    writer = stream.writeStream.foreachBatch(lambda rows, number: apply(rows, f"batch{number}")).outputMode("update")
+    with with_settings(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}):
+        query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    spark = stream.sparkSession
     if not filesystem.children(spark, f"{progress}/commits"):
         apply(from_rows(spark, [], stream.schema.toDDL()), "empty")

@@ -5,18 +5,17 @@ its stored result. Run again with the same ``output_dir``, it continues from its
 """
 
 from datetime import date, datetime, time, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from revspine.defaults import FEEDS_AS_OF, LOAD_COUNT
 from revspine.models.billing import Billing
-from revspine.sources.inputs import read_source
 from revspine.streaming import dunning
-from revspine.streaming.feeds import drain, read_feed
+from revspine.streaming.bursts import FailureBursts
+from revspine.streaming.feeds import drain, read_feed, read_opening
 from revspine.streaming.invoices import FailureRate, LoadChecks, in_usd
 from revspine.streaming.mrr import DailyMrrMovement, LiveMrrByPlan
-from revspine.streaming.state import DistinctChanges, ResultsByKey
+from revspine.streaming.state import DistinctChanges, Revisions, drain_by_record
 from revspine.workspace import job_folder
 
 
@@ -36,10 +35,7 @@ def stream_current_mrr_by_plan(
 ) -> DataFrame:
     """Keep current MRR by plan up to date as subscription changes arrive."""
     folder = job_folder(spark, output_dir, "streams/current_mrr_by_plan")
-    plans = LiveMrrByPlan(spark, folder)
-    plans.initialize(read_source(spark, source_dir, "raw_subscriptions"))
-    drain(read_feed(spark, source_dir, "subscription_changes", folder, batch_count), folder, plans.apply)
-    return plans.read()
+    return _follow_subscriptions(spark, LiveMrrByPlan(spark, folder), source_dir, folder, batch_count)
 
 
 def stream_daily_mrr_movement(
@@ -47,11 +43,7 @@ def stream_daily_mrr_movement(
 ) -> DataFrame:
     """Keep each day's gains and losses of active MRR, correcting them when changes come late."""
     folder = job_folder(spark, output_dir, "streams/daily_mrr_movement")
-    feed = read_feed(spark, source_dir, "subscription_changes", folder, batch_count)
-    movement = DailyMrrMovement(spark, folder)
-    movement.initialize(Billing.read(spark, source_dir)["fct_subscription"])
-    drain(movement.events(feed), folder, movement.apply)
-    return movement.read()
+    return _follow_subscriptions(spark, DailyMrrMovement(spark, folder), source_dir, folder, batch_count)
 
 
 def stream_payment_failure_rate(
@@ -71,8 +63,8 @@ def stream_failed_payment_bursts(
     """Group each account's failed payments into bursts, so that it gets one alert per burst."""
     folder = job_folder(spark, output_dir, "streams/failed_payment_bursts")
     feed = read_feed(spark, source_dir, "invoice_changes", folder, batch_count)
-    bursts = ResultsByKey(spark, folder, "account_id", dunning.bursts)
-    drain(dunning.account_failures(feed), folder, bursts.apply)
+    bursts = FailureBursts(spark, folder)
+    drain_by_record(bursts.events(feed), bursts.RECORD, folder, bursts.apply)
     return bursts.read()
 
 
@@ -87,9 +79,13 @@ def stream_payment_recovery(
     folder = job_folder(spark, output_dir, "streams/payment_recovery")
     feed = read_feed(spark, source_dir, "invoice_changes", folder, batch_count)
     now = datetime.combine(as_of + timedelta(days=1), time.min)
-    invoices = ResultsByKey(spark, folder, "invoice_id", partial(dunning.recoveries, now=now))
-    drain(dunning.payment_attempts(feed), folder, invoices.apply)
-    return dunning.with_outcome(invoices.read(), now)
+    invoices = Revisions(spark, f"{folder}/results", ["invoice_id"])
+
+    def revise(attempts: DataFrame, label: str) -> None:
+        invoices.revise(dunning.recoveries(attempts, now), label)
+
+    drain_by_record(dunning.payment_attempts(feed), ["invoice_id"], folder, revise)
+    return dunning.with_outcome(invoices.current(), now)
 
 
 def stream_cancellations_after_failure(
@@ -99,9 +95,14 @@ def stream_cancellations_after_failure(
     folder = job_folder(spark, output_dir, "streams/cancellations_after_failure")
     subscriptions = read_feed(spark, source_dir, "subscription_changes", folder, batch_count)
     invoices = read_feed(spark, source_dir, "invoice_changes", folder, batch_count)
-    matches = ResultsByKey(spark, folder, "subscription_id", dunning.preceded_cancellations)
-    drain(dunning.cancellations_and_failures(subscriptions, invoices), folder, matches.apply)
-    return matches.read()
+    matches = Revisions(spark, f"{folder}/results", ["subscription_id", "cancelled_at"])
+
+    def revise(events: DataFrame, label: str) -> None:
+        matches.revise(dunning.preceded_cancellations(events.drop("period", "is_new")), label)
+
+    both_feeds = dunning.by_period(dunning.cancellations_and_failures(subscriptions, invoices))
+    drain_by_record(both_feeds, ["subscription_id", "period"], folder, revise)
+    return matches.current()
 
 
 def stream_load_checks(
@@ -113,3 +114,12 @@ def stream_load_checks(
     checks = LoadChecks(spark, folder)
     drain(checks.events(feed), folder, checks.apply)
     return checks.read()
+
+
+def _follow_subscriptions(
+    spark: SparkSession, figures: LiveMrrByPlan | DailyMrrMovement, source_dir: str, folder: str, batch_count: int
+) -> DataFrame:
+    opening = read_opening(figures.opening(Billing.read(spark, source_dir)["fct_subscription"]), folder)
+    events = figures.events(read_feed(spark, source_dir, "subscription_changes", folder, batch_count))
+    drain_by_record(opening.unionByName(events), ["subscription_id"], folder, figures.apply)
+    return figures.read()

@@ -1,38 +1,48 @@
 """Consumers of the subscription feed: live MRR by plan, and its movement by day."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revspine.functions.dates import hour_of
 from revspine.functions.money import ACCOUNT_MRR, MRR_TOTAL, or_zero, total
 from revspine.functions.nulls import present
-from revspine.incremental.facts import priced_changes, subscription_fact
-from revspine.incremental.loads import CHANGE_ORDER, INITIAL, before_any_change
-from revspine.incremental.log import EventLog
-from revspine.operators.running import with_previous
-from revspine.streaming.state import RunningTotals
+from revspine.incremental.facts import priced_changes
+from revspine.incremental.loads import CHANGE_ORDER, before_any_change
+from revspine.streaming.state import RunningTotals, then_and_now
 
+# A subscription's changes in order, once as they were known before a batch and once as they are after it.
+_CHAIN = "subscription_id", "sign"
 
-class LiveMrrByPlan:
-    """Active MRR per plan. A batch adds the records it brings and takes out those it replaces.
 
-    The totals are labelled with the write of the subscription fact that they reflect.
-    """
+class LiveMrrByPlan:
+    """Active MRR per plan. A batch adds what its subscriptions count for now, and takes out what they did before."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._fact = subscription_fact(spark, f"{folder}/subscriptions")
         self._plans = RunningTotals(spark, f"{folder}/plans", ["plan_name"])
 
-    def initialize(self, raw_subscriptions: DataFrame) -> None:
-        """Start from a raw table, unless that has been done."""
-        self._fact.initialize(raw_subscriptions)
-        if not self._plans.exists():
-            self._add(self._fact.read().withColumn("sign", F.lit(1)))
+    @staticmethod
+    def opening(subscriptions: DataFrame) -> DataFrame:
+        """The events that stand for a subscription fact: what each id counts for on each plan before any change."""
+        active = subscriptions.where("is_active").groupBy("subscription_id", "plan_name")
+        counts = F.count("mrr_amount").alias("priced"), F.count("*").alias("active")
+        return before_any_change(active.agg(total("mrr_amount", ACCOUNT_MRR).alias("worth"), *counts))
 
-    def apply(self, changes: DataFrame, label: str) -> None:
-        """Merge a batch of raw changes, and bring the totals level with the merged fact."""
-        self._fact.merge(changes, label)
-        self._add(self._fact.changes_since(int(self._plans.latest().label)))
+    @staticmethod
+    def events(changes: DataFrame) -> DataFrame:
+        """Each raw change with what its record counts for afterwards."""
+        counts = {"priced": (_is_live() & present("mrr_amount")).cast("long"), "active": _is_live().cast("long")}
+        described = priced_changes(changes).withColumns({"worth": _worth(), **counts})
+        return described.select("subscription_id", "plan_name", "worth", *counts, *CHANGE_ORDER)
+
+    def apply(self, histories: DataFrame, label: str) -> None:
+        """Correct the totals by what a batch alters."""
+        age = F.rank().over(Window.partitionBy(*_CHAIN).orderBy(*map(F.desc, CHANGE_ORDER)))
+        amounts = then_and_now(histories).withColumn("age", age).where("age = 1").select(
+            "plan_name",
+            _signed(F.col("worth")).alias("mrr"),
+            (F.col("sign") * F.col("priced")).alias("priced_count"),
+            (F.col("sign") * F.col("active")).alias("active_subscription_count"),
+        )
+        self._plans.add(amounts, label)
 
     def read(self) -> DataFrame:
         """The plans that have an active subscription now."""
@@ -46,16 +56,6 @@ class LiveMrrByPlan:
             )
         )
 
-    def _add(self, rows: DataFrame) -> None:
-        sign = F.col("sign")
-        amounts = rows.where("is_active").select(
-            "plan_name",
-            _signed(F.col("mrr_amount")).alias("mrr"),
-            F.when(present("mrr_amount"), sign).alias("priced_count"),
-            sign.alias("active_subscription_count"),
-        )
-        self._plans.add(amounts, str(self._fact.table.latest().number))
-
 
 class DailyMrrMovement:
     """Gains and losses of active MRR per day of change.
@@ -66,35 +66,24 @@ class DailyMrrMovement:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._log = EventLog(spark, f"{folder}/events", "subscription_id")
         self._days = RunningTotals(spark, f"{folder}/days", ["day"])
 
-    def initialize(self, subscriptions: DataFrame) -> None:
-        """Log what each id of the subscription fact is worth before any change, unless that has been done."""
-        if self._log.exists():
-            return
+    @staticmethod
+    def opening(subscriptions: DataFrame) -> DataFrame:
+        """The events that stand for a subscription fact: what each id is worth before any change."""
         active = subscriptions.where(F.col("is_active") & present("subscription_id"))
-        opening = active.groupBy("subscription_id").agg(total("mrr_amount", ACCOUNT_MRR).alias("worth"))
-        self._log.append(before_any_change(opening), INITIAL)
+        return before_any_change(active.groupBy("subscription_id").agg(total("mrr_amount", ACCOUNT_MRR).alias("worth")))
 
     @staticmethod
     def events(changes: DataFrame) -> DataFrame:
         """Each raw change with the active MRR that its record is ``worth`` afterwards."""
-        worth = or_zero(F.when(F.col("is_active") & ~F.col("is_deleted"), F.col("mrr_amount")), ACCOUNT_MRR)
-        return priced_changes(changes).select("subscription_id", worth.alias("worth"), *CHANGE_ORDER)
+        return priced_changes(changes).select("subscription_id", _worth().alias("worth"), *CHANGE_ORDER)
 
-    def apply(self, events: DataFrame, label: str) -> None:
+    def apply(self, histories: DataFrame, label: str) -> None:
         """Correct the days by what a batch alters."""
-        then_and_now = (
-            self._log.record(events, label)
-            .groupBy(*events.columns)
-            .agg(F.bool_and("is_new").alias("is_new"))
-            .withColumn("sign", F.expr("explode(IF(is_new, array(1), array(-1, 1)))"))
-        )
-        chain = ["subscription_id", "sign"]
-        linked = with_previous(then_and_now, chain, CHANGE_ORDER, hour_of("changed_at"), ["worth"])
-        zero = F.lit(0)
-        delta = F.col("worth") - F.coalesce("previous.worth", zero)
+        zero, delta = F.lit(0), F.col("delta")
+        before = F.lag("worth").over(Window.partitionBy(*_CHAIN).orderBy(*CHANGE_ORDER))
+        linked = then_and_now(histories).withColumn("delta", F.col("worth") - F.coalesce(before, zero))
         amounts = linked.where(present("change_id")).select(
             F.to_date("changed_at").alias("day"),
             F.col("sign").alias("change_count"),
@@ -109,5 +98,13 @@ class DailyMrrMovement:
         return self._days.read()
 
 
+def _is_live() -> Column:
+    return F.col("is_active") & ~F.col("is_deleted")
+
+
+def _worth() -> Column:
+    return or_zero(F.when(_is_live(), F.col("mrr_amount")), ACCOUNT_MRR)
+
+
 def _signed(amount: Column) -> Column:
     return F.when(F.col("sign") > 0, amount).otherwise(-amount).cast(MRR_TOTAL)

@@ -5,9 +5,38 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revspine.incremental.log import EventLog
-from revspine.sinks.keyed import KeyedTable
+from revspine.operators.frames import union_all
 from revspine.sinks.tables import AppendTable, SnapshotTable
+from revspine.streaming.feeds import drain
+from revspine.workspace import Scratch
+
+
+def drain_by_record(
+    events: DataFrame, record: Sequence[str], folder: str, apply: Callable[[DataFrame, str], None]
+) -> None:
+    """Like ``drain``, but ``apply`` gets all events so far of the records that a batch touches.
+
+    Each event comes once, with ``is_new`` if this batch is the first to bring it. The events of a
+    record are one entry in Spark's state store, so the past of other records is not read. ``record``
+    must name something with a short history, such as an invoice, and never a whole account.
+    """
+    # In a stream, the current time is that of the batch, also when it is replayed. It only tells batches apart.
+    batch = F.current_timestamp()
+    event = F.struct(*(name for name in events.columns if name not in record), batch.alias("batch"))
+    histories = events.withColumn("event", event).groupBy(*record).agg(F.collect_set("event").alias("events"))
+    deliveries = histories.select(*record, F.inline("events")).withColumn("is_new", F.col("batch") == batch)
+
+    def apply_stored(rows: DataFrame, label: str) -> None:
+        """Spark commits the state when a batch is read, which must happen in full and should happen once."""
+        with Scratch(rows.sparkSession, "batch") as scratch:
+            apply(scratch.store(rows.groupBy(*events.columns).agg(F.bool_and("is_new").alias("is_new"))), label)
+
+    drain(deliveries, folder, apply_stored)
+
+
+def then_and_now(histories: DataFrame) -> DataFrame:
+    """The events as known before a batch, with ``sign`` -1, and as known after it, with ``sign`` 1."""
+    return histories.withColumn("sign", F.expr("explode(IF(is_new, array(1), array(-1, 1)))")).drop("is_new")
 
 
 class DistinctChanges(AppendTable):
@@ -43,22 +72,28 @@ class RunningTotals(SnapshotTable):
         self.replace(amounts.groupBy(*self.key).agg(*sums), label)
 
 
-class ResultsByKey:
-    """A stored result whose rows for a key follow from that key's events alone.
+class Revisions(AppendTable):
+    """A result to which each batch appends the rows that it revises. The last row of a key counts.
 
-    A batch derives the rows of its own keys anew and leaves all others as they are. ``derive``
-    must ignore repeated events, and a key that has had a row must always have one.
+    Nothing is read in order to write, and a filter on the key reaches the files.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: str, derive: Callable[[DataFrame], DataFrame]):
-        self._log = EventLog(spark, f"{folder}/events", key)
-        self._results = KeyedTable(spark, f"{folder}/results", key)
-        self._derive = derive
-
-    def apply(self, events: DataFrame, label: str) -> None:
-        """Log a batch and revise the rows of its keys."""
-        self._results.upsert(self._derive(self._log.record(events, label).drop("is_new")), label)
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+        super().__init__(spark, path)
+        self.key = key
 
-    def read(self) -> DataFrame:
-        """The current rows of all keys."""
-        return self._results.read()
+    def revise(self, rows: DataFrame, label: str, withdrawn: DataFrame | None = None) -> None:
+        """Set the rows of some keys, and remove those ``withdrawn`` keys that are not set again."""
+        revision = 2 * self._next_number()
+        parts = [rows.withColumns({"_revision": F.lit(revision), "_holds": F.lit(True)})]
+        if withdrawn is not None:
+            parts.append(withdrawn.withColumns({"_revision": F.lit(revision - 1), "_holds": F.lit(False)}))
+        self.append(union_all(parts), label)
+
+    def current(self) -> DataFrame:
+        """The rows that hold now."""
+        stored = self.read()
+        columns = stored.drop("_revision", "_holds").columns
+        last = F.max(F.struct("_revision", "_holds", *(name for name in columns if name not in self.key)))
+        latest = stored.groupBy(*self.key).agg(last.alias("last")).select(*self.key, "last.*")
+        return latest.where("_holds").select(*columns)

@@ -1,7 +1,8 @@
 """Building small inputs, and comparing results with plain SQL."""
 
+import json
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
@@ -22,6 +23,7 @@ from revspine.defaults import AS_OF
 from revspine.models.billing import Billing
 from revspine.sinks.tables import VersionedFolder
 from revspine.sources.schemas import SCHEMAS
+from revspine.workspace import new_folder
 
 STATEMENTS = crosscheck.statements()
 
@@ -136,6 +138,38 @@ def stopped_at_write(number: int) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def event_log(spark: SparkSession) -> Iterator[Callable[[str], Iterator[dict]]]:
+    """Write Spark's event log during the block. Gives a function that afterwards reads the events of one kind."""
+    folder, jvm, context = Path(new_folder(spark, "events")), spark._jvm, spark.sparkContext._jsc.sc()
+    folder.mkdir(parents=True)
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "log", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain, context.hadoopConfiguration()
+    )
+
+    def events(kind: str) -> Iterator[dict]:
+        with open(folder / "log") as lines:
+            yield from (json.loads(line) for line in lines if kind in line[:100])
+
+    listener.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(listener)
+    try:
+        yield events
+    finally:
+        context.listenerBus().waitUntilEmpty(120_000)
+        context.removeSparkListener(listener)
+        listener.stop()
+
+
+def records_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many records the tasks of an action, and of any stream or thread that it starts, read from files."""
+    with event_log(spark) as events:
+        action()
+    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events("TaskEnd"))
+
+
 def _same_value(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)

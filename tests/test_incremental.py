@@ -1,5 +1,6 @@
 """Merging change feeds: late and repeated loads, stops, and changes that reshape the calendar."""
 
+import random
 from datetime import date, datetime
 
 import pytest
@@ -45,7 +46,7 @@ def test_a_late_or_repeated_change_neither_overwrites_nor_revives(spark, tmp_pat
 @pytest.mark.parametrize("job", FEED_OF)
 def test_repeated_stops_lose_and_double_nothing(spark, odd_dir, tmp_path, job):
     run = getattr(jobs, job)
-    for _ in range(3):
+    for _ in range(4):
         with stopped_at_write(2):
             run(spark, odd_dir, str(tmp_path))
     run(spark, odd_dir, str(tmp_path))
@@ -53,18 +54,38 @@ def test_repeated_stops_lose_and_double_nothing(spark, odd_dir, tmp_path, job):
 
 
 @pytest.mark.parametrize("job", FEED_OF)
-def test_a_later_run_picks_up_what_has_arrived_since_even_within_the_same_instant(spark, tmp_path, job):
+def test_a_later_file_counts_however_long_ago_its_changes_were_loaded(spark, tmp_path, job):
     tables, feed = odd_tables(seed=2), FEED_OF[job]
     arrivals = sorted(tables.pop(feed), key=lambda row: row["loaded_at"])
-    last = arrivals[-1]["loaded_at"]
-    alive = next(row for row in reversed(arrivals) if not row["is_deleted"])
-    straggler = alive | {"change_id": 10**6, "changed_at": last, "loaded_at": last, "account_id": "straggler"}
     add_files(tmp_path / "in", **tables)
-    for part in (arrivals[:70], arrivals[70:], [straggler]):
+    for part in (arrivals[70:], arrivals[:70]):
         source_dir = add_files(tmp_path / "in", **{feed: part})
         assert_matches_plain_sql(getattr(jobs, job)(spark, source_dir, str(tmp_path), load_count=1), job, source_dir)
 
 
+def test_a_feed_of_one_file_can_be_written_again_with_more_changes(spark, tmp_path):
+    feed = [change(2, JULY[1], STEADY), change(1, JULY[0], OLDEST)]
+    for count in (1, 2, 2):
+        source_dir = write_sources(tmp_path / "in", subscription_changes=feed[:count])
+        assert jobs.merge_subscription_changes(spark, source_dir, str(tmp_path)).count() == count
+
+
+@pytest.mark.parametrize("load_count", [1, 2, 3])
+def test_a_late_deletion_in_the_second_of_the_insert_leaves_no_version(spark, tmp_path, load_count):
+    account = {"account_id": "A", "status": "trial"}
+    feed = [change(1, JULY[0], account), change(2, JULY[0], account, loaded_at="2025-07-10", is_deleted=True)]
+    source_dir = write_sources(tmp_path, account_changes=feed)
+    assert jobs.account_history(spark, source_dir, load_count=load_count).count() == 0
+
+
+def test_history_does_not_depend_on_the_order_in_which_changes_of_one_second_arrive(spark, tmp_path):
+    draw = random.Random(5)
+    records = [{"account_id": str(draw.randrange(40)), "status": draw.choice("xy")} for _ in range(120)]
+    feed = [change(n, draw.choice(JULY[:2]), row, draw.choice(JULY), n % 2 == 0) for n, row in enumerate(records)]
+    source_dir = write_sources(tmp_path, account_changes=feed)
+    assert_matches_plain_sql(jobs.account_history(spark, source_dir, load_count=4), "account_history", source_dir)
+
+
 def test_a_late_change_gives_meaning_to_one_that_altered_nothing(spark, tmp_path):
     trial, active = ({"account_id": "A", "status": status} for status in ("trial", "active"))
     history = AccountHistory(spark, str(tmp_path))

@@ -14,8 +14,6 @@ from revspine.operators.running import with_previous, with_running
 from revspine.reports.standard import failing_accounts
 from tests.support import assert_matches_plain_sql, billing_of, subscription
 
-LAZY_PACKAGES = ("models", "analytics", "finance", "audits")
-
 # Makes small data behave like large data: nothing fits a broadcast, and a few kilobytes are skew.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -53,12 +51,21 @@ def largest_task_share(rows) -> float:
     return tasks.to_pandas().value_counts(normalize=True).max()
 
 
-@pytest.mark.parametrize("package", LAZY_PACKAGES)
-def test_no_plan_pairs_all_rows_or_calls_python(spark, odd_dir, capsys, package):
-    for name, job in JOBS.items():
-        if job.__module__ == f"revspine.{package}.jobs":
-            plan = plan_of(job(spark, odd_dir), capsys)
-            assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan), name
+def shuffled_scans(node, is_shuffled=False) -> list[str]:
+    """The folders of the scans in a physical plan whose rows go through an exchange."""
+    if node.nodeName().startswith("Scan parquet"):
+        return [node.relation().location().rootPaths().toString()] if is_shuffled else []
+    children, is_shuffled = node.children(), is_shuffled or node.nodeName() == "Exchange"
+    return [path for place in range(children.size()) for path in shuffled_scans(children.apply(place), is_shuffled)]
+
+
+@pytest.mark.parametrize("job", ["merge_invoice_changes", "account_history", "refresh_account_monthly_mrr"])
+def test_reading_a_merged_table_shuffles_its_updates_only(large_spark, odd_dir, job):
+    merged = JOBS[job](large_spark, odd_dir, load_count=1)
+    plan = merged._jdf.queryExecution().executedPlan().initialPlan()
+    assert "Bucketed: true" in plan.toString()
+    assert shuffled_scans(plan) and not any(".full" in path for path in shuffled_scans(plan))
+    assert_matches_plain_sql(merged, job, odd_dir)
 
 
 def test_failed_invoice_report_reads_only_recent_rows_and_the_columns_it_needs(spark, small_dir, capsys):

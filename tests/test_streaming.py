@@ -2,9 +2,11 @@
 
 import os
 from datetime import date, datetime, timedelta
+from unittest import mock
 
 import pytest
 
+from revspine import filesystem
 from revspine.jobs import JOBS
 from revspine.sources.schemas import FEED_SCHEMAS
 from revspine.streaming import dunning, jobs
@@ -15,6 +17,7 @@ from tests.support import (
     change,
     frame,
     invoice,
+    records_read,
     rows_of,
     stopped_at_write,
     subscription,
@@ -22,6 +25,10 @@ from tests.support import (
 )
 
 STREAMS = [name for name, job in JOBS.items() if job.__module__ == jobs.__name__]
+
+# Up to the end of their first batch, these write three times: to their inboxes and their tables. The others, twice.
+THREE_WRITES = ("stream_payment_failure_rate", "stream_load_checks", "stream_cancellations_after_failure")
+
 START = datetime(2025, 7, 1, 12)
 INSTANT = timedelta(microseconds=1)
 
@@ -38,8 +45,7 @@ def test_shuffled_feed_with_stops_redeliveries_and_later_files(spark, tmp_path,
     JOBS[job](spark, source_dir, str(tmp_path))
 
     add_files(tmp_path / "in", **{name: rows[1::2] + rows[:40] for name, rows in feeds.items()})
-    writes_per_batch = 1 if job == "stream_invoice_usd" else 2
-    with stopped_at_write(writes_per_batch):
+    with stopped_at_write(3 if job in THREE_WRITES else 2):
         JOBS[job](spark, source_dir, str(tmp_path))
     assert_matches_plain_sql(JOBS[job](spark, source_dir, str(tmp_path)), job, source_dir)
     assert_matches_plain_sql(JOBS[job](spark, source_dir, str(tmp_path)), job, source_dir)
@@ -65,11 +71,43 @@ def test_a_file_that_turns_up_with_an_old_time_stamp_still_counts(spark, tmp_pat
     assert jobs.stream_invoice_usd(spark, source_dir, str(tmp_path)).count() == 2
 
 
-def test_a_burst_survives_a_pause_of_exactly_72_hours(spark):
-    moments = [START, START + timedelta(hours=72), START + timedelta(hours=144) + INSTANT]
-    feed = frame(spark, "invoice_changes", [attempt(n, moment) for n, moment in enumerate(moments)])
-    bursts = dunning.bursts(dunning.account_failures(feed))
-    assert rows_of(bursts) == [("A", moments[0], moments[1], 2, 1), ("A", moments[2], moments[2], 1, 1)]
+def test_a_feed_of_one_file_that_grows_gives_each_new_delivery_once(spark, tmp_path):
+    feed = [attempt(2, START), attempt(1, START - timedelta(hours=1)), attempt(2, START)]
+    for count, counts in ((1, (1, 1)), (3, (3, 2)), (3, (3, 2))):
+        source_dir = write_sources(tmp_path / "in", invoice_changes=feed[:count])
+        checked = jobs.stream_load_checks(spark, source_dir, str(tmp_path))
+        assert rows_of(checked, "delivered_count", "change_count") == [counts]
+
+
+def test_changes_that_a_stopped_run_had_already_taken_in_count_once(spark, tmp_path):
+    source_dir = write_sources(tmp_path / "in", invoice_changes=[attempt(1, START)])
+    with mock.patch.object(filesystem, "touch", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        jobs.stream_load_checks(spark, source_dir, str(tmp_path))
+    assert rows_of(jobs.stream_load_checks(spark, source_dir, str(tmp_path)), "delivered_count") == [(1,)]
+
+
+@pytest.mark.parametrize("job", ["stream_failed_payment_bursts", "stream_daily_mrr_movement"])
+def test_a_batch_does_not_read_the_past_of_other_records(spark, tmp_path, job):
+    def deliver(numbers, moment):
+        invoices = [attempt(n, moment, invoice_id=str(n)) for n in numbers]
+        subscriptions = [change(n, moment, subscription(str(n), "A", 1, START.date())) for n in numbers]
+        source_dir = add_files(tmp_path / "in", invoice_changes=invoices, subscription_changes=subscriptions)
+        return records_read(spark, lambda: JOBS[job](spark, source_dir, str(tmp_path), batch_count=1))
+
+    assert deliver(range(2_000), START) > 2_000
+    assert deliver(range(2_000, 2_010), START + timedelta(days=1)) < 200
+
+
+def test_a_late_failure_joins_two_bursts_and_their_shared_invoice_counts_once(spark, tmp_path):
+    hours = [START + timedelta(hours=count) for count in (0, 72, 144)]
+    after = hours[2] + timedelta(hours=72) + INSTANT
+    apart = [attempt(1, hours[0]), attempt(3, hours[2]), attempt(4, after)]
+    source_dir = add_files(tmp_path / "in", invoice_changes=apart)
+    assert jobs.stream_failed_payment_bursts(spark, source_dir, str(tmp_path)).count() == 3
+
+    add_files(tmp_path / "in", invoice_changes=[attempt(2, hours[1], invoice_id="J")])
+    bursts = jobs.stream_failed_payment_bursts(spark, source_dir, str(tmp_path))
+    assert rows_of(bursts) == [("A", hours[0], hours[2], 3, 2), ("A", after, after, 1, 1)]
 
 
 def test_cancellation_lookback_includes_both_of_its_ends(spark):

@@ -6,7 +6,7 @@ from unittest import mock
 
 import pytest
 
-from revspine import workspace
+from revspine import filesystem, workspace
 from revspine.operators.frames import from_rows
 from revspine.sinks.keyed import KeyedTable
 from revspine.sinks.tables import AppendTable, SnapshotTable
@@ -65,7 +65,7 @@ def test_keyed_table_behaves_like_a_list_through_updates_and_compactions(spark,
         expected = [row for row in expected if row[0] not in dict(retired)] + added
         assert Counter(rows_of(table.read())) == Counter(expected)
 
-    assert len({path.rpartition("/")[0] for path in table.read_with_replaced().inputFiles()}) == 2
+    assert len({path.rpartition("/")[0] for path in table.read_with_replaced().inputFiles()}) == 3
     for number, rows in snapshots.items():
         replayed = Counter(rows)
         for key, value, sign in rows_of(table.changes_since(number)):
@@ -78,6 +78,15 @@ def test_scratch_tables_lie_under_the_configured_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_scratch_space_is_released_also_after_a_failure_but_its_result_stays(spark):
+    with pytest.raises(InterruptedError), workspace.Scratch(spark, "numbers") as scratch:
+        step = scratch.store(spark.range(3))
+        result = scratch.result(step.where("id > 0"))
+        raise InterruptedError
+    assert rows_of(result) == [(1,), (2,)]
+    assert not any(filesystem.exists(spark, path) for path in step.inputFiles())
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     session = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     session.sparkContext.master = "yarn"
