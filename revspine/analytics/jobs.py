@@ -1,4 +1,4 @@
-"""The recurring-revenue analyses, straight from a folder of raw tables."""
+"""The recurring-revenue analyses. ``source_dir`` is a built warehouse, or a folder of raw tables."""
 
 from datetime import date
 
@@ -7,121 +7,121 @@ from pyspark.sql import DataFrame, SparkSession
 from revspine.analytics import accounts, distribution, growth, lifecycle, retention
 from revspine.analytics.tiers import TierChain
 from revspine.defaults import AS_OF
-from revspine.models.billing import Billing
+from revspine.models.warehouse import gold_tables
 
 
 def mrr_bridge(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Walk from each month's opening to its closing MRR by kind of movement."""
-    billing = Billing.read(spark, source_dir, as_of)
+    billing = gold_tables(spark, source_dir, as_of)
     return growth.bridge(billing.mrr_steps(), billing["int_date_spine"])
 
 
 def account_counts_by_month(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Count paying, gained and lost accounts per month, with logo churn and average MRR."""
-    billing = Billing.read(spark, source_dir, as_of)
+    billing = gold_tables(spark, source_dir, as_of)
     return growth.account_counts(billing.mrr_steps(), billing["int_date_spine"])
 
 
 def mrr_change_causes(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Split expansion and contraction into changes of subscription count, tier, interval and price."""
-    return growth.change_causes(Billing.read(spark, source_dir)["fct_subscription"], as_of)
+    return growth.change_causes(gold_tables(spark, source_dir)["fct_subscription"], as_of)
 
 
 def committed_mrr(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Show the MRR of the next twelve month ends that follows from starts and ends already on record."""
-    return growth.committed_mrr(Billing.read(spark, source_dir)["fct_subscription"], as_of)
+    return growth.committed_mrr(gold_tables(spark, source_dir)["fct_subscription"], as_of)
 
 
 def top_mrr_movers(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Name the ten accounts that gained most and the ten that lost most MRR in each month."""
-    return growth.top_movers(Billing.read(spark, source_dir, as_of).mrr_steps())
+    return growth.top_movers(gold_tables(spark, source_dir, as_of).mrr_steps())
 
 
 def daily_mrr(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Give MRR by plan for every day, which shows what month-end snapshots miss."""
-    return growth.daily_mrr(Billing.read(spark, source_dir)["fct_subscription"], as_of)
+    return growth.daily_mrr(gold_tables(spark, source_dir)["fct_subscription"], as_of)
 
 
 def mrr_by_country_and_plan(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Break month-end MRR and accounts down by country and plan, with all subtotals."""
-    billing = Billing.read(spark, source_dir)
+    billing = gold_tables(spark, source_dir)
     return growth.mrr_by_country_and_plan(billing["fct_subscription"], billing["dim_account"], as_of)
 
 
 def arr_by_cohort(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Follow the annual recurring revenue of each monthly cohort as it ages."""
-    return retention.cohort_arr(Billing.read(spark, source_dir, as_of).mrr_steps(), as_of)
+    return retention.cohort_arr(gold_tables(spark, source_dir, as_of).mrr_steps(), as_of)
 
 
 def annual_revenue_retention(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Measure net and gross revenue retention over the twelve months before each month."""
-    return retention.annual_retention(Billing.read(spark, source_dir)["fct_subscription"], as_of)
+    return retention.annual_retention(gold_tables(spark, source_dir)["fct_subscription"], as_of)
 
 
 def plan_tier_churn(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Measure monthly churn per plan, telling lost customers from replaced subscriptions."""
-    return retention.tier_churn(Billing.read(spark, source_dir)["fct_subscription"], as_of)
+    return retention.tier_churn(gold_tables(spark, source_dir)["fct_subscription"], as_of)
 
 
 def churn_after_failed_invoice(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Compare the churn of accounts with and without a recently failed invoice."""
-    billing = Billing.read(spark, source_dir)
-    return retention.churn_by_payment_failure(billing["fct_subscription"], billing["stg_raw_invoices"], as_of)
+    billing = gold_tables(spark, source_dir)
+    return retention.churn_by_payment_failure(billing["fct_subscription"], billing.invoice_records(), as_of)
 
 
 def paying_spells(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """List each account's unbroken runs of paying months and the pauses between them."""
-    return retention.paying_spells(Billing.read(spark, source_dir, as_of).mrr_steps(), as_of)
+    return retention.paying_spells(gold_tables(spark, source_dir, as_of).mrr_steps(), as_of)
 
 
 def mrr_concentration(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Measure how much each month's MRR depends on the largest accounts."""
-    return distribution.concentration(Billing.read(spark, source_dir, as_of).mrr_steps(), as_of)
+    return distribution.concentration(gold_tables(spark, source_dir, as_of).mrr_steps(), as_of)
 
 
 def approx_account_mrr_quantiles(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Give the quartile, median and tail of MRR per paying account for every month."""
-    return distribution.mrr_quantiles(Billing.read(spark, source_dir, as_of).mrr_steps(), as_of)
+    return distribution.mrr_quantiles(gold_tables(spark, source_dir, as_of).mrr_steps(), as_of)
 
 
 def account_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Put each account's country, subscription totals and invoice totals in one row."""
-    billing = Billing.read(spark, source_dir)
+    billing = gold_tables(spark, source_dir)
     return accounts.summary(billing["dim_account"], billing["fct_subscription"], billing["fct_invoice"])
 
 
 def signup_conversion(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Measure how many of each month's sign-ups subscribe, and how soon."""
-    billing = Billing.read(spark, source_dir)
+    billing = gold_tables(spark, source_dir)
     return accounts.signup_conversion(billing["dim_account"], billing["fct_subscription"], as_of)
 
 
 def plan_change_paths(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Count upgrades, downgrades and lateral moves from plan to plan."""
-    return lifecycle.plan_change_paths(Billing.read(spark, source_dir)["fct_subscription"], as_of)
+    return lifecycle.plan_change_paths(gold_tables(spark, source_dir)["fct_subscription"], as_of)
 
 
 def subscription_survival(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Estimate how long subscription records last, by plan and billing interval."""
-    return lifecycle.survival(Billing.read(spark, source_dir)["fct_subscription"], as_of)
+    return lifecycle.survival(gold_tables(spark, source_dir)["fct_subscription"], as_of)
 
 
 def upcoming_renewals(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """List the annual subscriptions that renew within 90 days, with signs of payment trouble."""
-    billing = Billing.read(spark, source_dir)
-    return lifecycle.upcoming_renewals(billing["fct_subscription"], billing["stg_raw_invoices"], as_of)
+    billing = gold_tables(spark, source_dir)
+    return lifecycle.upcoming_renewals(billing["fct_subscription"], billing.invoice_records(), as_of)
 
 
 def subscription_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trace every subscription through plan changes and renewals to the start of its contract."""
-    return lifecycle.lineage(Billing.read(spark, source_dir)["fct_subscription"])
+    return lifecycle.lineage(gold_tables(spark, source_dir)["fct_subscription"])
 
 
 def tier_projection(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Project how today's accounts spread over the plan tiers in the next 24 months."""
-    return TierChain.observe(Billing.read(spark, source_dir)["fct_subscription"], as_of).projection()
+    return TierChain.observe(gold_tables(spark, source_dir)["fct_subscription"], as_of).projection()
 
 
 def tier_lifetime_value(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Value an account on each tier, allowing for upgrades, churn and comebacks."""
-    return TierChain.observe(Billing.read(spark, source_dir)["fct_subscription"], as_of).lifetime_values()
+    return TierChain.observe(gold_tables(spark, source_dir)["fct_subscription"], as_of).lifetime_values()

@@ -1,4 +1,7 @@
-"""The audits, straight from a folder of raw tables."""
+"""The audits. ``source_dir`` is a built warehouse, or a folder of raw tables.
+
+The two that count source invoice rows, which a repeated exchange rate repeats in gold, need the raw tables.
+"""
 
 from datetime import date
 
@@ -7,26 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 from revspine.audits import invoices, subscriptions
 from revspine.defaults import AS_OF
 from revspine.models.billing import Billing
+from revspine.models.warehouse import gold_tables
 
 
 def overlapping_subscriptions(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Find the accounts whose MRR has been the sum of several subscriptions running at once."""
-    return subscriptions.overlaps(Billing.read(spark, source_dir)["fct_subscription"], as_of)
+    return subscriptions.overlaps(gold_tables(spark, source_dir)["fct_subscription"], as_of)
 
 
 def subscription_end_state_audit(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Count how subscriptions end: with or without notice, in the future, backwards or too soon."""
-    return subscriptions.end_states(Billing.read(spark, source_dir)["fct_subscription"], as_of)
+    return subscriptions.end_states(gold_tables(spark, source_dir)["fct_subscription"], as_of)
 
 
 def active_definition_gap(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Explain the difference between MRR by the active flag and this month's month-end MRR."""
-    return subscriptions.definition_gap(Billing.read(spark, source_dir)["fct_subscription"], as_of)
+    return subscriptions.definition_gap(gold_tables(spark, source_dir)["fct_subscription"], as_of)
 
 
 def account_status_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the accounts whose status contradicts their subscriptions."""
-    billing = Billing.read(spark, source_dir)
+    billing = gold_tables(spark, source_dir)
     return subscriptions.status_mismatches(billing["dim_account"], billing["fct_subscription"])
 
 
@@ -38,7 +42,7 @@ def fx_rate_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def double_billed_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find charges that were invoiced more than once, and the refunds due."""
-    return invoices.double_billing(Billing.read(spark, source_dir)["stg_raw_invoices"])
+    return invoices.double_billing(gold_tables(spark, source_dir).invoice_records())
 
 
 def invoices_outside_subscription(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -49,10 +53,10 @@ def invoices_outside_subscription(spark: SparkSession, source_dir: str) -> DataF
 
 def unbilled_subscription_periods(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Find lost revenue: billing dates for which no invoice was raised."""
-    billing = Billing.read(spark, source_dir)
-    return invoices.unbilled_periods(billing["fct_subscription"], billing["stg_raw_invoices"], as_of)
+    billing = gold_tables(spark, source_dir)
+    return invoices.unbilled_periods(billing["fct_subscription"], billing.invoice_records(), as_of)
 
 
 def invoice_audit_sample(spark: SparkSession, source_dir: str, seed: int = 0) -> DataFrame:
     """Draw a repeatable random sample of 25 invoices from every month and status."""
-    return invoices.stratified_sample(Billing.read(spark, source_dir)["stg_raw_invoices"], seed=seed)
+    return invoices.stratified_sample(gold_tables(spark, source_dir).invoice_records(), seed=seed)

@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from revspine.jobs import JOBS
@@ -20,6 +20,8 @@ _HELP = {
     "output_dir": "where the job keeps its tables and progress; without it, a trial run in scratch space",
     "as_of": "reporting date, as YYYY-MM-DD",
     "extracted_on": "day at whose end the raw tables were extracted, as YYYY-MM-DD",
+    "first_run": "first day to backfill, as YYYY-MM-DD",
+    "last_run": "last day to backfill, as YYYY-MM-DD",
     "strict": "fail if a check fails, instead of warning",
     "load_count": "loads into which the backlog is cut (default: %(default)s)",
     "batch_count": "micro-batches into which the backlog is cut (default: %(default)s)",
@@ -28,11 +30,12 @@ _HELP = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job, and show or save its result. The exit status is 1 if a strict run's checks failed."""
-    options = vars(_parser().parse_args(arguments))
-    job, parquet_dir, csv_dir = JOBS[options.pop("job")], options.pop("to_parquet"), options.pop("to_csv")
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
+    """Run one of ``jobs``, and show or save its result. The exit status is 1 if a strict run's checks failed."""
+    options = vars(_parser(jobs).parse_args(arguments))
+    job, parquet_dir, csv_dir = jobs[options.pop("job")], options.pop("to_parquet"), options.pop("to_csv")
     logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("revspine").setLevel(logging.INFO)
     spark = build_session()
     try:
         result = job(spark, **options)
@@ -51,10 +54,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="revspine", description="Recurring-revenue analytics on Apache Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:

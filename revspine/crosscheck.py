@@ -5,8 +5,12 @@ exact result; the others give the facts against which estimates and predictions
 are written for clarity, not speed, read the input tables by name and use the default dates.
 """
 
+import re
 from importlib.resources import files
 
+# A statement may include another by its name, as in ``${mart_checks}``.
+_INCLUDED = re.compile(r"\$\{(\w+)\}")
+
 
 def _complete(query: str) -> str:
     """A query, preceded by the shared relations that it may use."""
@@ -18,4 +22,5 @@ def statements() -> dict[str, str]:
     """Every complete statement by name."""
     folders = (package.joinpath("sql") for package in files("revspine").iterdir())
     paths = {path.name: path for folder in folders if folder.is_dir() for path in folder.iterdir()}
-    return {name.removesuffix(".sql"): _complete(paths[name].read_text(encoding="utf-8")) for name in sorted(paths)}
+    queries = {name.removesuffix(".sql"): paths[name].read_text(encoding="utf-8") for name in sorted(paths)}
+    return {name: _complete(_INCLUDED.sub(lambda other: queries[other[1]], query)) for name, query in queries.items()}

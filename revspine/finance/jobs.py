@@ -1,7 +1,7 @@
-"""The invoice analyses, straight from a folder of raw tables.
+"""The invoice analyses. ``source_dir`` is a built warehouse, or a folder of raw tables.
 
-Those that report USD at the booked rate read the invoice fact, and so agree with it. The others
-read the bronze invoices, in which a repeated exchange rate does not repeat a row.
+Those that report USD at the booked rate read the invoice fact, and so agree with it. Those that use
+other rates, or count source rows, which a repeated exchange rate repeats in gold, need the raw tables.
 """
 
 from datetime import date
@@ -9,26 +9,27 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from revspine.defaults import AS_OF
-from revspine.finance import currency, estimates, receivables, revenue
+from revspine.finance import currency, estimates, receivables, revenue, statements
 from revspine.models.billing import Billing
+from revspine.models.warehouse import gold_tables
 from revspine.sinks.tables import SnapshotTable
 from revspine.workspace import job_folder
 
 
 def monthly_billings_usd(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sum what was billed by month, currency and status, in that currency and in USD."""
-    return revenue.monthly_billings(Billing.read(spark, source_dir)["fct_invoice"])
+    return revenue.monthly_billings(gold_tables(spark, source_dir)["fct_invoice"])
 
 
 def price_realization(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare what was invoiced with the contracted prices, to show how far MRR overstates billings."""
-    billing = Billing.read(spark, source_dir)
+    billing = gold_tables(spark, source_dir)
     return revenue.price_realization(billing["fct_invoice"], billing["fct_subscription"])
 
 
 def revenue_recognition(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Spread invoices over the months they pay for, giving recognized and deferred revenue."""
-    billing = Billing.read(spark, source_dir)
+    billing = gold_tables(spark, source_dir)
     return revenue.recognized_revenue(billing["fct_invoice"], billing["fct_subscription"], as_of)
 
 
@@ -52,17 +53,22 @@ def constant_currency_billings(spark: SparkSession, source_dir: str) -> DataFram
 
 def receivables_aging(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Sum each account's unpaid invoices in USD by age."""
-    return receivables.aging(Billing.read(spark, source_dir)["fct_invoice"], as_of)
+    return receivables.aging(gold_tables(spark, source_dir)["fct_invoice"], as_of)
 
 
 def days_sales_outstanding(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Reconstruct receivables at each closed month end, and days sales outstanding."""
-    return receivables.days_sales_outstanding(Billing.read(spark, source_dir)["fct_invoice"], as_of)
+    return receivables.days_sales_outstanding(gold_tables(spark, source_dir)["fct_invoice"], as_of)
+
+
+def account_statements(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """List every account's charges and payments in order, with the running balance in each billed currency."""
+    return statements.statement_entries(gold_tables(spark, source_dir).invoice_records(), as_of)
 
 
 def failed_invoice_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find subscriptions whose invoices failed several times in a row, and their recovery."""
-    return receivables.failure_streaks(Billing.read(spark, source_dir)["stg_raw_invoices"])
+    return receivables.failure_streaks(gold_tables(spark, source_dir).invoice_records())
 
 
 def approx_days_to_pay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -72,14 +78,14 @@ def approx_days_to_pay_quantiles(spark: SparkSession, source_dir: str) -> DataFr
 
 def approx_billed_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate the distinct accounts billed per month and currency, with subtotals."""
-    return estimates.billed_accounts(Billing.read(spark, source_dir)["stg_raw_invoices"])
+    return estimates.billed_accounts(gold_tables(spark, source_dir).invoice_records())
 
 
 def approx_trailing_paid_accounts(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Store a small summary per month; estimate from these who paid in the last 1, 3 and 12 months."""
-    invoices = Billing.read(spark, source_dir)["stg_raw_invoices"]
+    invoices = gold_tables(spark, source_dir).invoice_records()
     summaries = SnapshotTable(spark, job_folder(spark, output_dir, "payment_summaries"))
     stored = summaries.replace(estimates.monthly_payment_summaries(invoices, as_of))
     return estimates.trailing_paid_accounts(stored, as_of)

@@ -45,6 +45,10 @@ class Billing:
         """Use ``rows``, such as a stored table, in place of the relation's definition."""
         self._relations[name] = rows
 
+    def invoice_records(self) -> DataFrame:
+        """The bronze columns of the invoices, for work to which it is all the same how often a row is repeated."""
+        return self["stg_raw_invoices"]
+
     def mrr_steps(self) -> DataFrame:
         """The sparse form of the account-month fact."""
         return monthly.mrr_steps(self["fct_subscription"], self.as_of)

@@ -37,4 +37,5 @@ COLUMN_COMMENTS = {
     "mrr_movement_category": (
         "Kind of change: new, expansion, contraction, churned, reactivated, retained or no_activity."
     ),
+    "calendar_year": "Year of the row's date, by which the table is partitioned; filter on it to skip other years.",
 }

@@ -1,7 +1,9 @@
 """Gold: the stored dimension and facts. Reports read these and nothing below them."""
 
+from pyspark.sql import DataFrame
+
 from revspine.models import monthly, silver
-from revspine.models.model import GOLD, Model
+from revspine.models.model import GOLD, Model, Relations
 
 DIM_ACCOUNT = Model(
     name="dim_account",
@@ -39,6 +41,7 @@ FCT_INVOICE = Model(
     ),
     inputs=("int_invoice_usd",),
     query="FROM {int_invoice_usd} |> EXTEND invoice_status = 'failed' AS is_failed",
+    dated_by="invoice_date",
 )
 
 FCT_ACCOUNT_MONTHLY_MRR = Model(
@@ -48,6 +51,12 @@ FCT_ACCOUNT_MONTHLY_MRR = Model(
     columns=monthly.MRR_MOVEMENT.columns,
     inputs=("int_mrr_movement",),
     query="FROM {int_mrr_movement}",
+    dated_by="month_start",
 )
 
 MODELS = (DIM_ACCOUNT, FCT_SUBSCRIPTION, FCT_INVOICE, FCT_ACCOUNT_MONTHLY_MRR)
+
+
+def derive(relations: Relations) -> dict[str, DataFrame]:
+    """The rows of every gold table by name, from the silver relations, without storing them."""
+    return {model.name: model.over(*(relations[name] for name in model.inputs)) for model in MODELS}

@@ -1,11 +1,16 @@
 """What a model is: a documented Spark SQL query in one of three layers."""
 
+import re
 from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revspine.session import shuffle_partitions
+
+_PARTITION_HINT = re.compile(r"/\*\+ REPARTITION\(\{partitions\}.*?\*/")
+
 
 class Relations(Protocol):
     """Anything that gives relations by name: lazy models, a warehouse or a dictionary."""
@@ -41,7 +46,10 @@ GOLD = Layer("gold", schema="marts", materialized="table", purpose="analytics")
 
 @dataclass(frozen=True)
 class Model:
-    """A relation defined by ``query``, with placeholders for its ``inputs`` and the :func:`parameters`."""
+    """A relation defined by ``query``, with placeholders for its ``inputs`` and the :func:`parameters`.
+
+    A table that is ``dated_by`` a column is stored in one partition per year of that date, and sorted by it.
+    """
 
     name: str
     layer: Layer
@@ -49,6 +57,12 @@ class Model:
     columns: tuple[str, ...]
     inputs: tuple[str, ...]
     query: str
+    dated_by: str | None = None
+
+    @property
+    def view_query(self) -> str:
+        """The query without hints that would fix the publisher's number of tasks for every later reader."""
+        return _PARTITION_HINT.sub("", self.query)
 
     def over(self, *frames: DataFrame, as_of: date | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
         """Apply the model to one DataFrame per input, batch or streaming.
@@ -61,13 +75,8 @@ class Model:
 
 
 def parameters(spark: SparkSession, as_of: date | None) -> dict[str, date | int | None]:
-    """The values that any query may name: the as-of date and the session's number of shuffle partitions.
-
-    A local session that has not set that number uses one partition per core.
-    """
-    setting, context = "spark.sql.shuffle.partitions", spark.sparkContext
-    default = str(context.defaultParallelism) if context.master.startswith("local") else spark.conf.get(setting)
-    return {"as_of": as_of, "partitions": int(spark.conf.get(setting, default))}
+    """The values that any query may name: the as-of date and the session's number of shuffle partitions."""
+    return {"as_of": as_of, "partitions": shuffle_partitions(spark)}
 
 
 def run_query(query: str, as_of: date | None, **frames: DataFrame) -> DataFrame:

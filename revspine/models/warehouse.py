@@ -1,31 +1,48 @@
 """Publishing of models to the session's catalog, with comments and tags."""
 
+import logging
+import threading
 import uuid
-from dataclasses import dataclass
 from datetime import date
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from revspine import filesystem
 from revspine.concurrency import map_concurrently
 from revspine.defaults import AS_OF
+from revspine.functions.text import quoted
 from revspine.models import bronze, gold
 from revspine.models.billing import MODELS, Billing
 from revspine.models.glossary import COLUMN_COMMENTS
 from revspine.models.model import GOLD, Model, Relations, parameters
+from revspine.models.monthly import MONTH_SPINE
+from revspine.session import with_settings
 from revspine.sinks.tables import SnapshotTable
 from revspine.sources.schemas import RAW_SCHEMAS
 from revspine.workspace import new_folder
 
-# The catalog schema of everything that can be published.
+logger = logging.getLogger(__name__)
+
+# The last column of a partitioned table in the catalog.
+YEAR = "calendar_year"
+
+# With this, a table finds its partitions in its folder, so that pointing it at another folder moves them all at once.
+_UNTRACKED_PARTITIONS = {"spark.sql.hive.manageFilesourcePartitions": "false"}
+
+# That setting is the whole session's, so tables that are written side by side are declared one at a time.
+_CATALOG_LOCK = threading.Lock()
+
+# The catalog schema of the raw tables and models. Any other table is named as ``schema.table``.
 _SCHEMA_OF = {name: "raw" for name in RAW_SCHEMAS} | {
     model.name: model.layer.schema for model in (*MODELS.values(), bronze.DELIVERED_INVOICES)
 }
 
 
 class Warehouse:
-    """The schemas ``raw``, ``staging``, ``intermediate`` and ``marts``, with data under ``root``."""
+    """The schemas ``raw``, ``staging``, ``intermediate``, ``marts`` and those of results, with data under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, schema_prefix: str = ""):
         self.spark = spark
@@ -41,11 +58,13 @@ class Warehouse:
         """
         if output_dir is not None:
             return cls(spark, output_dir)
-        return cls(spark, new_folder(spark, "warehouse"), schema_prefix=f"trial_{uuid.uuid4().hex[:8]}_")
+        trial = cls(spark, new_folder(spark, "warehouse"), schema_prefix=f"trial_{uuid.uuid4().hex[:8]}_")
+        logger.info("Trial run: schemas begin with %s, and the data lies in %s", trial.schema_prefix, trial.root)
+        return trial
 
     def qualified_name(self, name: str) -> str:
-        """The catalog name of a raw table or model."""
-        return f"{self.schema_prefix}{_SCHEMA_OF[name]}.{name}"
+        """The catalog name of a table or view."""
+        return self.schema_prefix + ".".join(_place_of(name))
 
     def __getitem__(self, name: str) -> DataFrame:
         """A published relation, read through the catalog."""
@@ -53,54 +72,61 @@ class Warehouse:
 
     def storage(self, name: str) -> SnapshotTable:
         """The files of a stored table, which can be read without the catalog."""
-        return SnapshotTable(self.spark, f"{self.root}/{_SCHEMA_OF[name]}/{name}")
+        return SnapshotTable(self.spark, "/".join((self.root, *_place_of(name))))
 
-    def check_results(self, suite: str) -> SnapshotTable:
-        """The stored report of a suite of checks."""
-        return SnapshotTable(self.spark, f"{self.root}/checks/{suite}")
+    def stored(self, name: str, since: date | None = None) -> DataFrame:
+        """The rows of a stored table. With ``since``, a partitioned one leaves out the years before that day's."""
+        rows = self.storage(name).read()
+        return (rows.where(F.col(YEAR) >= since.year) if since and YEAR in rows.columns else rows).drop(YEAR)
 
     def register_source(self, name: str, path: str) -> None:
         """Declare a raw table where it lies, so that views can refer to it."""
         self._refuse_managed(name)
-        self._point_table(name, RAW_SCHEMAS[name], path, "Source table, as delivered.", {"layer": "raw"})
+        with _CATALOG_LOCK:
+            self._point_table(name, RAW_SCHEMAS[name], path, "Source table, as delivered.", {"layer": "raw"})
 
     def publish_view(self, model: Model, as_of: date) -> None:
         """Create or replace a model's view. Its inputs must have been published."""
         self._create_schema(model.name)
         inputs = {source: self.qualified_name(source) for source in model.inputs}
-        query = model.query.format(**parameters(self.spark, as_of), **inputs)
-        columns = ", ".join(f"{name} COMMENT {_quoted(COLUMN_COMMENTS[name])}" for name in model.columns)
+        query = model.view_query.format(**parameters(self.spark, as_of), **inputs)
+        columns = ", ".join(f"{name} COMMENT {quoted(COLUMN_COMMENTS[name])}" for name in model.columns)
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.qualified_name(model.name)} ({columns})"
-            f" COMMENT {_quoted(model.description)} TBLPROPERTIES ({_properties(model.layer.tags)})"
+            f" COMMENT {quoted(model.description)} TBLPROPERTIES ({_properties(model.layer.tags)})"
             f" AS SELECT {', '.join(model.columns)} FROM ({query})"
         )
 
     def publish_table(self, model: Model, rows: DataFrame) -> DataFrame:
-        """Replace a model's table with ``rows`` and return the stored rows.
+        """Replace a model's table with ``rows`` and return the stored rows."""
+        rows = rows.select(*model.columns)
+        if model.dated_by:
+            rows = rows.withColumn(YEAR, F.year(model.dated_by)).sortWithinPartitions(YEAR, model.dated_by)
+        documented = (rows[name].alias(name, metadata={"comment": COLUMN_COMMENTS[name]}) for name in rows.columns)
+        return self.publish(model.name, rows.select(*documented), model.description, model.layer.tags).drop(YEAR)
+
+    def publish(self, name: str, rows: DataFrame, comment: str, tags: dict[str, str]) -> DataFrame:
+        """Replace any table with ``rows``, partitioned if they have a ``calendar_year``, and return the stored rows.
 
         The catalog is pointed at the new files only after they are complete, so readers see
         the old table or the new one, also if the job stops in between.
         """
-        self._refuse_managed(model.name)
-        documented = rows.select(
-            *(rows[name].alias(name, metadata={"comment": COLUMN_COMMENTS[name]}) for name in model.columns)
-        )
-        storage = self.storage(model.name)
-        stored = storage.replace(documented)
-        self._point_table(model.name, stored.schema, storage.latest().path, model.description, model.layer.tags)
+        self._refuse_managed(name)
+        storage = self.storage(name)
+        stored = storage.replace(rows, partition_by=YEAR if YEAR in rows.columns else None)
+        with _CATALOG_LOCK:
+            self._point_table(name, rows.schema.toNullable(), storage.latest().path, comment, tags)
         return stored
 
     def publish_gold(self, silver: Relations) -> dict[str, DataFrame]:
         """Rebuild all gold tables from the silver relations and return them by name."""
-        tables = {model.name: model.over(*(silver[name] for name in model.inputs)) for model in gold.MODELS}
-        self._create_schema(gold.DIM_ACCOUNT.name)
+        tables = gold.derive(silver)
         return map_concurrently(self.spark, lambda name: self.publish_table(MODELS[name], tables[name]), tables)
 
     def _create_schema(self, name: str) -> None:
-        schema = _SCHEMA_OF[name]
+        schema, _ = _place_of(name)
         if schema not in self._created_schemas:
-            location = _quoted(f"{self.root}/{schema}")
+            location = quoted(f"{self.root}/{schema}")
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema_prefix}{schema} LOCATION {location}")
             self._created_schemas.add(schema)
 
@@ -113,40 +139,54 @@ class Warehouse:
     def _point_table(self, name: str, schema: StructType, path: str, comment: str, tags: dict[str, str]) -> None:
         self._create_schema(name)
         table = self.qualified_name(name)
-        location = _quoted(filesystem.qualified(self.spark, path))
+        location = quoted(filesystem.qualified(self.spark, path))
         if self.spark.catalog.tableExists(table):
-            if self.spark.table(table).schema == schema:
+            if self.spark.table(table).schema.toDDL() == schema.toDDL():
                 self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
                 self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({_properties(tags)})")
-                self.spark.sql(f"COMMENT ON TABLE {table} IS {_quoted(comment)}")
+                self.spark.sql(f"COMMENT ON TABLE {table} IS {quoted(comment)}")
                 self.spark.catalog.refreshTable(table)
                 return
             # The columns have changed. Dropping an external table leaves its files in place.
             self.spark.sql(f"DROP TABLE {table}")
-        self.spark.sql(
-            f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet LOCATION {location}"
-            f" COMMENT {_quoted(comment)} TBLPROPERTIES ({_properties(tags)})"
-        )
+        partitions = f"PARTITIONED BY ({YEAR})" if YEAR in schema.names else ""
+        with with_settings(self.spark, _UNTRACKED_PARTITIONS):
+            self.spark.sql(
+                f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet {partitions} LOCATION {location}"
+                f" COMMENT {quoted(comment)} TBLPROPERTIES ({_properties(tags)})"
+            )
 
 
-def gold_tables(spark: SparkSession, folder: str, as_of: date = AS_OF) -> Relations:
-    """The gold tables stored in a warehouse folder, or the same derived on the fly from a folder of raw tables."""
+def gold_tables(spark: SparkSession, folder: str, as_of: date = AS_OF, since: date | None = None) -> Billing:
+    """The gold tables stored in a warehouse folder, or the same derived on the fly from a folder of raw tables.
+
+    A caller that needs no dated row from before ``since`` may say so, and is spared whole partitions.
+    """
     if filesystem.exists(spark, f"{folder}/{GOLD.schema}"):
-        return _StoredTables(Warehouse(spark, folder))
+        return StoredGold(Warehouse(spark, folder), as_of, since)
     return Billing.read(spark, folder, as_of)
 
 
-@dataclass(frozen=True)
-class _StoredTables:
-    warehouse: Warehouse
+class StoredGold(Billing):
+    """The gold tables of a built warehouse and the calendar that follows from them. Nothing raw is read."""
+
+    def __init__(self, warehouse: Warehouse, as_of: date, since: date | None = None):
+        super().__init__(warehouse.__getitem__, as_of)
+        self._read = cache(partial(warehouse.stored, since=since))
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.warehouse.storage(name).read()
+        if name == MONTH_SPINE.name:
+            return MONTH_SPINE.over(self["fct_subscription"], as_of=self.as_of)
+        return self._read(name)
+
+    def invoice_records(self) -> DataFrame:
+        return self["fct_invoice"].select(*bronze.INVOICES.columns)
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _place_of(name: str) -> list[str]:
+    """The schema and the bare name of a table or view."""
+    return [_SCHEMA_OF[name], name] if name in _SCHEMA_OF else name.split(".")
 
 
 def _properties(tags: dict[str, str]) -> str:
-    return ", ".join(f"{_quoted(key)} = {_quoted(value)}" for key, value in tags.items())
+    return ", ".join(f"{quoted(key)} = {quoted(value)}" for key, value in tags.items())

@@ -8,16 +8,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revspine.concurrency import map_concurrently
 from revspine.defaults import AS_OF
 from revspine.ingest.loaders import load_delivery, load_extract
 from revspine.models import gold
 from revspine.models.billing import MODELS, VIEW_MODELS, Billing
-from revspine.models.model import Model, Relations
-from revspine.models.warehouse import Warehouse
+from revspine.models.model import Model
+from revspine.models.warehouse import StoredGold, Warehouse, gold_tables
 from revspine.operators.frames import from_rows
+from revspine.plans.close import close_months
+from revspine.plans.gold import CHECK_RESULTS, build_checked_gold
 from revspine.quality import suites
-from revspine.quality.runner import enforce, evaluate, run_suite
+from revspine.quality.runner import enforce, evaluate
 from revspine.reports.standard import monthly_totals
 from revspine.sources.inputs import read_source, source_path
 from revspine.sources.schemas import RAW_SCHEMAS
@@ -29,12 +30,33 @@ def daily_build(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = AS_OF, strict: bool = False
 ) -> DataFrame:
     """Publish all views, rebuild the gold tables and run every check; list what was published."""
+    counts = _build_all(Warehouse.at(spark, output_dir), source_dir, as_of, strict)
+    layers = {name: model.layer for name, model in MODELS.items()}
+    rows = [(name, layer.name, layer.schema, layer.materialized, counts[name]) for name, layer in layers.items()]
+    return from_rows(spark, rows, _INVENTORY_SCHEMA)
+
+
+def warehouse_check_results(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = AS_OF, strict: bool = False
+) -> DataFrame:
+    """Run the daily build, and give the catalog table in which it published the outcome of every check."""
     warehouse = Warehouse.at(spark, output_dir)
-    _register_sources(warehouse, source_dir)
-    for model in VIEW_MODELS:
-        warehouse.publish_view(model, as_of)
-    views = {model.name: warehouse[model.name] for model in VIEW_MODELS}
-    return _inventory(spark, views | _build_checked_gold(warehouse, views, as_of, strict))
+    _build_all(warehouse, source_dir, as_of, strict)
+    return warehouse[CHECK_RESULTS]
+
+
+def month_end_close(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Publish the closing reports from stored gold, and set each closed month's MRR beside billings and cash.
+
+    ``source_dir`` is a built warehouse. Given a folder of raw tables instead, the gold tables are built first.
+    """
+    books, stored = Warehouse.at(spark, output_dir), gold_tables(spark, source_dir, as_of)
+    if not isinstance(stored, StoredGold):
+        books.publish_gold(stored)
+        stored = StoredGold(books, as_of)
+    return close_months(stored, books)
 
 
 def build_from_csv(
@@ -46,7 +68,8 @@ def build_from_csv(
     raw["raw_exchange_rates"] = read_source(spark, source_dir, "raw_exchange_rates")
     billing = Billing(raw.__getitem__, as_of)
     views = {model.name: billing[model.name] for model in VIEW_MODELS}
-    return monthly_totals(_build_checked_gold(warehouse, views, as_of, strict)["fct_account_monthly_mrr"])
+    build_checked_gold(warehouse, views, as_of, strict)
+    return monthly_totals(warehouse.stored("fct_account_monthly_mrr"))
 
 
 def dim_account(
@@ -91,6 +114,14 @@ def _build_table(
     return billing[model.name]
 
 
+def _build_all(warehouse: Warehouse, source_dir: str, as_of: date, strict: bool) -> dict[str, int]:
+    """Publish and check every model; return the number of rows of each."""
+    _register_sources(warehouse, source_dir)
+    for model in VIEW_MODELS:
+        warehouse.publish_view(model, as_of)
+    return build_checked_gold(warehouse, {model.name: warehouse[model.name] for model in VIEW_MODELS}, as_of, strict)
+
+
 def _register_sources(warehouse: Warehouse, source_dir: str) -> None:
     """Parquet sources are used where they lie; CSV sources are loaded into the warehouse first."""
     spark = warehouse.spark
@@ -100,28 +131,3 @@ def _register_sources(warehouse: Warehouse, source_dir: str) -> None:
         paths[name] = table.latest().path
     for name, path in paths.items():
         warehouse.register_source(name, path)
-
-
-def _build_checked_gold(warehouse: Warehouse, views: Relations, as_of: date, strict: bool) -> dict[str, DataFrame]:
-    """Rebuild gold and run all checks. A strict run checks the views first, so a bad load leaves gold alone."""
-
-    def check_views() -> None:
-        run_suite(views, suites.VIEW_CHECKS, warehouse.check_results("views"), strict)
-
-    def build_gold() -> dict[str, DataFrame]:
-        stored = warehouse.publish_gold(views)
-        run_suite(stored, suites.gold_checks(as_of), warehouse.check_results("gold"), strict)
-        return stored
-
-    if strict:
-        check_views()
-        return build_gold()
-    return map_concurrently(warehouse.spark, lambda step: step(), [build_gold, check_views])[build_gold]
-
-
-def _inventory(spark: SparkSession, published: dict[str, DataFrame]) -> DataFrame:
-    """Each published relation with its layer and its number of rows."""
-    counts = map_concurrently(spark, lambda name: published[name].count(), published)
-    layers = {name: MODELS[name].layer for name in published}
-    rows = [(name, layer.name, layer.schema, layer.materialized, counts[name]) for name, layer in layers.items()]
-    return from_rows(spark, rows, _INVENTORY_SCHEMA)

@@ -37,21 +37,21 @@ class RowCheck(Check):
 
 
 class KeyCheck(Check):
-    """A rule about how often each value of a column occurs, so that many can share one :func:`tally`."""
+    """A rule about how often each value of a column occurs, so that many can share one count of its values."""
 
     # The other relations in which the values must be counted.
     parents: tuple[str, ...] = ()
 
     @abstractmethod
     def failures(self, relation: str) -> Column:
-        """The number of failures in ``relation`` that a row of the tally stands for."""
+        """The number of failures in ``relation`` that a value stands for, given its rows in each relation."""
 
     def violations(self, rows: DataFrame, relations: Relations | None = None) -> DataFrame:
-        counts = tally({"row_count": rows} | {name: relations[name] for name in self.parents}, self.column)
+        counts = _tally({"row_count": rows} | {name: relations[name] for name in self.parents}, self.column)
         return counts.where(self.failures("row_count") > 0).select(self.column, "row_count")
 
 
-def tally(relations: Mapping[str, DataFrame], column: str) -> DataFrame:
+def _tally(relations: Mapping[str, DataFrame], column: str) -> DataFrame:
     """One row per value of ``column``, with its number of rows in each relation under that relation's name.
 
     Values are counted before the shuffle and nothing is joined, so one that a large share of
@@ -108,6 +108,16 @@ class AcceptedValues(RowCheck):
         return _counted(super().violations(rows), self.column)
 
 
+class Converted(RowCheck):
+    """An invoice that has an amount and a currency has a value in USD, so its rate is not missing."""
+
+    name = "missing_fx_rate"
+    column = "amount_usd"
+
+    def is_broken(self) -> Column:
+        return present("amount", "currency") & F.isnull(self.column)
+
+
 class MovementConsistency(RowCheck):
     """An account-month's category agrees with its current and previous MRR."""
 

@@ -51,7 +51,7 @@ def mart_checks(
     """Write the four gold tables and run their checks on what was written."""
     warehouse = Warehouse.at(spark, output_dir)
     stored = warehouse.publish_gold(Billing.read(spark, source_dir, as_of))
-    return run_suite(stored, suites.gold_checks(as_of), warehouse.check_results("gold"), strict)
+    return run_suite(stored, suites.gold_checks(as_of), SnapshotTable(spark, f"{warehouse.root}/checks/gold"), strict)
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def check_missing_fx_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_mrr_reconciliation(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Compare this month's MRR between the account-month fact and the subscription fact."""
-    gold = gold_tables(spark, source_dir, as_of)
+    gold = gold_tables(spark, source_dir, as_of, since=as_of)
     return reconcile_mrr(gold["fct_account_monthly_mrr"], gold["fct_subscription"], as_of)
 
 

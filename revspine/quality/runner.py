@@ -1,14 +1,15 @@
 """Running a suite of checks and acting on its failures.
 
-A suite runs as a few passes side by side. All checks of an id column share one tally of that
-column, and a relation's other row checks share one scan, so adding a check rarely adds a read.
+A suite runs as a few passes side by side, and a relation is read in one of them. That pass counts
+its rows, its faulty rows and the values of all its id columns, together with those of the relations
+that it refers to. So adding a check rarely adds a read, and no check joins rows.
 """
 
 import logging
 import operator
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 
 from revspine.concurrency import map_concurrently
 from revspine.models.model import Relations
-from revspine.operators.frames import from_rows
-from revspine.quality.checks import AcceptedValues, Check, KeyCheck, MonthlyGrain, RowCheck, tally
+from revspine.operators.frames import from_rows, union_all
+from revspine.quality.checks import AcceptedValues, Check, KeyCheck, MonthlyGrain, RowCheck
 from revspine.quality.suites import Suite
 from revspine.sinks.tables import SnapshotTable
 
@@ -40,24 +41,41 @@ class Outcome(NamedTuple):
     passed: bool
 
 
+class Inspection(NamedTuple):
+    """The outcomes of a suite in the order of declaration, and the number of rows of each checked relation."""
+
+    outcomes: list[Outcome]
+    row_counts: dict[str, int]
+
+
 class _Declared(NamedTuple):
     number: int
     model: str
     check: Check
 
 
-def evaluate(relations: Relations, suite: Suite) -> list[Outcome]:
-    """Run all checks of a suite, and return their outcomes in the order of declaration."""
+# What a pass finds: the failures of checks by their number, and the rows of relations by their name.
+_Counts = Counter[int | str]
+
+# A share of such a count: a number to add, or a value that counts once however often it is found.
+_FINDING = "struct<key: string, count: long, value: string>"
+
+
+def inspect(relations: Relations, suite: Suite) -> Inspection:
+    """Run all checks of a suite."""
     pairs = ((model, check) for model, checks in suite.items() for check in checks)
     declared = [_Declared(number, *pair) for number, pair in enumerate(pairs)]
     if not declared:
-        return []
+        return Inspection([], {})
     spark = relations[declared[0].model].sparkSession
-    failures = sum(map_concurrently(spark, _count_failures, _findings(relations, declared)).values(), Counter())
-    return [
-        Outcome(model, check.name, check.column, failures[number], failures[number] == 0)
-        for number, model, check in declared
-    ]
+    counts = reduce(operator.or_, map_concurrently(spark, lambda run: run(), _passes(relations, declared)).values())
+    outcomes = [Outcome(model, check.name, check.column, counts[n], counts[n] == 0) for n, model, check in declared]
+    return Inspection(outcomes, {entry.model: counts[entry.model] for entry in declared})
+
+
+def evaluate(relations: Relations, suite: Suite) -> list[Outcome]:
+    """The outcomes of :func:`inspect`."""
+    return inspect(relations, suite).outcomes
 
 
 def enforce(outcomes: Sequence[Outcome], strict: bool = False) -> None:
@@ -81,60 +99,83 @@ def run_suite(relations: Relations, suite: Suite, results: SnapshotTable, strict
     return report
 
 
-def _count_failures(findings: DataFrame) -> Counter[int]:
-    per_check = findings.groupBy("number").agg(F.sum("failures") + F.count_distinct("value"))
-    return Counter(dict(per_check.collect()))
-
+def _passes(relations: Relations, declared: Sequence[_Declared]) -> Iterator[Callable[[], _Counts]]:
+    grains = {entry.model: entry for entry in declared if isinstance(entry.check, MonthlyGrain)}
+    for model, grain in grains.items():
+        riders = [entry for entry in declared if entry.model == model and isinstance(entry.check, RowCheck)]
+        yield partial(_count_by_year, relations[model], grain, riders)
+        declared = [entry for entry in declared if entry not in (grain, *riders)]
 
-def _findings(relations: Relations, declared: Sequence[_Declared]) -> Iterator[DataFrame]:
-    """One frame per pass, with rows of a check's ``number`` and its ``failures`` or an offending ``value``."""
-    tallied = {(model, check.column) for _, model, check in declared if isinstance(check, KeyCheck)}
-    grain_of = {entry.model: entry for entry in declared if isinstance(entry.check, MonthlyGrain)}
-    tallies, riders, scans = defaultdict(list), defaultdict(list), defaultdict(list)
+    # Relations that refer to each other, however indirectly, are counted together.
+    families: dict[str, frozenset[str]] = {}
     for entry in declared:
-        _, model, check = entry
-        if (model, check.column) in tallied and isinstance(check, KeyCheck | RowCheck):
-            tallies[check.column].append(entry)
-        elif isinstance(check, RowCheck):
-            rides = model in grain_of and not isinstance(check, AcceptedValues)
-            (riders if rides else scans)[model].append(entry)
-        elif entry != grain_of.get(model):
-            yield _unpivoted(check.violations(relations[model], relations), {entry: F.lit(1)})
-
-    for column, entries in tallies.items():
-        yield _tally_findings(relations, column, entries)
-    for model, grain in grain_of.items():
-        yield _grain_findings(relations[model], grain, riders[model])
-    for model, entries in scans.items():
-        yield _unpivoted(relations[model], {entry: F.when(entry.check.is_broken(), 1) for entry in entries})
-
-
-def _tally_findings(relations: Relations, column: str, entries: Sequence[_Declared]) -> DataFrame:
-    names, failures = [], {}
-    for entry in entries:
-        names.append(entry.model)
-        if isinstance(entry.check, KeyCheck):
-            names.extend(entry.check.parents)
-            failures[entry] = entry.check.failures(entry.model)
-        else:
-            failures[entry] = F.when(entry.check.is_broken(), F.col(entry.model))
-    return _unpivoted(tally({name: relations[name] for name in names}, column), failures)
-
-
-def _grain_findings(rows: DataFrame, grain: _Declared, riders: Sequence[_Declared]) -> DataFrame:
+        names = (entry.model, *(entry.check.parents if isinstance(entry.check, KeyCheck) else ()))
+        family = frozenset(names).union(*(families.get(name, ()) for name in names))
+        families |= dict.fromkeys(family, family)
+        if not isinstance(entry.check, KeyCheck | RowCheck):
+            yield partial(_count_violations, relations, entry)
+    for family in set(families.values()):
+        members = {name: relations[name] for name in sorted(family)}
+        yield partial(_count_together, members, [entry for entry in declared if entry.model in family])
+
+
+def _count_violations(relations: Relations, entry: _Declared) -> _Counts:
+    return Counter({entry.number: entry.check.violations(relations[entry.model], relations).count()})
+
+
+def _count_by_year(rows: DataFrame, grain: _Declared, riders: Sequence[_Declared]) -> _Counts:
     """Account-month rows are costly to produce, so their row checks are counted during the grain check."""
-    names = {entry: f"failures_{entry.number}" for entry in riders}
-    years = grain.check.by_year(rows, *(F.count_if(entry.check.is_broken()).alias(names[entry]) for entry in riders))
-    return _unpivoted(years, {grain: F.col("repeats")} | {entry: F.col(names[entry]) for entry in riders})
-
-
-def _unpivoted(rows: DataFrame, failures: dict[_Declared, Column]) -> DataFrame:
-    """One finding for each row and check with failures. Sound rows are dropped before they fan out."""
-    fails = {entry: count > 0 for entry, count in failures.items()}
-    findings = []
-    for entry, count in failures.items():
-        evidence = (F.lit(0), entry.check.column) if isinstance(entry.check, AcceptedValues) else (count, F.lit(None))
-        finding = F.struct(F.lit(entry.number), *evidence).cast("struct<number: int, failures: long, value: string>")
-        findings.append(F.when(fails[entry], finding))
-    offenders = rows.where(reduce(operator.or_, fails.values()))
-    return offenders.select(F.inline(F.array(*findings))).where("number IS NOT NULL")
+    tallies = {grain.model: F.count("*")} | {entry.number: F.count_if(entry.check.is_broken()) for entry in riders}
+    years = grain.check.by_year(rows, *(tally.alias(f"tally_{place}") for place, tally in enumerate(tallies.values())))
+    sums = years.agg(F.sum("repeats"), *(F.sum(f"tally_{place}") for place in range(len(tallies)))).first()
+    counts = Counter({key: total or 0 for key, total in zip((grain.number, *tallies), sums)})
+    for number, _, check in riders:
+        if counts[number] and isinstance(check, AcceptedValues):
+            counts[number] = check.violations(rows).count()
+    return counts
+
+
+def _count_together(relations: dict[str, DataFrame], entries: Sequence[_Declared]) -> _Counts:
+    """Count each relation's rows by every id column and by their faults, as grouping sets over one scan."""
+    keyed = [entry for entry in entries if isinstance(entry.check, KeyCheck)]
+    parts = []
+    for place, (name, rows) in enumerate(relations.items()):
+        ids = {check.column for _, model, check in keyed if name in (model, *check.parents)}
+        faults = _faults([entry for entry in entries if entry.model == name and isinstance(entry.check, RowCheck)])
+        parts.append(rows.select(*sorted(ids), faults.alias("_faults"), F.lit(place).alias("_relation")))
+    tagged = union_all(parts)
+    columns = tagged.drop("_relation").columns
+    tally = tagged.groupingSets([[column] for column in columns], *columns).agg(
+        *(F.count_if(F.col("_relation") == place).alias(name) for place, name in enumerate(relations)),
+        (F.grouping("_faults") == 0).alias("_by_faults"),
+    )
+
+    # An id column is null outside its own grouping set, and a null id is never a failure.
+    failures = {number: check.failures(model) for number, model, check in keyed}
+    sizes = {name: F.when(F.col("_by_faults"), F.col(name)) for name in relations}
+    counted = (_finding(key, count) for key, count in (failures | sizes).items())
+    rows = reduce(operator.add, map(F.col, relations))
+    faulty = F.transform("_faults", lambda fault: fault.withField("count", fault["count"] * rows))
+    totals = (
+        tally.where(reduce(operator.or_, (count > 0 for count in failures.values()), F.col("_by_faults")))
+        .select(F.inline(F.concat(F.array(*counted), F.coalesce(faulty, F.array()))))
+        .where(F.col("key").isNotNull())
+        .groupBy("key")
+        .agg(F.zeroifnull(F.sum("count")) + F.count_distinct("value"))
+    )
+    return Counter({key if key in relations else int(key): total for key, total in totals.collect()})
+
+
+def _faults(entries: Sequence[_Declared]) -> Column:
+    """Null for a sound row, so that all of those form one group; else a finding for each check that it fails."""
+    findings = [F.lit(None).cast(_FINDING)]
+    for number, _, check in entries:
+        by_value = isinstance(check, AcceptedValues)
+        finding = _finding(number, F.lit(0), F.col(check.column)) if by_value else _finding(number, F.lit(1))
+        findings.append(F.when(check.is_broken(), finding))
+    is_faulty = reduce(operator.or_, (entry.check.is_broken() for entry in entries), F.lit(False))
+    return F.when(is_faulty, F.array(*findings))
+
+
+def _finding(key: int | str, count: Column, value: Column | None = None) -> Column:
+    return F.struct(F.lit(str(key)), count, F.lit(value)).cast(_FINDING)

@@ -14,6 +14,7 @@ from revspine.quality.checks import (
     AcceptedRange,
     AcceptedValues,
     Check,
+    Converted,
     MonthlyGrain,
     MovementConsistency,
     NotNull,
@@ -125,5 +126,5 @@ def single_table_checks(name: str, as_of: date) -> Suite:
     if name == "fct_subscription":
         return {name: [*own, NotNull("mrr_amount"), AcceptedRange("mrr_amount")]}
     if name == "fct_invoice":
-        return {name: own, "int_invoice_usd": [AcceptedValues("is_missing_fx_rate", [False])]}
+        return {name: [*own, Converted()]}
     return {name: own}

@@ -10,9 +10,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revspine.defaults import AS_OF
+from revspine.defaults import AS_OF, FEEDS_AS_OF
+from revspine.models.billing import Billing
 from revspine.models.warehouse import gold_tables
 from revspine.reports import standard
+from revspine.reports.backfill import daily_figures
 from revspine.sinks.csv import export_csv
 from revspine.sinks.tables import SnapshotTable
 from revspine.workspace import job_folder
@@ -51,17 +53,36 @@ def accounts_with_failed_invoices(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Report and export the accounts with a failed invoice in the last three months."""
-    gold = gold_tables(spark, source_dir)
+    gold = gold_tables(spark, source_dir, since=standard.lookback_start(as_of))
     report = standard.failing_accounts(gold["fct_invoice"], gold["fct_subscription"], as_of)
     return _export(report, output_dir, "accounts_with_failed_invoices", [F.desc("current_mrr"), "account_id"])
 
 
 def failed_invoice_exposure(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Sum up failed payments: accounts affected, those still active, and the MRR at risk."""
-    gold = gold_tables(spark, source_dir)
+    gold = gold_tables(spark, source_dir, since=standard.lookback_start(as_of))
     return standard.failure_exposure(gold["fct_invoice"], gold["fct_subscription"], as_of)
 
 
+def backfill_daily_reports(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    first_run: date = AS_OF,
+    last_run: date = FEEDS_AS_OF,
+) -> DataFrame:
+    """Give each past day's headline figures as they were known on that day, and keep them in a history table.
+
+    The table's other days stay as they are. ``source_dir`` must hold the raw tables and their change feeds.
+    """
+    figures = daily_figures(Billing.read(spark, source_dir), first_run, last_run)
+    is_backfilled = F.col("run_date").between(first_run, last_run)
+    history = SnapshotTable(spark, job_folder(spark, output_dir, "reports/daily_history"))
+    if history.exists():
+        figures = figures.unionByName(history.read().where(~is_backfilled))
+    return history.replace(figures).where(is_backfilled)
+
+
 def _export(report: DataFrame, output_dir: str | None, name: str, order: list[Column | str]) -> DataFrame:
     """Compute a report once into a table, export that as sorted CSV, and return it."""
     spark = report.sparkSession

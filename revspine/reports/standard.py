@@ -77,10 +77,14 @@ def monthly_totals(account_months: DataFrame) -> DataFrame:
     )
 
 
+def lookback_start(as_of: date) -> date:
+    """The date of the oldest failed invoice that still counts."""
+    return shift_months(as_of, -FAILURE_LOOKBACK_MONTHS)
+
+
 def recently_failed(invoices: DataFrame, as_of: date) -> DataFrame:
     """The failed invoices since the lookback began, post-dated ones included."""
-    since = shift_months(as_of, -FAILURE_LOOKBACK_MONTHS)
-    return invoices.where((F.col("invoice_status") == "failed") & (F.col("invoice_date") >= since))
+    return invoices.where((F.col("invoice_status") == "failed") & (F.col("invoice_date") >= lookback_start(as_of)))
 
 
 def failing_accounts(invoices: DataFrame, subscriptions: DataFrame, as_of: date) -> DataFrame:

@@ -8,11 +8,11 @@ import pytest
 from revspine.models import gold
 from revspine.models.billing import MODELS
 from revspine.models.glossary import COLUMN_COMMENTS
-from revspine.models.warehouse import Warehouse
+from revspine.models.warehouse import YEAR, Warehouse
 from revspine.plans import jobs
 from revspine.quality.runner import DataQualityError
 from revspine.reports import jobs as reports
-from tests.support import assert_matches_plain_sql, rows_of, stopped_at_write, write_sources
+from tests.support import assert_matches_plain_sql, invoice, records_read, rows_of, stopped_at_write, write_sources
 
 # A clean company, made up for the test.
 SEEDS = {
@@ -40,11 +40,13 @@ def test_daily_build_after_a_stop_publishes_documented_and_tagged_relations(spar
         assert (entry.tableType == "VIEW") == (model.layer.materialized == "view")
         assert entry.description == model.description
         comments = {field.name: field.metadata["comment"] for field in spark.table(name).schema}
-        assert comments == {column: COLUMN_COMMENTS[column] for column in model.columns}
+        columns = [*model.columns, YEAR] if model.dated_by else model.columns
+        assert list(comments.items()) == [(column, COLUMN_COMMENTS[column]) for column in columns]
+        assert "REPARTITION" not in spark.sql(f"SHOW CREATE TABLE {name}").first()[0]
         assert model.layer.tags.items() <= dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).items()
 
-    warehouse = Warehouse(spark, str(tmp_path))
-    assert sum(warehouse.check_results(suite).read().count() for suite in ("views", "gold")) == 65
+    assert_matches_plain_sql(spark.table("quality.check_results"), "warehouse_check_results", odd_dir)
+    assert_matches_plain_sql(spark.table("marts.fct_invoice").drop(YEAR), "fct_invoice", odd_dir)
     assert_matches_plain_sql(spark.table("intermediate.int_account_monthly_mrr"), "account_monthly_mrr", odd_dir)
     from_gold = reports.mrr_movement_by_month(spark, str(tmp_path))
     assert_matches_plain_sql(from_gold, "mrr_movement_by_month", odd_dir)
@@ -66,6 +68,36 @@ def test_strict_build_leaves_gold_alone_after_a_bad_load(spark, odd_dir, tmp_pat
     assert not any(Warehouse(spark, str(tmp_path)).storage(model.name).exists() for model in gold.MODELS)
 
 
+def test_a_strict_build_publishes_all_outcomes_before_it_stops(spark, tmp_path):
+    source_dir = write_sources(tmp_path / "in", raw_accounts=[{"account_id": None}])
+    with pytest.raises(DataQualityError):
+        jobs.warehouse_check_results(spark, source_dir, str(tmp_path), strict=True)
+    outcomes = spark.table("quality.check_results")
+    assert outcomes.count() == 65
+    failed = rows_of(outcomes.where("NOT passed"), "layer", "severity")
+    assert failed == [("bronze", "error"), ("gold", "error"), ("silver", "error")]
+
+
+def test_daily_build_reads_the_raw_invoices_three_times_and_the_stored_ones_once(spark, tmp_path):
+    source_dir = write_sources(tmp_path, raw_invoices=[invoice(str(number), "2025-01-01") for number in range(1_000)])
+    assert records_read(spark, lambda: jobs.daily_build(spark, source_dir)) == 4_000
+
+
+def test_a_partitioned_table_is_replaced_whole_and_keeps_rows_without_a_date(spark, tmp_path):
+    for days in (["2024-12-31", "2025-01-01", None], ["2023-05-05"], [None], []):
+        source_dir = write_sources(tmp_path / "in", raw_invoices=[invoice(day, day) for day in days])
+        published = jobs.fct_invoice(spark, source_dir, str(tmp_path))
+        reopened = Warehouse(spark, str(tmp_path)).stored("fct_invoice")
+        for rows in (published, reopened, spark.table("marts.fct_invoice").drop(YEAR)):
+            assert tuple(rows.columns) == gold.FCT_INVOICE.columns
+            assert rows_of(rows, "invoice_id") == [(day,) for day in days]
+
+
+def test_the_invoice_fact_warns_of_a_missing_rate(spark, tmp_path, caplog):
+    jobs.fct_invoice(spark, write_sources(tmp_path, raw_invoices=[invoice("I", "2025-01-01", currency="CAD")]))
+    assert "missing_fx_rate(amount_usd) has 1 failure" in caplog.text
+
+
 def test_readers_see_the_old_table_until_a_rebuild_is_whole(spark, tmp_path):
     old, new = (write_sources(tmp_path / name, raw_accounts=[{"account_id": name}]) for name in ("old", "new"))
     jobs.dim_account(spark, old, str(tmp_path))
@@ -85,7 +117,7 @@ def test_a_table_is_redeclared_when_its_columns_change_but_a_managed_one_is_left
 
     rows.write.saveAsTable(warehouse.qualified_name("fct_invoice"))
     with pytest.raises(ValueError, match="not an external table"):
-        warehouse.publish_table(replace(gold.FCT_INVOICE, columns=("account_id",)), rows)
+        warehouse.publish_table(replace(gold.FCT_INVOICE, columns=("account_id",), dated_by=None), rows)
     assert not warehouse.storage("fct_invoice").exists()
 
 

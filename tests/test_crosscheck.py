@@ -1,11 +1,12 @@
 """Every job on generated, odd and empty tables; those with a plain SQL statement must agree with it."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from revspine.jobs import JOBS
-from tests.support import STATEMENTS, assert_matches_plain_sql
+from tests.support import STATEMENTS, assert_matches_plain_sql, event_log
 
 
 @pytest.fixture(scope="module", params=["small", "odd", "empty"])
@@ -14,12 +15,22 @@ def source_dir(request) -> str:
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, source_dir):
-    """The selected jobs' results. On tables this small planning takes the time, so jobs run side by side."""
-    selected = (item.callspec.params["job"] for item in request.session.items if item.module is request.module)
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {job: pool.submit(lambda run: run(spark, source_dir).toArrow(), JOBS[job]) for job in dict.fromkeys(selected)}
-    pool.shutdown(cancel_futures=True)
+def runs(request, spark, source_dir):
+    """The selected jobs' results and events. On tables this small planning takes the time, so jobs run side by side."""
+    selected = {item.callspec.params.get("job") for item in request.session.items if item.module is request.module}
+    chosen = [job for job in JOBS if job in selected] or JOBS
+    with event_log(spark) as events, ThreadPoolExecutor(max_workers=6) as pool:
+        return {job: pool.submit(lambda run: run(spark, source_dir).toArrow(), JOBS[job]) for job in chosen}, events
+
+
+@pytest.fixture(scope="module")
+def results(runs):
+    return runs[0]
+
+
+def test_no_plan_of_any_job_pairs_all_rows_or_calls_python(runs):
+    plans = [event["physicalPlanDescription"] for event in runs[1]("SQLExecutionStart")]
+    assert plans and not [plan for plan in plans if re.search("CartesianProduct|NestedLoop|Python|InPandas|InArrow", plan)]
 
 
 @pytest.mark.parametrize("job", [job for job in JOBS if job in STATEMENTS])

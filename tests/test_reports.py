@@ -10,7 +10,8 @@ import pytest
 
 from revspine.models.billing import Billing
 from revspine.reports import jobs, standard
-from tests.support import billing_of, invoice, rows_of, subscription, write_sources
+from revspine.sinks.tables import SnapshotTable
+from tests.support import billing_of, change, invoice, rows_of, subscription, write_sources
 
 
 def exported(output_dir: Path, name: str) -> list[dict]:
@@ -68,3 +69,24 @@ def test_failing_accounts_export_has_the_highest_mrr_first(spark, small_dir, tmp
     report = jobs.accounts_with_failed_invoices(spark, small_dir, str(tmp_path))
     amounts = [Decimal(line["current_mrr"]) for line in exported(tmp_path, "accounts_with_failed_invoices")]
     assert amounts == sorted((mrr for (mrr,) in rows_of(report, "current_mrr")), reverse=True)
+
+
+def test_a_backfill_knows_only_what_had_been_loaded_and_replaces_only_its_days(spark, tmp_path):
+    def backfill(first, last, price):
+        record = subscription("S", "A", price, "2025-01-01")
+        source_dir = write_sources(
+            tmp_path / "in",
+            raw_subscriptions=[record, record],
+            raw_invoices=[invoice("I", "2025-02-28", "failed")],
+            subscription_changes=[
+                change(2, "2025-05-20", record | {"plan_price": 7}, loaded_at="2025-05-31 23:59"),
+                change(1, "2025-05-19", record, loaded_at="2025-06-01", is_deleted=True),
+            ],
+        )
+        return rows_of(jobs.backfill_daily_reports(spark, source_dir, str(tmp_path), first, last))
+
+    days = date(2025, 5, 30), date(2025, 5, 31), date(2025, 6, 1)
+    assert backfill(days[0], days[2], 10) == [(days[0], 2, 20, 1, 20), (days[1], 1, 7, 1, 7), (days[2], 1, 7, 0, 0)]
+    assert backfill(days[0], days[0], 11) == [(days[0], 2, 22, 1, 22)]
+    history = SnapshotTable(spark, f"{tmp_path}/reports/daily_history").read()
+    assert rows_of(history, "run_date", "current_mrr") == list(zip(days, (22, 7, 7)))
