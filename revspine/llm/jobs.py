@@ -101,6 +101,20 @@ def find_exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return exact_duplicates(read_table(spark, source_dir, "documents"))
 
 
+JOBS = (
+    extract_pages,
+    score_toxicity,
+    find_exact_duplicates,
+    find_near_duplicates,
+    remove_repeated_passages,
+    mix_documents,
+    tokenize_documents,
+    shard_documents,
+    archive_pages,
+    search_embeddings,
+)
+
+
 def standard_targets(sizes: DataFrame) -> DataFrame:
     """Targets for sources that weigh 1, 2, 3, 1 and so on, in the order of their names with null last."""
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1

@@ -13,19 +13,7 @@ from revspine.workspace import materialize
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import rows_of
 
-JOBS = [
-    jobs.archive_pages,
-    jobs.mix_documents,
-    jobs.tokenize_documents,
-    jobs.shard_documents,
-    jobs.search_embeddings,
-    jobs.score_toxicity,
-    jobs.extract_pages,
-    jobs.find_near_duplicates,
-    jobs.remove_repeated_passages,
-    jobs.find_exact_duplicates,
-    corpus_pipeline.run,
-]
+JOBS = [*jobs.JOBS, corpus_pipeline.run]
 
 
 def write_corpus(spark, folder, **tables):
