@@ -57,6 +57,7 @@ class _Element(NamedTuple):
 
     tag: str
     zone: Zone
+    is_block: bool
     is_link: bool
     block_tag: str
     block_zone: Zone
@@ -76,31 +77,39 @@ class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open = [_Element("", Zone.PAGE, False, "", Zone.PAGE)]
+        self._open = [_Element("", Zone.PAGE, True, False, "", Zone.PAGE)]
         self._open_counts: Counter[str] = Counter()
         self._parts: list[str] = []
         self._linked = 0
         self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "br":
+        # What an unseen element holds, such as the fallback of a video, does not break the text around it.
+        is_aside = self._open[-1].zone is Zone.UNSEEN and self._open[-1].block_zone is not Zone.UNSEEN
+        is_block = tag in _BLOCK_TAGS and not is_aside
+        if tag == "br" and not is_aside:
             self._line_break()
-        elif tag in _BLOCK_TAGS:
+        elif is_block:
             self.end_block()
-            self._close("p")
+            if self._open[-1].block_tag == "p":
+                self.handle_endtag("p")
             if tag in _ENDED_BY_SIBLING and self._open[-1].block_tag == tag:
-                self._close(tag)
+                self.handle_endtag(tag)
         if tag not in _VOID_TAGS:
             parent, attributes = self._open[-1], {name: (value or "").lower() for name, value in attrs}
-            zone = _zone_of(tag, attributes, parent.zone)
-            block = (tag, zone) if tag in _BLOCK_TAGS else (parent.block_tag, parent.block_zone)
-            self._open.append(_Element(tag, zone, parent.is_link or (tag == "a" and "href" in attributes), *block))
+            zone, is_link = _zone_of(tag, attributes, parent.zone), tag == "a" and "href" in attributes
+            block = (tag, zone) if is_block else (parent.block_tag, parent.block_zone)
+            self._open.append(_Element(tag, zone, is_block, parent.is_link or is_link, *block))
             self._open_counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCK_TAGS:
-            self.end_block()
-        self._close(tag)
+        """Close the innermost open element of this name, if any, and all that were left open inside it."""
+        closed = None
+        while self._open_counts.get(tag) and closed != tag:
+            if self._open[-1].is_block:
+                self.end_block()
+            closed = self._open.pop().tag
+            self._open_counts[closed] -= 1
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
@@ -123,15 +132,6 @@ class _BlockReader(HTMLParser):
         self._parts.append(" ")
         self._after_break = True
 
-    def _close(self, tag: str) -> None:
-        """Close the innermost open element of this name, if any, and all that were left open inside it."""
-        closed = None
-        while self._open_counts.get(tag) and closed != tag:
-            if self._open[-1].tag in _BLOCK_TAGS:
-                self.end_block()
-            closed = self._open.pop().tag
-            self._open_counts[closed] -= 1
-
 
 def _zone_of(tag: str, attributes: dict[str, str], around: Zone) -> Zone:
     is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")

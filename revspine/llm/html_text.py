@@ -85,16 +85,17 @@ class BlockRules:
     def _good(self, blocks: Sequence[Block], edge: Label) -> Iterator[Block]:
         """The second pass, over neighbouring blocks of one zone, beyond which lies ``edge``.
 
-        A doubtful block needs one good neighbour. Then a short block needs two, or one inside an
-        article, and a heading needs good text after it.
+        A doubtful block needs one good neighbour, and a heading needs good text after it. With those
+        decided, any other short block needs two good neighbours, or one inside an article.
         """
         labels = list(map(self.judge, blocks))
-        labels = [
-            (Label.GOOD if before or after else Label.BAD) if label is Label.DOUBTFUL else label
-            for label, before, after in zip(labels, *_good_neighbours(labels, edge))
-        ]
+        for place, (block, before, after) in enumerate(zip(blocks, *_good_neighbours(labels, edge))):
+            if labels[place] is Label.DOUBTFUL:
+                labels[place] = Label.GOOD if before or after else Label.BAD
+            elif labels[place] is Label.SHORT and block.is_heading and after:
+                labels[place] = Label.GOOD
         for block, label, before, after in zip(blocks, labels, *_good_neighbours(labels, edge)):
-            inherits = (before or after) if block.zone is Zone.ARTICLE else after and (before or block.is_heading)
+            inherits = (before or after) if block.zone is Zone.ARTICLE else (before and after)
             if label is Label.GOOD or (label is Label.SHORT and inherits):
                 yield block
 

@@ -32,6 +32,7 @@ def paragraphs(*texts):
         pytest.param([LINKS, "Log in", KEYWORDS, PROSE], [PROSE], id="short between bad"),
         pytest.param(["Welcome", PROSE, "Print", LINKS], [PROSE], id="short between good and bad"),
         pytest.param([LINKS, "<h1>Floods</h1>", PROSE, "<h2>More</h2>", LINKS], ["Floods", PROSE], id="headings"),
+        pytest.param([LINKS, "<h1>Floods</h1>", "At last.", PROSE], ["Floods", "At last.", PROSE], id="lead"),
         pytest.param([PROSE, "Then:", DOUBTFUL, LINKS, DOUBTFUL], [PROSE, "Then:", DOUBTFUL], id="doubtful"),
         pytest.param([f'<p><a href="/">{PROSE}</a></p>', "Only this."], [], id="nothing good"),
     ],
@@ -55,6 +56,10 @@ def test_a_marked_teaser_does_not_displace_an_unmarked_article():
     assert extract(paragraphs(PROSE, PROSE) + "<article>Next</article>").startswith(f"{PROSE}\n{PROSE}")
 
 
+def test_blocks_inside_unseen_elements_stay_unseen_and_break_nothing():
+    assert extract("<main><p>One <noscript><div><p>no<br><br>script</div></noscript>line<p hidden>no<p>two") == "One line\ntwo"
+
+
 def test_references_white_space_and_unclosed_tags():
     page = "<main><p><b>Fish &amp;\n\t chips&nbsp;&#8364;5 &amp;lt;<br>a<i>b</i>c<br> <br>next</i></div><td>cell<![x]>"
     assert extract(page) == "Fish & chips €5 &lt; abc\nnext\ncell"
