@@ -87,7 +87,10 @@ def mix_sources(sizes: DataFrame, targets: DataFrame, block_words: int = 2048, s
 
 
 def mixed_documents(docs: DataFrame, pieces: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` in the order of the mix: whole, and once for every epoch that takes any of their words."""
+    """The rows of ``docs`` in the order of the mix: whole, and once for every epoch that takes any of their words.
+
+    Rows that share an id are all taken, so remove repeats first.
+    """
     takes = pieces.groupBy("doc_id", "epoch").agg(F.min(F.struct("slot", "slot_offset")).alias("place"))
     packed = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.struct("*").alias("row"))
     return packed.join(takes, "doc_id").orderBy("place.slot", "place.slot_offset").select("row.*")

@@ -110,6 +110,7 @@ def _excerpts(texts: DataFrame, stretches: DataFrame, window: int, block_words:
     excerpt = F.slice("all_words", F.col("first_word") + 1, F.col("n_windows") + (window - 1))
     return (
         texts.join(by_document, "doc_id")
+        .dropDuplicates(["doc_id"])
         .withColumn("all_words", all_words)
         .select("doc_id", "all_words", F.inline("wanted"))
         .withColumn("words", F.array_join(excerpt, " ").cast("binary"))
