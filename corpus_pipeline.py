@@ -4,15 +4,19 @@ Every stage takes a session, the documents that the stage before it kept, and th
 tables. All but the last return the columns that they were given.
 """
 
+import sys
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
+from revspine.cli import main
 from revspine.llm import bpe, mixing
 from revspine.llm.corpus import keep_listed, read_table
 from revspine.llm.exact_duplicates import exact_duplicates
 from revspine.llm.jobs import standard_targets, standard_toxicity_model, standard_vocabulary
 from revspine.llm.near_duplicates import near_duplicates
 from revspine.llm.toxicity import drop_toxic
-from revspine.workspace import Scratch
+from revspine.workspace import Scratch, materialize
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +59,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to shared storage and read again by the next."""
     docs = read_table(spark, sf_dir, "documents")
     *earlier, last = (stage for _, stage in STAGES)
-    with Scratch(spark, "corpus") as scratch:
+    with ExitStack() as stored:
         for stage in earlier:
-            docs = scratch.store(stage(spark, docs, sf_dir))
-        return scratch.result(last(spark, docs, sf_dir))
+            # A stage's input is released as soon as its result is whole.
+            with stored.pop_all():
+                docs = stored.enter_context(Scratch(spark, "corpus")).store(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir), "corpus")
+
+
+if __name__ == "__main__":
+    sys.exit(main(jobs={"run": run}))
