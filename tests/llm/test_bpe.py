@@ -24,7 +24,7 @@ AWKWARD = [
     "3.14159 ½ ² 一二三 ́alone ạ̇ </w>",
     "aaaaaaa !!!!!!!!!!!!!!!!! ...... hahahahahaha",
 ]
-PARTS = st.sampled_from(["a", "e", "É", "ll", "ing", "the", "'", "'s", ".", "!", "7", " ", "\n", "\xa0", "<|endoftext|>"])
+PARTS = st.sampled_from([*"aeÉ'.!7 \n\xa0", "ll", "ing", "the", "'s", "<|endoftext|>"])
 
 
 @pytest.fixture(scope="module")

@@ -57,7 +57,8 @@ def test_a_marked_teaser_does_not_displace_an_unmarked_article():
 
 
 def test_blocks_inside_unseen_elements_stay_unseen_and_break_nothing():
-    assert extract("<main><p>One <noscript><div><p>no<br><br>script</div></noscript>line<p hidden>no<p>two") == "One line\ntwo"
+    page = "<main><p>One <noscript><div><p>no<br><br>script</div></noscript>line<p hidden>no<p>two"
+    assert extract(page) == "One line\ntwo"
 
 
 def test_references_white_space_and_unclosed_tags():
@@ -72,7 +73,8 @@ def test_any_soup_of_markup_gives_trimmed_lines(parts):
 
 
 def test_odd_rows_and_very_long_or_deep_pages(spark):
-    pages = [None, "", "<", "<main>" + "<div><b>" * 20_000 + "deep", paragraphs(*[PROSE] * 5_000), "<main>&#" + "9" * 5_000]
+    pages = [None, "", "<", "<main>" + "<div><b>" * 20_000 + "deep", paragraphs(*[PROSE] * 5_000)]
+    pages.append("<main>&#" + "9" * 5_000)
     texts = ["", "", "", "deep", "\n".join([PROSE] * 5_000), "�"]
     rows = documents(spark, [*enumerate(pages), *[(None, PROSE)] * 2], "page_id long, html string")
     assert rows_of(rows.select("page_id", main_text())) == [*enumerate(texts), *[(None, PROSE)] * 2]

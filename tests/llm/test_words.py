@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from revspine.llm.arrays import chunks, whole_groups
 from revspine.llm.words import split_words, windows_of
 
-TEXTS = st.lists(st.lists(st.sampled_from(["a", "b", "é", "\0", "12345678", " ", "\n", "\x0b"])).map("".join), max_size=6)
+TEXTS = st.lists(st.lists(st.sampled_from([*"abé\0 \n\x0b", "12345678"])).map("".join), max_size=6)
 
 
 @settings(deadline=None, database=None)
