@@ -1,6 +1,6 @@
 """Reporting dates used when a caller names none.
 
-No job reads the clock: the same input and the same date always give the same result.
+No result depends on the clock: the same input and the same date always give the same result.
 """
 
 from datetime import date

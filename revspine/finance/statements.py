@@ -23,7 +23,8 @@ def statement_entries(invoices: DataFrame, as_of: date) -> DataFrame:
     sorted by itself, so a very large account does not meet in one task.
     """
     is_paid = F.col("invoice_status") == "paid"
-    paid_on = F.coalesce(F.min(F.when(is_paid, F.to_date("paid_at"))), F.when(F.bool_or(is_paid), F.col("invoice_date")))
+    first_payment = F.min(F.when(is_paid, F.to_date("paid_at")))
+    paid_on = F.coalesce(first_payment, F.when(F.bool_or(is_paid), F.col("invoice_date")))
     both_entries = "stack(2, invoice_date, 'charge', amount, paid_on, 'payment', -amount)"
     entries = (
         invoices.where(F.col("invoice_status").isin(*INVOICE_STATUSES) & present(*_INVOICE))

@@ -171,13 +171,12 @@ class StoredGold(Billing):
     """The gold tables of a built warehouse and the calendar that follows from them. Nothing raw is read."""
 
     def __init__(self, warehouse: Warehouse, as_of: date, since: date | None = None):
-        super().__init__(warehouse.__getitem__, as_of)
-        self._read = cache(partial(warehouse.stored, since=since))
+        super().__init__(cache(partial(warehouse.stored, since=since)), as_of)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name == MONTH_SPINE.name:
             return MONTH_SPINE.over(self["fct_subscription"], as_of=self.as_of)
-        return self._read(name)
+        return self._read_raw(name)
 
     def invoice_records(self) -> DataFrame:
         return self["fct_invoice"].select(*bronze.INVOICES.columns)

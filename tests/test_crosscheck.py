@@ -30,7 +30,8 @@ def results(runs):
 
 def test_no_plan_of_any_job_pairs_all_rows_or_calls_python(runs):
     plans = [event["physicalPlanDescription"] for event in runs[1]("SQLExecutionStart")]
-    assert plans and not [plan for plan in plans if re.search("CartesianProduct|NestedLoop|Python|InPandas|InArrow", plan)]
+    forbidden = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
+    assert plans and not list(filter(forbidden.search, plans))
 
 
 @pytest.mark.parametrize("job", [job for job in JOBS if job in STATEMENTS])

@@ -158,7 +158,8 @@ def test_slips_without_a_rate_or_on_repeated_rows_are_listed_once(spark, tmp_pat
         "raw_subscriptions": [subscription(account, account, 100, "2024-01-01") for account in terms],
         "raw_exchange_rates": [{"rate_date": "2024-01-01", "currency": "EUR", "rate_to_usd": 2}],
     }
-    repeats = [row | {"status": status} for row in invoices if row["invoice_id"] == "3-8" for status in ("paid", "failed")]
+    tripled = next(row for row in invoices if row["invoice_id"] == "3-8")
+    repeats = [tripled, tripled | {"status": "failed"}]
     plain, repeated = (
         rows_of(jobs.billing_anomaly_scores(spark, write_sources(tmp_path / name, raw_invoices=rows, **tables)))
         for name, rows in (("plain", invoices), ("repeated", invoices + repeats))

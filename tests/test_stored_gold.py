@@ -40,9 +40,9 @@ def test_analyses_give_the_same_from_gold_as_from_the_raw_tables(spark, odd_dir,
     names = (
         "account_counts_by_month account_summary churn_after_failed_invoice upcoming_renewals account_statements "
         "failed_invoice_streaks days_sales_outstanding accounts_with_failed_invoices check_mrr_reconciliation"
-    )
+    ).split()
     with ThreadPoolExecutor(max_workers=6) as pool:
-        list(pool.map(lambda job: assert_matches_plain_sql(JOBS[job](spark, warehouse_dir), job, odd_dir), names.split()))
+        list(pool.map(lambda job: assert_matches_plain_sql(JOBS[job](spark, warehouse_dir), job, odd_dir), names))
 
 
 @pytest.mark.parametrize("job", ["failed_invoice_exposure", "check_mrr_reconciliation"])

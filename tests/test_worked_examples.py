@@ -73,7 +73,7 @@ BILLED = {
 }
 
 DIRTY = {
-    "raw_accounts": [account("A", None, None, "Active"), account("A", None, None, " trial"), account(None, *[None] * 3)],
+    "raw_accounts": [account("A", None, None, "Active"), account("A", None, None, " trial"), {}],
     "raw_subscriptions": [subscription("S", "a", 0, "2025-01-01"), {}],
     "raw_exchange_rates": [rate("2025-01-01", 2), rate("2025-01-01", -1, "eur"), rate("2025-01-02", "0.000001")],
     "raw_invoices": [invoice("I", "2025-01-01", "", currency="EUR", subscription_id="T")] * 2,
@@ -234,7 +234,12 @@ EXAMPLES = {
     "account_status_mismatch": (GROWING, [("A", "trial", 1, 300), ("B", "active", 0, 0)]),
     "active_definition_gap": (
         GROWING,
-        [("active_only", "pro", 1, 7), ("both", "enterprise", 1, 300), ("both", "pro", 2, 20), ("ends_later", "pro", 1, 80)],
+        [
+            ("active_only", "pro", 1, 7),
+            ("both", "enterprise", 1, 300),
+            ("both", "pro", 2, 20),
+            ("ends_later", "pro", 1, 80),
+        ],
     ),
     "subscription_end_state_audit": (
         GROWING,
@@ -321,11 +326,8 @@ EXAMPLES = {
     ),
     "failed_invoice_streaks": (
         {
-            "raw_invoices": [
-                invoice(None, month, status)
-                for month, status in [(JAN, "failed"), (FEB, "pending"), (MAR, "failed"), (APR, "failed"), (APR, "paid")]
-                + [(MAY, "failed")] * 2
-            ]
+            "raw_invoices": [invoice(None, month, "failed") for month in (JAN, MAR, APR, MAY, MAY)]
+            + [invoice(None, FEB, "pending"), invoice(None, APR, "paid")]
         },
         [("S", JAN, MAR, 2, APR)],
     ),
