@@ -10,6 +10,9 @@ bucket. Buckets have no size limit, and their pairs are never listed. Instead th
 
 Both rounds cut their work into tiles of bounded size. Sketches rule out most pairs of a tile, and
 texts are fetched only for the documents that remain.
+
+A passage that many documents share crowds a bucket with members that are not alike. Before the
+second round, such buckets lose the members whose shingles are too often their own for any link.
 """
 
 from collections.abc import Callable
@@ -27,7 +30,10 @@ from revspine.operators.joins import lookup
 from revspine.workspace import Scratch
 
 # What a document weighs in a tile besides its shingles. It bounds the pairs of a tile of tiny texts.
-_DOCUMENT_WEIGHT = 200
+_DOCUMENT_WEIGHT = 400
+
+# From this many probes on, counting a bucket's shingles costs less than comparing its members.
+_CROWD = 100
 
 
 def near_duplicates(
@@ -61,14 +67,16 @@ def near_duplicates(
         )
         originals = scratch.store(_originals(sketches))
         members = scratch.store(_shared_buckets(originals, similarity))
-        candidates = scratch.store(originals.join(members, "doc_id", "left_semi").drop("digest").join(texts, "doc_id"))
+        in_buckets = originals.drop("digest").join(members, "doc_id", "left_semi")
+        candidates = scratch.store(in_buckets.join(texts, "doc_id").dropDuplicates(["doc_id"]))
 
         def roots_from(groups: DataFrame) -> DataFrame:
             sized = scratch.store(lookup(groups, candidates.select("doc_id", "n_shingles"), ["doc_id"], "inner"))
             return smallest_reachable(_links(_tiles(sized, block_shingles), candidates, similarity), scratch)
 
         first_roots = roots_from(_around_pivots(members))
-        second_roots = roots_from(_divided_buckets(_follow(members, "doc_id", first_roots)))
+        divided = scratch.store(_divided_buckets(_follow(members, "doc_id", first_roots)))
+        second_roots = roots_from(_without_loners(divided, candidates, similarity))
 
         copies = lookup(sketches, originals.select("digest", F.col("doc_id").alias("original")), ["digest"])
         placed = copies.select("doc_id", "n_shingles", F.coalesce("original", "doc_id").alias("original"))
@@ -101,16 +109,38 @@ def _around_pivots(members: DataFrame) -> DataFrame:
 
 def _divided_buckets(members: DataFrame) -> DataFrame:
     """One group per bucket that spans several components; the members outside the largest one probe."""
+    others = F.sum("count") - F.max("count")
     divided = (
         members.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("components"))
-        .where(F.col("components") > 1)
+        .agg(F.max(F.struct("count", "component"))["component"].alias("largest"), others.alias("probe_count"))
+        .where(F.col("probe_count") > 0)
     )
     probes = (F.col("component") != F.col("largest")).alias("probes")
     in_divided = lookup(members, divided, ["bucket"], "inner")
-    return in_divided.select(F.col("bucket").alias("group"), "doc_id", "band", "component", probes)
+    return in_divided.select(F.col("bucket").alias("group"), "doc_id", "band", "component", probes, "probe_count")
+
+
+def _without_loners(groups: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Take out of the crowded groups each document that shares too few shingles with all their members together.
+
+    No single member can share more with it than that, so no link is lost.
+    """
+    is_crowded = F.col("probe_count") >= _CROWD
+    crowd = candidates.join(groups.where(is_crowded), "doc_id", "left_semi")
+    own = (
+        crowd.select("doc_id", "text")
+        .mapInArrow(similarity.shingle_owners, "shingle long, least long, greatest long")
+        .groupBy("shingle")
+        .agg(F.min("least").alias("doc_id"), F.max("greatest").alias("greatest"))
+        .where(F.col("doc_id") == F.col("greatest"))
+        .groupBy("doc_id")
+        .count()
+    )
+    size, least = F.col("n_shingles"), similarity.threshold
+    loners = own.join(candidates, "doc_id").where((size - F.col("count")) * least.denominator < size * least.numerator)
+    return groups.where(~is_crowded).unionByName(groups.where(is_crowded).join(loners, "doc_id", "left_anti"))
 
 
 def _tiles(groups: DataFrame, block_shingles: int) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 
 from revspine.llm import hyperminhash
 from revspine.llm.arrays import bounds_of, chunks, expand, run_bounds, whole_groups
-from revspine.llm.words import split_words, windows_of
+from revspine.llm.words import Windows, split_words, windows_of
 
 LEFT, RIGHT, BOTH = range(3)
 
@@ -50,7 +50,7 @@ class Similarity:
         """``doc_id``, a ``digest`` that copies share, ``n_shingles`` and ``registers`` for each text."""
         for chunk in chunks(batches, "text", _CHUNK_BYTES):
             texts = [text.lower() for text in chunk["text"].to_pylist()]
-            shingles = windows_of(split_words(pa.array(texts)), self.shingle_words, keep_short=True)
+            shingles = self._hashed(texts)
             bounds = np.searchsorted(shingles.text, np.arange(len(texts) + 1))
             registers = hyperminhash.sketch(shingles.hashes, shingles.text, len(texts))
             yield pa.record_batch(
@@ -62,6 +62,14 @@ class Similarity:
                 }
             )
 
+    def shingle_owners(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The hash of each ``shingle`` in a chunk of texts, with the ``least`` and ``greatest`` id that has it."""
+        for chunk in chunks(batches, "text", _CHUNK_BYTES):
+            shingles = self._hashed([text.lower() for text in chunk["text"].to_pylist()])
+            uses = pa.table({"shingle": shingles.hashes.view(np.int64), "id": chunk["doc_id"].take(shingles.text)})
+            owners = uses.group_by("shingle", use_threads=False).aggregate([("id", "min"), ("id", "max")])
+            yield from owners.rename_columns(["shingle", "least", "greatest"]).to_batches()
+
     def screen(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The rows that, by their sketches, may be similar to a partner in their tile."""
         for tiles in whole_groups(batches, "tile"):
@@ -89,6 +97,9 @@ class Similarity:
                         links.append((first, second))
             yield pa.record_batch(list(np.array(links, dtype=np.int64).reshape(-1, 2).T), ["first", "second"])
 
+    def _hashed(self, lowered: list[bytes]) -> Windows:
+        return windows_of(split_words(pa.array(lowered)), self.shingle_words, keep_short=True)
+
     def _are_similar(self, first: set[bytes], second: set[bytes]) -> bool:
         shared = len(first & second)
         return shared * self.threshold.denominator >= (len(first) + len(second) - shared) * self.threshold.numerator

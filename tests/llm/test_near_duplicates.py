@@ -20,7 +20,8 @@ def brute_force(rows, threshold=Fraction(3, 4), width=5):
     sets = {}
     for doc_id, text in rows:
         words = (text or "").encode().lower().split()
-        sets[doc_id] = {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
+        starts = range(max(len(words) - width + 1, bool(words)))
+        sets[doc_id] = {tuple(words[start : start + width]) for start in starts}
     sets.pop(None, None)
     component = {doc_id: {doc_id} for doc_id in sets}
     for a, b in combinations(sets, 2):
@@ -57,6 +58,16 @@ def test_no_link_is_lost_in_crowded_buckets_or_along_chains(spark, block_shingle
     assert rows_of(near_duplicates(documents(spark, rows), block_shingles=block_shingles)) == brute_force(rows)
 
 
+def test_thinning_a_bucket_that_a_common_passage_crowds_loses_no_link(spark):
+    passage = prose(0, 154)
+    texts = [passage] + [passage + prose(seed, 49 + seed % 4) for seed in range(10, 710)]
+    texts += [passage + prose(seed, 49 + seed % 4)[:count] for seed, count in ((12, 30), (15, 24), (19, 45))]
+    rows = shuffled_ids([" ".join(words) for words in texts])
+    expected = brute_force(rows)
+    assert 300 < sum(kept for *_, kept in expected) < 400
+    assert rows_of(near_duplicates(documents(spark, rows))) == expected
+
+
 def test_other_thresholds_and_shingle_lengths(spark):
     rows = shuffled_ids([" ".join(prose(seed, 9, vocabulary=5)) for seed in range(60)])
     found = near_duplicates(documents(spark, rows), threshold=0.5, shingle_words=2)
