@@ -77,7 +77,8 @@ class Inbox(VersionedFolder):
         for version in (version for version in self.versions if version.number >= done[0]):
             for name in filesystem.children(self.spark, f"{version.path}/changes", "period=*"):
                 loads[version.number, int(name.removeprefix("period="))] = f"{version.path}/changes/{name}"
-        return [Load("%d_%d" % place, reader.parquet(loads[place])) for place in sorted(loads) if place > done]
+        pending = sorted(place for place in loads if place > done)
+        return [Load(f"{visit}_{period}", reader.parquet(loads[visit, period])) for visit, period in pending]
 
     def stream(self) -> DataFrame:
         """All received changes as a stream, which takes the latest visit in about one batch per period."""
