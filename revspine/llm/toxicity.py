@@ -142,13 +142,14 @@ def _select_cues(examples: DataFrame, flags: Sequence[str], max_cues: int, scrat
 
 
 def _evidence(flagged: Column, texts: Column, all_flagged: int, all_texts: int) -> Column:
-    """The G statistic for the texts with a word being flagged more often than texts in general; else null."""
+    """The G statistic of a word that at least doubles the odds of a text being flagged; else null."""
 
     def term(observed: Column, rate: float) -> Column:
         return F.when(observed > 0, observed * F.log(observed / (texts * rate))).otherwise(0.0)
 
     rate = all_flagged / all_texts
-    return F.when(flagged > texts * rate, 2 * (term(flagged, rate) + term(texts - flagged, 1 - rate)))
+    doubles_odds = flagged * (1 - rate) >= (texts - flagged) * 2 * rate
+    return F.when(doubles_odds, 2 * (term(flagged, rate) + term(texts - flagged, 1 - rate)))
 
 
 def _words_in(texts: pa.Array) -> Iterator[Words]:
