@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from revspine.llm.buckets import BUCKET_KEYS, by_bucket
 from revspine.llm.corpus import identified_texts
 from revspine.operators.frames import union_all
 from revspine.session import shuffle_partitions
@@ -91,17 +92,21 @@ def exact_duplicates(
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _settle(batches, table_bytes)
 
+    tasks = shuffle_partitions(docs.sparkSession)
+    weight = {"weight": F.length("content").cast("long") + _GROUP_BYTES}
     with Scratch(docs.sparkSession, "exact-duplicates") as scratch:
-        latest = folded = scratch.store(texts.mapInArrow(fold, from_arrow_schema(_FOLDED)))
+        latest = folded = scratch.store(texts.mapInArrow(fold, from_arrow_schema(_FOLDED)).withColumns(weight))
         settled = []
         for level in count():
-            spilled = latest.where(F.col("content").isNotNull()).select(*dict(_RECORD))
-            size = spilled.agg(F.sum(F.length("content") + _GROUP_BYTES)).first()[0] or 0
+            size = latest.agg(F.sum("weight")).first()[0] or 0
             if settled and not size:
                 break
-            buckets = max(2 * size // table_bytes + 1, 4 * shuffle_partitions(docs.sparkSession))
-            dealt = spilled.withColumn("bucket", F.pmod(F.xxhash64(F.lit(level), "content"), F.lit(buckets)))
-            latest = scratch.store(dealt.groupBy("bucket").applyInArrow(settle, from_arrow_schema(_SETTLED)))
+            # Buckets are planned to fill half a table, and every task gets equally many.
+            buckets = tasks * (2 * size // (table_bytes * tasks) + 1)
+            bucket = F.pmod(F.xxhash64(F.lit(level), "content"), F.lit(buckets)).alias("bucket")
+            spilled = latest.where(F.col("content").isNotNull()).select(*dict(_RECORD), bucket)
+            outcome = by_bucket(spilled, tasks).applyInArrow(settle, from_arrow_schema(_SETTLED))
+            latest = scratch.store(outcome.withColumns(weight))
             settled.append(latest.where(F.col("content").isNull()))
 
         members = folded.where(F.col("doc_id").isNotNull()).select("doc_id", "record")
@@ -138,7 +143,7 @@ def _settle(batches: Iterator[pa.RecordBatch], table_bytes: int) -> Iterator[pa.
     table, placed = ContentTable(table_bytes), []
     for batch in batches:
         spilled = []
-        for row in batch.drop_columns("bucket").to_pylist():
+        for row in batch.drop_columns(BUCKET_KEYS).to_pylist():
             if group := table.add(**row):
                 placed.append((row["record"], group))
             else:
