@@ -27,7 +27,7 @@ def nearest_neighbours(
     k: int = 10,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
-    recall: float = 0.97,
+    recall: float = 0.99,
     trees: int = 24,
     leaf_size: int = 32,
     shard_rows: int = 16_384,
