@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revspine.llm.arrays import chunks, lists, mix, run_bounds
+from revspine.llm.buckets import BUCKET_KEYS, by_bucket
 from revspine.llm.words import split_words, windows_of
 from revspine.session import shuffle_partitions
 
@@ -27,6 +28,9 @@ _STRETCHES = "doc_id long, first_word int, n_windows int, source_id long, source
 _CHUNK_BYTES = 4 << 20
 _TEXT_BYTES_PER_BUCKET = 4 << 20
 
+# The session's shuffle partitions are sized for compressed text, and its index is about twice as large.
+_TASKS_PER_PARTITION = 2
+
 
 def repeated_stretches(texts: DataFrame, window: int, block_words: int, fingerprint_bits: int = 32) -> DataFrame:
     """Runs of windows whose fingerprints first occur, at an earlier place, in one and the same block.
@@ -34,17 +38,15 @@ def repeated_stretches(texts: DataFrame, window: int, block_words: int, fingerpr
     ``texts`` has ``doc_id`` and binary ``text``. A run has ``n_windows``, at most ``block_words``, from
     ``first_word`` of ``doc_id`` on. Its block holds the windows from ``source_start`` of ``source_id`` on.
     """
-    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    buckets = max(size // _TEXT_BYTES_PER_BUCKET + 1, shuffle_partitions(texts.sparkSession))
+    partitions, size = shuffle_partitions(texts.sparkSession), texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    buckets = max(size // _TEXT_BYTES_PER_BUCKET + 1, partitions)
+    tasks = min(buckets, _TASKS_PER_PARTITION * partitions)
+
     # Sorting also makes a repeated task cut the same chunks as its first attempt.
-    return (
-        texts.sortWithinPartitions("doc_id")
-        .mapInArrow(lambda batches: _entries(batches, window, buckets, fingerprint_bits), _ENTRIES)
-        .groupBy("bucket")
-        .applyInArrow(lambda entries: _hits(entries, buckets, block_words), _HITS)
-        .groupBy("bucket")
-        .applyInArrow(lambda hits: _stretches(hits, block_words), _STRETCHES)
-    )
+    ordered = texts.sortWithinPartitions("doc_id")
+    entries = ordered.mapInArrow(lambda batches: _entries(batches, window, buckets, fingerprint_bits), _ENTRIES)
+    hits = by_bucket(entries, tasks).applyInArrow(lambda rows: _hits(rows, buckets, block_words), _HITS)
+    return by_bucket(hits, partitions).applyInArrow(lambda rows: _stretches(rows, block_words), _STRETCHES)
 
 
 def _entries(batches: Iterator[pa.RecordBatch], window: int, buckets: int, bits: int) -> Iterator[pa.RecordBatch]:
@@ -110,4 +112,4 @@ def _dealt(bucket: np.ndarray, columns: dict[str, np.ndarray], places: np.ndarra
 
 def _values(rows: pa.Table) -> list[np.ndarray]:
     """The list columns of a bucket, each joined into one array."""
-    return [column.combine_chunks().flatten().to_numpy() for column in rows.drop_columns("bucket").columns]
+    return [column.combine_chunks().flatten().to_numpy() for column in rows.drop_columns(BUCKET_KEYS).columns]
