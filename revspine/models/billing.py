@@ -52,3 +52,7 @@ class Billing:
     def mrr_steps(self) -> DataFrame:
         """The sparse form of the account-month fact."""
         return monthly.mrr_steps(self["fct_subscription"], self.as_of)
+
+    def mrr_movements(self) -> DataFrame:
+        """At least those account-months in which MRR changed. The quiet months between them are not generated."""
+        return self.mrr_steps().withColumnRenamed("valid_from", "month_start")

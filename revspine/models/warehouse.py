@@ -181,6 +181,9 @@ class StoredGold(Billing):
     def invoice_records(self) -> DataFrame:
         return self["fct_invoice"].select(*bronze.INVOICES.columns)
 
+    def mrr_movements(self) -> DataFrame:
+        return self["fct_account_monthly_mrr"]
+
 
 def _place_of(name: str) -> list[str]:
     """The schema and the bare name of a table or view."""

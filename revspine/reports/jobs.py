@@ -37,7 +37,7 @@ def mrr_movement_by_month(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Report and export each month's MRR movement by category, with the net change."""
-    report = standard.movement_by_month(gold_tables(spark, source_dir, as_of)["fct_account_monthly_mrr"])
+    report = standard.movement_by_month(gold_tables(spark, source_dir, as_of).mrr_movements())
     return _export(report, output_dir, "mrr_movement_by_month", ["month_start", "mrr_movement_category"])
 
 
