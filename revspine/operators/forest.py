@@ -17,20 +17,30 @@ def with_roots(nodes: DataFrame, node: str, parent: str, label: Column) -> DataF
 
     Node ids must be unique, and every non-null parent must be a node. Each pass lets an
     unresolved node jump to its ancestor's ancestor, so a chain of n links takes about log2(n)
-    passes. A pass writes only the nodes that were still open, to shared storage.
+    passes. A pass writes only the nodes that were still open, to shared storage, and the next
+    reads nothing else. So one long chain does not keep the rest of the forest at work.
     """
     is_open = present("_ancestor")
     start = {"_ancestor": F.col(parent), "root": label, "depth": F.col(parent).isNotNull().cast("long")}
     latest = materialize(nodes.withColumns(start), "forest")
-    resolved: list[DataFrame] = []
+    hops, resolved = _hops(latest, node), []
     for _ in range(_MAX_PASSES):
-        everything = union_all([*resolved, latest])
+        resolved.append(latest.where(~is_open).drop("_ancestor", "_via"))
         if latest.where(is_open).isEmpty():
-            return everything.drop("_ancestor")
-        hops = everything.select(F.col(node).alias("_ancestor"), F.struct("_ancestor", "root", "depth").alias("_hop"))
+            return union_all(resolved)
         jumped = lookup(latest.where(is_open), hops, ["_ancestor"], "inner").select(
-            *nodes.columns, "_hop._ancestor", "_hop.root", (F.col("depth") + F.col("_hop.depth")).alias("depth")
+            *nodes.columns,
+            "_hop._ancestor",
+            "_hop.root",
+            (F.col("depth") + F.col("_hop.depth")).alias("depth"),
+            F.when(F.col("_hop._ancestor").isNull(), F.struct(*hops.columns)).alias("_via"),
         )
-        resolved.append(latest.where(~is_open))
         latest = materialize(jumped, "forest")
+        # A jump lands where another node was pointing. If that place was resolved, so is that node now, by way of it.
+        hops = _hops(latest, node).unionByName(latest.where(~is_open).select("_via.*").distinct())
     raise ValueError(f"The links from {node} to {parent} contain a cycle.")
+
+
+def _hops(nodes: DataFrame, node: str) -> DataFrame:
+    """What a jump by way of each of these nodes leads to."""
+    return nodes.select(F.col(node).alias("_ancestor"), F.struct("_ancestor", "root", "depth").alias("_hop"))
