@@ -9,7 +9,7 @@ from revspine.functions.money import MRR_TOTAL, or_zero, total
 from revspine.functions.nulls import present
 from revspine.operators.forest import with_roots
 from revspine.operators.joins import lookup
-from revspine.operators.running import with_previous
+from revspine.operators.running import in_even_blocks, with_previous
 from revspine.reports.standard import recently_failed
 
 RENEWAL_HORIZON_DAYS = 90
@@ -19,9 +19,9 @@ def plan_change_paths(subscriptions: DataFrame, as_of: date) -> DataFrame:
     """How often one plan follows another within an account, and what that does to MRR."""
     order = ["start_date", "subscription_id", "plan_name", "mrr_amount"]
     started = subscriptions.where(present("account_id", *order) & (F.col("start_date") <= as_of))
-    records = started.select("account_id", *order).distinct()
-    carried = ["start_date", "plan_name", "mrr_amount"]
-    steps = with_previous(records, ["account_id"], order, F.unix_date("start_date"), carried)
+    # A bulk migration starts all of an account's records on one day, so days would make poor blocks.
+    records = in_even_blocks(started.select("account_id", *order).distinct(), ["account_id"], order)
+    steps = with_previous(records, ["account_id"], order, F.col("block"), ["start_date", "plan_name", "mrr_amount"])
     change = F.col("mrr_amount") - F.col("previous.mrr_amount")
     return (
         steps.where(F.col("previous").isNotNull())

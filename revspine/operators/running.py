@@ -18,6 +18,14 @@ from revspine.functions.money import or_zero
 _FIRST_BLOCK = -(2**63)
 
 
+def in_even_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``block``, for rows that no value of their own cuts evenly, at the price of one more shuffle.
+
+    Blocks are Spark's range partitions, whose bounds stay the same when a lost task is run again.
+    """
+    return rows.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id())
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, values: Sequence[str]
 ) -> DataFrame:

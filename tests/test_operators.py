@@ -14,8 +14,9 @@ from revspine.operators.forest import with_roots
 from revspine.operators.frames import from_rows
 from revspine.operators.intervals import each_month, fill_months, levels, union_of
 from revspine.operators.joins import latest_at_or_before, lookup
-from revspine.operators.running import with_previous, with_running
-from tests.support import rows_of
+from revspine.operators.running import in_even_blocks, with_previous, with_running
+from revspine.session import with_settings
+from tests.support import records_read, rows_of
 
 KEYS = ["hot", "hot", "hot", "a", "b", "c", "", None]
 POINTS = range(-1, 32)
@@ -87,6 +88,15 @@ def test_blocked_windows_equal_plain_ones(sequence, block_size):
     assert rows_of(running) == rows_of(expected)
 
 
+def test_even_blocks_give_the_same_previous_rows(spark, sequence):
+    with with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        blocked = in_even_blocks(sequence, ["key"], ["at"])
+        lagged = with_previous(blocked, ["key"], ["at"], F.col("block"), ["value"]).toArrow()
+    plain = sequence.withColumn("previous", F.lag(F.struct("value")).over(Window.partitionBy("key").orderBy("at")))
+    assert len(set(rows_of(lagged, "key", "block"))) > len(set(KEYS))
+    assert rows_of(lagged, *plain.columns) == rows_of(plain)
+
+
 def test_lookup_matches_null_keys_only_on_request(spark):
     rows = from_rows(spark, [("",), ("a",), (None,)], "key string")
     table = from_rows(spark, [("a", 1), (None, 2)], "key string, value int")
@@ -119,6 +129,21 @@ def test_roots_are_found_along_long_chains_and_wide_trees(spark):
     assert rows_of(with_roots(nodes, "node", "parent", F.col("node")), "node", "root", "depth") == expected
 
 
+def test_roots_of_a_random_forest_equal_a_plain_walk(spark):
+    draw = random.Random(3)
+    parents = [max(node - draw.randint(1, 4), 0) if node and draw.random() > 0.01 else None for node in range(400)]
+    expected = []
+    for node, parent in enumerate(parents):
+        expected.append((node, node, 0) if parent is None else (node, expected[parent][1], expected[parent][2] + 1))
+    nodes = from_rows(spark, list(enumerate(parents)), "node int, parent int")
+    assert rows_of(with_roots(nodes, "node", "parent", F.col("node")), "node", "root", "depth") == expected
+
+
+def test_one_long_chain_does_not_have_the_whole_forest_read_in_every_pass(spark):
+    nodes = spark.range(20_000).selectExpr("id AS node", "IF(id BETWEEN 1 AND 69, id - 1, NULL) AS parent")
+    assert records_read(spark, lambda: with_roots(nodes, "node", "parent", F.col("node"))) < 4 * 20_000
+
+
 def test_calendar_helpers():
     assert shift_months(date(2024, 5, 31), -3) == date(2024, 2, 29)
     assert month_end(date(2024, 11, 5), 3) == date(2025, 2, 28)

@@ -10,9 +10,9 @@ from revspine.defaults import AS_OF
 from revspine.jobs import JOBS
 from revspine.models.billing import Billing
 from revspine.operators.joins import lookup
-from revspine.operators.running import with_previous, with_running
-from revspine.reports.standard import failing_accounts
-from tests.support import assert_matches_plain_sql, billing_of, subscription
+from revspine.operators.running import in_even_blocks, with_previous, with_running
+from revspine.reports.standard import failing_accounts, movement_by_month
+from tests.support import assert_matches_plain_sql, billing_of, rows_of, subscription
 
 # Makes small data behave like large data: nothing fits a broadcast, and a few kilobytes are skew.
 AS_IF_LARGE = {
@@ -83,6 +83,13 @@ def test_account_months_are_generated_in_parallel_and_without_a_join(spark, caps
     assert largest_task_share(months) < 0.4
 
 
+def test_movement_report_from_raw_tables_generates_no_quiet_months(spark, odd_dir, capsys):
+    billing = Billing.read(spark, odd_dir)
+    report = movement_by_month(billing.mrr_movements())
+    assert "sequence(" not in plan_of(report, capsys)
+    assert rows_of(report) == rows_of(movement_by_month(billing["fct_account_monthly_mrr"]))
+
+
 def test_lookup_in_an_aggregate_spreads_a_hot_key_where_a_plain_join_does_not(skewed):
     sizes = skewed.groupBy("key").count()
     assert largest_task_share(skewed.join(sizes, "key", "left")) > 0.33
@@ -95,6 +102,15 @@ def test_blocked_windows_spread_a_hot_key(skewed):
     assert largest_task_share(with_running(skewed, ["key"], ["id"], block, sums={"so_far": "id"})) < 0.1
 
 
+def test_even_blocks_spread_a_hot_key_whose_order_is_opaque_text(skewed):
+    blocked = in_even_blocks(skewed, ["key"], ["payload"])
+    assert blocked.groupBy("key", "block").count().agg(F.max("count")).first()[0] < 0.1 * skewed.count()
+
+
+def test_plan_change_paths_cross_the_bounds_of_blocks(large_spark, odd_dir):
+    assert_matches_plain_sql(JOBS["plan_change_paths"](large_spark, odd_dir), "plan_change_paths", odd_dir)
+
+
 @pytest.mark.parametrize("job", ["invoice_usd", "invoices_outside_subscription", "validated_invoice_load"])
 def test_results_do_not_depend_on_a_broadcast(large_spark, odd_dir, job):
     assert_matches_plain_sql(JOBS[job](large_spark, odd_dir), job, odd_dir)
