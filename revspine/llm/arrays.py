@@ -49,6 +49,11 @@ def lengths(values: pa.Array) -> np.ndarray:
     return measure(values).fill_null(0).to_numpy()
 
 
+def matrix(vectors: pa.ListArray) -> np.ndarray:
+    """One or more lists of equal length, as the rows of a matrix."""
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
 def chunks(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
     """Regroup rows so that ``column`` holds about ``size`` bytes or items in each batch. No row is split."""
     held, room = [], size

@@ -1,9 +1,10 @@
 """Approximate nearest neighbours from forests of random-projection trees.
 
-Rows are dealt by id into shards of bounded size, so that not even a very common vector makes one
-large, and queries into blocks. A task grows a forest over one shard (see ``projection_forest``),
-searches it for one block and ranks the candidates by their exact distance. Only the ``k`` best per
-query leave the task, to be merged with those of the other shards.
+The top of the index (see ``regions``) puts each row into one region and sends each query to the most
+promising ones. A region's rows are dealt by id into shards of bounded size, so that not even a very
+common vector makes one large, and its queries into blocks. A task grows a forest over one shard (see
+``projection_forest``), searches it for one block and ranks the candidates by their exact distance.
+Only the ``k`` best per query leave the task, to be merged with those of the other shards.
 
 How far a search must go depends on the data. So each forest measures itself against brute force
 on a few of its own vectors, and visits as many leaves as the wanted recall needs.
@@ -11,14 +12,18 @@ on a few of its own vectors, and visits as many leaves as the wanted recall need
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from revspine.llm.arrays import bounds_of, expand
+from revspine.llm.arrays import bounds_of, expand, matrix
 from revspine.llm.projection_forest import Forest, distances
+from revspine.llm.regions import fit_regions, home_region, visited_regions
+from revspine.operators.joins import lookup
+from revspine.workspace import materialize
 
 _NEIGHBOURS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_REGION = ["length", "region"]
 
 
 def nearest_neighbours(
@@ -31,6 +36,7 @@ def nearest_neighbours(
     trees: int = 24,
     leaf_size: int = 32,
     shard_rows: int = 16_384,
+    sample_rows: int = 32_768,
     seed: int = 0,
 ) -> DataFrame:
     """The ``k`` nearest rows found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
@@ -39,14 +45,18 @@ def nearest_neighbours(
     the query's own id is no neighbour. Vectors are compared only with those of the same length. Rows
     without an id, and vectors that are null, zero or hold a null or non-finite number, take no part.
     Rows that share an id count once, at their smallest distance. A task holds about ``shard_rows`` rows
-    and as many queries; lower it for vectors of thousands of numbers.
+    and as many queries. The regions are fitted on at most ``sample_rows`` rows, which are collected; every
+    row is indexed. Lower both for vectors of thousands of numbers.
     """
     if k < 1 or leaf_size < 2:
         raise ValueError("k must be at least 1 and leaf_size at least 2.")
     rows, queries = _usable(rows, id_column, vector_column), _usable(queries, id_column, vector_column)
-    shards, blocks = (side.count() // shard_rows + 1 for side in (rows, queries))
-    indexed = rows.withColumn("shard", _one_of(shards)).withColumn("block", _each_of(blocks))
-    asking = queries.withColumn("shard", _each_of(shards)).withColumn("block", _one_of(blocks))
+    regions = fit_regions(rows, k, recall, shard_rows, sample_rows, seed)
+    rows = rows.withColumn("region", home_region(regions))
+    queries = queries.withColumn("region", F.explode(visited_regions(regions, k)))
+    parts = _parts(rows, shard_rows, "shards").join(_parts(queries, shard_rows, "blocks"), _REGION)
+    parts = materialize(parts, "regions")
+    indexed, asking = _dealt(rows, parts, "shard", "block"), _dealt(queries, parts, "block", "shard")
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not len(shard) or not len(block):
@@ -55,7 +65,7 @@ def nearest_neighbours(
         leaf_count = index.forest.leaves_for_recall(recall, k)
         return pa.concat_tables(index.nearest(*query, k, leaf_count) for query in zip(*_unpack(block))).combine_chunks()
 
-    cell = "length", "shard", "block"
+    cell = *_REGION, "shard", "block"
     found = indexed.groupBy(*cell).cogroup(asking.groupBy(*cell)).applyInArrow(search, from_arrow_schema(_NEIGHBOURS))
     return (
         found.repartition("query_id")
@@ -102,13 +112,19 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return usable.withColumn("length", F.size("vector"))
 
 
-def _one_of(count: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
+def _parts(rows: DataFrame, part_rows: int, name: str) -> DataFrame:
+    """How many parts it takes to hold the rows of each region."""
+    return rows.groupBy(*_REGION).agg(F.ceil(F.count("*") / part_rows).alias(name))
 
 
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+def _dealt(rows: DataFrame, parts: DataFrame, own: str, other: str) -> DataFrame:
+    """Put each row into one of its region's parts of its ``own`` kind, once for each part of the ``other`` kind."""
+    return lookup(rows, parts, _REGION).select(
+        *rows.columns,
+        F.pmod(F.xxhash64("id"), f"{own}s").alias(own),
+        F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
+    )
 
 
 def _unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return rows["id"].to_numpy(), rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    return rows["id"].to_numpy(), matrix(rows["vector"].combine_chunks())

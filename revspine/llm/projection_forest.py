@@ -10,23 +10,53 @@ import heapq
 import math
 from collections.abc import Iterator
 from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 
-# The vectors of a shard on which the search is measured against brute force.
-_PROBES = 64
+# The vectors on which a search is measured against brute force.
+PROBES = 64
+
+
+class Planes(NamedTuple):
+    """The splits of balanced trees in heap order: node 1 is a root, and ``n`` has the children ``2n``, ``2n + 1``."""
+
+    normals: np.ndarray
+    offsets: np.ndarray
+
+    @property
+    def leaf_count(self) -> int:
+        """The leaves of one tree, which is also the number of its first leaf node."""
+        return self.offsets.shape[1]
+
+    def walk(self, query: np.ndarray) -> Iterator[tuple[int, int]]:
+        """All leaves, each as its tree and its place in that tree, the most promising first."""
+        margins, first_leaf = self.normals @ query - self.offsets, self.leaf_count
+        queue = [(0.0, tree, 1) for tree in range(len(margins))]
+        while queue:
+            cost, tree, node = heapq.heappop(queue)
+            while node < first_leaf:
+                margin = margins.item(tree, node)
+                node = 2 * node + (margin > 0)
+                heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
+            yield tree, node - first_leaf
+
+    def leaves_of(self, vectors: np.ndarray, tree: int = 0) -> np.ndarray:
+        """The place of the leaf in which each vector falls."""
+        node = np.ones(len(vectors), dtype=np.int64)
+        for _ in range(self.leaf_count.bit_length() - 1):
+            node = 2 * node + (np.einsum("ij,ij->i", vectors, self.normals[tree, node]) > self.offsets[tree, node])
+        return node - self.leaf_count
 
 
 class Forest:
-    """Balanced trees in heap order: node 1 is a root, and node ``n`` has the children ``2n`` and ``2n + 1``."""
+    """The ``planes`` of several trees over the same ``vectors``, and the vectors that each leaf holds."""
 
     def __init__(self, vectors: np.ndarray, trees: int, leaf_size: int, seed: int):
         self.vectors = vectors
         self._random = np.random.default_rng(seed)
         depth = max(math.ceil(math.log2(len(vectors) / leaf_size)), 0)
-        self._first_leaf = 2**depth
-        self._normals = np.zeros((trees, self._first_leaf, vectors.shape[1]))
-        self._offsets = np.zeros((trees, self._first_leaf))
+        self.planes = Planes(np.zeros((trees, 2**depth, vectors.shape[1])), np.zeros((trees, 2**depth)))
         self._leaves = [self._grow(tree, depth) for tree in range(trees)]
 
     def candidates(self, query: np.ndarray, leaf_count: int) -> np.ndarray:
@@ -38,7 +68,7 @@ class Forest:
     def leaves_for_recall(self, recall: float, k: int) -> int:
         """How many leaves a search must visit to find this share of the ``k`` nearest, by brute force on a sample."""
         needed = []
-        for probe in self._random.permutation(len(self.vectors))[:_PROBES]:
+        for probe in self._random.permutation(len(self.vectors))[:PROBES]:
             query = self.vectors[probe]
             missing = set(np.argsort(distances(self.vectors, query))[1 : k + 1].tolist())
             for visited, leaf in enumerate(self._walk(query), start=1):
@@ -50,15 +80,7 @@ class Forest:
         return int(np.quantile(needed, recall, method="higher")) if needed else 1
 
     def _walk(self, query: np.ndarray) -> Iterator[np.ndarray]:
-        margins = self._normals @ query - self._offsets
-        queue = [(0.0, tree, 1) for tree in range(len(self._leaves))]
-        while queue:
-            cost, tree, node = heapq.heappop(queue)
-            while node < self._first_leaf:
-                margin = margins.item(tree, node)
-                node = 2 * node + (margin > 0)
-                heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
-            yield self._leaves[tree][node - self._first_leaf]
+        return (self._leaves[tree][leaf] for tree, leaf in self.planes.walk(query))
 
     def _grow(self, tree: int, depth: int) -> list[np.ndarray]:
         """Split all nodes of a level at once. A node is a stretch of ``order``, which is sorted along its normal."""
@@ -76,8 +98,8 @@ class Forest:
             along = np.einsum("ij,ij->i", self.vectors[order], normals[node])
             ranked = np.lexsort((along, node))
             order, along = order[ranked], along[ranked]
-            self._normals[tree, 2**level : 2 ** (level + 1)] = normals
-            self._offsets[tree, 2**level : 2 ** (level + 1)] = (along[middles - 1] + along[middles]) / 2
+            self.planes.normals[tree, 2**level : 2 ** (level + 1)] = normals
+            self.planes.offsets[tree, 2**level : 2 ** (level + 1)] = (along[middles - 1] + along[middles]) / 2
         return np.split(order, np.arange(1, 2**depth) * count >> depth)
 
 

@@ -8,6 +8,7 @@ import pytest
 from revspine.llm import jobs
 from revspine.llm.neighbours import nearest_neighbours
 from revspine.llm.projection_forest import Forest
+from revspine.llm.regions import fit_regions
 from tests.llm.support import documents, stored
 from tests.support import rows_of
 
@@ -48,6 +49,30 @@ def test_clustered_vectors_need_only_a_small_part_of_the_shard():
     assert len(forest.candidates(vectors[0], forest.leaves_for_recall(0.97, 10))) < 400
 
 
+def test_queries_among_clustered_vectors_visit_few_regions_and_keep_their_recall(spark):
+    random, ids = np.random.default_rng(2), np.arange(8_000)
+    centres = np.repeat(random.normal(size=(100, 16)), 80, axis=0)
+    vectors = (centres + random.normal(scale=0.1, size=centres.shape)).astype(np.float32)
+    rows = documents(spark, list(zip(ids.tolist(), vectors.tolist())), SCHEMA)
+
+    named = rows.selectExpr("vec_id AS id", "embedding AS vector", "16 AS length")
+    regions = fit_regions(named, k=10, recall=0.99, region_rows=250, sample_rows=4_000, seed=0)[16]
+    assert regions.sampled.sum() <= 4_000 and regions.visits <= len(regions.sampled) / 4
+
+    found = nearest_neighbours(rows.where("vec_id % 200 = 0"), rows, shard_rows=250, sample_rows=4_000, trees=4)
+    assert recall_of(rows_of(found), ids, vectors.astype(float), every=200) >= 0.9
+
+
+def test_small_regions_and_lengths_that_the_sample_missed_still_give_full_results(spark):
+    line = [(n, [n + 1.0]) for n in range(300)]
+    pairs = [(1_000 + n, [1.0 + n % 2] * (2 + n // 2)) for n in range(20)]
+    rows = documents(spark, line + pairs, SCHEMA)
+    queries = rows.where("vec_id = 0 OR vec_id >= 1000")
+    found = nearest_neighbours(queries, rows, k=90, shard_rows=20, sample_rows=100, trees=2)
+    expected = [(0, n) for n in range(1, 91)] + [(n, n ^ 1) for n, _ in pairs]
+    assert rows_of(found, "query_id", "vec_id") == expected
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]]
     usable = [(10, [3.0, 0.0]), (11, [0.0, 4.0]), (11, [0.0, 4.0]), (12, [0.0, -4.0]), (13, [1.0, 1.0, 1.0])]
