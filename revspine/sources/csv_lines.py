@@ -4,7 +4,7 @@
 lines are split with regular expressions, still inside the JVM.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revspine.operators.frames import union_all, with_columns_once
@@ -28,6 +28,10 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _FIELD_IN_FILE = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _RECORD = rf"(?!\z)({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+|[^\n]*?)(?:\r?\n|\z)"
 
+# A line that is sound so far and ends inside quotes, and one that is a whole record.
+_ENDS_IN_QUOTES = rf'\A(?:{_FIELD_IN_FILE},)*+"(?:[^"]++|"")*+\z'
+_ENDS_RECORD = rf"\A{_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+\r?\z"
+
 # The text of a field, or null if it is empty.
 _UNQUOTED = """
     CASE WHEN {field} IN ('', '""') THEN NULL
@@ -37,15 +41,23 @@ _UNQUOTED = """
 
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """The files ``<folder>/<table>/<file>`` as numbered lines. Each is read whole, so keep them to some megabytes."""
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    file_name = F.substring_index("_metadata.file_path", "/", -2).alias("file_name")
-    return files.select(file_name, F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD)))).selectExpr(
-        "xxhash64(file_name, pos, col) AS line_id",
-        "substring_index(file_name, '/', 1) AS table_name",
-        "file_name",
-        "pos + 1 AS line_no",
-        "col AS line",
+    """The files ``<folder>/<table>/<file>`` as numbered lines, a record that spans several counting as one.
+
+    No file is held whole. One task sorts and numbers the lines of a file, on disk if need be.
+    """
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS path",
+        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
+        "value",
+    )
+    records = _runs(lines).select("path", "run", F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD))))
+    numbered = records.select(
+        F.substring_index("path", "/", -2).alias("file_name"),
+        F.row_number().over(Window.partitionBy("path").orderBy("run", "pos")).alias("line_no"),
+        F.col("col").alias("line"),
+    )
+    return numbered.selectExpr(
+        "xxhash64(file_name, line_no - 1, line) AS line_id", "substring_index(file_name, '/', 1) AS table_name", "*"
     )
 
 
@@ -70,6 +82,24 @@ def sort_delivery(lines: DataFrame) -> dict[str, DataFrame]:
     return accepted | {QUARANTINE: union_all([*rejected, strays])}
 
 
+def _runs(lines: DataFrame) -> DataFrame:
+    """Join the lines from one that may open a quoted field to one that may close it. Any other is a run by itself."""
+    line = F.col("value")
+    in_quotes = F.concat(F.lit('"'), line)
+    leaves_quotes = line.contains('"') & ~in_quotes.rlike(_ENDS_IN_QUOTES)
+    file = Window.partitionBy("path").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = file.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    opened = F.last(F.when(leaves_quotes, line.rlike(_ENDS_IN_QUOTES)), ignorenulls=True).over(earlier)
+    closed = F.last(F.when(leaves_quotes, in_quotes.rlike(_ENDS_RECORD)), ignorenulls=True)
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "value")))["value"], "\n")
+    return (
+        lines.withColumn("continues", opened & closed.over(file.orderBy(F.desc("place"))))
+        .withColumn("run", F.count_if(~F.col("continues").eqNullSafe(True)).over(file.orderBy("place")))
+        .groupBy("path", "run")
+        .agg(F.concat(text, F.lit("\n")).alias("text"))
+    )
+
+
 def _records(lines: DataFrame) -> DataFrame:
     line_hash = F.unhex(F.sha2(F.concat_ws("\n", "table_name", "line"), 256))
     return lines.where("line_no <> 1 AND line <> ''").withColumn("line_hash", line_hash)

@@ -1,14 +1,17 @@
 """CSV in and out. The damaged lines below are made up for the tests."""
 
+import random
+import re
 from datetime import date, datetime
 
 import pytest
 
 from revspine.ingest.loaders import load_delivery, load_extract
+from revspine.session import with_settings
 from revspine.sinks.csv import export_csv
 from revspine.sinks.tables import SnapshotTable
 from revspine.sources.csv_files import read_csv_files
-from revspine.sources.csv_lines import sort_delivery
+from revspine.sources.csv_lines import read_delivery, sort_delivery
 from revspine.sources.inputs import read_source
 from revspine.sources.schemas import RAW_SCHEMAS
 from tests.odd_data import NAMES
@@ -93,6 +96,21 @@ def test_delivered_files_are_split_into_records_and_a_stray_quote_spoils_only_it
     ]
 
 
+def test_files_read_in_many_splits_give_the_records_of_the_whole_text(spark, tmp_path):
+    field = r'(?:"(?:[^"]|"")*"|[^",\r\n]*)'
+    record = re.compile(rf"(?!\Z)({field}(?:,{field})*|[^\n]*?)(?:\r?\n|\Z)")
+    draw, expected = random.Random(0), []
+    (tmp_path / "raw_accounts").mkdir()
+    for number, ending in enumerate(["x", "\n", '"', "\r\n"]):
+        name = f"raw_accounts/{number}.csv"
+        text = "".join(draw.choices(["a", "é", ",", ',"', '",', '"', '""', "\n", "\n", "\r\n"], k=6_000)) + ending
+        (tmp_path / name).write_bytes(text.encode())
+        expected += [(name, *numbered) for numbered in enumerate(record.findall(text), start=1)]
+    assert sum("\n" in line for *_, line in expected) > 100
+    with with_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        assert rows_of(read_delivery(spark, str(tmp_path)), "file_name", "line_no", "line") == expected
+
+
 def test_new_text_under_a_known_file_name_is_loaded_or_rejected_once(spark, tmp_path):
     path = tmp_path / "deliveries" / "raw_accounts" / "accounts.csv"
     path.parent.mkdir(parents=True)
