@@ -20,8 +20,12 @@ from revspine.workspace import Scratch, materialize
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier chain, trained on the labelled documents, finds toxic. Texts without words stay."""
-    return drop_toxic(docs, standard_toxicity_model(docs, read_table(spark, sf_dir, "labels")), ["toxic"])
+    """Drop what a classifier chain finds toxic. Texts without words stay.
+
+    The chain is trained on the folder's labelled documents, so ``docs`` may be a new crawl without any labels.
+    """
+    model = standard_toxicity_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return drop_toxic(docs, model, ["toxic"])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

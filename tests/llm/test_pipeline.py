@@ -46,6 +46,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("revspine/*-steps-*"))
 
 
+def test_the_toxicity_stage_judges_documents_that_no_label_names(spark, tmp_path):
+    rows = [(n, " ".join(prose(n, 80, 300) + ["grumbler"] * (n % 5 == 0))) for n in range(160)]
+    labels = [(n, 1, int(n % 5 == 0)) for n in range(150)]
+    source_dir = write_corpus(spark, tmp_path, documents=rows[:150], labels=labels)
+    kept = corpus_pipeline.drop_toxic_documents(spark, documents(spark, rows[150:]), source_dir)
+    assert rows_of(kept, "doc_id") == [(n,) for n in range(150, 160) if n % 5]
+
+
 @pytest.fixture(scope="module", params=[[], [(0,), (0,), (100,), (None,)]], ids=["empty", "only ids"])
 def bare_results(request, spark, tmp_path_factory):
     """The rows that each job gives, and those that it was given. Planning takes the time, so jobs run side by side."""
