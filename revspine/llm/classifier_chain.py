@@ -12,7 +12,7 @@ _STEPS = 400
 
 
 class Features(NamedTuple):
-    """A sparse matrix without negative values, as the row, column and value of each entry."""
+    """A sparse matrix without negative values, as the row, column and value of each entry. Repeated entries add up."""
 
     row: np.ndarray
     column: np.ndarray

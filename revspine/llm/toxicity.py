@@ -2,8 +2,9 @@
 
 Training draws a bounded sample of the labelled documents. Spark counts its words and word stems
 and picks the cues: those that are clearly more common within a category than outside it. The chain
-(see ``classifier_chain``) is fitted on which cues a text holds and on its length, so a long text
-does not dilute an insult. Scoring reads every word of every text and shuffles nothing.
+(see ``classifier_chain``) is fitted on how often a text uses each cue and on its length, so a long text
+does not dilute an insult. A use counts by the cue's log odds ratio (Wang and Manning, 2012), so that the
+penalty falls hardest on weak cues. Scoring reads every word of every text and shuffles nothing.
 """
 
 import logging
@@ -32,20 +33,24 @@ THRESHOLD = 0.5
 _WORD_BYTES = bytes(byte >= 0x80 or bytes([byte]).isalnum() for byte in range(256))
 _OTHER_SYMBOLS = r"[^\x00-\x7F\pL\pM\pN]+"
 
-# Stems let the forms of a word share their evidence.
-_STEM_BYTES = 6
+# Stems let the forms of a word share their evidence. Roots differ in length, so there is a short and a long one.
+_STEM_BYTES = 4, 6
 
 # The G statistic that a word must reach to be a cue: significant at one in a thousand.
 _LEAST_EVIDENCE = 10.83
 
+# One use of a cue may be chance, and a few are not. More say nothing new, and would count against long texts.
+_TELLING_USES = 3
+
 _CHUNK_BYTES = 1 << 20
 
 
 class ToxicityModel(NamedTuple):
-    """The categories in the order of the chain, the hashes of the cues, and the weights of each category."""
+    """The categories in the order of the chain, the cues' hashes and strengths, and the weights of each category."""
 
     categories: tuple[str, ...]
     cues: np.ndarray
+    strengths: np.ndarray
     chain: list[np.ndarray]
 
     def probabilities(self, text_column: str = "text") -> Column:
@@ -55,7 +60,7 @@ class ToxicityModel(NamedTuple):
         @F.arrow_udf(fields)
         def score(texts: pa.Array) -> pa.Array:
             found, word_counts = _cues_in(texts, self.cues)
-            scores = predict_chain(_features(found, word_counts, len(self.cues)), self.chain)
+            scores = predict_chain(_features(found, word_counts, self.strengths), self.chain)
             return pa.StructArray.from_arrays([score * (word_counts > 0) for score in scores], self.categories)
 
         return score(valid_text(text_column))
@@ -86,7 +91,7 @@ def train_toxicity(
 
     with Scratch(docs.sparkSession, "toxicity") as scratch:
         examples = scratch.store(texts.join(F.broadcast(sample), "id").groupBy("text").agg(*strongest))
-        cues = _select_cues(examples, flags, max_cues, scratch)
+        cues, strengths = _select_cues(examples, flags, max_cues, scratch)
 
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -99,10 +104,10 @@ def train_toxicity(
 
     if not len(rows):
         _log.warning("No labelled document was found, so the toxicity model rejects nothing.")
-    features = _features(rows["cues"].combine_chunks(), rows["words"].to_numpy(), len(cues))
+    features = _features(rows["cues"].combine_chunks(), rows["words"].to_numpy(), strengths)
     answers = np.array(rows["flags"].to_pylist(), dtype=float).reshape(len(rows), len(categories))
     chain = fit_chain(features, answers, rows["draw"].to_numpy() % folds, penalty)
-    return ToxicityModel(tuple(categories), cues, chain)
+    return ToxicityModel(tuple(categories), cues, strengths, chain)
 
 
 def drop_toxic(
@@ -120,8 +125,10 @@ def drop_toxic(
     return docs.where(F.array_max(F.array(*(scores[category] for category in categories))) <= threshold)
 
 
-def _select_cues(examples: DataFrame, flags: Sequence[str], max_cues: int, scratch: Scratch) -> np.ndarray:
-    """The hashes of the words that speak most clearly for each category."""
+def _select_cues(
+    examples: DataFrame, flags: Sequence[str], max_cues: int, scratch: Scratch
+) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words that speak most clearly for each category, and the greatest log odds ratio of each."""
 
     @F.arrow_udf("array<long>")
     def distinct_words(texts: pa.Array) -> pa.Array:
@@ -133,12 +140,17 @@ def _select_cues(examples: DataFrame, flags: Sequence[str], max_cues: int, scrat
     uses = examples.select(*flags, F.explode(distinct_words("text")).alias("word"))
     counts = scratch.store(uses.groupBy("word").agg(*tallies).where(F.col("texts") > 1))
 
-    cues = set()
+    strengths: dict[int, float] = {}
     for flag in (flag for flag in flags if 0 < totals[flag] < totals["texts"]):
         rated = counts.withColumn("evidence", _evidence(F.col(flag), F.col("texts"), totals[flag], totals["texts"]))
         best = rated.where(F.col("evidence") >= _LEAST_EVIDENCE).orderBy(F.desc("evidence"), "word").limit(max_cues)
-        cues.update(row.word for row in best.collect())
-    return np.array(sorted(cues), dtype=np.int64).view(np.uint64)
+        rate = totals[flag] / totals["texts"]
+        for row in best.collect():
+            # As if one more text had the word, flagged at the usual rate.
+            odds_ratio = (row[flag] / rate + 1) / ((row.texts - row[flag]) / (1 - rate) + 1)
+            strengths[row.word] = max(strengths.get(row.word, 0.0), np.log(odds_ratio))
+    cues = sorted(strengths)
+    return np.array(cues, dtype=np.int64).view(np.uint64), np.array([strengths[cue] for cue in cues])
 
 
 def _evidence(flagged: Column, texts: Column, all_flagged: int, all_texts: int) -> Column:
@@ -159,19 +171,25 @@ def _words_in(texts: pa.Array) -> Iterator[Words]:
 
 
 def _cues_in(texts: pa.Array, cues: np.ndarray) -> tuple[pa.ListArray, np.ndarray]:
-    """For each text, the places in ``cues`` of those that it holds, and the number of its words."""
+    """For each text, the places in ``cues`` of those that it holds, once per telling use, and its word count."""
     found, word_counts = [], [np.zeros(0, dtype=np.int64)]
     for words in _words_in(texts):
         cue = pc.index_in(words.hashes, pa.array(cues)).fill_null(-1).to_numpy()
-        hit = np.flatnonzero(cue >= 0)
-        text, cue = np.divmod(np.unique((words.bounds.searchsorted(hit, "right") - 1) << 32 | cue[hit]), 2**32)
+        # A short word is its own stem, and must not count again as that.
+        forms = cue.reshape(-1, 1 + len(_STEM_BYTES))
+        is_hit = forms >= 0
+        is_hit[:, 1:] &= forms[:, 1:] != forms[:, :1]
+        hit = np.flatnonzero(is_hit)
+        pairs, uses = np.unique((words.bounds.searchsorted(hit, "right") - 1) << 32 | cue[hit], return_counts=True)
+        text, cue = np.divmod(pairs.repeat(np.minimum(uses, _TELLING_USES)), 2**32)
         found.append(lists(text.searchsorted(np.arange(len(words.bounds))), cue.astype(np.int32)))
-        word_counts.append(np.diff(words.bounds) // 2)
+        word_counts.append(np.diff(words.bounds) // forms.shape[1])
     return pa.chunked_array(found, pa.list_(pa.int32())).combine_chunks(), np.concatenate(word_counts)
 
 
-def _features(found: pa.ListArray, word_counts: np.ndarray, cue_count: int) -> Features:
-    """One column per cue, then the scaled length, and a constant for the intercept."""
+def _features(found: pa.ListArray, word_counts: np.ndarray, strengths: np.ndarray) -> Features:
+    """One column per cue, in which its uses add up, then the scaled length, and a constant for the intercept."""
     row, _ = expand(lengths(found))
-    presence = Features(row, found.flatten().to_numpy(), np.ones(len(row)), len(found), cue_count)
-    return presence.with_column(np.log1p(word_counts) / 10).with_column(np.ones(len(found)))
+    cue = found.flatten().to_numpy()
+    uses = Features(row, cue, strengths[cue], len(found), len(strengths))
+    return uses.with_column(np.log1p(word_counts) / 10).with_column(np.ones(len(found)))

@@ -1,5 +1,6 @@
 """Hashing the words and word windows of many texts at once, without a Python object per word."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -31,17 +32,18 @@ class Windows(NamedTuple):
     start: np.ndarray
 
 
-def split_words(texts: pa.Array, word_bytes: bytes = NOT_SPACE, stem_bytes: int | None = None) -> Words:
+def split_words(texts: pa.Array, word_bytes: bytes = NOT_SPACE, stem_bytes: Sequence[int] = ()) -> Words:
     """The runs of those bytes that ``word_bytes`` flags, in texts that are not null.
 
-    With ``stem_bytes``, every word is followed by its stem: as many of its first bytes.
+    Every word is followed by one stem for each number in ``stem_bytes``: as many of its first bytes.
     """
     data = b" ".join([b"", *texts.cast(pa.binary()).to_pylist(), b" " * 8])
     inside = np.frombuffer(data.translate(word_bytes), dtype=bool)
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts, sizes = edges[::2], edges[1::2] - edges[::2]
     if stem_bytes:
-        starts, sizes = starts.repeat(2), np.stack((sizes, np.minimum(sizes, stem_bytes)), axis=1).ravel()
+        starts = starts.repeat(1 + len(stem_bytes))
+        sizes = np.column_stack((sizes, np.minimum.outer(sizes, stem_bytes))).ravel()
     return Words(_hash_spans(data, starts, sizes), np.searchsorted(starts, bounds_of(lengths(texts) + 1)))
 
 

@@ -41,6 +41,22 @@ def test_odd_rows_stay_and_one_word_at_the_end_of_a_long_text_rejects_it(spark,
     assert rows_of(drop_toxic(docs, model, ["toxic"])) == rows_of(documents(spark, clean))
 
 
+def test_unseen_forms_of_a_word_with_a_short_root_are_rejected(spark):
+    docs = [(n, " ".join(prose(n, 40, 300) + [f"grum{n}"] * (n % 5 == 0))) for n in range(300)]
+    labels = documents(spark, [(n, 0, 0, int(n % 5 == 0)) for n, _ in docs], LABELS)
+    model = train_toxicity(documents(spark, docs), labels, ["toxic"])
+    unseen = [(n, " ".join([*prose(n, 40, 300), word])) for n, word in enumerate(["grumpish", "gruel"])]
+    assert rows_of(drop_toxic(documents(spark, unseen), model, ["toxic"]), "doc_id") == [(1,)]
+
+
+def test_a_word_that_is_harmless_once_and_abusive_when_repeated(spark):
+    docs = [(n, " ".join(prose(n, 20 + n % 97, 300) + ["zap"] * {0: 3, 1: 1}.get(n % 10, 0))) for n in range(700)]
+    labels = documents(spark, [(n, 0, 0, int(n % 10 == 0)) for n in range(600)], LABELS)
+    model = train_toxicity(documents(spark, docs), labels, ["toxic"])
+    kept = drop_toxic(documents(spark, docs[600:]), model, ["toxic"])
+    assert rows_of(kept, "doc_id") == [(n,) for n in range(600, 700) if n % 10]
+
+
 def test_without_labels_nothing_is_rejected(spark):
     docs = documents(spark, [(1, "grümbler")])
     untrained = train_toxicity(docs, documents(spark, [], LABELS), CATEGORIES)
