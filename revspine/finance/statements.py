account_statements: cut only large accounts into daily blocks

Symptom: account_statements shuffled 511 MB to read 0.03 GB of invoices.
Evidence: All 3.8 million entries went through the three shuffles of the blocked running sum (147, 137 and 175 MB), which only very large accounts need.
Fix: Count the invoices per account and currency first. with_running keeps its blocks for keys that would fill over a tenth of a task, and sums all others in one window. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 907 -> 721 s, shuffle 5.67 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.60 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 336 -> 503 MB; at 6 GB of input CPU 4337 -> 2564 s, shuffle 35.03 -> 12.92 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 3.60 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 671 -> 604 MB; with hot keys, at 1 GB of input CPU 982 -> 722 s, shuffle 5.40 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.59 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 369 -> 503 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from revspine.functions.money import AMOUNT_TOTAL
 from revspine.functions.nulls import present
 from revspine.functions.vocabulary import INVOICE_STATUSES
-from revspine.operators.running import with_running
+from revspine.operators.running import has_large_key, with_running
 
 _LEDGER = ["account_id", "currency"]
 _INVOICE = [*_LEDGER, "invoice_id", "amount", "invoice_date"]
@@ -19,8 +19,8 @@ def statement_entries(invoices: DataFrame, as_of: date) -> DataFrame:
     """A charge for each invoice and a payment for each paid one, numbered and summed per account and currency.
 
     Rows that differ only in their status or time of payment are one invoice, paid at the earliest
-    such time, or else on its own date. Entries after ``as_of`` are left out. Each day of an account is
-    sorted by itself, so a very large account does not meet in one task.
+    such time, or else on its own date. Entries after ``as_of`` are left out. Each day of a very large
+    account is sorted by itself, so that it does not meet in one task.
     """
     is_paid = F.col("invoice_status") == "paid"
     first_payment = F.min(F.when(is_paid, F.to_date("paid_at")))
@@ -35,5 +35,6 @@ def statement_entries(invoices: DataFrame, as_of: date) -> DataFrame:
         .withColumns({"one": F.lit(1).cast("long"), "change": F.col("amount").cast(AMOUNT_TOTAL)})
     )
     sums = {"entry_no": "one", "balance": "change"}
-    numbered = with_running(entries, _LEDGER, _ENTRY, F.unix_date("entry_date"), sums)
+    is_large = has_large_key(invoices, _LEDGER)
+    numbered = with_running(entries, _LEDGER, _ENTRY, F.unix_date("entry_date"), sums, is_large=is_large)
     return numbered.select(*_LEDGER, "entry_no", *_ENTRY, "balance")

@@ -14,9 +14,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revspine.functions.money import or_zero
+from revspine.session import shuffle_partitions
 
 _FIRST_BLOCK = -(2**63)
 
+# A key is large if its rows would fill more than this part of an average task.
+_LARGE_PART_OF_TASK = 0.1
+
+
+def has_large_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Count the rows per key, and give a condition that holds for the keys that are large enough to need blocks.
+
+    However many rows there are, fewer than ten keys per shuffle partition can be large, and only
+    their hashes are collected. A collision merely has a small key treated as a large one.
+    """
+    key_hash = F.xxhash64(*keys)
+    sizes = rows.groupBy(key_hash.alias("key_hash")).count()
+    per_task = sizes.agg(F.sum("count")).scalar() / shuffle_partitions(rows.sparkSession)
+    large = sizes.where(F.col("count") > per_task * _LARGE_PART_OF_TASK).select("key_hash")
+    return key_hash.isin([row.key_hash for row in large.collect()])
+
 
 def in_even_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``block``, for rows that no value of their own cuts evenly, at the price of one more shuffle.
@@ -48,11 +65,15 @@ def with_running(
     block: Column,
     sums: Mapping[str, str],
     maxima: Mapping[str, str] | None = None,
+    is_large: Column | None = None,
 ) -> DataFrame:
     """Add sums and maxima over the rows of the same key up to and including each row.
 
     Both map the name of a new column to that of its input, whose type it keeps: left to itself,
     Spark would widen decimals until it drops digits. A sum without values is 0, a maximum null.
+
+    Blocks cost three shuffles of their rows. Given ``is_large``, as from :func:`has_large_key`,
+    only those keys are cut into blocks, and the rows of all others are shuffled once.
     """
     maxima = maxima or {}
     inputs = {**sums, **maxima}
@@ -61,7 +82,7 @@ def with_running(
     whole_block = Window.partitionBy(*keys, "_block")
     in_block = whole_block.orderBy(*order)
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = _with_block(rows, block).withColumns(
+    within = _with_block(rows if is_large is None else rows.where(is_large), block).withColumns(
         {name: aggregate[name](value).over(so_far) for name, value in inputs.items()}
         | {"_stays_in": F.lead("_block").over(in_block)}
     )
@@ -80,7 +101,16 @@ def with_running(
             results[name] = (or_zero(name, kind) + or_zero(carried, kind)).cast(kind)
         else:
             results[name] = F.greatest(name, carried)
-    return fetched.withColumns(results).select(*rows.columns, *results)
+    in_blocks = fetched.withColumns(results).select(*rows.columns, *results)
+    if is_large is None:
+        return in_blocks
+
+    in_key = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_one_piece = rows.where(~is_large).withColumns(
+        {name: or_zero(F.sum(value).over(in_key), rows.schema[value].dataType) for name, value in sums.items()}
+        | {name: F.max(value).over(in_key) for name, value in maxima.items()}
+    )
+    return in_one_piece.unionByName(in_blocks)
 
 
 def _with_block(rows: DataFrame, block: Column) -> DataFrame:

@@ -14,7 +14,7 @@ from revspine.operators.forest import with_roots
 from revspine.operators.frames import from_rows
 from revspine.operators.intervals import each_month, fill_months, levels, union_of
 from revspine.operators.joins import latest_at_or_before, lookup
-from revspine.operators.running import in_even_blocks, with_previous, with_running
+from revspine.operators.running import has_large_key, in_even_blocks, with_previous, with_running
 from revspine.session import with_settings
 from tests.support import records_read, rows_of
 
@@ -88,6 +88,20 @@ def test_blocked_windows_equal_plain_ones(sequence, block_size):
     assert rows_of(running) == rows_of(expected)
 
 
+@pytest.mark.parametrize("large_key", ["a", None])
+def test_running_values_are_the_same_for_large_and_small_keys(spark, large_key):
+    sizes = {"a": 3, "b": 1, "": 2, None: 3} | {large_key: 400}
+    values = [(key, at, at % 7 if at % 2 else None) for key, size in sizes.items() for at in range(size)]
+    rows = from_rows(spark, values, "key string, at int, value int")
+    is_large = has_large_key(rows, ["key"])
+    assert set(rows_of(rows.select("key", is_large))) == {(key, key == large_key) for key in sizes}
+
+    arguments = rows, ["key"], ["at"], F.floor(F.col("at") / 2), {"sum": "value"}, {"max": "value"}
+    running, all_in_blocks = with_running(*arguments, is_large=is_large), with_running(*arguments)
+    assert running.dtypes == all_in_blocks.dtypes
+    assert rows_of(running) == rows_of(all_in_blocks)
+
+
 def test_even_blocks_give_the_same_previous_rows(spark, sequence):
     with with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         blocked = in_even_blocks(sequence, ["key"], ["at"])

@@ -1,7 +1,7 @@
 """Properties of the physical plans on which large runs depend."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from revspine.models.billing import Billing
 from revspine.operators.joins import lookup
 from revspine.operators.running import in_even_blocks, with_previous, with_running
 from revspine.reports.standard import failing_accounts, movement_by_month
-from tests.support import assert_matches_plain_sql, billing_of, rows_of, subscription
+from tests.support import assert_matches_plain_sql, billing_of, event_log, invoice, rows_of, subscription, write_sources
 
 # Makes small data behave like large data: nothing fits a broadcast, and a few kilobytes are skew.
 AS_IF_LARGE = {
@@ -102,6 +102,21 @@ def test_blocked_windows_spread_a_hot_key(skewed):
     assert largest_task_share(with_running(skewed, ["key"], ["id"], block, sums={"so_far": "id"})) < 0.1
 
 
+def test_statements_shuffle_ordinary_entries_once_and_spread_a_large_account(large_spark, tmp_path):
+    days = [date(2025, 1, 1) + timedelta(offset) for offset in range(151)]
+    rows = [invoice(str(n), days[n % 151], account_id=str(n % 500) if n % 5 else "large") for n in range(3000)]
+    # Made up for the test: repeated rows, a repeated id, and rows that lack a value.
+    rows += [*rows[:10], rows[1] | {"amount": -5}, *(row | {name: None} for row in rows[:2] for name in row)]
+    source_dir = write_sources(tmp_path, raw_invoices=rows)
+    statements = JOBS["account_statements"](large_spark, source_dir)
+    with event_log(large_spark) as events:
+        entries = statements.toArrow()
+    written = (task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"] for task in events("TaskEnd"))
+    assert sum(written) < 2.5 * entries.num_rows
+    assert largest_task_share(statements) < 0.1
+    assert_matches_plain_sql(entries, "account_statements", source_dir)
+
+
 def test_even_blocks_spread_a_hot_key_whose_order_is_opaque_text(skewed):
     blocked = in_even_blocks(skewed, ["key"], ["payload"])
     assert blocked.groupBy("key", "block").count().agg(F.max("count")).first()[0] < 0.1 * skewed.count()
