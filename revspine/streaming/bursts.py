stream_failed_payment_bursts: run far fewer tasks per batch

Symptom: stream_failed_payment_bursts took 2011 CPU s a GB, although only 6% of the changes are failures.
Evidence: Three batches ran 458 tasks, most on about a thousand rows. Spark turns adaptive execution off in a stream with state, and a batch's differences took three shuffles and were computed a second time to find one date.
Fix: The work on a batch follows the session's adaptive setting, in all five streams that keep records. The differences take one window and one aggregate, and the date comes straight from the new failures.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1082 -> 583 s, shuffle 0.15 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.30 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 1466 -> 991 s, shuffle 0.69 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.77 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1042 -> 543 s, shuffle 0.15 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.29 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -39,7 +39,8 @@ class FailureBursts:
         """Revise the bursts from all failures so far of the invoices in a batch."""
         pieces, reached = self._differences(histories), None
         if self._bursts.exists():
-            since = pieces.agg(F.to_date(F.min("first_failed_at") - F.expr(BURST_GAP))).first()[0]
+            # A new failure alters only later ones, so no piece begins before the earliest new failure.
+            since = histories.where("is_new").agg(F.to_date(F.min("changed_at") - F.expr(BURST_GAP))).first()[0]
             recent = self._bursts.current().where(F.col("last_failed_on") >= since)
             reached = lookup(recent, histories.select("account_id").distinct(), ["account_id"], "left_semi")
             stored = reached.select("*", F.posexplode("invoices").alias("place", "entry"))
@@ -54,16 +55,17 @@ class FailureBursts:
 
     def _differences(self, histories: DataFrame) -> DataFrame:
         """The failures that a batch adds, and with both signs those that it gives another failure before them."""
-        chain = Window.partitionBy(*self.RECORD, "sign").orderBy("changed_at", "change_id")
+        chain = Window.partitionBy(*self.RECORD).orderBy("changed_at", "change_id")
+        earlier = chain.rowsBetween(Window.unboundedPreceding, -1)
+        day = F.to_date("changed_at")
+        before = {"before_now": F.max(day), "before_then": F.max(F.when(~F.col("is_new"), day))}
+        linked = histories.withColumns({name: latest.over(earlier) for name, latest in before.items()})
         ends = F.min("changed_at").alias("first_failed_at"), F.max("changed_at").alias("last_failed_at")
         return (
-            then_and_now(histories)
-            .withColumn("failed_before_on", F.to_date(F.lag("changed_at").over(chain)))
-            .groupBy("account_id", "changed_at", "failed_before_on")
-            .agg(F.sum("sign").alias("count"))
-            .where(F.col("count") != 0)
-            .groupBy("account_id", F.to_date("changed_at"), "failed_before_on")
-            .agg(*ends, F.sum("count").alias("count"))
+            then_and_now(linked.where("is_new OR NOT before_now <=> before_then"))
+            .withColumn("failed_before_on", F.expr("IF(sign > 0, before_now, before_then)"))
+            .groupBy("account_id", day, "failed_before_on")
+            .agg(*ends, F.sum("sign").alias("count"))
             .selectExpr(*_SPAN, "count AS failure_count", "failed_before_on", "count AS invoice_count")
         )
 

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revspine.operators.frames import union_all
+from revspine.session import with_settings
 from revspine.sinks.tables import AppendTable, SnapshotTable
 from revspine.streaming.feeds import drain
 from revspine.workspace import Scratch
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 def drain_by_record(
     events: DataFrame, record: Sequence[str], folder: str, apply: Callable[[DataFrame, str], None]
@@ -26,9 +29,13 @@ def drain_by_record(
     histories = events.withColumn("event", event).groupBy(*record).agg(F.collect_set("event").alias("events"))
     deliveries = histories.select(*record, F.inline("events")).withColumn("is_new", F.col("batch") == batch)
 
+    # Spark turns adaptive execution off in a stream with state, whose partitions must stay fixed. The work on a
+    # batch has no state, and needs it to merge small partitions and split skewed ones.
+    adaptive = {_ADAPTIVE: events.sparkSession.conf.get(_ADAPTIVE)}
+
     def apply_stored(rows: DataFrame, label: str) -> None:
         """Spark commits the state when a batch is read, which must happen in full and should happen once."""
-        with Scratch(rows.sparkSession, "batch") as scratch:
+        with with_settings(rows.sparkSession, adaptive), Scratch(rows.sparkSession, "batch") as scratch:
             apply(scratch.store(rows.groupBy(*events.columns).agg(F.bool_and("is_new").alias("is_new"))), label)
 
     drain(deliveries, folder, apply_stored)

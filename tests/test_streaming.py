@@ -8,6 +8,7 @@ import pytest
 
 from revspine import filesystem
 from revspine.jobs import JOBS
+from revspine.session import shuffle_partitions
 from revspine.sources.schemas import FEED_SCHEMAS
 from revspine.streaming import dunning, jobs
 from tests.odd_data import odd_tables
@@ -15,6 +16,7 @@ from tests.support import (
     add_files,
     assert_matches_plain_sql,
     change,
+    event_log,
     frame,
     invoice,
     records_read,
@@ -110,6 +112,33 @@ def test_a_late_failure_joins_two_bursts_and_their_shared_invoice_counts_once(sp
     assert rows_of(bursts) == [("A", hours[0], hours[2], 3, 2), ("A", after, after, 1, 1)]
 
 
+def test_a_small_batch_of_failures_is_sorted_in_one_query_and_few_tasks(spark, tmp_path):
+    def deliver(numbers, moment):
+        feed = [attempt(n, moment, invoice_id=str(n % 40)) | {"account_id": str(n % 20)} for n in numbers]
+        source_dir = add_files(tmp_path / "in", invoice_changes=feed)
+        jobs.stream_failed_payment_bursts(spark, source_dir, str(tmp_path), batch_count=1)
+
+    deliver(range(40), START)
+    with event_log(spark) as events:
+        deliver(range(40, 80), START + timedelta(days=1))
+    assert sum("Window" in query["physicalPlanDescription"] for query in events("SQLExecutionStart")) == 1
+    stages = [event["Stage Info"] for event in events("StageCompleted")]
+    tasks = [stage["Number of Tasks"] for stage in stages if "Window" in str(stage["RDD Info"])]
+    assert max(tasks) < shuffle_partitions(spark)
+
+
+def test_bursts_with_late_and_repeated_failures_and_missing_ids(spark, tmp_path):
+    days = [START + timedelta(days=count) for count in range(11)]
+    # Made up for the test: failures without an invoice or an account, and a change that is delivered three times.
+    first = [attempt(1, days[2]), attempt(2, days[10]), attempt(3, days[10], invoice_id=None)]
+    late = [attempt(4, days[0]), attempt(5, days[2], invoice_id="J"), attempt(6, days[9], invoice_id=None)]
+    late += [attempt(0, days[10]), attempt(7, days[5]) | {"account_id": None}, first[0]]
+    for feed in (first, late, first[:1]):
+        source_dir = add_files(tmp_path / "in", invoice_changes=feed)
+        bursts = jobs.stream_failed_payment_bursts(spark, source_dir, str(tmp_path), batch_count=1)
+    assert rows_of(bursts) == [("A", days[0], days[2], 3, 2), ("A", days[9], days[10], 4, 2)]
+
+
 def test_cancellation_lookback_includes_both_of_its_ends(spark):
     cancelled_at = START + timedelta(days=30)
     moments = [START - INSTANT, START, cancelled_at, cancelled_at + INSTANT]
