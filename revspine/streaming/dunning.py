stream_payment_recovery: pass on only invoices that have failed

Symptom: stream_payment_recovery took 1644 CPU s a GB.
Evidence: Three batches regrouped, stored, reread and joined 260,000 attempts, most of them payments of invoices that never failed; 40,000 belong to invoices that did.
Fix: drain_by_record takes a condition and hands on only records with an event that meets it. Payments stay in the state, so a late failure still finds them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 926 -> 773 s, shuffle 0.23 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.26 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 1546 -> 1199 s, shuffle 1.27 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 1.55 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 755 -> 637 s, shuffle 0.24 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.26 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -6,7 +6,7 @@ result from all events of some keys. They work on a stream's batches and on whol
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revspine.functions.dates import hour_of, wall_clock
@@ -28,6 +28,11 @@ def payment_attempts(invoice_changes: DataFrame) -> DataFrame:
     return attempts.select("change_id", "changed_at", "invoice_id", "invoice_status")
 
 
+def has_failed(attempt: Column) -> Column:
+    """Whether a payment attempt, given as a struct, failed. Only invoices with such an attempt can be recovered."""
+    return attempt["invoice_status"] == "failed"
+
+
 def recoveries(attempts: DataFrame, now: datetime) -> DataFrame:
     """Per invoice with a failed attempt: the first failure, their number, and the payment in time."""
     failed = (

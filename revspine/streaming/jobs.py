@@ -84,7 +84,7 @@ def stream_payment_recovery(
     def revise(attempts: DataFrame, label: str) -> None:
         invoices.revise(dunning.recoveries(attempts, now), label)
 
-    drain_by_record(dunning.payment_attempts(feed), ["invoice_id"], folder, revise)
+    drain_by_record(dunning.payment_attempts(feed), ["invoice_id"], folder, revise, having=dunning.has_failed)
     return dunning.with_outcome(invoices.current(), now)
 
 

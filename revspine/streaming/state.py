@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revspine.operators.frames import union_all
@@ -15,18 +15,26 @@ _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 def drain_by_record(
-    events: DataFrame, record: Sequence[str], folder: str, apply: Callable[[DataFrame, str], None]
+    events: DataFrame,
+    record: Sequence[str],
+    folder: str,
+    apply: Callable[[DataFrame, str], None],
+    having: Callable[[Column], Column] | None = None,
 ) -> None:
     """Like ``drain``, but ``apply`` gets all events so far of the records that a batch touches.
 
     Each event comes once, with ``is_new`` if this batch is the first to bring it. The events of a
     record are one entry in Spark's state store, so the past of other records is not read. ``record``
     must name something with a short history, such as an invoice, and never a whole account.
+
+    Given ``having``, a record is only remembered, and not handed on, until one of its events meets that condition.
     """
     # In a stream, the current time is that of the batch, also when it is replayed. It only tells batches apart.
     batch = F.current_timestamp()
     event = F.struct(*(name for name in events.columns if name not in record), batch.alias("batch"))
     histories = events.withColumn("event", event).groupBy(*record).agg(F.collect_set("event").alias("events"))
+    if having is not None:
+        histories = histories.where(F.exists("events", having))
     deliveries = histories.select(*record, F.inline("events")).withColumn("is_new", F.col("batch") == batch)
 
     # Spark turns adaptive execution off in a stream with state, whose partitions must stay fixed. The work on a

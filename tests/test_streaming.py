@@ -158,6 +158,22 @@ def test_a_waiting_invoice_becomes_overdue_without_any_new_change(spark, tmp_pat
         assert rows_of(result, "invoice_id", "outcome") == [("I", outcome), ("J", "recovered")]
 
 
+def test_a_payment_is_only_remembered_until_its_invoice_has_a_failure(spark, tmp_path):
+    paid_at = START + timedelta(days=1)
+    payments = [attempt(n, paid_at, "paid", str(n)) for n in range(1_000)]
+    source_dir = add_files(tmp_path / "in", invoice_changes=payments)
+    read = records_read(spark, lambda: jobs.stream_payment_recovery(spark, source_dir, str(tmp_path), 1))
+    # The inbox reads each change twice, and the stream once.
+    assert read < 4 * len(payments)
+
+    # Made up for the test: a repeated delivery, changes without an id or a status, and a deletion.
+    late = [attempt(1_000, START, "FAILED", "7")] * 2 + [attempt(1_001, START, invoice_id=None)]
+    late += [attempt(1_002, START, None, "8"), attempt(1_003, START, invoice_id="9") | {"is_deleted": True}]
+    add_files(tmp_path / "in", invoice_changes=late)
+    result = jobs.stream_payment_recovery(spark, source_dir, str(tmp_path), 1)
+    assert rows_of(result) == [("7", START, 1, paid_at, "recovered")]
+
+
 def test_faulty_changes_are_reported_as_a_warning(spark, tmp_path, caplog):
     jobs.stream_load_checks(spark, write_sources(tmp_path, invoice_changes=[attempt(1, START, "void")]))
     assert "'bad_status_count': 1" in caplog.text
